@@ -22,7 +22,8 @@ def is_finite(value: Column | str) -> Column:
 def parse_number(text: Column) -> Column:
     """The finite number that `text` spells, or null."""
     value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(is_finite(value), value)
+    # Unlike a test with `when`, `nullif` parses the text only once.
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_whole_number(text: Column, integer_type: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylens.operators.joins import skew_join
 from assaylens.operators.ordered import running_total
 from assaylens.plans.reports import report_fields
 from assaylens.plans.scrape import label_specimens
@@ -44,7 +45,8 @@ def with_load_ids(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     files = rows.groupBy("file_path").agg(F.max("row_no").alias("n_rows"))
     reached = running_total(files, [], ["file_path"], F.col("n_rows"), "n_reached")
     offsets = reached.select("file_path", (F.col("n_reached") - F.col("n_rows")).alias(name))
-    return rows.join(offsets, "file_path").withColumn(name, F.col(name) + F.col("row_no") + after)
+    with_offsets = skew_join(rows, offsets, ["file_path"])
+    return with_offsets.withColumn(name, F.col(name) + F.col("row_no") + after)
 
 
 def load_std_uncertainties(inbox: str, store: Store) -> DataFrame:

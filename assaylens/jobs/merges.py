@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assaylens.functions.dates import utc_year
 from assaylens.functions.numbers import nan_to_null
 from assaylens.jobs.loads import with_load_ids
+from assaylens.operators.joins import flag_matching, skew_join
 from assaylens.operators.rows import any_null, fingerprint, first_that_applies, last_per_key, stack
 from assaylens.plans import qc
 from assaylens.plans.catalog import named
@@ -33,12 +34,14 @@ def _merge_result_versions(revision: Revision, versions: DataFrame) -> None:
         F.struct("received_at", from_file, "result_id", "source_file", "row_no").alias("arrival"),
     )
     incomplete = any_null(*SPECIMEN)
-    revision.append("quarantine", ranked.where(incomplete).withColumn("reason", F.lit(_INCOMPLETE_KEY)))
+    set_aside = ranked.where(incomplete).withColumn("reason", F.lit(_INCOMPLETE_KEY))
+    revision.append("quarantine", set_aside)
 
     keyed = ranked.where(~incomplete).withColumn("n_versions", F.lit(1).cast("long"))
     rivals = revision.with_stored("results", keyed, SPECIMEN)
     winners = last_per_key(rivals, SPECIMEN, ["arrival"], F.sum("n_versions").alias("n_all"))
-    revision.upsert("results", winners.withColumn("n_versions", F.col("n_all")).drop("n_all"), SPECIMEN)
+    recounted = winners.withColumn("n_versions", F.col("n_all")).drop("n_all")
+    revision.upsert("results", recounted, SPECIMEN)
 
 
 def build_latest_results(store: Store, eqa_results: DataFrame) -> None:
@@ -60,7 +63,7 @@ def merge_result_files(store: Store, files: DataFrame) -> None:
         arrivals = revision.append("merged_files", new.select("file_path", "received_at"))
         judged = materialize(kind.judged(kind.records_in_table(new)))
         revision.append("unreadable", deliveries.rejected(judged))
-        rows = deliveries.accepted(judged).join(arrivals, "file_path")
+        rows = skew_join(deliveries.accepted(judged), arrivals, ["file_path"])
         origin = {"source_file": F.col("file_path"), "result_id": F.lit(None).cast("long")}
         _merge_result_versions(revision, rows.withColumns(origin))
 
@@ -110,10 +113,9 @@ def mapping_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         named(rows).select(*MEASURAND, *MAPPING_FIELDS, F.lit(is_new).alias("is_new"))
         for rows, is_new in ((old, False), (new, True))
     )
-    revised = named(new).select("assay", F.lit(True).alias("revised")).distinct()
     in_old, in_new = F.col("in_old"), F.col("in_new")
     change = {
-        "kept": F.isnull("revised"),
+        "kept": ~F.col("revised"),
         "inserted": F.col("n_before") == 0,
         "deleted": F.col("n_new") == 0,
         "unchanged": F.col("same"),
@@ -129,7 +131,7 @@ def mapping_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             F.count_if(in_new).alias("n_new"),
             F.bool_and(in_old == in_new).alias("same"),
         )
-        .join(revised, "assay", "left")
+        .transform(flag_matching, named(new), ["assay"], "revised")
         .select(
             *MEASURAND,
             first_that_applies(change).alias("change"),

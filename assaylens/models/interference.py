@@ -13,6 +13,8 @@ from its shape:
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from assaylens.functions.numbers import is_finite
+from assaylens.operators.joins import flag_matching, skew_join
 from assaylens.operators.ordered import numbered, with_neighbours
 from assaylens.operators.rows import first_that_applies, last_per_key
 from assaylens.plans import eqa
@@ -29,14 +31,11 @@ MAX_STREAK = 5
 
 def _scored_specimens(eqa_results: DataFrame, min_sds: float, min_excess: float) -> DataFrame:
     """The latest version of each specimen, numbered, with the `side` to which it is unusual."""
-    versions = eqa_results.dropna(subset=SPECIMEN).select(
-        *SPECIMEN, "result_id", "received_at", "result_raw", "target_raw"
-    )
-    specimens = materialize(
-        eqa.with_bias(last_per_key(versions, SPECIMEN, ["received_at", "result_id"]))
-        .where(F.isnotnull("bias_pct") & (F.col("target") != 0))
-        .select(*SPECIMEN, "result_id", "result", "target", "bias_pct")
+    versions = eqa.with_bias(eqa_results.dropna(subset=SPECIMEN)).select(
+        *SPECIMEN, "result_id", "received_at", "result", "target", "bias_pct"
     )
+    latest = last_per_key(versions, SPECIMEN, ["received_at", "result_id"])
+    specimens = materialize(latest.where(is_finite("bias_pct")).drop("received_at"))
     usual = robust_bias(specimens.where(eqa.bias_below(eqa.BIAS_LIMIT)))
     # Shorter names first, so that '99C' comes before '100A'.
     in_order = numbered(specimens, SERIES, [F.length("specimen"), "specimen"], "specimen_no")
@@ -48,7 +47,7 @@ def _scored_specimens(eqa_results: DataFrame, min_sds: float, min_excess: float)
     slipped = (places_slipped != 0) & (F.abs(mended - usual_recovery) <= tolerance)
     excess = F.col("bias_pct") - F.col("robust_mean")
     return (
-        in_order.join(usual, SERIES)
+        skew_join(in_order, usual, SERIES)
         .withColumns(
             {
                 "excess_pct": excess,
@@ -87,11 +86,10 @@ def discover_interference(
         "scatter": F.lit(True),
     }
     scored = _scored_specimens(eqa_results, min_sds, min_excess_pct)
-    excluded = eqa.excluded_specimens(exclusions).withColumn("listed", F.lit(True))
     return (
         with_neighbours(scored, SERIES, "specimen_no", company, max_streak, max_streak)
         .where("unusual")
-        .join(excluded, SPECIMEN, "left")
+        .transform(flag_matching, exclusions, SPECIMEN, "already_excluded")
         .withColumn("cause", first_that_applies(cause))
         .select(
             *SPECIMEN,
@@ -100,7 +98,7 @@ def discover_interference(
             "excess_pct",
             "robust_sd",
             "cause",
-            F.isnotnull("listed").alias("already_excluded"),
-            ((F.col("cause") == "interference") & F.isnull("listed")).alias("proposed"),
+            "already_excluded",
+            ((F.col("cause") == "interference") & ~F.col("already_excluded")).alias("proposed"),
         )
     )

@@ -6,13 +6,13 @@ the margin, blended with how often the series has missed. Short and unseen serie
 whole network.
 """
 
-import math
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.dates import micros_between, whole_days
+from assaylens.operators.joins import skew_join
 from assaylens.plans.bias_series import dated_series
 from assaylens.schemas import SERIES
 from assaylens.storage import materialize
@@ -40,9 +40,8 @@ def _weighted_sums(training: DataFrame, now: datetime) -> DataFrame:
     terms = {"n": 1, "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
     terms["misses"] = F.col("missed").cast("int")
     scale = 2.0**16
-    return training.groupBy(*SERIES).agg(
-        *((F.sum(F.rint(weight * term * scale)) / scale).alias(name) for name, term in terms.items())
-    )
+    sums = {name: F.sum(F.rint(weight * term * scale)) / scale for name, term in terms.items()}
+    return training.groupBy(*SERIES).agg(*(total.alias(name) for name, total in sums.items()))
 
 
 def _chance_beyond(distance: Column) -> Column:
@@ -53,7 +52,7 @@ def _chance_beyond(distance: Column) -> Column:
 def predict_miss_risk(
     clean: DataFrame, predict_from: datetime = PREDICT_FROM, miss_pct: float = MISS_PCT
 ) -> DataFrame:
-    """The `risk` of every result tested from `predict_from` on, learned from what was known then."""
+    """The `risk` of every result tested from `predict_from` on, from what was known by then."""
     results = dated_series(clean).withColumn("missed", F.abs("bias_pct") >= miss_pct)
     known = (F.col("tested_at") < predict_from) & (F.col("received_at") < predict_from)
     n, x, y, xx, xy, yy = map(F.col, ("n", "x", "y", "xx", "xy", "yy"))
@@ -75,7 +74,7 @@ def predict_miss_risk(
     # With no history at all, the network starts from even odds and a scatter as wide as the margin.
     n_all, misses, residual = (F.zeroifnull(F.sum(name)) for name in ("n", "misses", "residual"))
     network_rate, network_variance = series.agg(
-        (misses + 0.5) / (n_all + 1), (residual + math.pow(miss_pct, 2)) / (n_all + 1)
+        (misses + 0.5) / (n_all + 1), (residual + miss_pct**2) / (n_all + 1)
     ).first()
 
     evidence = n + _PRIOR_RESULTS
@@ -87,7 +86,7 @@ def predict_miss_risk(
     risk = (1 - _BLUNDER_SHARE) * beyond + _BLUNDER_SHARE * miss_rate
     return (
         results.where(F.col("tested_at") >= predict_from)
-        .join(series, SERIES, "left")
+        .transform(skew_join, series, SERIES, "left")
         .fillna(0.0, series.columns)
         .select("result_id", *SERIES, "missed", F.least(risk, F.lit(1.0)).alias("risk"))
     )

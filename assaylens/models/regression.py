@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates
 from assaylens.functions.numbers import is_finite
+from assaylens.operators.joins import skew_join
 from assaylens.plans.catalog import series_links
 from assaylens.plans.qc import MIN_COUNT, large_lots
 from assaylens.schemas import MEASURAND, SERIES
@@ -31,7 +32,7 @@ def bias_trend_fit(clean: DataFrame, mappings: DataFrame, min_results: int = 10)
             F.var_pop("target").alias("variance"),
             F.covar_pop("target", "bias_pct").alias("covariance"),
         )
-        .join(series_links(mappings), SERIES)
+        .transform(skew_join, series_links(mappings), SERIES)
     )
     centres = (
         series.groupBy(*MEASURAND)
@@ -44,7 +45,7 @@ def bias_trend_fit(clean: DataFrame, mappings: DataFrame, min_results: int = 10)
     )
     dx, dy = F.col("target_mean") - F.col("x_centre"), aggregates.bias_mean() - F.col("y_centre")
     moments = (
-        series.join(centres, MEASURAND)
+        skew_join(series, centres, MEASURAND)
         .groupBy(*MEASURAND, "x_centre", "y_centre")
         .agg(
             *aggregates.sums(*aggregates.BIAS_TOTALS),

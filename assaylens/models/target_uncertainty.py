@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.numbers import is_finite, nan_to_null
-from assaylens.operators.rows import join_nulls_alike
+from assaylens.operators.joins import join_nulls_alike
 from assaylens.plans.eqa import eqa_bias
 from assaylens.schemas import SERIES
 from assaylens.storage import materialize

@@ -7,6 +7,7 @@ never grows, and long chains take a number of passes that is polylogarithmic in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylens.operators.joins import skew_join
 from assaylens.storage import materialize
 
 
@@ -18,8 +19,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest neighbour."""
-    lowest = edges.groupBy(F.col("node").alias("lower")).agg(F.min("parent").alias("lowest"))
-    moved = edges.join(lowest, F.col("parent") == F.col("lower"), "left")
+    lowest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
+    moved = skew_join(edges, lowest, ["parent"], "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
@@ -28,7 +29,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        edges.join(lowest, "node")
+        skew_join(edges, lowest, ["node"])
         .select(moved.alias("node"), F.col("lowest").alias("parent"))
         .distinct()
     )

@@ -10,11 +10,13 @@ Spark job when the function is called.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assaylens.operators.rows import computed_once, join_nulls_alike
+from assaylens.operators.joins import join_nulls_alike
+from assaylens.operators.rows import computed_once
 
 CHUNK = "_chunk"
 
@@ -41,13 +43,24 @@ def _position(order: Order) -> Column:
     return F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(terms)))
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, int]:
-    """The sorted cut positions of each large group, and the most cuts that any group has.
+class _Cuts(NamedTuple):
+    """The sorted cut positions of each large group, the most that any has, and their key hashes."""
 
-    A row becomes a cut by its hash, so a group gets cuts in proportion to its size. A group
-    that draws only one is small enough to stay whole.
+    positions: DataFrame
+    most: int
+    group_hashes: list[int]
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> _Cuts:
+    """Draw rows by their hash, so that a group gets cuts in proportion to its size.
+
+    A group that draws only one is small enough to stay whole.
     """
-    cuts = (
+    drawn = (
         rows.select(*keys, _position(order).alias("_cut"))
         .withColumn("_draw", F.xxhash64(*keys, "_cut"))
         .where(F.col("_draw") % _chunk_rows(rows) == 0)
@@ -56,35 +69,38 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[Da
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         .where(F.size("_cuts") > 1)
+        .withColumn("_group", _group_hash(keys))
+    )
+    chosen = drawn.toArrow()
+    return _Cuts(
+        rows.sparkSession.createDataFrame(chosen, drawn.schema).drop("_group"),
+        max((len(positions) for positions in chosen["_cuts"]), default=0),
+        chosen["_group"].to_pylist(),
     )
-    chosen = cuts.toArrow()
-    most = max((len(positions) for positions in chosen["_cuts"]), default=0)
-    return rows.sparkSession.createDataFrame(chosen, cuts.schema), most
 
 
-def _assign_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Order, cuts: DataFrame, most: int
-) -> DataFrame:
-    if most == 0:
+def _assign_chunks(rows: DataFrame, keys: Sequence[str], order: Order, cuts: _Cuts) -> DataFrame:
+    if cuts.most == 0:
         return rows.withColumn(CHUNK, F.lit(0))
     if keys:
-        searched = join_nulls_alike(rows, F.broadcast(cuts), keys, "left")
+        searched = join_nulls_alike(rows, F.broadcast(cuts.positions), keys, "left")
     else:
-        searched = rows.withColumn("_cuts", cuts.scalar())
+        searched = rows.withColumn("_cuts", cuts.positions.scalar())
 
     # A binary search, unrolled so that it stays in generated code.
-    chunk, position = F.col(CHUNK), _position(order)
-    searched = searched.withColumn(CHUNK, F.isnotnull("_cuts").cast("int"))
-    for bit in reversed(range(most.bit_length())):
+    chunk = F.col(CHUNK)
+    start = {CHUNK: F.isnotnull("_cuts").cast("int"), "_position": _position(order)}
+    searched = searched.withColumns(start)
+    for bit in reversed(range(cuts.most.bit_length())):
         further = chunk + 2**bit
-        reached = F.get("_cuts", further - 2) <= position
+        reached = F.get("_cuts", further - 2) <= F.col("_position")
         searched = searched.withColumn(CHUNK, F.when(reached, further).otherwise(chunk))
-    return computed_once(searched.drop("_cuts"), **{CHUNK: chunk})
+    return computed_once(searched.drop("_cuts", "_position"), **{CHUNK: chunk})
 
 
 def cut_into_chunks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add and partition by `CHUNK`: 0 in a group left whole, else rising from 1 along `order`."""
-    chunked = _assign_chunks(rows, keys, order, *_choose_cuts(rows, keys, order))
+    chunked = _assign_chunks(rows, keys, order, _choose_cuts(rows, keys, order))
     return chunked.repartition(*keys, CHUNK)
 
 
@@ -100,16 +116,18 @@ def _chunks_with_carry(
     `summary` aggregates a chunk into the column `_summary`, over which `carry` runs windows.
     There are at most 1.5 times `MAX_CUTS` such summaries.
     """
-    cuts, most = _choose_cuts(rows, keys, order)
-    chunked = _assign_chunks(rows, keys, order, cuts, most)
+    cuts = _choose_cuts(rows, keys, order)
+    # A filter on literals reaches the scan, so the extra pass does no work on the other groups.
+    hashes = ", ".join(["NULL", *map(str, cuts.group_hashes)])
+    large = rows.withColumn("_group", _group_hash(keys)).where(f"_group IN ({hashes})")
     carried = (
-        chunked.where(F.col(CHUNK) > 0)
+        _assign_chunks(large, keys, order, cuts)
         .groupBy(*keys, CHUNK)
         .agg(summary.alias("_summary"))
         .select(*keys, CHUNK, *(column.alias(name) for name, column in carry.items()))
     )
     # Left to itself, a window would accept an earlier partitioning by the keys alone.
-    by_chunk = chunked.repartition(*keys, CHUNK)
+    by_chunk = _assign_chunks(rows, keys, order, cuts).repartition(*keys, CHUNK)
     return join_nulls_alike(by_chunk, F.broadcast(carried), [*keys, CHUNK], "left")
 
 

@@ -31,16 +31,6 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def join_nulls_alike(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on `keys`, matching null with null, and keep the left side's key columns."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), functools.reduce(operator.and_, same), how)
-    return joined.drop(*aliases.values())
-
-
 def any_null(*names: str) -> Column:
     """True if any of the named columns is null."""
     return functools.reduce(operator.or_, map(F.isnull, names))
@@ -91,3 +81,8 @@ def fingerprint(rows: DataFrame) -> str:
     row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns)))
     n_rows, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
     return f"{n_rows}:{total}"
+
+
+def blank_nulls(rows: DataFrame) -> DataFrame:
+    """All columns as text with nothing in place of null, for display only."""
+    return rows.select(*(F.col(f"`{name}`").cast("string") for name in rows.columns)).fillna("")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.numbers import parse_number
-from assaylens.operators.rows import any_null, first_that_applies, join_nulls_alike
+from assaylens.operators.joins import flag_matching, join_nulls_alike, skew_join
+from assaylens.operators.rows import any_null, first_that_applies
 from assaylens.plans import eqa, qc
 from assaylens.plans.catalog import named, series_links
 from assaylens.schemas import SERIES, SPECIMEN
@@ -24,7 +25,7 @@ def unused_lines(
     ranges = named(mappings).select("qc_name", "range_lower", "range_upper").distinct()
     mapped = (
         lines.select("names", "mean", F.explode("names").alias("qc_name"))
-        .join(ranges, "qc_name")
+        .transform(skew_join, ranges, ["qc_name"])
         .groupBy("names", "mean")
         .agg((F.count_if(qc.in_reportable_range()) > 0).alias("in_range"))
     )
@@ -44,23 +45,24 @@ def unused_lines(
 
 
 def unused_results(
-    eqa_results: DataFrame, exclusions: DataFrame, mappings: DataFrame, limit: float = eqa.BIAS_LIMIT
+    eqa_results: DataFrame,
+    exclusions: DataFrame,
+    mappings: DataFrame,
+    limit: float = eqa.BIAS_LIMIT,
 ) -> DataFrame:
     """The results that reach no bias estimate, each with its `reason`."""
-    excluded = eqa.excluded_specimens(exclusions).withColumn("excluded", F.lit(True))
-    mapped = series_links(mappings).select(*SERIES, F.lit(True).alias("mapped")).distinct()
     conditions = [
         any_null("result", "target"),
         F.col("excluded"),
         F.col("target") == 0,
         ~eqa.bias_below(limit),
-        F.isnull("mapped"),
+        ~F.col("mapped"),
     ]
     reason = first_that_applies(dict(zip(RESULT_REASONS, conditions)))
     return (
         eqa.with_bias(eqa_results)
-        .join(excluded, SPECIMEN, "left")
-        .join(mapped, SERIES, "left")
+        .transform(flag_matching, exclusions, SPECIMEN, "excluded")
+        .transform(flag_matching, series_links(mappings), SERIES, "mapped")
         .select(*eqa_results.columns, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )

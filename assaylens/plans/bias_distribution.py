@@ -100,7 +100,9 @@ def _peel(max_sds: int, tenths: np.ndarray, counts: np.ndarray) -> tuple[int, in
     while True:
         n, total, squares = (sum(count * value**p for value, count in kept) for p in range(3))
         reach = max_sds**2 * n * (n * squares - total**2)
-        within = [(value, count) for value, count in kept if (n * value - total) ** 2 * (n - 1) <= reach]
+        within = [
+            (value, count) for value, count in kept if (n * value - total) ** 2 * (n - 1) <= reach
+        ]
         if len(within) == len(kept):
             return n, total, squares, n_passes
         kept, n_passes = within, n_passes + 1

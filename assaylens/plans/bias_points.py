@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylens.operators.joins import keep_matching, skew_join
 from assaylens.operators.ordered import numbered
 from assaylens.operators.rows import first_rows, where_equal
 from assaylens.plans.catalog import measurands, number_measurands, series_links
@@ -14,11 +15,10 @@ from assaylens.storage import materialize
 def assay_bias_points(clean: DataFrame, mappings: DataFrame, assay: str | None = None) -> DataFrame:
     """One point per result and mapping row, in one panel per measurand that has points."""
     mappings = where_equal(mappings, assay=assay)
-    with_results = clean.select(*SERIES).distinct()
-    links = materialize(series_links(mappings).join(with_results, SERIES, "left_semi"))
-    plotted = measurands(mappings).join(links.select(*MEASURAND).distinct(), MEASURAND, "left_semi")
-    panels = links.join(number_measurands(plotted, "panel_no"), MEASURAND)
-    return clean.join(panels, SERIES).select(
+    links = materialize(keep_matching(series_links(mappings), clean, SERIES))
+    plotted = keep_matching(measurands(mappings), links, MEASURAND)
+    panels = skew_join(links, number_measurands(plotted, "panel_no"), MEASURAND)
+    return skew_join(clean, panels, SERIES).select(
         *MEASURAND, "mapping_id", "result_id", "panel_no", "target", "bias_pct"
     )
 
@@ -37,8 +37,8 @@ def scheme_bias_points(clean: DataFrame, scheme: str | None = None) -> DataFrame
     bias_axes = series.groupBy("scheme").agg(
         F.min("lowest").alias("y_min"), F.max("highest").alias("y_max")
     )
-    panels = numbered(series, ["scheme"], ["eqa_analyte"], "panel_no").join(bias_axes, "scheme")
-    return points.join(panels, SERIES).select(
+    panels = numbered(series, ["scheme"], ["eqa_analyte"], "panel_no")
+    return skew_join(points, skew_join(panels, bias_axes, ["scheme"]), SERIES).select(
         "result_id",
         *SERIES,
         F.col("panel_no").cast("int"),

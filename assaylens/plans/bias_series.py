@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.dates import utc_month
+from assaylens.operators.joins import keep_matching, skew_join
 from assaylens.operators.ordered import numbered, running_total, with_neighbours
 from assaylens.plans.catalog import measurands, series_links
 from assaylens.plans.eqa import eqa_summary, in_series
@@ -122,16 +123,14 @@ def bias_shifts(clean: DataFrame, min_side: int = 8) -> DataFrame:
 def observed_ratio_bias(clean: DataFrame, mappings: DataFrame) -> DataFrame:
     """The bias of each ratio in specimens with both operands, beside its derived bias."""
     roles = F.posexplode(F.array("ratio_numerator", "ratio_denominator")).alias("role", "operand")
+    links = series_links(mappings).withColumnRenamed("measurand", "operand")
     operand_series = (
-        measurands(mappings)
-        .select(*MEASURAND, roles)
-        .join(series_links(mappings).withColumnRenamed("measurand", "operand"), ["assay", "operand"])
+        skew_join(measurands(mappings).select(*MEASURAND, roles), links, ["assay", "operand"])
         .select(*MEASURAND, "role", *SERIES)
         .distinct()
     )
     latest = (
-        clean.where(F.isnotnull("specimen"))
-        .join(operand_series.select(*SERIES).distinct(), SERIES, "left_semi")
+        keep_matching(clean.where(F.isnotnull("specimen")), operand_series, SERIES)
         .groupBy(*SPECIMEN)
         .agg(F.max("result_id").alias("newest"), F.max_by("bias_pct", "result_id").alias("bias"))
     )
@@ -139,7 +138,7 @@ def observed_ratio_bias(clean: DataFrame, mappings: DataFrame) -> DataFrame:
         F.max_by("bias", F.when(F.col("role") == role, F.col("newest"))) for role in (0, 1)
     )
     observed = (
-        latest.join(operand_series, SERIES)
+        skew_join(latest, operand_series, SERIES)
         .groupBy(*MEASURAND, "scheme", "specimen")
         .agg(metrics.ratio_bias(numerator, denominator).alias("pair_bias"))
         .where(F.isnotnull("pair_bias"))

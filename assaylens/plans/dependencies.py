@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from assaylens.functions import aggregates
 from assaylens.functions.numbers import nan_to_null
 from assaylens.operators.components import connected_components
+from assaylens.operators.joins import skew_join
 from assaylens.operators.rows import first_that_applies
 from assaylens.plans import qc
 from assaylens.plans.catalog import OPERANDS, measurands, named
 from assaylens.schemas import MEASURAND
 from assaylens.storage import materialize_counting
 
+_OPERAND = ["assay", "operand"]
+
 
 def _collect_terms(terms: DataFrame) -> tuple[DataFrame, int]:
     """Merge each ratio's terms in the same operand, and count the ratios with none left open.
@@ -39,7 +42,7 @@ def _own_terms(lots: DataFrame, mappings: DataFrame, min_count: int) -> DataFram
     return (
         catalog.where(is_ratio)
         .select(*MEASURAND, F.explode(F.array(*OPERANDS)).alias("operand"))
-        .join(operands.withColumnRenamed("measurand", "operand"), ["assay", "operand"], "left")
+        .transform(skew_join, operands.withColumnRenamed("measurand", "operand"), _OPERAND, "left")
         .select(
             *MEASURAND,
             F.when(is_ratio, F.col("operand")).alias("operand"),
@@ -58,7 +61,7 @@ def _substitute(terms: DataFrame) -> DataFrame:
         F.struct("operand", "weight", "depth", "broken").alias("inner"),
     )
     kept = F.isnull("inner")
-    return terms.join(definitions, ["assay", "operand"], "left").select(
+    return skew_join(terms, definitions, _OPERAND, "left").select(
         *MEASURAND,
         F.when(kept, F.col("operand")).otherwise(F.col("inner.operand")).alias("operand"),
         (F.col("weight") * F.coalesce("inner.weight", F.lit(1.0))).alias("weight"),
@@ -67,7 +70,9 @@ def _substitute(terms: DataFrame) -> DataFrame:
     )
 
 
-def ratio_chain_cv(lots: DataFrame, mappings: DataFrame, min_count: int = qc.MIN_COUNT) -> DataFrame:
+def ratio_chain_cv(
+    lots: DataFrame, mappings: DataFrame, min_count: int = qc.MIN_COUNT
+) -> DataFrame:
     """The CV of every ratio, followed through ratios of ratios to any depth.
 
     Each pass resolves at least one more ratio as long as any can be resolved, so those that are
@@ -98,7 +103,8 @@ def linked_assay_groups(mappings: DataFrame) -> DataFrame:
     uses = keyed.select("assay", F.explode(things).alias("thing"))
     uses = uses.where(~F.exists("thing", F.isnull)).distinct()
     first_users = uses.groupBy("thing").agg(F.min("assay").alias("first_user"))
-    components = connected_components(uses.join(first_users, "thing"), "assay", "first_user")
+    links = skew_join(uses, first_users, ["thing"])
+    components = connected_components(links, "assay", "first_user")
 
     members = (
         keyed.groupBy("assay")
@@ -109,6 +115,6 @@ def linked_assay_groups(mappings: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_name").agg(
         F.count("*").alias("group_size"), F.sum("n_measurands").alias("group_measurands")
     )
-    return members.join(sizes, "group_name").select(
+    return skew_join(members, sizes, ["group_name"]).select(
         "assay", "group_name", "group_size", "group_measurands"
     )

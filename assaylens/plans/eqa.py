@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.numbers import nan_to_null, parse_number, rounded
+from assaylens.operators.joins import drop_matching, keep_matching, skew_join
 from assaylens.operators.ordered import nulls_last, numbered
 from assaylens.operators.rows import computed_once, first_rows, stack, where_equal
 from assaylens.plans.catalog import carry_to_ratios, measurands, named, series_links
@@ -30,38 +31,32 @@ SUMMARY_FIGURES = [
 
 
 def with_bias(eqa_results: DataFrame) -> DataFrame:
-    """Add `result`, `target` and `bias_pct` to every row; null where the text is no number."""
-    parsed = computed_once(
+    """Add `result`, `target`, `bias_pct` and `target_unc_pct`; null where a text is no number.
+
+    A target without a stated uncertainty counts as certain.
+    """
+    result, target = F.col("result"), F.col("target")
+    uncertainty = F.zeroifnull(nan_to_null("std_uncertainty"))
+    return computed_once(
         eqa_results,
         result=parse_number(F.col("result_raw")),
         target=parse_number(F.col("target_raw")),
+    ).withColumns(
+        {
+            "bias_pct": metrics.bias_pct(result, target),
+            "target_unc_pct": metrics.target_unc_pct(uncertainty, target),
+        }
     )
-    return parsed.withColumn("bias_pct", metrics.bias_pct(F.col("result"), F.col("target")))
 
 
 def eqa_bias(eqa_results: DataFrame) -> DataFrame:
-    """The numeric results with their bias and target uncertainty. Other columns are kept.
-
-    A target without a stated uncertainty counts as certain.
-    """
-    uncertainty = F.coalesce(nan_to_null("std_uncertainty"), F.lit(0.0))
-    return (
-        with_bias(eqa_results)
-        .where(F.isnotnull("result") & F.isnotnull("target"))
-        .withColumn("target_unc_pct", metrics.target_unc_pct(uncertainty, F.col("target")))
-    )
-
-
-def excluded_specimens(exclusions: DataFrame) -> DataFrame:
-    """The distinct complete keys of the exclusion list."""
-    return exclusions.select(*SPECIMEN).dropna().distinct()
+    """The numeric results with their bias and target uncertainty. Other columns are kept."""
+    return with_bias(eqa_results).where(F.isnotnull("result") & F.isnotnull("target"))
 
 
 def exclude_specimens(results: DataFrame, exclusions: DataFrame | None) -> DataFrame:
     """Drop every version of the results that were set aside by hand."""
-    if exclusions is None:
-        return results
-    return results.join(excluded_specimens(exclusions), SPECIMEN, "left_anti")
+    return results if exclusions is None else drop_matching(results, exclusions, SPECIMEN)
 
 
 def bias_below(limit: Column | float) -> Column:
@@ -83,7 +78,7 @@ def in_series(results: DataFrame) -> DataFrame:
 
 def results_feeding(results: DataFrame, mappings: DataFrame) -> DataFrame:
     """The results that reach one of `mappings`."""
-    return results.join(series_links(mappings).select(*SERIES).distinct(), SERIES, "left_semi")
+    return keep_matching(results, series_links(mappings), SERIES)
 
 
 def prepare_eqa(clean: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -93,8 +88,8 @@ def prepare_eqa(clean: DataFrame, mappings: DataFrame) -> DataFrame:
     split its hot keys.
     """
     links = named(mappings).select("mapping_id", *MEASURAND, *SERIES)
-    with_results = clean.join(series_links(mappings), SERIES, "left")
-    without = links.join(clean.select(*SERIES).distinct(), SERIES, "left_anti")
+    with_results = skew_join(clean, series_links(mappings), SERIES, "left")
+    without = drop_matching(links, clean, SERIES)
     return stack([with_results, without]).select("mapping_id", *MEASURAND, *RESULT_COLUMNS)
 
 
@@ -115,7 +110,7 @@ def bias_estimates(
     """Give every `catalog` row the rounded bias figures of the `series_totals` that feed it."""
     bias_sd, target_unc_mean = aggregates.bias_sd(), aggregates.target_unc_mean()
     measured = (
-        totals.join(series_links(mappings), SERIES)
+        skew_join(totals, series_links(mappings), SERIES)
         .groupBy(*MEASURAND, *by)
         .agg(
             F.min("target_min").alias("target_min"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates
 from assaylens.functions.numbers import is_finite, nan_to_null
+from assaylens.operators.joins import skew_join
 from assaylens.operators.ordered import running_total
 from assaylens.plans.qc import MIN_COUNT, large_lots
 from assaylens.schemas import MEASURAND
@@ -68,7 +69,7 @@ def instrument_comparison(lots: DataFrame, min_count: int = MIN_COUNT) -> DataFr
         .agg(F.avg("mean").alias("mean"), F.avg("cv_pct").alias("cv"))
     )
     tiles = readings.groupBy(*lot).agg(F.ceil(F.count("*") / _TILE_INSTRUMENTS).alias("n_tiles"))
-    tiled = readings.join(tiles.where(F.col("n_tiles") > 1), lot, "left").fillna(1, "n_tiles")
+    tiled = skew_join(readings, tiles.where(F.col("n_tiles") > 1), lot, "left").fillna(1, "n_tiles")
 
     def side(suffix: str, tile: Column) -> DataFrame:
         own = [F.col(name).alias(f"{name}_{suffix}") for name in ("instrument", "mean", "cv")]
@@ -78,7 +79,7 @@ def instrument_comparison(lots: DataFrame, min_count: int = MIN_COUNT) -> DataFr
     in_every_tile = side("b", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
     difference = 200 * (F.col("mean_b") - F.col("mean_a")) / (F.col("mean_a") + F.col("mean_b"))
     return (
-        in_own_tile.join(in_every_tile, [*lot, "tile"])
+        skew_join(in_own_tile, in_every_tile, [*lot, "tile"])
         .where(F.col("instrument_a") < F.col("instrument_b"))
         .groupBy(*MEASURAND, "instrument_a", "instrument_b")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.numbers import round_scaled
+from assaylens.operators.joins import keep_matching, skew_join
 from assaylens.operators.ordered import numbered
 from assaylens.operators.rows import where_equal
 from assaylens.plans import qc
@@ -21,9 +22,11 @@ def _sheet_lots(lots: DataFrame, min_count: int) -> DataFrame:
 
 def lot_conflicts(lots: DataFrame, min_count: int = qc.MIN_COUNT) -> DataFrame:
     """Lots that reach a measurand more than once, so that two lines claim one cell of its sheet."""
-    cell = [*MEASURAND, *LOT]
+    cell, usable = [*MEASURAND, *LOT], _sheet_lots(lots, min_count)
+    # Conflicts are rare, so the distinct counts are taken only where a plain count finds one.
+    claimed_twice = usable.groupBy(*cell).count().where(F.col("count") > 1)
     return (
-        _sheet_lots(lots, min_count)
+        keep_matching(usable, claimed_twice, cell)
         .groupBy(*cell)
         .agg(
             F.count("*").alias("n_rows"),
@@ -33,7 +36,6 @@ def lot_conflicts(lots: DataFrame, min_count: int = qc.MIN_COUNT) -> DataFrame:
             F.min("cv_pct").alias("cv_min"),
             F.max("cv_pct").alias("cv_max"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 
@@ -74,9 +76,9 @@ def lot_sheets(
     Assays have different lots, so a row carries its `headers` and `cells` as arrays. These are as
     wide as the sheet; for assays with very many lots use `qc_lot_summary_with_totals`.
     """
-    sound = assays.where(F.col("n_conflicts") == 0).select("assay")
-    lots = materialize(_sheet_lots(lots, min_count).join(sound, "assay", "left_semi"))
-    mappings = mappings.join(sound, "assay", "left_semi")
+    sound = assays.where(F.col("n_conflicts") == 0)
+    lots = materialize(keep_matching(_sheet_lots(lots, min_count), sound, ["assay"]))
+    mappings = keep_matching(mappings, sound, ["assay"])
 
     columns = lots.select("assay", *LOT).distinct()
     names = F.array(*(F.concat_ws("__", *LOT, F.lit(statistic)) for statistic in LOT_STATISTICS))
@@ -86,7 +88,7 @@ def lot_sheets(
     cells = F.array(*(round_scaled(F.col(statistic), 2) for statistic in LOT_STATISTICS))
     entry = F.struct("column_no", cells.alias("cells"))
     entries = (
-        lots.join(numbered(columns, ["assay"], LOT, "column_no"), ["assay", *LOT])
+        skew_join(lots, numbered(columns, ["assay"], LOT, "column_no"), ["assay", *LOT])
         .groupBy(*MEASURAND)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
@@ -98,7 +100,7 @@ def lot_sheets(
         measurand_catalog(mappings)
         .join(qc.overall_figures(lots, mappings, min_count), MEASURAND)
         .join(entries, MEASURAND, "left")
-        .join(layouts, "assay", "left")
+        .transform(skew_join, layouts, ["assay"], "left")
         .select(
             *MEASURAND,
             "seq_no",

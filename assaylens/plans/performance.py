@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.dates import utc_year
 from assaylens.functions.numbers import rounded
+from assaylens.operators.joins import keep_matching, skew_join
 from assaylens.operators.rows import computed_once, stack, where_equal
 from assaylens.plans import eqa, qc
 from assaylens.plans.catalog import carry_to_ratios, measurands, series_links
@@ -44,8 +45,8 @@ def gather_evidence(
     With `assays`, a frame of names, rows that feed none of them are dropped before any other work.
     """
     if assays is not None:
-        mappings = mappings.join(assays, "assay", "left_semi")
-        targets = targets.join(assays, "assay", "left_semi")
+        mappings = keep_matching(mappings, assays, ["assay"])
+        targets = keep_matching(targets, assays, ["assay"])
         qc_report = qc.lines_feeding(qc_report, mappings)
         eqa_results = eqa.results_feeding(eqa_results, mappings)
     lots, clean = qc.prepare_qc(qc_report, mappings), eqa.clean_results(eqa_results, exclusions)
@@ -66,7 +67,8 @@ def review_totals(
     """
     usable_cv = F.when(F.col("n") >= min_count, F.col("cv_pct"))
     of_lots = evidence.lots.groupBy(*MEASURAND, *by).agg(*aggregates.cv_totals(usable_cv))
-    of_results = eqa.series_totals(evidence.clean, by).join(series_links(evidence.mappings), SERIES)
+    of_series = eqa.series_totals(evidence.clean, by)
+    of_results = skew_join(of_series, series_links(evidence.mappings), SERIES)
     return add_totals(stack([of_lots, of_results]), by)
 
 
@@ -138,8 +140,8 @@ def performance_by_year(
 
     years = totals.select("assay", *by).distinct()
     year_end = F.make_date(F.col("review_year"), F.lit(12), F.lit(31))
-    limits = limit_history(evidence.targets).join(years, "assay").where(valid_on(year_end))
-    figures = review_figures(measurands(evidence.mappings).join(years, "assay"), totals, by)
+    limits = skew_join(limit_history(evidence.targets), years, ["assay"]).where(valid_on(year_end))
+    figures = review_figures(skew_join(measurands(evidence.mappings), years, ["assay"]), totals, by)
     return with_grades(figures.join(limits, [*MEASURAND, *by], "left")).select(
         *MEASURAND, *by, *GRADED_FIGURES
     )

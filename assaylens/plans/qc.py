@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.numbers import nan_to_null, rounded
+from assaylens.operators.joins import drop_matching, keep_matching, skew_join
 from assaylens.operators.ordered import nulls_last, numbered
-from assaylens.operators.rows import where_equal
+from assaylens.operators.rows import stack, where_equal
 from assaylens.plans.catalog import carry_to_ratios, measurands, named
 from assaylens.schemas import MAPPING_FIELDS, MEASURAND
 from assaylens.storage import materialize
@@ -69,7 +70,7 @@ def map_lots(tagged: DataFrame, mappings: DataFrame) -> DataFrame:
     """Pair tagged lines, streaming or not, with each distinct mapping whose range they fit."""
     controls = named(mappings).select(*MEASURAND, *MAPPING_FIELDS).distinct()
     return (
-        tagged.join(controls, "qc_name")
+        skew_join(tagged, controls, ["qc_name"])
         .where(in_reportable_range())
         .select(*MEASURAND, "qc_name", *LOT_LINE, lot_cv())
     )
@@ -86,8 +87,8 @@ def prepare_qc(qc_report: DataFrame, mappings: DataFrame, names: Column | None =
 def lines_feeding(qc_report: DataFrame, mappings: DataFrame) -> DataFrame:
     """The report lines that could reach one of `mappings`, with or without a tag."""
     spellings = F.array("qc_name", untagged(F.col("qc_name")))
-    controls = mappings.select(F.explode(spellings).alias("qc_name")).distinct()
-    return qc_report.join(controls, "qc_name", "left_semi")
+    controls = mappings.select(F.explode(spellings).alias("qc_name"))
+    return keep_matching(qc_report, controls, ["qc_name"])
 
 
 def large_lots(lots: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -97,7 +98,7 @@ def large_lots(lots: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 def for_assays_with_qc(rows: DataFrame, lots: DataFrame) -> DataFrame:
     """The `rows` of assays that have any lot at all, however small."""
-    return rows.join(lots.select("assay").distinct(), "assay", "left_semi")
+    return keep_matching(rows, lots, ["assay"])
 
 
 def qc_lot_summary(
@@ -107,11 +108,8 @@ def qc_lot_summary(
     catalog = measurands(where_equal(mappings, assay=assay))
     usable = large_lots(where_equal(lots, assay=assay), min_count)
     # Spark cannot split a hot key on the right of a left join, but it can in an inner join.
-    filled = usable.join(catalog, MEASURAND)
-    empty = catalog.join(usable.select(*MEASURAND).distinct(), MEASURAND, "left_anti")
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        *MEASURAND, *LOT_LINE, "cv_pct", "sort_order"
-    )
+    halves = [skew_join(usable, catalog, MEASURAND), drop_matching(catalog, usable, MEASURAND)]
+    return stack(halves).select(*MEASURAND, *LOT_LINE, "cv_pct", "sort_order")
 
 
 def imprecision(catalog: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -161,11 +159,13 @@ def qc_lot_summary_with_totals(
 ) -> DataFrame:
     """Every lot, rounded for reading, beside the overall figures of its measurand."""
     overall = overall_figures(lots, mappings, min_count, assay)
+    usable = large_lots(where_equal(lots, assay=assay), min_count).drop("qc_name")
+    # Every measurand gets an empty row, which stays only if it has no points at all.
+    empty = named(where_equal(mappings, assay=assay)).select(*MEASURAND).distinct()
     return (
-        qc_lot_summary(lots, mappings, min_count, assay)
-        .drop("sort_order")
+        skew_join(stack([usable, empty]), overall, MEASURAND)
+        .where(F.isnotnull("n") | F.isnull("all_n"))
         .withColumns(rounded(2, "mean", "uom", "cv_pct"))
-        .join(overall, MEASURAND)
     )
 
 

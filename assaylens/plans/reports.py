@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates
 from assaylens.functions.dates import parse_day_first
+from assaylens.operators.joins import skew_join
 from assaylens.plans import qc
 from assaylens.plans.catalog import measurand_catalog
 from assaylens.schemas import MEASURAND
@@ -52,13 +53,14 @@ def report_measurand_table(
         qc.large_lots(lots, min_count)
         .groupBy(*MEASURAND, "period_end")
         .agg(F.sum("n").alias("n"), *aggregates.cv_totals(F.col("cv_pct")))
-        .join(asked.select("assay", *period).distinct(), "assay")
+        .transform(skew_join, asked.select("assay", *period).distinct(), ["assay"])
         .where(F.col("period_end").between(F.col("first_day"), F.col("last_day")))
         .groupBy(*MEASURAND, *period)
         .agg(*aggregates.sums("n", *aggregates.CV_TOTALS))
     )
     period_ok = F.coalesce(F.col("first_day") <= F.col("last_day"), F.lit(False))
-    return qc.imprecision(asked.join(measurand_catalog(mappings), "assay"), totals, period).select(
+    rows = skew_join(asked, measurand_catalog(mappings), ["assay"])
+    return qc.imprecision(rows, totals, period).select(
         "request_id",
         "mu_doc_no",
         *MEASURAND,

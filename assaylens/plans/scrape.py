@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import metrics
 from assaylens.functions.numbers import nan_to_null
+from assaylens.operators.joins import skew_join
 from assaylens.operators.ordered import numbered
 from assaylens.operators.rows import first_that_applies, last_per_key
 from assaylens.plans.eqa import eqa_bias
@@ -65,7 +66,7 @@ def backfill_uncertainty(eqa_results: DataFrame, scrape: DataFrame) -> DataFrame
     origin = first_that_applies({name: value.isNotNull() for name, value in origins.items()})
     return (
         eqa_bias(eqa_results)
-        .join(latest.select(*SPECIMEN, "scraped"), SPECIMEN, "left")
+        .transform(skew_join, latest.select(*SPECIMEN, "scraped"), SPECIMEN, "left")
         .select(
             "result_id",
             *SPECIMEN,

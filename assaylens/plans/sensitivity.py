@@ -63,7 +63,8 @@ def eqa_limit_sensitivity(
     """
     cut_offs = sorted(set(limits), reverse=True)
     banded = clean.withColumn("n_passed", _n_passed(cut_offs, eqa.bias_below))
-    totals = eqa.series_totals(banded, ["n_passed"]).withColumn("bias_limit", _each_passed(cut_offs))
+    per_band = eqa.series_totals(banded, ["n_passed"])
+    totals = per_band.withColumn("bias_limit", _each_passed(cut_offs))
     scenarios = measurands(mappings).withColumn("bias_limit", F.explode(F.lit(cut_offs)))
     return (
         eqa.bias_estimates(scenarios, totals, mappings, ["bias_limit"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from assaylens.functions.dates import parse_day_first
 from assaylens.functions.numbers import nan_to_null
 from assaylens.functions.text import blank_if_null
+from assaylens.operators.joins import flag_matching, skew_join
 from assaylens.operators.rows import any_null, first_that_applies, one_row_per_fault, stack
 from assaylens.plans.catalog import OPERANDS, measurands, named
 from assaylens.plans.reports import SEVERAL_MEASURANDS
@@ -24,9 +25,11 @@ def _operand_faults(mappings: DataFrame) -> DataFrame:
         named(mappings)
         .where("is_ratio")
         .select("mapping_id", *MEASURAND, F.explode(F.array(*OPERANDS)).alias("operand"))
-        .join(known, ["assay", "operand"], "left")
+        .transform(skew_join, known, ["assay", "operand"], "left")
         .groupBy("mapping_id", *MEASURAND)
-        .agg(F.bool_or(F.isnull("is_ratio")).alias("unknown"), F.bool_or("is_ratio").alias("nested"))
+        .agg(
+            F.bool_or(F.isnull("is_ratio")).alias("unknown"), F.bool_or("is_ratio").alias("nested")
+        )
     )
     faults = {"unknown_operand": F.col("unknown"), "nested_ratio": F.col("nested")}
     return one_row_per_fault(ratios, faults)
@@ -48,7 +51,8 @@ def mapping_faults(mappings: DataFrame) -> DataFrame:
         "bad_range": F.isnotnull("qc_name") & (lower.isNull() | upper.isNull() | (lower > upper)),
         "half_eqa_link": F.isnull("scheme") != F.isnull("eqa_analyte"),
     }
-    in_context = keyed.join(first_ids, MEASURAND).join(places, ["assay", "sort_order"], "left")
+    with_first_id = skew_join(keyed, first_ids, MEASURAND)
+    in_context = skew_join(with_first_id, places, ["assay", "sort_order"], "left")
     found = [
         one_row_per_fault(mappings, {"missing_key": any_null(*MEASURAND)}),
         one_row_per_fault(in_context, faults),
@@ -74,21 +78,21 @@ def target_faults(targets: DataFrame, mappings: DataFrame) -> DataFrame:
     """Target rows, of any edition, that would grade nothing or grade wrongly."""
     edition = [*MEASURAND, "issued_on"]
     last_ids = targets.groupBy(*edition).agg(F.max("target_id").alias("last_id"))
-    known = mappings.select(*MEASURAND, F.lit(True).alias("known")).distinct()
     faults = {
         "missing_key": any_null(*MEASURAND),
-        "unknown_measurand": ~any_null(*MEASURAND) & F.isnull("known"),
+        "unknown_measurand": ~any_null(*MEASURAND) & ~F.col("known"),
         "repeated_in_edition": F.col("target_id") < F.col("last_id"),
     }
     for metric in METRICS:
         faults |= _limit_faults(metric)
-    in_context = targets.join(last_ids, edition, "left").join(known, MEASURAND, "left")
+    with_last_id = skew_join(targets, last_ids, edition, "left")
+    in_context = flag_matching(with_last_id, mappings, MEASURAND, "known")
     return one_row_per_fault(in_context, faults).select("target_id", "fault", *MEASURAND)
 
 
 def request_faults(requests: DataFrame, mappings: DataFrame) -> DataFrame:
     """Requests whose document would be incomplete, share a name or print the wrong sentence."""
-    known = mappings.select(F.col("assay").alias("assay_name"), F.lit(True).alias("known"))
+    assays = mappings.select(F.col("assay").alias("assay_name"))
     namesakes = requests.groupBy("mu_doc_name").agg(F.count("*").alias("n_namesakes"))
     start_text, end_text = F.col("qc_start_date"), F.col("qc_end_date")
     start, end = parse_day_first(start_text), parse_day_first(end_text)
@@ -96,16 +100,15 @@ def request_faults(requests: DataFrame, mappings: DataFrame) -> DataFrame:
     texts = F.array(*(blank_if_null(F.col(name)) for name in REQUEST_FIELDS))
     faults = {
         "missing_field": F.array_contains(texts, ""),
-        "unknown_assay": F.isnotnull("assay_name") & F.isnull("known"),
+        "unknown_assay": F.isnotnull("assay_name") & ~F.col("known"),
         "name_clash": F.col("n_namesakes") > 1,
         "bad_date": (start_text.isNull() != start.isNull()) | (end_text.isNull() != end.isNull()),
         "reversed_dates": start > end,
         "near_multiple": measurand.rlike(rf"(?i)\A *{SEVERAL_MEASURANDS} *\z")
         & (measurand != SEVERAL_MEASURANDS),
     }
-    in_context = requests.join(known.distinct(), "assay_name", "left").join(
-        namesakes, "mu_doc_name", "left"
-    )
+    with_namesakes = skew_join(requests, namesakes, ["mu_doc_name"], "left")
+    in_context = flag_matching(with_namesakes, assays, ["assay_name"], "known")
     return one_row_per_fault(in_context, faults).select("request_id", "fault", "mu_doc_name")
 
 

@@ -83,7 +83,14 @@ def _counts(*reasons: str) -> str:
     return ", ".join(f"count(*) FILTER (reason = '{reason}') AS n_{reason}" for reason in reasons)
 
 
-_MATCHING = f"FROM ({NAMED_MAPPINGS}) AS m WHERE m.qc_name IN (SELECT unnest([own_name, csf_name]))"
+def _any_mapping(condition: str) -> str:
+    return " OR ".join(
+        f"EXISTS (FROM ({NAMED_MAPPINGS}) AS m WHERE m.qc_name = {name} AND {condition})"
+        for name in ("own_name", "csf_name")
+    )
+
+
+_IN_RANGE = f"mean BETWEEN {not_nan('range_lower')} AND {not_nan('range_upper')}"
 
 QC_ROW_ACCOUNTING = f"""
 SELECT source_file, count(*) AS n_rows,
@@ -91,11 +98,9 @@ SELECT source_file, count(*) AS n_rows,
 FROM (
     SELECT source_file, CASE
         WHEN qc_name IS NULL THEN 'unnamed'
-        WHEN NOT EXISTS ({_MATCHING}) THEN 'unmapped'
+        WHEN NOT ({_any_mapping("true")}) THEN 'unmapped'
         WHEN mean IS NULL THEN 'no_mean'
-        WHEN NOT EXISTS (
-            {_MATCHING} AND mean BETWEEN {not_nan("range_lower")} AND {not_nan("range_upper")}
-        ) THEN 'out_of_range'
+        WHEN NOT ({_any_mapping(_IN_RANGE)}) THEN 'out_of_range'
         WHEN n >= 10 THEN 'used' ELSE 'low_count' END AS reason
     FROM ({REPORT_LINES})
 ) GROUP BY ALL"""

@@ -12,8 +12,8 @@ def rounded(value: str, places: int) -> str:
 
 
 def not_nan(value: str) -> str:
-    """NaN as null."""
-    return f"if(isnan({value}), NULL, {value})"
+    """NaN as null. Parquet statistics leave NaN out, which can make DuckDB skip `isnan`."""
+    return f"if(({value})::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 def number(text: str) -> str:

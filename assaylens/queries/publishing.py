@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylens.jobs import exports, review
-from assaylens.plans import eqa, reports
+from assaylens.jobs import exports, plots, review
+from assaylens.plans import bias_points, eqa, reports
 from assaylens.plans.qc import MIN_COUNT
 from assaylens.queries import inputs
 from assaylens.schemas import MEASURAND
@@ -85,6 +85,24 @@ def scheme_bias_points_export(
     return exports.read_bias_points(store)
 
 
+def assay_bias_plots_render(
+    spark: SparkSession, data_dir: str, output: str | None = None, assay: str | None = None
+) -> DataFrame:
+    """Draw each assay's bias against target to an SVG file, and list the files."""
+    tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
+    points = bias_points.assay_bias_points(inputs.clean(tables), tables.mappings, assay)
+    return plots.render_bias_plots(points, "assay", "measurand", folder)
+
+
+def scheme_bias_plots_render(
+    spark: SparkSession, data_dir: str, output: str | None = None, scheme: str | None = None
+) -> DataFrame:
+    """Draw each scheme's bias against target to an SVG file, and list the files."""
+    tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
+    points = bias_points.scheme_bias_points(inputs.clean(tables), scheme)
+    return plots.render_bias_plots(points, "scheme", "eqa_analyte", folder)
+
+
 def report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge fields and file name of every requested report."""
     return reports.report_fields(LabTables(spark, data_dir).report_requests)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from assaylens.functions.text import blank_if_null, csv_cell, safe_file_name
+from assaylens.operators.joins import skew_join
 from assaylens.sinks.text_files import EXPORTED, read_manifest, write_text_files
-from assaylens.sources.csv_records import field_named, read_csv_folder
+from assaylens.sources.csv_records import read_csv_folder
 
 
 def csv_header(layout: str) -> str:
@@ -48,13 +49,13 @@ def read_csv_files(spark: SparkSession, folder: str, layout: str, key: str) -> D
     """The rows of the files last exported to `folder`, each with its `key` and `line_no`."""
     exported = read_manifest(spark, folder).where(F.col("status") == EXPORTED)
     values = [
-        field_named(field.name).cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(layout)
+        F.get("fields", position).cast(field.dataType).alias(field.name)
+        for position, field in enumerate(StructType.fromDDL(layout))
     ]
     return (
         read_csv_folder(spark, folder)
         .where(F.col("row_no") > 0)
         .withColumn("file_name", F.substring_index("file_path", "/", -1))
-        .join(exported.select("file_name", key), "file_name")
+        .transform(skew_join, exported.select("file_name", key), ["file_name"])
         .select(key, F.col("row_no").alias("line_no"), *values)
     )

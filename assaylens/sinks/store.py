@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylens import storage
+from assaylens.operators.joins import join_nulls_alike, keep_matching, skew_join
 from assaylens.operators.rows import stack
 
 # After this many upserts their folders are folded into one, to keep reads simple.
@@ -48,19 +49,19 @@ class Snapshot:
         return self._read(name, self._tables[name]["parts"], matching)
 
     def _read(self, name: str, parts: Sequence[str], matching: DataFrame | None) -> DataFrame:
-        keys, schema = self._tables[name]["keys"], self._tables[name]["schema"]
-        reader = self._spark.read.schema(schema := StructType.fromJson(schema))
+        keys, schema = self._tables[name]["keys"], StructType.fromJson(self._tables[name]["schema"])
+        reader = self._spark.read.schema(schema)
         paths = [f"{self._folder}/{part}" for part in parts]
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            return rows if matching is None else keep_matching(rows, matching, matching.columns)
 
         if not keys or len(paths) == 1:
             return wanted(reader.parquet(*paths)).select(*schema.names)
 
         aged = [reader.parquet(path).withColumn("_part", F.lit(i)) for i, path in enumerate(paths)]
         newest = stack(aged[1:]).groupBy(*keys).agg(F.max("_part").alias("_newest"))
-        current = wanted(stack(aged)).join(newest, keys, "left")
+        current = skew_join(wanted(stack(aged)), newest, keys, "left")
         return current.where(F.col("_part") == F.zeroifnull("_newest")).select(*schema.names)
 
 
@@ -95,6 +96,13 @@ class Revision(Snapshot):
         """Add `rows` to a table that has no key."""
         return self._write(name, rows, self._parts(name))
 
+    def append_unseen(self, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Add the distinct `rows` whose `identity` columns, nulls alike, are not stored yet."""
+        unseen = rows.distinct()
+        if name in self:
+            unseen = join_nulls_alike(unseen, self.read(name), identity, "left_anti")
+        return self.append(name, unseen)
+
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -108,7 +116,7 @@ class Revision(Snapshot):
         """`rows` together with the stored rows of the same keys, ready to be merged."""
         if name not in self:
             return rows
-        return stack([rows, self.read(name, rows.select(*keys).distinct())])
+        return stack([rows, self.read(name, rows.select(*keys))])
 
     def publish(self) -> None:
         """Make all writes and marks visible at once."""

@@ -10,12 +10,11 @@ tells whether this run had to write the file.
 """
 
 import functools
-import itertools
-import operator
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,6 @@ from assaylens.sinks.store import Store
 EXPORTED, FAILED, STALE = "exported", "failed", "stale"
 
 _BLOCK_BYTES = 8 * 2**20
-_LINES_PER_WRITE = 4096
 _PIECES = """
     key string, header string, task_no bigint, spool string, start bigint, n_bytes bigint,
     n_lines bigint"""
@@ -36,27 +34,20 @@ _OUTCOMES = "key string, file_name string, n_lines bigint, rewritten boolean, er
 
 def _spool_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write a task's sorted lines to one spool file and tell where each key's piece lies."""
-    spool, pieces = f"{folder}/{uuid.uuid4().hex}", []
-    rows = itertools.chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    spool, pieces = f"{folder}/{uuid.uuid4().hex}", {}
+    place = {"task_no": TaskContext.get().partitionId(), "spool": spool}
     with storage.publish_file(spool) as file:
-        for (key, header), group in itertools.groupby(rows, operator.itemgetter(0, 1)):
-            start, n_lines = file.tell(), 0
-            for block in itertools.batched(group, _LINES_PER_WRITE):
-                file.write("".join(f"{line}\n" for _, _, line in block).encode())
-                n_lines += len(block)
-            pieces.append(
-                {
-                    "key": key,
-                    "header": header,
-                    "task_no": TaskContext.get().partitionId(),
-                    "spool": spool,
-                    "start": start,
-                    "n_bytes": file.tell() - start,
-                    "n_lines": n_lines,
-                }
-            )
+        for batch in batches:
+            ends = pc.run_end_encode(batch["key"]).run_ends.to_pylist()
+            texts = pc.binary_join(pa.ListArray.from_arrays([0, *ends], batch["line"]), "\n")
+            for first, end, text in zip([0, *ends], ends, texts):
+                key, header = batch["key"][first].as_py(), batch["header"][first].as_py()
+                empty = {"start": file.tell(), "n_bytes": 0, "n_lines": 0}
+                piece = pieces.setdefault(key, {"key": key, "header": header, **place, **empty})
+                piece["n_bytes"] += file.write(text.as_buffer()) + file.write(b"\n")
+                piece["n_lines"] += end - first
     if pieces:
-        yield pa.RecordBatch.from_pylist(pieces)
+        yield pa.RecordBatch.from_pylist(list(pieces.values()))
 
 
 def _blocks(header: bytes, pieces: Sequence[dict]) -> Iterator[bytes]:
@@ -136,16 +127,16 @@ def write_text_files(
     lines = (
         rows.repartitionByRange(key, *order)
         .sortWithinPartitions(key, *order)
-        .select(key, header.alias("header"), line.alias("line"))
+        .select(F.col(key).alias("key"), header.alias("header"), line.alias("line"))
     )
-    piece = F.struct("task_no", "spool", "start", "n_bytes")
+    # A file has at most one piece per task.
+    in_order = F.sort_array(F.collect_list(F.struct("task_no", "spool", "start", "n_bytes")))
     with storage.temporary_folder(rows.sparkSession, "spool") as spool_folder:
         pieces = lines.mapInArrow(functools.partial(_spool_lines, spool_folder), _PIECES)
-        # A file has at most one piece per task.
         files = (
             spread(pieces.withColumnRenamed("key", key), key)
             .groupBy(key, "header")
-            .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_lines").alias("n_lines"))
+            .agg(in_order.alias("pieces"), F.sum("n_lines").alias("n_lines"))
             .withColumn("file_name", file_name)
             .withColumnRenamed(key, "key")
         )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens import storage
+from assaylens.operators.joins import keep_matching, skew_join
 from assaylens.operators.ordered import running_total
 from assaylens.operators.rows import computed_once, first_that_applies, stack
 from assaylens.sources.folders import read_files, scan_folder
@@ -95,7 +96,7 @@ def _parse_csv_lines(raw_lines: DataFrame, encoding: str) -> DataFrame:
     files = lines.groupBy(*file).agg(
         F.bool_or(line.isNull()).alias("undecodable"), (F.sum(n_quotes) % 2 == 1).alias("unclosed")
     )
-    sound = lines.join(files.where(~F.col("undecodable") & ~F.col("unclosed")), file, "left_semi")
+    sound = keep_matching(lines, files.where(~F.col("undecodable") & ~F.col("unclosed")), file)
 
     starts_record = (F.col("quotes_so_far") - n_quotes) % 2 == 0
     counted = running_total(sound, file, order, n_quotes, "quotes_so_far")
@@ -119,7 +120,7 @@ def _parse_csv_lines(raw_lines: DataFrame, encoding: str) -> DataFrame:
             _problem(F.col("undecodable"), misquoted, F.isnull("first_record")).alias("problem"),
         )
     )
-    readable = records.join(verdicts.where(F.isnull("problem")), file)
+    readable = skew_join(records, verdicts.where(F.isnull("problem")), file)
     unreadable = verdicts.where(F.isnotnull("problem")).withColumn("row_no", F.lit(0))
     return stack([readable.withColumn("fields", _fields(record)), unreadable]).select(
         *RECORD_COLUMNS

@@ -59,8 +59,8 @@ def unpack_files(files: DataFrame, root: str) -> None:
 
 def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
     """Load the files directly in `folder`, adding `file_path`, `file_size` and `block_start`."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    rows = reader.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).load(literal_folder)
+    unglobbed = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    rows = reader.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).load(unglobbed)
 
     # Subfolders are listed, so that Spark never takes them for partitions, but not read.
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -1,6 +1,9 @@
 """Structured Streaming jobs that watch results and lot reports as they arrive.
 
-Each `start_*` function keeps its output and its checkpoint in one folder and returns the running
-queries. Started again on that folder, it carries on with nothing lost or counted twice. By default
+Each `start_*` function keeps its output and its checkpoint in one store and returns the running
+query. Started again on that store, it carries on with nothing lost or counted twice. By default
 a job takes in what is available and stops; give `every`, such as "10 minutes", to keep it running.
+
+Jobs that join to static tables keep their state in the store rather than in a stateful operator:
+Spark turns adaptive execution off for stateful streams, and with it the splitting of hot keys.
 """

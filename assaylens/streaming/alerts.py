@@ -1,59 +1,57 @@
-"""Alerts that are raised once, however late the same row is sent again.
+"""Alerts that are raised once, however late and however often the same row is sent again."""
 
-No watermark expires the remembered alerts, but the state holds only alerts, not ordinary rows.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylens.operators.joins import skew_join
 from assaylens.plans import eqa, qc
 from assaylens.plans.catalog import series_links
 from assaylens.plans.targets import valid_on
 from assaylens.schemas import MEASURAND, SERIES, SPECIMEN
-from assaylens.streaming.runner import append_to_table
+from assaylens.sinks.store import Revision, Store
+from assaylens.streaming.runner import revise_per_batch
 
 
 def start_outlier_alerts(
     results: DataFrame,
     exclusions: DataFrame,
     mappings: DataFrame,
-    folder: str,
+    store: Store,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Alert on each grossly biased value, with the number of assays that it would affect."""
-    values = ["result", "target"]
+    value = [*SPECIMEN, "result", "target"]
     users = series_links(mappings).groupBy(*SERIES).agg(F.count_distinct("assay").alias("n_assays"))
-    alerts = (
-        eqa.outlier_review(results, exclusions)
-        # The state compares bytes; adding zero makes '-0' and '0' the same value.
-        .select(*SPECIMEN, *((F.col(name) + 0.0).alias(name) for name in values), "bias_pct", "verdict")
-        .dropDuplicates([*SPECIMEN, *values])
-        .join(users, SERIES, "left")
-        .fillna(0, "n_assays")
-    )
-    return [append_to_table(alerts, folder, every)]
+
+    def alert(revision: Revision, batch: DataFrame) -> None:
+        outliers = eqa.outlier_review(batch, exclusions).select(*value, "bias_pct", "verdict")
+        alerts = skew_join(outliers, users, SERIES, "left").fillna(0, "n_assays")
+        revision.append_unseen("alerts", alerts, value)
+
+    return revise_per_batch(results, store, alert, every)
 
 
 def start_lot_alerts(
     lines: DataFrame,
     mappings: DataFrame,
     limit_history: DataFrame,
-    folder: str,
+    store: Store,
     every: str | None = None,
     min_count: int = qc.MIN_COUNT,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Alert on each lot whose CV exceeds the minimal limit in force at the end of its period."""
-    alerts = (
-        qc.large_lots(qc.map_lots(qc.tag_controls(lines), mappings), min_count)
-        .join(limit_history, MEASURAND)
-        .where(valid_on(F.col("period_end")) & (F.abs("cv_pct") > F.col("cv_minimal")))
-        .select(*MEASURAND, "instrument", "lot", "period_end", "cv_pct", "cv_minimal")
-        .dropDuplicates()
-    )
-    return [append_to_table(alerts, folder, every)]
+    value = [*MEASURAND, "instrument", "lot", "period_end", "cv_pct"]
+
+    def alert(revision: Revision, batch: DataFrame) -> None:
+        lots = qc.large_lots(qc.map_lots(qc.tag_controls(batch), mappings), min_count)
+        too_wide = valid_on(F.col("period_end")) & (F.abs("cv_pct") > F.col("cv_minimal"))
+        alerts = skew_join(lots, limit_history, MEASURAND).where(too_wide)
+        revision.append_unseen("alerts", alerts.select(*value, "cv_minimal"), value)
+
+    return revise_per_batch(lines, store, alert, every)
 
 
-def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def read_alerts(store: Store) -> DataFrame:
     """The alerts raised so far by either job."""
-    return spark.read.parquet(f"{folder}/rows")
+    return store.read("alerts")

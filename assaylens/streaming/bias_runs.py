@@ -75,7 +75,7 @@ def _apply_batch(exclusions: DataFrame, min_run: int, revision: Revision, batch:
     results = in_series(clean_results(batch, exclusions))
     pieces = [_runs_in_chunks(results, min_run)]
     if "open_runs" in revision:
-        pieces.append(revision.read("open_runs", matching=batch.select(*SERIES).distinct()))
+        pieces.append(revision.read("open_runs", matching=batch.select(*SERIES)))
     notable = (F.col("n_results") >= min_run) & (F.col("side") != 0)
     runs = materialize(_joined_up(stack(pieces)).withColumn("notable", notable))
     revision.upsert("open_runs", runs.where("is_open"), SERIES)
@@ -88,10 +88,10 @@ def start_bias_runs(
     store: Store,
     every: str | None = None,
     min_run: int = MIN_RUN,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append runs of at least `min_run` results as they end, and keep each series' open run."""
     apply_batch = functools.partial(_apply_batch, exclusions, min_run)
-    return [revise_per_batch(results, store, apply_batch, every)]
+    return revise_per_batch(results, store, apply_batch, every)
 
 
 def read_bias_runs(store: Store) -> DataFrame:

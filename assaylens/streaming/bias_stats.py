@@ -1,62 +1,92 @@
-"""Bias statistics per series in which only the latest version of each result counts."""
+"""Bias statistics per series in which only the latest version of each result counts.
+
+A batch looks up the versions that it displaces, takes them out of their series' totals and adds
+its own. The other results of a series are never totalled again.
+"""
 
 import functools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylens.functions import aggregates, metrics
-from assaylens.functions.numbers import nan_to_null
-from assaylens.operators.rows import last_per_key
+from assaylens.functions import aggregates
+from assaylens.operators.joins import flag_matching
 from assaylens.plans import eqa
 from assaylens.schemas import SERIES, SPECIMEN
 from assaylens.sinks.store import Revision, Store
 from assaylens.streaming.runner import revise_per_batch
 
 _ARRIVAL = ["received_at", "result_id"]
+_TOTALS = [*aggregates.BIAS_TOTALS, "finite_unc_sum", "n_unc_above", "n_unc_below"]
+# Infinity could never be taken out of a sum again, so uncertainties this large are only counted.
+_UNBOUNDED = 1e24
 
 
 def _versions(results: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Every keyed result; one that cannot be used has no figures but still displaces others."""
-    excluded = eqa.excluded_specimens(exclusions).withColumn("excluded", F.lit(True))
-    usable = eqa.bias_below(eqa.BIAS_LIMIT) & F.isnull("excluded")
-    uncertainty = F.zeroifnull(nan_to_null("std_uncertainty"))
-    figures = {
-        "bias_pct": F.col("bias_pct"),
-        "target_unc_pct": metrics.target_unc_pct(uncertainty, F.col("target")),
-    }
+    """Every keyed result; one that cannot be used has no `figures` but still displaces others."""
+    usable = eqa.bias_below(eqa.BIAS_LIMIT) & ~F.col("excluded")
+    figures = F.when(usable, F.struct("bias_pct", "target_unc_pct"))
     return (
         eqa.with_bias(results.dropna(subset=SPECIMEN))
-        .join(excluded, SPECIMEN, "left")
-        .withColumns({name: F.when(usable, value) for name, value in figures.items()})
-        .select(*SPECIMEN, *_ARRIVAL, *figures)
+        .transform(flag_matching, exclusions, SPECIMEN, "excluded")
+        .select(*SPECIMEN, F.struct(*_ARRIVAL, figures.alias("figures")).alias("version"))
+    )
+
+
+def _changes_to_totals(successions: DataFrame) -> DataFrame:
+    """Rows of `_TOTALS` that add each new `version` and take out the one `displaced`."""
+    signed = [
+        F.struct(F.lit(sign).alias("sign"), F.col(f"{name}.figures"))
+        for name, sign in (("version", 1), ("displaced", -1))
+    ]
+    tenths, uncertainty = aggregates.bias_tenths(), F.col("target_unc_pct")
+    amounts = [
+        F.lit(1),
+        tenths,
+        tenths * tenths,
+        F.when(F.abs(uncertainty) < _UNBOUNDED, F.rint(uncertainty * 10).cast("decimal(26, 0)")),
+        (uncertainty >= _UNBOUNDED).cast("int"),
+        (uncertainty <= -_UNBOUNDED).cast("int"),
+    ]
+    return (
+        successions.select(*SERIES, F.inline(F.array(*signed)))
+        .where(F.isnotnull("figures"))
+        .select(*SERIES, "sign", "figures.*")
+        .select(*SERIES, *((F.col("sign") * n).alias(name) for name, n in zip(_TOTALS, amounts)))
     )
 
 
 def _apply_batch(exclusions: DataFrame, revision: Revision, results: DataFrame) -> None:
-    rivals = revision.with_stored("latest", _versions(results, exclusions), SPECIMEN)
-    changed = revision.upsert("latest", last_per_key(rivals, SPECIMEN, _ARRIVAL), SPECIMEN)
-    statistics = (
-        revision.read("latest", matching=changed.select(*SERIES).distinct())
-        .groupBy(*SERIES)
-        .agg(*aggregates.bias_totals(), aggregates.target_unc_total())
+    version, is_stored = F.col("version"), F.isnull("arriving")
+    arriving = _versions(results, exclusions).withColumn("arriving", F.lit(True))
+    successions = (
+        revision.with_stored("successions", arriving, SPECIMEN)
+        .groupBy(*SPECIMEN)
+        .agg(F.max(version).alias("version"), F.max(F.when(is_stored, version)).alias("displaced"))
+        .where(~version.eqNullSafe(F.col("displaced")))
     )
-    revision.upsert("statistics", statistics, SERIES)
+    changes = _changes_to_totals(revision.append("successions", successions))
+    totals = revision.with_stored("totals", changes, SERIES).groupBy(*SERIES)
+    revision.upsert("totals", totals.agg(*aggregates.sums(*_TOTALS)), SERIES)
 
 
 def start_bias_stats(
     results: DataFrame, exclusions: DataFrame, store: Store, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """After each batch, upsert the totals of the series that it touched."""
-    return [revise_per_batch(results, store, functools.partial(_apply_batch, exclusions), every)]
+    return revise_per_batch(results, store, functools.partial(_apply_batch, exclusions), every)
 
 
 def read_bias_stats(store: Store) -> DataFrame:
     """The current statistics of every series that has a usable result."""
+    above = F.when(F.col("n_unc_above") > 0, math.inf).otherwise(0.0)
+    below = F.when(F.col("n_unc_below") > 0, -math.inf).otherwise(0.0)
     return (
-        store.read("statistics")
+        store.read("totals")
         .where(F.col("n_results") > 0)
+        .withColumn("target_unc_sum", F.zeroifnull("finite_unc_sum") + above + below)
         .select(
             *SERIES,
             "n_results",

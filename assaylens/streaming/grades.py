@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylens.operators.rows import join_nulls_alike, stack
+from assaylens.operators.joins import keep_matching
+from assaylens.operators.rows import stack
 from assaylens.plans import eqa, performance, qc
 from assaylens.plans.catalog import OPERANDS, measurands
 from assaylens.plans.targets import current_limits
@@ -19,21 +20,13 @@ from assaylens.storage import materialize
 from assaylens.streaming.runner import revise_per_batch
 
 
-def _unseen_lines(revision: Revision, lines: DataFrame) -> DataFrame:
-    """The tagged lines that no earlier batch held, now recorded as seen."""
-    tagged = qc.tag_controls(lines).distinct()
-    if "seen_lines" in revision:
-        tagged = join_nulls_alike(tagged, revision.read("seen_lines"), tagged.columns, "left_anti")
-    return revision.append("seen_lines", tagged)
-
-
 def _affected(mappings: DataFrame, changed: DataFrame) -> DataFrame:
     """The catalog rows of the `changed` measurands and of the ratios built on them."""
     sources = changed.select("assay", F.col("measurand").alias("source"))
     return (
         measurands(mappings)
         .withColumn("source", F.explode(F.array("measurand", *OPERANDS)))
-        .join(sources, ["assay", "source"], "left_semi")
+        .transform(keep_matching, sources, ["assay", "source"])
         .drop("source")
         .distinct()
     )
@@ -47,7 +40,8 @@ def _apply_batch(
     revision: Revision,
     batch: DataFrame,
 ) -> None:
-    lines = _unseen_lines(revision, qc.large_lots(batch.where("is_lot_line"), min_count))
+    tagged = qc.tag_controls(qc.large_lots(batch.where("is_lot_line"), min_count))
+    lines = revision.append_unseen("seen_lines", tagged, tagged.columns)
     clean = eqa.clean_results(batch.where(~F.col("is_lot_line")), exclusions)
     evidence = performance.Evidence(qc.map_lots(lines, mappings), clean, mappings, targets)
     additions = materialize(performance.review_totals(evidence, min_count))
@@ -68,12 +62,12 @@ def start_performance_grades(
     store: Store,
     every: str | None = None,
     min_count: int = qc.MIN_COUNT,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """After each batch of either stream, regrade the measurands that it feeds and their ratios."""
     kinds = (lines, True), (results, False)
     both = stack(stream.withColumn("is_lot_line", F.lit(flag)) for stream, flag in kinds)
     apply_batch = functools.partial(_apply_batch, exclusions, mappings, targets, min_count)
-    return [revise_per_batch(both, store, apply_batch, every)]
+    return revise_per_batch(both, store, apply_batch, every)
 
 
 def read_performance_grades(store: Store) -> DataFrame:

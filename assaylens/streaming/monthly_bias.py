@@ -4,6 +4,8 @@ Lateness is judged on each row's own delay rather than by a watermark, which wou
 batch boundaries and drop the late rows uncounted. The state is one row per scheme and month.
 """
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,14 +14,35 @@ from assaylens.functions import aggregates
 from assaylens.functions.dates import MICROS_PER_DAY, micros_between, utc_month
 from assaylens.plans.eqa import clean_results
 from assaylens.sinks.store import Revision, Store
-from assaylens.streaming.runner import append_to_table, revise_per_batch
+from assaylens.storage import materialize
+from assaylens.streaming.runner import revise_per_batch
 
 MAX_DELAY_DAYS = 60
 _MONTH = ["scheme", "month_start"]
 
 
-def _store_months(revision: Revision, changed: DataFrame) -> None:
-    revision.upsert("months", changed, _MONTH)
+def _per_month(totals: DataFrame) -> DataFrame:
+    sums = aggregates.sums("n_results", "n_late", "bias_sum")
+    return totals.groupBy(*_MONTH).agg(*sums, F.max("max_abs_bias").alias("max_abs_bias"))
+
+
+def _apply_batch(
+    exclusions: DataFrame, max_delay_days: int, revision: Revision, batch: DataFrame
+) -> None:
+    dated = clean_results(batch.dropna(subset=["scheme", "tested_at"]), exclusions)
+    late = micros_between("tested_at", "received_at") > max_delay_days * MICROS_PER_DAY
+    revision.append("late", dated.where(late))
+
+    additions = dated.select(
+        "scheme",
+        utc_month("tested_at").alias("month_start"),
+        (~late).cast("long").alias("n_results"),
+        late.cast("long").alias("n_late"),
+        F.when(~late, aggregates.bias_tenths()).alias("bias_sum"),
+        F.when(~late, F.abs("bias_pct")).alias("max_abs_bias"),
+    )
+    totals = revision.with_stored("months", materialize(_per_month(additions)), _MONTH)
+    revision.upsert("months", _per_month(totals), _MONTH)
 
 
 def start_monthly_bias(
@@ -28,29 +51,23 @@ def start_monthly_bias(
     store: Store,
     every: str | None = None,
     max_delay_days: int = MAX_DELAY_DAYS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the monthly figures current, and append the late results to a side table."""
-    dated = clean_results(results.dropna(subset=["scheme", "tested_at"]), exclusions)
-    late = micros_between("tested_at", "received_at") > max_delay_days * MICROS_PER_DAY
-    n_on_time = F.count_if(~late)
-    on_time_sum = F.sum(F.when(~late, aggregates.bias_tenths()))
-    months = dated.groupBy("scheme", utc_month("tested_at").alias("month_start")).agg(
-        n_on_time.alias("n_on_time"),
-        F.count_if(late).alias("n_late"),
-        F.try_divide(on_time_sum, n_on_time * 10).alias("bias_mean"),
-        F.max(F.when(~late, F.abs("bias_pct"))).alias("max_abs_bias"),
-    )
-    return [
-        revise_per_batch(months, store, _store_months, every, output_mode="update"),
-        append_to_table(dated.where(late), f"{store.folder}/late", every),
-    ]
+    apply_batch = functools.partial(_apply_batch, exclusions, max_delay_days)
+    return revise_per_batch(results, store, apply_batch, every)
 
 
 def read_monthly_bias(store: Store) -> DataFrame:
     """The current figures of every scheme and month."""
-    return store.read("months")
+    return store.read("months").select(
+        *_MONTH,
+        F.col("n_results").alias("n_on_time"),
+        "n_late",
+        aggregates.bias_mean().alias("bias_mean"),
+        "max_abs_bias",
+    )
 
 
 def read_late_results(store: Store) -> DataFrame:
     """The results that were set aside as late."""
-    return store.spark.read.parquet(f"{store.folder}/late/rows")
+    return store.read("late")

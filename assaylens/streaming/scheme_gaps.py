@@ -38,7 +38,7 @@ def start_scheme_gaps(
     store: Store,
     every: str | None = None,
     max_silent_days: int = MAX_SILENT_DAYS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """After each batch, publish all gaps, including those that no delivery has ended yet.
 
     Time is the latest arrival of any result, even one without a scheme.
@@ -49,7 +49,7 @@ def start_scheme_gaps(
         F.window("received_at", f"{max_silent_days} days"),
     ).agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
     apply_batch = functools.partial(_apply_batch, max_silent_days)
-    return [revise_per_batch(activity, store, apply_batch, every, output_mode="update")]
+    return revise_per_batch(activity, store, apply_batch, every, output_mode="update")
 
 
 def read_scheme_gaps(store: Store) -> DataFrame:

@@ -1,12 +1,14 @@
 """Helpers to build small tables and to compare results."""
 
 import contextlib
+import itertools
 import math
 from datetime import UTC, date, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,8 +75,8 @@ def results_with_bias(biases, **common):
 
 
 def duckdb_over(folder):
-    """A DuckDB connection with the tables of `folder` as views."""
-    connection = duckdb.connect()
+    """A DuckDB connection with the tables of `folder` as views. It fails rather than spill."""
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     for name in TABLE_SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
@@ -83,7 +85,7 @@ def duckdb_over(folder):
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the tables of `folder`, as an Arrow table."""
     with duckdb_over(folder) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sort_key(value):
@@ -134,3 +136,22 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextlib.contextmanager
+def stopping(owner, name, after_calls=0):
+    """Expect the block to be stopped at a call of `owner.name`, once `after_calls` have passed."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def stop_or_call(*arguments, **named):
+        if next(calls) >= after_calls:
+            raise Stop("stopped on purpose")
+        return original(*arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, name, stop_or_call)
+        yield
