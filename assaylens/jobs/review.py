@@ -52,7 +52,7 @@ def _run_unfinished(
 
     def run(name: str) -> None:
         marker = f"{output}/_finished/{name}"
-        if storage.file_size(marker) and storage.read_bytes(marker) == version:
+        if storage.holds(marker, version):
             return
         storage.write_bytes(marker, b"")
         manifest = steps[name]()

@@ -1,5 +1,6 @@
 """Families of methods with a like profile of imprecision, bias and scatter."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -8,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from assaylens.functions.numbers import is_finite
-from assaylens.operators.rows import spread
 from assaylens.plans.catalog import measurands
 from assaylens.schemas import MEASURAND
 from assaylens.storage import materialize
@@ -17,6 +17,7 @@ PROFILE = ["cv_pct", "bias_mean", "bias_sd"]
 _AXES = [f"standard_{name}" for name in PROFILE]
 # Sums of doubles vary in their last bits from run to run; rounding to this many digits hides that.
 _STABLE_DIGITS = 12
+_POINTS_PER_TASK = 250_000
 
 Point = Sequence[float]
 
@@ -46,10 +47,12 @@ def _assigned(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     return points.withColumns({"cluster": nearest, "gap": F.array_min(distances)})
 
 
-def _k_means(points: DataFrame, n_clusters: int, seed: int) -> list[Point]:
+def _k_means(points: DataFrame, n_points: int, n_clusters: int, seed: int) -> list[Point]:
     """MLlib's centres. A fixed layout of the distinct profiles makes its draws repeatable."""
     weighted = (
-        spread(points.groupBy(*_AXES).count(), *_AXES)
+        points.groupBy(*_AXES)
+        .count()
+        .repartition(math.ceil(n_points / _POINTS_PER_TASK), *_AXES)
         .sortWithinPartitions(*_AXES)
         .select(array_to_vector(F.array(*_AXES)).alias("features"), "count")
     )
@@ -96,11 +99,12 @@ def measurand_clusters(
         .join(eqa_summary, MEASURAND)
         .select(*MEASURAND, *PROFILE)
     ).where(F.forall(F.array(*PROFILE), is_finite))
-    if profiles.isEmpty():
+    n_points = profiles.count()
+    if n_points == 0:
         return profiles.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
 
     points = _standardised(profiles)
-    assigned, clusters = _filled(points, _k_means(points, n_clusters, seed), n_clusters)
+    assigned, clusters = _filled(points, _k_means(points, n_points, n_clusters, seed), n_clusters)
     clusters.sort(key=lambda cluster: (-cluster.size, cluster.cluster))
     indices = F.lit([cluster.cluster for cluster in clusters])
     means = F.lit([_stable(cluster.mean) for cluster in clusters])

@@ -18,10 +18,19 @@ from pyspark.sql import functions as F
 _HASH = "_key_hash"
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would silently fail to match."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"Cannot join {key} as {left_types[key]} to {right_types[key]}")
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """`left.join(right, keys, how)`. Unless the join is inner, the hot side must be the left."""
+    _require_same_types(left, right, keys)
     left, right = (side.withColumn(_HASH, F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, [_HASH, *keys], how).drop(_HASH)
 
@@ -30,6 +39,7 @@ def join_nulls_alike(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Like `skew_join`, but null matches null and the left side's columns keep their order."""
+    _require_same_types(left, right, keys)
     aliases = {key: f"_right_{key}" for key in keys}
     same_hash = F.xxhash64(*keys) == F.xxhash64(*aliases.values())
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -78,9 +78,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> str:
     """A short text that changes when the rows do, whatever their order. Runs a Spark job."""
-    row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+    row_hash = F.xxhash64(F.to_json(F.struct("*")))
     n_rows, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
-    return f"{n_rows}:{total}"
+    return f"{n_rows}_{total}"
 
 
 def blank_nulls(rows: DataFrame) -> DataFrame:

@@ -38,11 +38,16 @@ def evidence(tables: LabTables, assays: DataFrame | None = None) -> Evidence:
     )
 
 
-def unpacked_inbox(tables: LabTables, *kinds: Delivery) -> str:
-    """Lay out the delivered files of the given kinds in a new folder, and return its path."""
+def delivered_files(tables: LabTables, *kinds: Delivery) -> DataFrame:
+    """Everything that was delivered to the folders of the given kinds."""
+    folder_name = F.substring_index("file_path", "/", 1)
+    return tables.inbox_files.where(folder_name.isin([kind.folder_name for kind in kinds]))
+
+
+def unpacked_inbox(tables: LabTables, kind: Delivery) -> str:
+    """Lay out the delivered files of one kind in a new folder, and return its path."""
     inbox = scratch_folder(tables.spark, "inbox")
-    wanted = F.substring_index("file_path", "/", 1).isin([kind.folder_name for kind in kinds])
-    unpack_files(tables.inbox_files.where(wanted), inbox)
+    unpack_files(delivered_files(tables, kind), inbox)
     return inbox
 
 

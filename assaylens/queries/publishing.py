@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.jobs import exports, plots, review
+from assaylens.operators.rows import fingerprint
 from assaylens.plans import bias_points, eqa, reports
 from assaylens.plans.qc import MIN_COUNT
 from assaylens.queries import inputs
 from assaylens.schemas import MEASURAND
 from assaylens.sinks.csv_files import read_csv_files
 from assaylens.sinks.documents import load_template
+from assaylens.sources.folders import unpack_files
 from assaylens.sources.tables import LabTables
 
 
@@ -17,9 +19,11 @@ def full_review_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, min_count: int = MIN_COUNT
 ) -> DataFrame:
     """Review the delivered files on their own, write every export and return the grades."""
-    tables = LabTables(spark, data_dir)
-    inbox = inputs.unpacked_inbox(tables, *review.DELIVERIES)
-    folder = inputs.output_folder(spark, output)
+    tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
+    files = inputs.delivered_files(tables, *review.DELIVERIES)
+    # The same delivery lands in the same place, so that a stopped review recognises its input.
+    inbox = f"{folder}/inbox/{fingerprint(files.select('file_path', F.xxhash64('content')))}"
+    unpack_files(files, inbox)
     return review.run_review(spark, inbox, folder, min_count, tables.eqa_exclusions)
 
 

@@ -19,8 +19,9 @@ from assaylens import storage
 from assaylens.operators.joins import join_nulls_alike, keep_matching, skew_join
 from assaylens.operators.rows import stack
 
-# After this many upserts their folders are folded into one, to keep reads simple.
-MAX_UPSERTS = 16
+# This many folders of one generation are folded into one of the next. A table therefore keeps few
+# folders however long a stream runs, and each row is rewritten only a few times.
+FOLD_AFTER = 16
 
 
 class Snapshot:
@@ -48,10 +49,10 @@ class Snapshot:
         """The rows of a table; with `matching`, a frame of key columns, only those keys."""
         return self._read(name, self._tables[name]["parts"], matching)
 
-    def _read(self, name: str, parts: Sequence[str], matching: DataFrame | None) -> DataFrame:
+    def _read(self, name: str, parts: Sequence[dict], matching: DataFrame | None) -> DataFrame:
         keys, schema = self._tables[name]["keys"], StructType.fromJson(self._tables[name]["schema"])
         reader = self._spark.read.schema(schema)
-        paths = [f"{self._folder}/{part}" for part in parts]
+        paths = [f"{self._folder}/{part['folder']}" for part in parts]
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else keep_matching(rows, matching, matching.columns)
@@ -69,32 +70,36 @@ class Revision(Snapshot):
     """A snapshot under construction. Reads see its writes, and each write returns what it wrote."""
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        earlier_parts: Sequence[str],
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], generation: int = 0
+    ) -> dict:
+        folder = f"{name}/{self._number + 1:010d}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self._folder}/{folder}")
+        return {"folder": folder, "generation": generation}
+
+    def _add(
+        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
     ) -> DataFrame:
-        part = f"{name}/{self._number + 1:010d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._folder}/{part}")
-        self._tables[name] = {
-            "parts": [*earlier_parts, part],
-            "keys": list(keys),
-            "schema": rows.schema.jsonValue(),
-        }
-        return self._read(name, [part], None)
-
-    def _parts(self, name: str) -> list[str]:
-        return self._tables[name]["parts"] if name in self else []
+        added = self._write(name, rows, partition_by)
+        table = self._tables.setdefault(name, {"parts": [], "schema": rows.schema.jsonValue()})
+        table["keys"], parts = list(keys), table["parts"]
+        parts.append(added)
+        # The first folder usually holds the bulk of the table and is never folded.
+        while len(parts) > FOLD_AFTER:
+            recent, generation = parts[-FOLD_AFTER:], parts[-1]["generation"]
+            if recent[0]["generation"] != generation:
+                break
+            folded = self._read(name, recent, None)
+            parts[-FOLD_AFTER:] = [self._write(name, folded, partition_by, generation + 1)]
+        return self._read(name, [added], None)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(name, rows, [], partition_by=partition_by)
+        self._tables.pop(name, None)
+        return self._add(name, rows, (), partition_by)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table that has no key."""
-        return self._write(name, rows, self._parts(name))
+        return self._add(name, rows, (), ())
 
     def append_unseen(self, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Add the distinct `rows` whose `identity` columns, nulls alike, are not stored yet."""
@@ -107,10 +112,7 @@ class Revision(Snapshot):
         self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same non-null `keys`."""
-        parts = self._parts(name)
-        if len(parts) > MAX_UPSERTS:
-            self._write(name, self._read(name, parts[1:], None), parts[:1], keys, partition_by)
-        return self._write(name, rows, self._parts(name), keys, partition_by)
+        return self._add(name, rows, keys, partition_by)
 
     def with_stored(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`rows` together with the stored rows of the same keys, ready to be merged."""

@@ -7,6 +7,7 @@ the columns is left to Spark. `row_no` is the sheet's row number, and `header` h
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ _RECORDS = (
     "file_path string, row_no bigint, header array<string>, fields array<string>, problem string"
 )
 _MAX_COLUMNS = 16_384
+# How a workbook stores control characters, such as _x000D_ for a carriage return.
+_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-F]{2})_")
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -39,7 +42,8 @@ Cells = list[str | None]
 def _whole_text(item: ElementTree.Element) -> str:
     """Plain or styled text, without the phonetic hints that may follow it."""
     pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return "".join(piece.text or "" for piece in pieces)
+    text = "".join(piece.text or "" for piece in pieces)
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:

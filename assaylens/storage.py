@@ -10,6 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,12 +22,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if shared is None and current is None:
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="assaylens-"))
+        shared = tempfile.mkdtemp(prefix="assaylens-")
+    # The context turns the setting into a full URI, with a folder for this application.
+    if shared is not None and (current is None or urlsplit(shared).path not in current):
+        context.setCheckpointDir(shared)
     return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -110,10 +114,16 @@ def publish_file(path: str) -> Iterator[NativeFile]:
         raise
 
 
+def holds(path: str, content: bytes) -> bool:
+    """True if there is a file with exactly this content."""
+    return file_size(path) == len(content) and read_bytes(path) == content
+
+
 def write_bytes(path: str, content: bytes) -> None:
-    """Publish a small file."""
-    with publish_file(path) as file:
-        file.write(content)
+    """Publish a small file, unless it is there already."""
+    if not holds(path, content):
+        with publish_file(path) as file:
+            file.write(content)
 
 
 @contextlib.contextmanager

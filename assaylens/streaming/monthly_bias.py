@@ -1,7 +1,7 @@
 """The bias of each scheme by month of testing, leaving out results that arrive too late.
 
 Lateness is judged on each row's own delay rather than by a watermark, which would depend on the
-batch boundaries and drop the late rows uncounted. The state is one row per scheme and month.
+batch boundaries and drop the late rows uncounted. Each batch adds its own monthly totals.
 """
 
 import functools
@@ -14,7 +14,6 @@ from assaylens.functions import aggregates
 from assaylens.functions.dates import MICROS_PER_DAY, micros_between, utc_month
 from assaylens.plans.eqa import clean_results
 from assaylens.sinks.store import Revision, Store
-from assaylens.storage import materialize
 from assaylens.streaming.runner import revise_per_batch
 
 MAX_DELAY_DAYS = 60
@@ -41,8 +40,7 @@ def _apply_batch(
         F.when(~late, aggregates.bias_tenths()).alias("bias_sum"),
         F.when(~late, F.abs("bias_pct")).alias("max_abs_bias"),
     )
-    totals = revision.with_stored("months", materialize(_per_month(additions)), _MONTH)
-    revision.upsert("months", _per_month(totals), _MONTH)
+    revision.append("months", _per_month(additions))
 
 
 def start_monthly_bias(
@@ -59,7 +57,7 @@ def start_monthly_bias(
 
 def read_monthly_bias(store: Store) -> DataFrame:
     """The current figures of every scheme and month."""
-    return store.read("months").select(
+    return _per_month(store.read("months")).select(
         *_MONTH,
         F.col("n_results").alias("n_on_time"),
         "n_late",

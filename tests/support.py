@@ -3,6 +3,7 @@
 import contextlib
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
 
 import duckdb
@@ -112,9 +113,9 @@ def _close(actual, expected):
 
 
 def assert_rows(actual, expected):
-    """Compare a DataFrame with tuples or another table, in any order and to nine digits."""
+    """Compare a table with tuples or another table, in any order and to nine digits."""
     if not isinstance(expected, list):
-        assert actual.columns == expected.schema.names
+        assert actual.schema.names == expected.schema.names
         expected = tuples(expected)
     actual, expected = tuples(actual), sorted(expected, key=_sort_key)
     differing = [pair for pair in zip(actual, expected) if not _close(*pair)]
@@ -138,6 +139,17 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def run_side_by_side(request, job):
+    """For a fixture: futures of `job(query)` for each selected test that uses the fixture.
+
+    Queries on tiny tables mostly wait for Spark to plan and schedule, so several can run at once.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(job, query) for query in queries}
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assaylens.operators import ordered, rows
 from assaylens.operators.components import connected_components
+from assaylens.operators.joins import skew_join
 from assaylens.operators.spelling import nearest_spellings
 from tests.support import assert_rows, tuples
 
@@ -71,6 +72,11 @@ def test_last_per_key_takes_a_whole_row(spark):
     assert_rows(latest, [("a", 2, None, 2), (None, 0, "highest", 2)])
 
 
+def test_joins_refuse_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="bigint to int"):
+        skew_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
 def test_fingerprint_ignores_order_but_not_content(skewed):
     assert rows.fingerprint(skewed) == rows.fingerprint(skewed.repartition(3, "value"))
     assert rows.fingerprint(skewed) != rows.fingerprint(skewed.fillna(0))

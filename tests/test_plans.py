@@ -10,7 +10,7 @@ from assaylens.operators import joins
 from assaylens.plans import eqa, qc
 from assaylens.queries import bias, data_quality, grading, imprecision
 from assaylens.storage import materialize
-from tests.support import settings, table, write_tables
+from tests.support import run_side_by_side, settings, table, write_tables
 
 # No broadcasts, and partitions that count as oversized even in a test.
 AS_IF_LARGE = {
@@ -18,6 +18,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -87,10 +88,11 @@ def test_a_hot_series_and_a_hot_control_are_split(spark, final_plan):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results_of_nothing(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return run_side_by_side(request, lambda query: query(spark, empty_dir).collect())
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
+def test_empty_tables_give_no_rows(results_of_nothing, query):
+    assert results_of_nothing[query].result() == []

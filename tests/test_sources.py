@@ -163,7 +163,8 @@ def test_requests_are_latin_1(spark, tmp_path):
 
 
 def test_lot_workbooks_with_every_kind_of_cell(spark, tmp_path):
-    shared = "<si><r><t>Styled </t></r><r><t>name</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    shared = "<si><r><t>Styled_x000D_</t></r><r><t>name</t></r><rPh><t>hint</t></rPh></si>"
+    shared += "<si><t/></si>"
     body = """
         <row r="3"><c r="A3"><v>2024.0</v></c><c r="B3" t="s"><v>0</v></c>
             <c r="C3" t="str"><f>A1</f><v> 12 </v></c><c r="D3"><f>1/4</f><v>0.25</v></c></row>
@@ -175,7 +176,7 @@ def test_lot_workbooks_with_every_kind_of_cell(spark, tmp_path):
     files = {"qc/a.xlsx": good, "qc/cut.xlsx": good[:200], "qc/bad.xlsx": workbook(body + "<row>")}
     rows, quarantine = load(spark, tmp_path, deliveries.QC_WORKBOOKS, files)
     assert tuples(rows) == [
-        ("qc/a.xlsx", 3, "Styled name", None, "2024", 12, 0.25, None),
+        ("qc/a.xlsx", 3, "Styled\rname", None, "2024", 12, 0.25, None),
         ("qc/a.xlsx", 4, None, None, "1.1", None, None, None),
         ("qc/a.xlsx", 9, *[None] * 6),
     ]

@@ -39,9 +39,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_upserts_replace_all_rows_of_a_key_and_are_folded(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "FOLD_AFTER", 2)
     first = store.replace("t", pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1)))
-    for change in ([("a", 3)], [("b", 4), ("b", 5)], [("a", 6)], [("d", 7)]):
+    for change in ([("a", 3)], [("b", 4), ("b", 5)], [("a", 6)], [("d", 0)], [("d", 7)]):
         with store.revise() as revision:
             revision.upsert("t", pairs(spark, *change), ["key"])
     assert tuples(store.read("t")) == [("a", 6), ("b", 4), ("b", 5), ("c", 1), ("d", 7)]

@@ -1,6 +1,7 @@
 """Streaming jobs across batches, stops and restarts."""
 
 import math
+import os
 from datetime import timedelta
 
 import pytest
@@ -79,6 +80,7 @@ def test_each_content_is_ingested_once(store, tmp_path):
     write_files(tmp_path, {"eqa/a.csv": first, "eqa/b.csv": first, "eqa/empty.csv": ""})
     start().awaitTermination()
     write_files(tmp_path, {"eqa/c.csv": first, "eqa/d.csv": second, "eqa/bad.csv": b"\xff"})
+    os.utime(tmp_path / "eqa/d.csv", (1, 1))
     run_with_stops(start)
     write_files(tmp_path, {"eqa/e.csv": second, "eqa/old/f.csv": f"{RESULT_HEADER}\nT"})
     start().awaitTermination()
