@@ -48,7 +48,8 @@ def export_qc_summaries(
 ) -> DataFrame:
     """One file per assay with QC data: each lot beside the overall figures of its measurand."""
     lots = materialize(lots)
-    rows = qc.qc_lot_summary_with_totals(lots, qc.for_assays_with_qc(mappings, lots), min_count)
+    overall = qc.for_assays_with_qc(qc.overall_figures(lots, mappings, min_count), lots)
+    rows = qc.lots_beside(overall, lots, min_count)
     order = [*report_order(), *nulls_last(*qc.LOT_LINE, "cv_pct")]
     return write_csv_files(rows, folder, QC_SUMMARY_LAYOUT, "assay", order)
 

@@ -83,9 +83,10 @@ def merge_lot_batch(revision: Revision, batch: str, lines: DataFrame) -> None:
     labels = {"batch": F.lit(batch), "reason": F.lit(_INCOMPLETE_KEY)}
     revision.upsert("quarantine", lines.where(incomplete).withColumns(labels), ["batch"])
 
-    rivals = revision.with_stored("statements", lines.where(~incomplete), LOT_KEY)
-    distinct = last_per_key(rivals, [*LOT_KEY, *_LOT_FIGURES], _LOT_PRECEDENCE)
-    statements = revision.upsert("statements", distinct, LOT_KEY)
+    statement = [*LOT_KEY, *_LOT_FIGURES]
+    distinct = last_per_key(lines.where(~incomplete), statement, _LOT_PRECEDENCE)
+    touched = revision.append("statements", distinct).select(*LOT_KEY)
+    statements = last_per_key(revision.read("statements", touched), statement, _LOT_PRECEDENCE)
     winners = last_per_key(statements, LOT_KEY, _LOT_PRECEDENCE, F.count("*").alias("n_versions"))
     revision.upsert("lots", winners, LOT_KEY)
 

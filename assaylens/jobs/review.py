@@ -94,6 +94,7 @@ def run_review(
     `qc_summaries`, `eqa_summaries`, `bias_points` and `performance`, and under `loaded` the typed
     rows and quarantines. Called again on the same input, it does only what is not finished.
     """
+    inbox, output = storage.qualified(spark, inbox), storage.qualified(spark, output)
 
     def load(delivery: Delivery) -> None:
         loads.load_delivery(delivery, inbox, delivery_store(spark, output, delivery))

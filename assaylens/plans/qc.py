@@ -154,19 +154,18 @@ def overall_figures(
     return summary.withColumnsRenamed({name: f"all_{name}" for name in SUMMARY_FIGURES})
 
 
+def lots_beside(overall: DataFrame, lots: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Repeat each row of `overall_figures` for every large lot behind it, rounded for reading."""
+    overall = materialize(overall)
+    usable = large_lots(lots, min_count).drop("qc_name").withColumns(rounded(2, "mean", "uom"))
+    return stack([skew_join(usable, overall, MEASURAND), overall.where(F.isnull("all_n"))])
+
+
 def qc_lot_summary_with_totals(
     lots: DataFrame, mappings: DataFrame, min_count: int = MIN_COUNT, assay: str | None = None
 ) -> DataFrame:
-    """Every lot, rounded for reading, beside the overall figures of its measurand."""
-    overall = overall_figures(lots, mappings, min_count, assay)
-    usable = large_lots(where_equal(lots, assay=assay), min_count).drop("qc_name")
-    # Every measurand gets an empty row, which stays only if it has no points at all.
-    empty = named(where_equal(mappings, assay=assay)).select(*MEASURAND).distinct()
-    return (
-        skew_join(stack([usable, empty]), overall, MEASURAND)
-        .where(F.isnotnull("n") | F.isnull("all_n"))
-        .withColumns(rounded(2, "mean", "uom", "cv_pct"))
-    )
+    """`qc_lot_summary` beside the overall figures of each measurand."""
+    return lots_beside(overall_figures(lots, mappings, min_count, assay), lots, min_count)
 
 
 def sorted_report(qc_report: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged on compressed bytes, and the rows of one key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -126,6 +126,7 @@ def write_documents(rows: DataFrame, template: Template, folder: str) -> DataFra
 
     Returns the manifest: the rows with `n_bytes`, `error` and `status`.
     """
+    folder = storage.qualified(rows.sparkSession, folder)
     names = [name for name in template if _TEXT_PART.fullmatch(name)]
     filled = [_filled(template[name].decode(), rows.columns) for name in names]
     documents = spread(rows, "file_name").withColumn(

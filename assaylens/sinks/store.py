@@ -134,7 +134,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = storage.qualified(spark, folder)
 
     def snapshot(self) -> Snapshot:
         """The tables as last published. Later revisions do not affect it."""

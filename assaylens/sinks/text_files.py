@@ -124,6 +124,7 @@ def write_text_files(
     `file_name` may depend only on the key. `refused` lists keys that get no file, each with an
     `error`, for the manifest. Returns the manifest.
     """
+    folder = storage.qualified(rows.sparkSession, folder)
     lines = (
         rows.repartitionByRange(key, *order)
         .sortWithinPartitions(key, *order)

@@ -134,6 +134,7 @@ def read_csv_folder(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of every `*.csv` directly in `folder`, whatever its size."""
+    folder = storage.qualified(spark, folder)
     records = parse_csv_files(read_files(spark, folder, ".csv", whole_file_bytes), encoding)
     if all(file.size <= whole_file_bytes for file in storage.list_files(folder, ".csv")):
         return records

@@ -46,6 +46,7 @@ def files_under(files: DataFrame, folder_name: str, suffix: str) -> DataFrame:
 
 def unpack_files(files: DataFrame, root: str) -> None:
     """Write every row's `content` to its `file_path` below `root`, on the executors."""
+    root = storage.qualified(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +77,8 @@ def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix:
 
 def empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The files without a single byte, which Spark's readers skip silently."""
-    names = [file.base_name for file in storage.list_files(folder, suffix) if file.size == 0]
+    files = storage.list_files(storage.qualified(spark, folder), suffix)
+    names = [file.base_name for file in files if file.size == 0]
     listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
     return listed.select(
         _file_path(folder, F.col("name")).alias("file_path"), F.lit(b"").alias("content")
@@ -90,6 +92,7 @@ def read_files(
 
     A folder that does not exist counts as empty.
     """
+    folder = storage.qualified(spark, folder)
     empty = empty_files(spark, folder, suffix)
     if not storage.list_files(folder, suffix):
         return empty

@@ -1,7 +1,7 @@
 """Shared storage: scratch folders, lineage cuts and small file operations.
 
-Paths are absolute paths on a mounted file system, or URIs that both Spark and Arrow can open.
-The file operations work the same in tasks as in the application.
+The file operations go through Arrow, so they work the same in tasks as in the application. They
+take `qualified` paths.
 """
 
 import contextlib
@@ -16,6 +16,8 @@ from pyarrow import NativeFile, fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below `spark.checkpoint.dir`, which every executor can reach.
@@ -51,9 +53,17 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return stored, observation.get["n_rows"]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in a form that means the same place to Spark, to Arrow and on every executor."""
+    if _URI.fullmatch(path):
+        return path
+    default = spark.sql("SET fs.defaultFS").first().value
+    return ("" if default.startswith("file:") else default.rstrip("/")) + posixpath.abspath(path)
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """Split a path into its file system and the location within it."""
-    uri = re.fullmatch(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", path, re.DOTALL)
+    uri = _URI.fullmatch(path)
     if uri is None:
         return fs.LocalFileSystem(), posixpath.abspath(path)
     scheme, authority, location = uri.groups("")

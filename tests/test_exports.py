@@ -18,7 +18,7 @@ from assaylens.sources import deliveries
 from assaylens.sources.tables import LabTables
 from tests import example
 from tests.files import RESULT_HEADER, sheet_rows, workbook, write_files
-from tests.support import assert_rows, run_sql, settings, stopping, table, tuples, write_tables
+from tests.support import assert_rows, run_sql, settings, stopping, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -149,8 +149,8 @@ def test_every_request_gets_its_own_document(spark, tmp_path):
         {"mu_doc_no": "2", "mu_doc_name": "../Same", "measurand": "multiple"},
         {},
     ]
-    wanted = table(spark, "report_requests", requests)
-    manifest = exports.render_report_documents(wanted, str(tmp_path))
+    data_dir = write_tables(tmp_path, report_requests=requests)
+    manifest = publishing.report_documents_render(spark, data_dir, str(tmp_path))
     names = ["Same.1.docx", "Same.2.docx", "unnamed.3.docx"]
     assert tuples(manifest, "file_name", "status") == [(name, "exported") for name in names]
     first, second, _ = (paragraphs(tmp_path / name) for name in names)
@@ -234,3 +234,7 @@ def test_the_full_review_of_the_sample_inbox_agrees_with_sql(spark, data_root, t
     exclusions = LabTables(spark, data_dir).eqa_exclusions.toArrow().to_pylist()
     as_tables = write_tables(tmp_path, eqa_exclusions=exclusions, **loaded)
     assert_rows(graded, run_sql(as_tables, PERFORMANCE_EXPORT_COMBINED).drop_columns("line_no"))
+
+    before = set(Path(output).rglob("*"))
+    assert_rows(publishing.full_review_from_files(spark, data_dir, output), graded)
+    assert set(Path(output).rglob("*")) == before

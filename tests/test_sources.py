@@ -11,12 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylens.jobs import loads
-from assaylens.plans.validation import header_drift
 from assaylens.queries import loading
 from assaylens.sinks.store import Store
 from assaylens.sources import csv_records, deliveries, folders
 from tests.files import RESULT_HEADER, inbox_rows, plain_records, sheet_rows, workbook, write_files
-from tests.support import assert_rows, settings, table, tuples
+from tests.support import assert_rows, settings, table, tuples, write_tables
 
 whole_or_split = pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
 
@@ -108,7 +107,7 @@ def test_unpacking_keeps_any_name_and_stays_in_its_folder(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [root]
 
 
-def test_header_drift(spark):
+def test_header_drift(spark, tmp_path):
     files = {
         "eqa/ok.csv": f"﻿{RESULT_HEADER}\n1,2,3,4,5,6\n1\n1,2,3,4,5,6,7\n",
         "eqa/reordered.csv": ",".join(reversed(RESULT_HEADER.split(","))),
@@ -117,7 +116,7 @@ def test_header_drift(spark):
         "eqa/missing.csv": "Scheme name,Analyte,Specimen,result,Targ",
         "eqa/unreadable.csv": '"',
     }
-    records = deliveries.EQA_FILES.records_in_table(table(spark, "inbox_files", inbox_rows(files)))
+    data_dir = write_tables(tmp_path, inbox_files=inbox_rows(files | {"eqa/old/x.csv": "x"}))
     expected = [
         ("eqa/ok.csv", "ok", "", "", 3, 2),
         ("eqa/reordered.csv", "reordered", "", "", 0, 0),
@@ -126,7 +125,7 @@ def test_header_drift(spark):
         ("eqa/missing.csv", "missing", "Result|Standard Uncertainty", "result", 0, 0),
         ("eqa/unreadable.csv", "unreadable", None, None, None, None),
     ]
-    assert_rows(header_drift(records, deliveries.EQA_FILES), expected)
+    assert_rows(loading.eqa_header_drift(spark, data_dir), expected)
 
 
 def test_mapping_flags_orders_and_limits(spark, tmp_path):
@@ -144,8 +143,8 @@ def test_letters_rotate_over_each_whole_file(spark, tmp_path):
     lines = [("1", "7"), ("2", "7"), ("x", ""), ("4", "8")]
     body = "".join(f"SD,0,7\nStandard Uncertainty,{value},{number}\n" for value, number in lines)
     files = {f"scrape/{name}.csv": f"Name,Value,Distribution\n{body}" for name in "ab"}
-    store = Store(spark, str(tmp_path / "store"))
-    rows = loads.load_std_uncertainties(write_files(tmp_path, files), store)
+    data_dir = write_tables(tmp_path, inbox_files=inbox_rows(files))
+    rows = loading.std_uncertainty_from_files(spark, data_dir)
     per_file = [(2, "7A", 1), (4, "7B", 2), (6, None, None), (8, "8A", 4)]
     assert_rows(rows.select("row_no", "specimen", "std_uncertainty"), per_file * 2)
 

@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylens.plans import audits, bias_distribution, bias_points, bias_series, eqa
-from tests.support import assert_rows, day, results_with_bias, table, tuples
+from assaylens.queries import data_quality
+from assaylens.queries import bias as queries
+from assaylens.sources.tables import LabTables
+from tests.support import assert_rows, day, results_with_bias, table, tuples, write_tables
 
 _draw = random.Random(0)
 BIASES = {
@@ -25,13 +28,14 @@ BIASES = {
 
 
 @pytest.fixture(scope="module")
-def clean(spark):
+def data_dir(spark, tmp_path_factory):
     rows = [row for name, b in BIASES.items() for row in results_with_bias(b, eqa_analyte=name)]
     odd = results_with_bias([5.0] * 30, scheme=None) + results_with_bias([100.0], eqa_analyte="hot")
-    return eqa.clean_results(table(spark, "eqa_results", [*rows, *odd, {"result_raw": "ND"}]))
+    results = [*rows, *odd, {"result_raw": "ND"}]
+    return write_tables(tmp_path_factory.mktemp("series"), eqa_results=results)
 
 
-def test_robust_bias(clean):
+def test_robust_bias(spark, data_dir):
     def algorithm_a(values):
         mean = statistics.median(values)
         sd = 1.483 * statistics.median(abs(value - mean) for value in values)
@@ -43,10 +47,10 @@ def test_robust_bias(clean):
         return mean, sd
 
     expected = [("S", name, len(b), *algorithm_a(b)) for name, b in BIASES.items() if len(b) >= 5]
-    assert_rows(bias_distribution.robust_bias(clean), expected)
+    assert_rows(queries.eqa_robust_bias(spark, data_dir), expected)
 
 
-def test_outlier_peeling(clean):
+def test_outlier_peeling(spark, data_dir):
     def peeled(biases):
         kept, passes = [Fraction(str(bias)) for bias in biases], 0
         while len(kept) > 1:
@@ -61,11 +65,11 @@ def test_outlier_peeling(clean):
     assert peeled(BIASES["exactly three SDs off"])[1] == 0
     assert peeled(BIASES["peels slowly"])[2] == 4
     expected = [("S", name, *peeled(biases)) for name, biases in BIASES.items()]
-    assert_rows(bias_distribution.peel_outliers(clean), expected)
+    assert_rows(queries.eqa_outlier_peeling(spark, data_dir), expected)
 
 
-def test_bootstrap_intervals(clean):
-    intervals = tuples(bias_distribution.bootstrap_intervals(clean))
+def test_bootstrap_intervals(spark, data_dir):
+    intervals = tuples(queries.bias_bootstrap_interval(spark, data_dir))
     assert {row[1] for row in intervals} == {name for name, b in BIASES.items() if len(b) >= 20}
     generator = np.random.default_rng(0)
     for _, name, n, mean, low, high in intervals:
@@ -76,28 +80,26 @@ def test_bootstrap_intervals(clean):
         true_points = np.quantile(means, [0.025, 0.975])
         assert [low, high] == pytest.approx(true_points, rel=1e-9, abs=standard_error / 2)
         assert biases.min() <= low <= high <= biases.max()
-    assert tuples(bias_distribution.bootstrap_intervals(clean.repartition(5))) == intervals
-
-
-def test_samples_are_fair_weighted_and_repeatable(spark):
-    n = F.col("id")
-    results = spark.range(40_030).select(
-        n.alias("result_id"),
-        F.lit("S").alias("scheme"),
-        F.floor(n / 200).cast("string").alias("eqa_analyte"),
-        F.lit(1.0).alias("target"),
-        (n % 200 / 10).alias("bias_pct"),
-    )
-    sample = bias_points.sample_bias_points(results)
+    reordered = queries.eqa_clean(spark, data_dir).repartition(5)
+    assert tuples(bias_distribution.bootstrap_intervals(reordered)) == intervals
+
+
+def test_samples_are_fair_weighted_and_repeatable(spark, tmp_path):
+    rows = [
+        {"eqa_analyte": str(n // 200), "result_raw": str(100 + n % 200 / 10)} for n in range(40_030)
+    ]
+    data_dir = write_tables(tmp_path, eqa_results=[*rows, {"scheme": None, "result_raw": "100"}])
+    sample = queries.bias_points_sample(spark, data_dir)
     series = sample.groupBy("eqa_analyte", "n_results")
     sizes = series.agg(F.count_distinct("result_id"), F.sum("point_weight")).drop("eqa_analyte")
     assert set(tuples(sizes)) == {(200, 50, 200), (30, 30, 30)}
     early = sample.agg(F.avg((F.col("bias_pct") < 10).cast("int"))).first()[0]
     assert early == pytest.approx(0.5, abs=0.02)
-    assert_rows(bias_points.sample_bias_points(results.repartition(5)), sample)
+    reordered = queries.eqa_clean(spark, data_dir).repartition(5)
+    assert_rows(bias_points.sample_bias_points(reordered), sample)
 
 
-def test_specimen_counts_are_close_and_ignore_repeats(spark):
+def test_specimen_counts_are_close_and_ignore_repeats(spark, tmp_path):
     rows = [
         {"scheme": f"S{i % 3}", "specimen": str(i // 3), "tested_at": day(365 * (i % 2))}
         for i in range(30_000)
@@ -105,8 +107,8 @@ def test_specimen_counts_are_close_and_ignore_repeats(spark):
     # 'S' + '01' and 'S0' + '1' are different specimens.
     rare = [{"eqa_analyte": "Y", "scheme": s, "specimen": n} for s, n in (("S", "01"), ("S0", "1"))]
     odd = [{"specimen": None}, {"specimen": "1", "tested_at": None}]
-    results = table(spark, "eqa_results", rows + rare + odd)
-    counts = audits.specimen_counts(results)
+    data_dir = write_tables(tmp_path, eqa_results=rows + rare + odd)
+    counts = data_quality.specimen_counts_approx(spark, data_dir)
     assert tuples(counts) == [
         (None, None, 30_002, pytest.approx(30_001, rel=0.05), 4),
         ("X", None, 30_000, pytest.approx(30_000, rel=0.05), 3),
@@ -115,6 +117,7 @@ def test_specimen_counts_are_close_and_ignore_repeats(spark):
         ("Y", None, 2, 2, 2),
         ("Y", 2023, 2, 2, 2),
     ]
+    results = LabTables(spark, data_dir).eqa_results
     for again in (results.union(results).repartition(5), results.coalesce(1)):
         assert_rows(audits.specimen_counts(again).drop("n_rows"), counts.drop("n_rows"))
 

@@ -14,7 +14,7 @@ from assaylens.sinks import store as store_module
 from assaylens.sinks.store import Revision, Store
 from tests import example
 from tests.files import RESULT_HEADER, inbox_rows
-from tests.support import Stop, assert_rows, day, stopping, table, tuples, write_tables
+from tests.support import Stop, assert_rows, day, settings, stopping, table, tuples, write_tables
 
 
 @pytest.fixture
@@ -38,6 +38,13 @@ def test_a_cluster_must_name_a_shared_folder():
         storage.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
+def test_a_bare_path_belongs_to_the_default_file_system(spark):
+    with settings(spark, {"fs.defaultFS": "hdfs://example:8020/"}):
+        assert storage.qualified(spark, "/reviews") == "hdfs://example:8020/reviews"
+        assert storage.qualified(spark, "file:/reviews") == "file:/reviews"
+    assert storage.qualified(spark, "/reviews") == "/reviews"
+
+
 def test_upserts_replace_all_rows_of_a_key_and_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "FOLD_AFTER", 2)
     first = store.replace("t", pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1)))
@@ -92,14 +99,14 @@ def test_result_files_merge_in_any_order_and_only_once(spark, store, deliveries)
     assert tuples(store.read("quarantine"), "specimen") == [(None,), ("no analyte",)]
 
 
-def test_a_stopped_result_merge_leaves_the_table_and_can_be_repeated(spark, store):
-    merges.build_latest_results(store, table(spark, "eqa_results", [{"specimen": "1"}]))
-    inbox = table(spark, "inbox_files", inbox_rows({"eqa/a.csv": f"{RESULT_HEADER}\nS,X,1,7"}))
-    with stopping(Revision, "publish"):
-        merges.merge_result_files(store, inbox)
+def test_a_stopped_result_merge_leaves_the_table_and_can_be_repeated(spark, store, tmp_path):
+    files = inbox_rows({"eqa/a.csv": f"{RESULT_HEADER}\nS,X,1,7"})
+    data_dir = write_tables(tmp_path, eqa_results=[{"specimen": "1"}], inbox_files=files)
+    with stopping(Revision, "publish", after_calls=1):
+        loading.eqa_results_upsert(spark, data_dir, store.folder)
     assert tuples(merges.latest_results(store), "result_raw", "n_versions") == [(None, 1)]
-    merges.merge_result_files(store, inbox)
-    assert tuples(merges.latest_results(store), "result_raw", "n_versions") == [("7", 2)]
+    merged = loading.eqa_results_upsert(spark, data_dir, store.folder)
+    assert tuples(merged, "result_raw", "n_versions") == [("7", 2)]
 
 
 LOT_LINES = [

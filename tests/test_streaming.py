@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from assaylens.plans.targets import limit_history
+from assaylens.queries import monitoring
 from assaylens.schemas import TABLE_SCHEMAS
 from assaylens.sinks.store import Revision, Store
 from assaylens.streaming import (
@@ -19,8 +20,17 @@ from assaylens.streaming import (
     scheme_gaps,
 )
 from tests import example
-from tests.files import RESULT_HEADER, write_files
-from tests.support import Stop, assert_rows, day, results_with_bias, stopping, table, tuples
+from tests.files import RESULT_HEADER, inbox_rows, write_files
+from tests.support import (
+    Stop,
+    assert_rows,
+    day,
+    results_with_bias,
+    stopping,
+    table,
+    tuples,
+    write_tables,
+)
 
 
 class Feed:
@@ -91,6 +101,19 @@ def test_each_content_is_ingested_once(store, tmp_path):
     assert reasons == [("eqa/bad.csv", "undecodable"), ("eqa/empty.csv", "empty")]
 
 
+def test_a_replayed_inbox_arrives_in_several_batches(spark, store, tmp_path):
+    bodies = {"a": "S,X,1,5,5", "b": "S,X,2,ND,5", "c": "S,X,1,5,5", "old/d": "T,X,1,5,5"}
+    files = [
+        row
+        for n, (name, body) in enumerate(bodies.items())
+        for row in inbox_rows({f"eqa/{name}.csv": f"{RESULT_HEADER}\n{body}"}, received_at=day(n))
+    ]
+    data_dir = write_tables(tmp_path, inbox_files=files)
+    summary = monitoring.stream_eqa_folder_ingest(spark, data_dir, store.folder)
+    assert tuples(summary) == [("S", 2, 2, 1)]
+    assert store.snapshot().marks["last batch"] > 0
+
+
 def test_amendments_replace_and_withdraw_earlier_versions(results, exclusions, store):
     def start():
         return bias_stats.start_bias_stats(results.stream, exclusions, store)
