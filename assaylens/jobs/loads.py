@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylens import storage
 from assaylens.operators.joins import skew_join
 from assaylens.operators.ordered import running_total
 from assaylens.plans.reports import report_fields
@@ -19,8 +20,11 @@ def load_delivery(delivery: Delivery, inbox: str, store: Store) -> DataFrame:
     """Store the rows of one kind of file from the folder `inbox`, and return the usable ones.
 
     Usable and quarantined rows are two partitions of one table, so files are parsed only once.
+    A missing `inbox` is an error, so that a mistyped path cannot empty the table.
     """
-    judged = delivery.judged(delivery.records_in_folder(store.spark, inbox))
+    storage.require_folder(storage.qualified(store.spark, inbox))
+    records = delivery.records_in_folder(store.spark, f"{inbox}/{delivery.folder_name}")
+    judged = delivery.judged(records)
     outcome = F.when(F.isnull("reason"), _LOADED).otherwise(_QUARANTINED)
     store.replace(delivery.folder_name, judged.withColumn("outcome", outcome), ["outcome"])
     return loaded_rows(delivery, store)

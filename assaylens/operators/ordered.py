@@ -51,10 +51,6 @@ class _Cuts(NamedTuple):
     group_hashes: list[int]
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> _Cuts:
     """Draw rows by their hash, so that a group gets cuts in proportion to its size.
 
@@ -69,7 +65,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> _Cuts:
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         .where(F.size("_cuts") > 1)
-        .withColumn("_group", _group_hash(keys))
+        .withColumn("_group", F.xxhash64(*keys))
     )
     chosen = drawn.toArrow()
     return _Cuts(
@@ -82,10 +78,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> _Cuts:
 def _assign_chunks(rows: DataFrame, keys: Sequence[str], order: Order, cuts: _Cuts) -> DataFrame:
     if cuts.most == 0:
         return rows.withColumn(CHUNK, F.lit(0))
-    if keys:
-        searched = join_nulls_alike(rows, F.broadcast(cuts.positions), keys, "left")
-    else:
-        searched = rows.withColumn("_cuts", cuts.positions.scalar())
+    searched = join_nulls_alike(rows, F.broadcast(cuts.positions), keys, "left")
 
     # A binary search, unrolled so that it stays in generated code.
     chunk = F.col(CHUNK)
@@ -119,7 +112,7 @@ def _chunks_with_carry(
     cuts = _choose_cuts(rows, keys, order)
     # A filter on literals reaches the scan, so the extra pass does no work on the other groups.
     hashes = ", ".join(["NULL", *map(str, cuts.group_hashes)])
-    large = rows.withColumn("_group", _group_hash(keys)).where(f"_group IN ({hashes})")
+    large = rows.withColumn("_group", F.xxhash64(*keys)).where(f"_group IN ({hashes})")
     carried = (
         _assign_chunks(large, keys, order, cuts)
         .groupBy(*keys, CHUNK)
@@ -141,8 +134,13 @@ def running_total(
 ) -> DataFrame:
     """Add `name`, the sum of `weight` up to and including each row of its group.
 
-    `group_total` optionally names a column for the sum over the whole group.
+    `group_total` optionally names a column for the sum over the whole group. Without keys, all
+    rows form one group, which is cut like any other.
     """
+    if not keys:
+        one_group = computed_once(rows, _all=F.lit(0))
+        return running_total(one_group, ["_all"], order, weight, name, group_total).drop("_all")
+
     across = Window.partitionBy(*keys).orderBy(CHUNK)
     within = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     start, end = Window.unboundedPreceding, Window.unboundedFollowing

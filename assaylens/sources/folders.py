@@ -47,6 +47,7 @@ def files_under(files: DataFrame, folder_name: str, suffix: str) -> DataFrame:
 def unpack_files(files: DataFrame, root: str) -> None:
     """Write every row's `content` to its `file_path` below `root`, on the executors."""
     root = storage.qualified(files.sparkSession, root)
+    storage.make_folder(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

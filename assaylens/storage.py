@@ -80,6 +80,13 @@ def make_folder(folder: str) -> None:
     filesystem.create_dir(location)
 
 
+def require_folder(folder: str) -> None:
+    """Raise FileNotFoundError unless `folder` exists."""
+    filesystem, location = locate(folder)
+    if filesystem.get_file_info(location).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"No such folder: {folder}")
+
+
 def list_files(folder: str, suffix: str = "") -> list[fs.FileInfo]:
     """The files directly in `folder` whose name ends in `suffix`, by name."""
     filesystem, location = locate(folder)

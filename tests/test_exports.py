@@ -219,6 +219,11 @@ def test_the_full_review_resumes_and_notices_new_input(spark, tmp_path):
     write_files(tmp_path / "inbox", {"eqa/c.csv": f"{RESULT_HEADER}\nS,X,3,100,100"})
     assert tuples(review.run_review(spark, inbox, str(output)), "bias_pct") == [(3,)]
 
+    combined = (output / "performance/combined.csv").read_text()
+    with pytest.raises(FileNotFoundError):
+        review.run_review(spark, f"{inbox}-mistyped", str(output))
+    assert (output / "performance/combined.csv").read_text() == combined
+
 
 def test_the_full_review_of_the_sample_inbox_agrees_with_sql(spark, data_root, tmp_path):
     data_dir, output = f"{data_root}/sf0.01", str(tmp_path / "output")

@@ -92,8 +92,16 @@ def test_result_files_align_by_header(spark, tmp_path):
     ]
 
 
-def test_a_missing_folder_loads_as_empty(spark, tmp_path):
-    rows, quarantine = load(spark, tmp_path, deliveries.QC_WORKBOOKS, {})
+def test_a_single_file_or_any_folder_can_be_read_directly(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "Assay\nA", "also a.csv": "Assay\nB"})
+    assert tuples(deliveries.MAPPING_FILES.read(spark, f"{folder}/a.csv"), "assay") == [("A",)]
+    assert tuples(deliveries.MAPPING_FILES.read(spark, folder), "assay") == [("A",), ("B",)]
+    with pytest.raises(FileNotFoundError):
+        deliveries.MAPPING_FILES.read(spark, f"{folder}/missing.csv")
+
+
+def test_a_kind_that_was_not_delivered_loads_as_empty(spark, tmp_path):
+    rows, quarantine = load(spark, tmp_path, deliveries.QC_WORKBOOKS, {"eqa/a.csv": ""})
     assert rows.isEmpty() and quarantine.isEmpty()
 
 
