@@ -12,20 +12,19 @@ string functions. The result has these columns:
 
 import codecs
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylens import storage
-from assaylens.operators.joins import keep_matching, skew_join
-from assaylens.operators.ordered import running_total
 from assaylens.operators.rows import computed_once, first_that_applies, stack
-from assaylens.sources.folders import read_files, scan_folder
+from assaylens.sources import csv_blocks
+from assaylens.sources.folders import listed_files, read_files
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
-# A file up to this size is parsed in one task without any shuffle; larger ones are split.
-WHOLE_FILE_BYTES = 32 * 2**20
+# A larger file is cut into blocks of about this size, each parsed by a task of its own.
+BLOCK_BYTES = 16 * 2**20
 
 RECORD_COLUMNS = ["file_path", "row_no", "header", "fields", "problem"]
 
@@ -54,93 +53,84 @@ def _fields(record: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
-def _problem(undecodable: Column, misquoted: Column, empty: Column) -> Column:
-    return first_that_applies({"undecodable": undecodable, "misquoted": misquoted, "empty": empty})
+def _split(blocks: DataFrame, encoding: str) -> DataFrame:
+    """Add the `records` in the `content` that a file has from byte `start`, and any `problem`."""
+    content, text, mark = F.col("content"), F.col("text"), codecs.BOM_UTF8
+    marked = (F.col("start") == 0) & (F.substring(content, 1, len(mark)) == F.lit(mark))
+    unmarked = F.when(marked, F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
+    problems = {"undecodable": text.isNull(), "misquoted": ~text.rlike(_WELL_FORMED)}
+    return blocks.withColumn("text", _decode(unmarked, encoding)).withColumns(
+        {
+            "records": F.regexp_extract_all(text, F.lit(_RECORD), 0),
+            "problem": first_that_applies(problems),
+        }
+    )
 
 
-def parse_csv_files(files: DataFrame, encoding: str = UTF_8) -> DataFrame:
-    """The records of files held whole in a `content` column."""
-    content, text, records = F.col("content"), F.col("text"), F.col("records")
-    mark = codecs.BOM_UTF8
-    start = F.when(F.substring(content, 1, len(mark)) == F.lit(mark), len(mark) + 1).otherwise(1)
-    split = files.select(
-        "file_path", _decode(F.substr(content, start), encoding).alias("text")
-    ).withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    judged = computed_once(
-        split,
-        problem=_problem(text.isNull(), ~text.rlike(_WELL_FORMED), F.size(records) == 0),
-        header=_fields(F.get(records, 0)),
-    )
+def _one_row_each(split: DataFrame, first_row_no: Column) -> DataFrame:
+    row_no = (first_row_no + F.zeroifnull("pos")).cast("long")
     return (
-        judged.select("*", F.posexplode_outer(F.when(F.isnull("problem"), records)))
-        .withColumns({"row_no": F.zeroifnull("pos").cast("long"), "fields": _fields(F.col("col"))})
+        split.select("*", F.posexplode_outer(F.when(F.isnull("problem"), F.col("records"))))
+        .withColumns({"row_no": row_no, "fields": _fields(F.col("col"))})
         .select(*RECORD_COLUMNS)
     )
 
 
-def _parse_csv_lines(raw_lines: DataFrame, encoding: str) -> DataFrame:
-    """The records of files whose lines are spread over many tasks.
-
-    A line starts a record if an even number of quotes precede it in its file.
-    """
-    file, order = ["file_path"], ["block_start", "place"]
-    line, n_quotes, record = F.col("line"), F.col("n_quotes"), F.col("record")
-    lines = storage.materialize(
-        raw_lines.select(
-            "file_path",
-            "block_start",
-            F.monotonically_increasing_id().alias("place"),
-            _decode(F.col("value").cast("binary"), encoding).alias("line"),
-        ).withColumn("n_quotes", F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'))))
+def parse_csv_files(files: DataFrame, encoding: str = UTF_8) -> DataFrame:
+    """The records of files held whole in a `content` column."""
+    judged = computed_once(
+        _split(files.select("file_path", "content", F.lit(0).alias("start")), encoding),
+        problem=F.coalesce("problem", F.when(F.size("records") == 0, "empty")),
+        header=_fields(F.get("records", 0)),
     )
-    files = lines.groupBy(*file).agg(
-        F.bool_or(line.isNull()).alias("undecodable"), (F.sum(n_quotes) % 2 == 1).alias("unclosed")
+    return _one_row_each(judged, F.lit(0))
+
+
+def _parse_large_files(
+    files: DataFrame, encoding: str, block_bytes: int, n_tasks: int
+) -> DataFrame:
+    """One pass over the blocks judges each file and counts its records; a second yields them."""
+    blocks = csv_blocks.record_blocks(files, block_bytes, n_tasks)
+    counted = storage.materialize(
+        _split(csv_blocks.with_content(blocks, n_tasks), encoding).select(
+            *blocks.columns,
+            F.when(F.col("unclosed"), "misquoted").otherwise(F.col("problem")).alias("problem"),
+            F.array_size("records").alias("n_records"),
+            F.get("records", 0).alias("first_record"),
+        )
     )
-    sound = keep_matching(lines, files.where(~F.col("undecodable") & ~F.col("unclosed")), file)
-
-    starts_record = (F.col("quotes_so_far") - n_quotes) % 2 == 0
-    counted = running_total(sound, file, order, n_quotes, "quotes_so_far")
-    filled = storage.materialize(counted.where(~(starts_record & line.isin("", "\r"))))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, line)))["line"], "\n")
-    records = storage.materialize(
-        running_total(filled, file, order, starts_record.cast("int"), "n_started")
-        .groupBy(*file, (F.col("n_started") - 1).alias("row_no"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+    first_record = F.min_by("first_record", F.when(F.col("n_records") > 0, F.col("start")))
+    verdicts = counted.groupBy("file_path").agg(
+        _fields(first_record).alias("header"),
+        F.coalesce(F.max("problem"), F.when(first_record.isNull(), "empty")).alias("problem"),
     )
 
-    headers = records.groupBy(*file).agg(
-        F.bool_or(~record.rlike(_WELL_FORMED)).alias("stray_quote"),
-        F.max(F.when(F.col("row_no") == 0, record)).alias("first_record"),
+    n_so_far = F.sum("n_records").over(Window.partitionBy("file_path").orderBy("start"))
+    readable = (
+        counted.withColumn("first_row_no", n_so_far - F.col("n_records"))
+        .where(F.col("n_records") > 0)
+        .select(*blocks.columns, "first_row_no")
+        .join(verdicts.where(F.isnull("problem")), "file_path")
+        .transform(csv_blocks.with_content, n_tasks)
+        .transform(_split, encoding)
+        .withColumn("problem", F.lit(None).cast("string"))
     )
-    misquoted = F.col("unclosed") | F.col("stray_quote")
-    verdicts = storage.materialize(
-        files.join(headers, file, "left").select(
-            *file,
-            _fields(F.col("first_record")).alias("header"),
-            _problem(F.col("undecodable"), misquoted, F.isnull("first_record")).alias("problem"),
-        )
-    )
-    readable = skew_join(records, verdicts.where(F.isnull("problem")), file)
     unreadable = verdicts.where(F.isnotnull("problem")).withColumn("row_no", F.lit(0))
-    return stack([readable.withColumn("fields", _fields(record)), unreadable]).select(
-        *RECORD_COLUMNS
-    )
+    return stack([_one_row_each(readable, F.col("first_row_no")), unreadable])
 
 
 def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    encoding: str = UTF_8,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, encoding: str = UTF_8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The records of every `*.csv` directly in `folder`, whatever its size."""
     folder = storage.qualified(spark, folder)
-    records = parse_csv_files(read_files(spark, folder, ".csv", whole_file_bytes), encoding)
-    if all(file.size <= whole_file_bytes for file in storage.list_files(folder, ".csv")):
+    records = parse_csv_files(read_files(spark, folder, ".csv", block_bytes), encoding)
+    large = [file for file in storage.list_files(folder, ".csv") if file.size > block_bytes]
+    if not large:
         return records
-    lines = scan_folder(spark.read.format("text").option("lineSep", "\n"), folder, ".csv")
-    large = lines.where(F.col("file_size") > whole_file_bytes)
-    return records.unionByName(_parse_csv_lines(large, encoding))
+    n_tasks = 1 + sum(file.size for file in large) // BLOCK_BYTES
+    files = listed_files(spark, folder, large)
+    return records.unionByName(_parse_large_files(files, encoding, block_bytes, n_tasks))
 
 
 def field_named(header_name: str) -> Column:

@@ -5,17 +5,18 @@
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from assaylens import storage
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Spark overlooks names that start with a dot or an underscore, and Hadoop rejects colons. Such
 # names are unpacked percent-encoded behind this mark, and decoded again on reading.
@@ -60,30 +61,37 @@ def unpack_files(files: DataFrame, root: str) -> None:
 
 
 def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
-    """Load the files directly in `folder`, adding `file_path`, `file_size` and `block_start`."""
+    """Load the files directly in `folder` as `file_path`, `file_size` and `content`."""
     unglobbed = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    rows = reader.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).load(unglobbed)
+    rows = reader.load(
+        unglobbed, "binaryFile", _FILE_SCHEMA, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
+    )
 
     # Subfolders are listed, so that Spark never takes them for partitions, but not read.
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     name = F.substring_index(location, "/", -1)
     own_location = posixpath.normpath(storage.locate(folder)[1])
     return rows.where(location.endswith(F.concat(F.lit(f"{own_location}/"), name))).select(
-        "*",
-        _file_path(folder, name).alias("file_path"),
-        F.col("_metadata.file_size"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        _file_path(folder, name).alias("file_path"), "_metadata.file_size", "content"
+    )
+
+
+def listed_files(spark: SparkSession, folder: str, files: Sequence[FileInfo]) -> DataFrame:
+    """Some of a folder's files as rows of `file_path`, `location` and `file_size`."""
+    names = pa.array([file.base_name for file in files], pa.string())
+    sizes = pa.array([file.size for file in files], pa.int64())
+    return spark.createDataFrame(pa.table({"name": names, "file_size": sizes})).select(
+        _file_path(folder, F.col("name")).alias("file_path"),
+        F.concat(F.lit(f"{folder}/"), "name").alias("location"),
+        "file_size",
     )
 
 
 def empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The files without a single byte, which Spark's readers skip silently."""
     files = storage.list_files(storage.qualified(spark, folder), suffix)
-    names = [file.base_name for file in files if file.size == 0]
-    listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    return listed.select(
-        _file_path(folder, F.col("name")).alias("file_path"), F.lit(b"").alias("content")
-    )
+    empty = listed_files(spark, folder, [file for file in files if file.size == 0])
+    return empty.select("file_path", F.lit(b"").alias("content"))
 
 
 def read_files(
@@ -97,7 +105,7 @@ def read_files(
     empty = empty_files(spark, folder, suffix)
     if not storage.list_files(folder, suffix):
         return empty
-    files = scan_folder(spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA), folder, suffix)
+    files = scan_folder(spark.read, folder, suffix)
     if max_bytes is not None:
         files = files.where(F.col("file_size") <= max_bytes)
     return files.select("file_path", "content").unionByName(empty)

@@ -15,9 +15,9 @@ from assaylens.queries import loading
 from assaylens.sinks.store import Store
 from assaylens.sources import csv_records, deliveries, folders
 from tests.files import RESULT_HEADER, inbox_rows, plain_records, sheet_rows, workbook, write_files
-from tests.support import assert_rows, settings, table, tuples, write_tables
+from tests.support import assert_rows, table, tuples, write_tables
 
-whole_or_split = pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
+whole_or_split = pytest.mark.parametrize("block_bytes", [10**9, 400, 7, 1])
 
 
 def load(spark, tmp_path, kind, files):
@@ -27,7 +27,7 @@ def load(spark, tmp_path, kind, files):
 
 
 @whole_or_split
-def test_records_survive_a_round_trip(spark, tmp_path, tiny_chunks, whole_file_bytes):
+def test_records_survive_a_round_trip(spark, tmp_path, block_bytes):
     draw, pieces = random.Random(0), ["a", "é", ",", '"', "\n", "\r\n", "\n\n", " ", "\\"]
     files, expected = {}, []
     for name, ending, mark in (("unix", "\n", ""), ("windows", "\r\n\r\n", "﻿")):
@@ -40,13 +40,11 @@ def test_records_survive_a_round_trip(spark, tmp_path, tiny_chunks, whole_file_b
         files[f"in/{name}.csv"] = mark + ending + text.getvalue().removesuffix(ending)
         expected += [(f"in/{name}.csv", n, records[0], row, None) for n, row in enumerate(records)]
     folder = f"{write_files(tmp_path, files)}/in"
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        found = csv_records.read_csv_folder(spark, folder, whole_file_bytes=whole_file_bytes)
-        assert_rows(found, expected)
+    assert_rows(csv_records.read_csv_folder(spark, folder, block_bytes=block_bytes), expected)
 
 
 @whole_or_split
-def test_a_damaged_file_gives_its_problem_and_no_records(spark, tmp_path, whole_file_bytes):
+def test_a_damaged_file_gives_its_problem_and_no_records(spark, tmp_path, block_bytes):
     problems = {
         b"": "empty",
         b"\r\n\n": "empty",
@@ -57,7 +55,7 @@ def test_a_damaged_file_gives_its_problem_and_no_records(spark, tmp_path, whole_
         b'a,b\n1"x",2\n': "misquoted",
     }
     folder = write_files(tmp_path / "in", {f"{i}.csv": raw for i, raw in enumerate(problems)})
-    found = csv_records.read_csv_folder(spark, folder, whole_file_bytes=whole_file_bytes)
+    found = csv_records.read_csv_folder(spark, folder, block_bytes=block_bytes)
     expected = [(f"in/{i}.csv", 0, problem) for i, problem in enumerate(problems.values())]
     assert tuples(found, "file_path", "row_no", "problem") == expected
 
