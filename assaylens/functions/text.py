@@ -8,7 +8,7 @@ _DIGEST_LENGTH = 24
 
 # Characters with a meaning in XML, and their entities. The ampersand must come first.
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 
 
 def blank_if_null(value: Column) -> Column:
@@ -36,7 +36,7 @@ def csv_cell(text: Column) -> Column:
 
 def xml_text(text: Column) -> Column:
     """Text as the content of an XML element; null becomes nothing."""
-    escaped = F.regexp_replace(blank_if_null(text), _FORBIDDEN_IN_XML, "�")
+    escaped = F.regexp_replace(blank_if_null(text), _FORBIDDEN_IN_XML, "\ufffd")
     for character, entity in _XML_ENTITIES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     return escaped

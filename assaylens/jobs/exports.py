@@ -19,7 +19,7 @@ from assaylens.sinks.clustered import read_clustered, write_clustered
 from assaylens.sinks.csv_files import csv_header, read_csv_files, write_csv_files
 from assaylens.sinks.store import Store
 from assaylens.sinks.text_files import FAILED, write_text_files
-from assaylens.storage import materialize, write_bytes
+from assaylens.storage import materialize, qualified, write_bytes
 
 QC_SUMMARY_LAYOUT = """
     measurand string, instrument string, lot string, period_end date, n bigint, mean double,
@@ -99,7 +99,8 @@ def export_performance_combined(
     manifest = write_csv_files(rows, folder, COMBINED_LAYOUT, "file", order, F.col("file"))
     outcome = manifest.where(F.isnotnull("rewritten")).first()
     if outcome is None:
-        write_bytes(f"{folder}/{COMBINED_FILE}", f"{csv_header(COMBINED_LAYOUT)}\n".encode())
+        path = qualified(rows.sparkSession, f"{folder}/{COMBINED_FILE}")
+        write_bytes(path, f"{csv_header(COMBINED_LAYOUT)}\n".encode())
     elif outcome.status == FAILED:
         raise OSError(outcome.error)
     return manifest

@@ -14,7 +14,7 @@ from assaylens.schemas import MAPPING_FIELDS, MEASURAND, SPECIMEN
 from assaylens.sinks.store import Revision, Store
 from assaylens.sources import deliveries
 from assaylens.sources.folders import files_under
-from assaylens.storage import materialize
+from assaylens.storage import materialize, materialized
 
 LOT_KEY = ["qc_name", "instrument", "lot", "period_end"]
 _LOT_FIGURES = ["n", "mean", "uom"]
@@ -61,11 +61,11 @@ def merge_result_files(store: Store, files: DataFrame) -> None:
         if "merged_files" in revision:
             new = new.join(revision.read("merged_files"), "file_path", "left_anti")
         arrivals = revision.append("merged_files", new.select("file_path", "received_at"))
-        judged = materialize(kind.judged(kind.records_in_table(new)))
-        revision.append("unreadable", deliveries.rejected(judged))
-        rows = skew_join(deliveries.accepted(judged), arrivals, ["file_path"])
         origin = {"source_file": F.col("file_path"), "result_id": F.lit(None).cast("long")}
-        _merge_result_versions(revision, rows.withColumns(origin))
+        with materialized(kind.judged(kind.records_in_table(new))) as judged:
+            revision.append("unreadable", deliveries.rejected(judged))
+            rows = skew_join(deliveries.accepted(judged), arrivals, ["file_path"])
+            _merge_result_versions(revision, rows.withColumns(origin))
 
 
 def latest_results(store: Store) -> DataFrame:

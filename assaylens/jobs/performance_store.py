@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylens.operators.joins import keep_matching
 from assaylens.operators.rows import stack, where_equal
 from assaylens.plans import qc
 from assaylens.plans.catalog import series_links
@@ -22,7 +23,7 @@ from assaylens.storage import materialize
 def touched_assays(lines: DataFrame, results: DataFrame, mappings: DataFrame) -> DataFrame:
     """The assays that some lot report `lines` and assessment `results` map to."""
     by_lots = qc.map_lots(qc.tag_controls(lines), mappings)
-    by_results = results.select(*SERIES).distinct().join(series_links(mappings), SERIES)
+    by_results = keep_matching(series_links(mappings), results, SERIES)
     return stack(rows.select("assay") for rows in (by_lots, by_results)).distinct()
 
 

@@ -27,11 +27,14 @@ def _stable(values: Sequence[float | None]) -> list[float]:
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
-    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
+    """Add the `_AXES`. Each figure is first scaled to at most 1, so its squares cannot overflow."""
+    largest = profiles.agg(*(F.max(F.abs(name)) for name in PROFILE)).first()
+    scaled = [F.col(name) / (size or 1.0) for name, size in zip(PROFILE, largest)]
+    moments = profiles.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in scaled)).first()
     return profiles.withColumns(
         {
-            axis: (F.col(name) - mean) / sd if sd else F.lit(0.0)
-            for axis, name, (mean, sd) in zip(_AXES, PROFILE, map(_stable, moments))
+            axis: (x - mean) / sd if sd else F.lit(0.0)
+            for axis, x, (mean, sd) in zip(_AXES, scaled, map(_stable, moments))
         }
     )
 

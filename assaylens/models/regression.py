@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates
-from assaylens.functions.numbers import is_finite
+from assaylens.functions.numbers import is_finite, nan_to_null
 from assaylens.operators.joins import skew_join
 from assaylens.plans.catalog import series_links
 from assaylens.plans.qc import MIN_COUNT, large_lots
@@ -55,8 +55,8 @@ def bias_trend_fit(clean: DataFrame, mappings: DataFrame, min_results: int = 10)
         .withColumn("syy", aggregates.bias_deviance())
     )
     sxx, sxy, syy = F.col("sxx"), F.col("sxy"), F.col("syy")
-    slope = F.when(syy == 0, 0.0).otherwise(F.try_divide(sxy, sxx))
-    residual = F.greatest(syy - slope * sxy, F.lit(0.0))
+    slope = F.when(syy == 0, 0.0).otherwise(nan_to_null(F.try_divide(sxy, sxx)))
+    residual = F.when(slope * sxy > syy, 0.0).otherwise(syy - slope * sxy)
     slope_se = F.sqrt(F.try_divide(F.try_divide(residual, n - 2), sxx))
     return moments.select(
         *MEASURAND,
@@ -96,7 +96,7 @@ def precision_profile_fit(
         .where((F.col("n_lots") >= min_lots) & F.col("wide_enough"))
     )
     x, y, xx, xy = map(F.col, products)
-    free_a = F.try_divide(xy - x * y, xx - x * x)
+    free_a = nan_to_null(F.try_divide(xy - x * y, xx - x * x))
     free_b = y - free_a * x
     a = F.when(free_a < 0, 0.0).when(free_b < 0, F.try_divide(xy, xx)).otherwise(free_a)
     b = F.when(free_a < 0, y).when(free_b < 0, 0.0).otherwise(free_b)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from assaylens import storage
 from assaylens.operators.rows import computed_once, first_that_applies, stack
 from assaylens.sources import csv_blocks
-from assaylens.sources.folders import listed_files, read_files
+from assaylens.sources.folders import Folder
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -120,16 +120,15 @@ def _parse_large_files(
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, encoding: str = UTF_8, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession, path: str, encoding: str = UTF_8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The records of every `*.csv` directly in `folder`, whatever its size."""
-    folder = storage.qualified(spark, folder)
-    records = parse_csv_files(read_files(spark, folder, ".csv", block_bytes), encoding)
-    large = [file for file in storage.list_files(folder, ".csv") if file.size > block_bytes]
+    """The records of every `*.csv` directly in the folder `path`, whatever its size."""
+    folder = Folder(spark, path, ".csv")
+    records = parse_csv_files(folder.read(block_bytes), encoding)
+    large = {name: size for name, size in folder.sizes.items() if size > block_bytes}
     if not large:
         return records
-    n_tasks = 1 + sum(file.size for file in large) // BLOCK_BYTES
-    files = listed_files(spark, folder, large)
+    files, n_tasks = folder.listing(list(large)), 1 + sum(large.values()) // BLOCK_BYTES
     return records.unionByName(_parse_large_files(files, encoding, block_bytes, n_tasks))
 
 

@@ -3,13 +3,13 @@
 `file_path` is the folder's own name and the file's, such as `eqa/march.csv`.
 """
 
+import functools
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from assaylens import storage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 32 * 2**20
 
 # Spark overlooks names that start with a dot or an underscore, and Hadoop rejects colons. Such
 # names are unpacked percent-encoded behind this mark, and decoded again on reading.
@@ -31,13 +32,6 @@ def _stored_path(file_path: str) -> str:
     )
 
 
-def _file_path(folder: str, stored_name: Column) -> Column:
-    escaped = F.substr(stored_name, F.lit(len(_ESCAPE_MARK) + 1))
-    decoded = F.when(stored_name.startswith(_ESCAPE_MARK), F.try_url_decode(escaped))
-    prefix = posixpath.basename(folder.rstrip("/"))
-    return F.concat(F.lit(f"{prefix}/"), F.coalesce(decoded, stored_name))
-
-
 def files_under(files: DataFrame, folder_name: str, suffix: str) -> DataFrame:
     """The rows of `files` that lie directly in `folder_name` and end in `suffix`."""
     path = F.col("file_path")
@@ -60,52 +54,60 @@ def unpack_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
-    """Load the files directly in `folder` as `file_path`, `file_size` and `content`."""
-    unglobbed = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    rows = reader.load(
-        unglobbed, "binaryFile", _FILE_SCHEMA, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
-    )
-
-    # Subfolders are listed, so that Spark never takes them for partitions, but not read.
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    name = F.substring_index(location, "/", -1)
-    own_location = posixpath.normpath(storage.locate(folder)[1])
-    return rows.where(location.endswith(F.concat(F.lit(f"{own_location}/"), name))).select(
-        _file_path(folder, name).alias("file_path"), "_metadata.file_size", "content"
-    )
-
-
-def listed_files(spark: SparkSession, folder: str, files: Sequence[FileInfo]) -> DataFrame:
-    """Some of a folder's files as rows of `file_path`, `location` and `file_size`."""
-    names = pa.array([file.base_name for file in files], pa.string())
-    sizes = pa.array([file.size for file in files], pa.int64())
-    return spark.createDataFrame(pa.table({"name": names, "file_size": sizes})).select(
-        _file_path(folder, F.col("name")).alias("file_path"),
-        F.concat(F.lit(f"{folder}/"), "name").alias("location"),
-        "file_size",
-    )
-
-
-def empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The files without a single byte, which Spark's readers skip silently."""
-    files = storage.list_files(storage.qualified(spark, folder), suffix)
-    empty = listed_files(spark, folder, [file for file in files if file.size == 0])
-    return empty.select("file_path", F.lit(b"").alias("content"))
-
-
-def read_files(
-    spark: SparkSession, folder: str, suffix: str, max_bytes: int | None = None
-) -> DataFrame:
-    """One row per file directly in `folder`; with `max_bytes`, only those up to that size.
-
-    A folder that does not exist counts as empty.
-    """
-    folder = storage.qualified(spark, folder)
-    empty = empty_files(spark, folder, suffix)
-    if not storage.list_files(folder, suffix):
-        return empty
-    files = scan_folder(spark.read, folder, suffix)
-    if max_bytes is not None:
-        files = files.where(F.col("file_size") <= max_bytes)
-    return files.select("file_path", "content").unionByName(empty)
+class Folder:
+    """The files directly in a folder whose names end in `suffix`. A missing folder has none."""
+
+    def __init__(self, spark: SparkSession, path: str, suffix: str):
+        self.spark = spark
+        self.path = storage.qualified(spark, path).rstrip("/")
+        self.suffix = suffix
+
+    @functools.cached_property
+    def sizes(self) -> dict[str, int]:
+        """Each file's size by its name, as first listed."""
+        return {file.base_name: file.size for file in storage.list_files(self.path, self.suffix)}
+
+    def _file_path(self, stored_name: Column) -> Column:
+        escaped = F.substr(stored_name, F.lit(len(_ESCAPE_MARK) + 1))
+        decoded = F.when(stored_name.startswith(_ESCAPE_MARK), F.try_url_decode(escaped))
+        prefix = F.lit(f"{posixpath.basename(self.path)}/")
+        return F.concat(prefix, F.coalesce(decoded, stored_name)).alias("file_path")
+
+    def listing(self, names: Sequence[str]) -> DataFrame:
+        """The named files as rows of `file_path`, `location` and `file_size`."""
+        sizes = pa.array([self.sizes[name] for name in names], pa.int64())
+        listed = pa.table({"name": pa.array(names, pa.string()), "file_size": sizes})
+        location = F.concat(F.lit(f"{self.path}/"), "name").alias("location")
+        files = self.spark.createDataFrame(listed)
+        return files.select(self._file_path(F.col("name")), location, "file_size")
+
+    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The files that have any bytes, as `file_path`, `file_size` and `content`."""
+        unglobbed = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        # Subfolders are listed, so that Spark never takes them for partitions, but not read.
+        options = {"pathGlobFilter": f"*{self.suffix}", "recursiveFileLookup": True}
+        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        name = F.substring_index(location, "/", -1)
+        own_location = F.lit(f"{posixpath.normpath(storage.locate(self.path)[1])}/")
+        return (
+            reader.load(unglobbed, "binaryFile", _FILE_SCHEMA, **options)
+            .where(location.endswith(F.concat(own_location, name)))
+            .select(self._file_path(name), "_metadata.file_size", "content")
+        )
+
+    def empty_files(self) -> DataFrame:
+        """The files without a single byte, which Spark's readers skip silently."""
+        empty = self.listing([name for name, size in self.sizes.items() if size == 0])
+        return empty.select("file_path", F.lit(b"").alias("content"))
+
+    def read(self, max_bytes: int | None = None) -> DataFrame:
+        """One row of `file_path` and `content` per file, or per file of up to `max_bytes`."""
+        if not self.sizes:
+            return self.empty_files()
+        files = self.scan(self.spark.read)
+        if max_bytes is not None:
+            files = files.where(F.col("file_size") <= max_bytes)
+        # Spark gives a task only a few dozen files however small, which fragments what is written.
+        n_cores = self.spark.sparkContext.defaultParallelism
+        n_tasks = max(n_cores, sum(self.sizes.values()) // _BYTES_PER_TASK)
+        return files.drop("file_size").unionByName(self.empty_files()).coalesce(n_tasks)

@@ -17,7 +17,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylens.sources.folders import read_files
+from assaylens.sources.folders import Folder
 
 _RECORDS = (
     "file_path string, row_no bigint, header array<string>, fields array<string>, problem string"
@@ -130,4 +130,4 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The sheet rows of every `*.xlsx` directly in `folder`."""
-    return parse_workbooks(read_files(spark, folder, ".xlsx"))
+    return parse_workbooks(Folder(spark, folder, ".xlsx").read())

@@ -36,14 +36,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _through(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     The table outlives any executor, and Spark plans later joins on its measured size.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _through(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextlib.contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that is removed again when the block ends."""
+    with temporary_folder(rows.sparkSession, "step") as folder:
+        yield _through(f"{folder}/rows", rows)
 
 
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

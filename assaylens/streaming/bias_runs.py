@@ -17,7 +17,7 @@ from assaylens.operators.rows import stack
 from assaylens.plans.eqa import clean_results, in_series
 from assaylens.schemas import SERIES
 from assaylens.sinks.store import Revision, Store
-from assaylens.storage import materialize
+from assaylens.storage import materialized
 from assaylens.streaming.runner import revise_per_batch
 
 MIN_RUN = 10
@@ -77,9 +77,9 @@ def _apply_batch(exclusions: DataFrame, min_run: int, revision: Revision, batch:
     if "open_runs" in revision:
         pieces.append(revision.read("open_runs", matching=batch.select(*SERIES)))
     notable = (F.col("n_results") >= min_run) & (F.col("side") != 0)
-    runs = materialize(_joined_up(stack(pieces)).withColumn("notable", notable))
-    revision.upsert("open_runs", runs.where("is_open"), SERIES)
-    revision.append("closed_runs", runs.where(~F.col("is_open") & F.col("notable")))
+    with materialized(_joined_up(stack(pieces)).withColumn("notable", notable)) as runs:
+        revision.upsert("open_runs", runs.where("is_open"), SERIES)
+        revision.append("closed_runs", runs.where(~F.col("is_open") & F.col("notable")))
 
 
 def start_bias_runs(

@@ -16,7 +16,7 @@ from assaylens.plans.catalog import OPERANDS, measurands
 from assaylens.plans.targets import current_limits
 from assaylens.schemas import MEASURAND
 from assaylens.sinks.store import Revision, Store
-from assaylens.storage import materialize
+from assaylens.storage import materialized
 from assaylens.streaming.runner import revise_per_batch
 
 
@@ -44,11 +44,11 @@ def _apply_batch(
     lines = revision.append_unseen("seen_lines", tagged, tagged.columns)
     clean = eqa.clean_results(batch.where(~F.col("is_lot_line")), exclusions)
     evidence = performance.Evidence(qc.map_lots(lines, mappings), clean, mappings, targets)
-    additions = materialize(performance.review_totals(evidence, min_count))
-    totals = performance.add_totals(revision.with_stored("totals", additions, MEASURAND))
-    revision.upsert("totals", totals, MEASURAND)
+    with materialized(performance.review_totals(evidence, min_count)) as additions:
+        totals = performance.add_totals(revision.with_stored("totals", additions, MEASURAND))
+        changed = revision.upsert("totals", totals, MEASURAND)
 
-    figures = performance.review_figures(_affected(mappings, additions), revision.read("totals"))
+    figures = performance.review_figures(_affected(mappings, changed), revision.read("totals"))
     graded = performance.with_grades(figures.join(current_limits(targets), MEASURAND, "left"))
     revision.upsert("grades", graded.select(*MEASURAND, *performance.GRADED_FIGURES), MEASURAND)
 

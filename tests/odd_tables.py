@@ -11,7 +11,7 @@ from datetime import date
 from assaylens.schemas import LIMITS
 from tests.support import day
 
-ASSAYS = ["A", "a", "A ", 'q"uote, 50%/x:y', "line\r\nbreak", "", "ß\U0001d538", "ß�", None]
+ASSAYS = ["A", "a", "A ", 'q"uote, 50%/x:y', "line\r\nbreak", "", "ß\U0001d538", "ß\ufffd", None]
 MEASURANDS = ["m1", "m2", "m3", "M1", "m,4", "", "µ", "r1", "r2", None]
 CONTROLS = ["C", "C", "C", "D", "c", "C(CSF)", "Control with a long name", "", None]
 SCHEMES = ["S", "S", "S", "S", "T", "", None]

@@ -154,7 +154,7 @@ def test_every_request_gets_its_own_document(spark, tmp_path):
     names = ["Same.1.docx", "Same.2.docx", "unnamed.3.docx"]
     assert tuples(manifest, "file_name", "status") == [(name, "exported") for name in names]
     first, second, _ = (paragraphs(tmp_path / name) for name in names)
-    assert (first[0], first[3]) == ("1: ../Same", "The measurand is the <a> & $1\nb�")
+    assert (first[0], first[3]) == ("1: ../Same", "The measurand is the <a> & $1\nb\ufffd")
     assert second[3].endswith("following table:")
 
 

@@ -117,6 +117,16 @@ def test_few_profiles_get_a_cluster_each(spark):
     assert tuples(found, "cv_pct", "cluster_no", "distance") == expected
 
 
+def test_an_absurd_figure_gets_its_own_cluster(spark):
+    rows = [("A", f"m{i}", cv, float(i), 1.0) for i, cv in enumerate([1.0, 2.0, 3.0, 1e200])]
+    figures = spark.createDataFrame(rows, ["assay", "measurand", *clusters.PROFILE])
+    mappings = table(spark, "mappings", [{"measurand": row[1]} for row in rows])
+    found = clusters.measurand_clusters(
+        figures.drop("bias_mean", "bias_sd"), figures.drop("cv_pct"), mappings, n_clusters=2
+    )
+    assert tuples(found, "measurand", "cluster_no") == [("m0", 1), ("m1", 1), ("m2", 1), ("m3", 2)]
+
+
 def test_unusual_specimens_are_told_apart(spark, tiny_chunks):
     biases = [(-2, 0, 1, 3)[i % 4] for i in range(100)]
     planted = {10: 60, 11: 45, 12: 130, 30: 910, 40: -90, 50: -40}

@@ -30,7 +30,7 @@ def load(spark, tmp_path, kind, files):
 def test_records_survive_a_round_trip(spark, tmp_path, block_bytes):
     draw, pieces = random.Random(0), ["a", "é", ",", '"', "\n", "\r\n", "\n\n", " ", "\\"]
     files, expected = {}, []
-    for name, ending, mark in (("unix", "\n", ""), ("windows", "\r\n\r\n", "﻿")):
+    for name, ending, mark in (("unix", "\n", ""), ("windows", "\r\n\r\n", "\ufeff")):
         records = [
             ["".join(draw.choices(pieces, k=draw.randrange(1, 5))) for _ in range(3)]
             for _ in range(150)
@@ -109,13 +109,14 @@ def test_unpacking_keeps_any_name_and_stays_in_its_folder(spark, tmp_path):
     strays = {"../escaped.csv": "x", "eqa/../../escaped.csv": "x"}
     root = tmp_path / "inbox"
     folders.unpack_files(table(spark, "inbox_files", inbox_rows(files | strays)), str(root))
-    assert_rows(folders.read_files(spark, f"{root}/eqa", ".csv"), [(name, b"x") for name in files])
+    found = folders.Folder(spark, f"{root}/eqa", ".csv").read()
+    assert_rows(found, [(name, b"x") for name in files])
     assert list(tmp_path.iterdir()) == [root]
 
 
 def test_header_drift(spark, tmp_path):
     files = {
-        "eqa/ok.csv": f"﻿{RESULT_HEADER}\n1,2,3,4,5,6\n1\n1,2,3,4,5,6,7\n",
+        "eqa/ok.csv": f"\ufeff{RESULT_HEADER}\n1,2,3,4,5,6\n1\n1,2,3,4,5,6,7\n",
         "eqa/reordered.csv": ",".join(reversed(RESULT_HEADER.split(","))),
         "eqa/repeated.csv": f"{RESULT_HEADER},Targ",
         "eqa/extra.csv": f"Note,{RESULT_HEADER},,Note",

@@ -32,6 +32,13 @@ def test_scratch_lies_below_the_checkpoint_folder(spark):
     assert all(storage.locate(path)[1].startswith(shared) for path in stored.inputFiles())
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with storage.materialized(spark.range(3)) as stored:
+        files = stored.inputFiles()
+        assert stored.count() == 3
+    assert all(storage.file_size(path) is None for path in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
