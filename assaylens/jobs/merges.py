@@ -95,6 +95,7 @@ def merge_lot_reports(store: Store, qc_report: DataFrame) -> None:
     """Merge the report by year of arrival, skipping the years merged before that have not grown."""
     year = utc_year("received_at")
     sizes = sorted(qc_report.groupBy(year).count().collect())
+    # An empty report still makes one batch, so that the tables exist.
     for batch_year, n_lines in sizes or [(None, 0)]:
         batch = f"received in {batch_year}"
         if store.snapshot().marks.get(batch) != n_lines:

@@ -62,7 +62,7 @@ def render_bias_plots(points: DataFrame, plot: str, panel: str, folder: str) ->
     x, y = _pixel(F.col("target"), "x_min", "x_max"), _pixel(F.col("bias_pct"), "y_max", "y_min")
     dots = F.array_join(F.sort_array(F.collect_list(F.format_string("M%d %dh0", "x", "y"))), "")
     panels = (
-        skew_join(points, axes, place)
+        skew_join(points, axes, place, "left")
         .select(*axes.columns, panel, x.alias("x"), y.alias("y"))
         .distinct()
         .groupBy(*axes.columns, panel)

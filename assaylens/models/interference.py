@@ -36,7 +36,7 @@ def _scored_specimens(eqa_results: DataFrame, min_sds: float, min_excess: float)
     )
     latest = last_per_key(versions, SPECIMEN, ["received_at", "result_id"])
     specimens = materialize(latest.where(is_finite("bias_pct")).drop("received_at"))
-    usual = robust_bias(specimens.where(eqa.bias_below(eqa.BIAS_LIMIT)))
+    usual = materialize(robust_bias(specimens.where(eqa.bias_below(eqa.BIAS_LIMIT))))
     # Shorter names first, so that '99C' comes before '100A'.
     in_order = numbered(specimens, SERIES, [F.length("specimen"), "specimen"], "specimen_no")
 

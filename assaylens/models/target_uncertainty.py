@@ -69,6 +69,6 @@ def predict_target_uncertainty(
     predicted = F.col("target") * F.exp("log_rate")
     finite = F.least(F.greatest(predicted, F.lit(sys.float_info.min)), F.lit(sys.float_info.max))
     wanted = results.where(F.col("row_set") != "training")
-    return join_nulls_alike(wanted, _series_rates(results), SERIES).select(
+    return join_nulls_alike(wanted, _series_rates(results), SERIES, "left").select(
         "result_id", "row_set", "target", finite.alias("predicted_unc")
     )

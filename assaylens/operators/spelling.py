@@ -65,9 +65,11 @@ def nearest_spellings(names: DataFrame, known: DataFrame, keys: Sequence[str]) -
     candidates = known.groupBy(*keys, folded.alias("candidate")).agg(
         F.min("name").alias("suggestion")
     )
+    # Spark's size estimates ignore that signatures multiply the rows, and would broadcast them.
+    index = _signatures(candidates, keys, "candidate", 0).hint("merge")
     nearest = (
         _signatures(asked.select(*keys, "folded").distinct(), keys, "folded", MAX_DISTANCE)
-        .join(_signatures(candidates, keys, "candidate", 0), ["signature", *keys])
+        .join(index, ["signature", *keys])
         .withColumn("distance", F.levenshtein("folded", "candidate", MAX_DISTANCE))
         .where(F.col("distance") >= 0)
         .groupBy(*keys, "folded")

@@ -17,7 +17,7 @@ def assay_bias_points(clean: DataFrame, mappings: DataFrame, assay: str | None =
     mappings = where_equal(mappings, assay=assay)
     links = materialize(keep_matching(series_links(mappings), clean, SERIES))
     plotted = keep_matching(measurands(mappings), links, MEASURAND)
-    panels = skew_join(links, number_measurands(plotted, "panel_no"), MEASURAND)
+    panels = materialize(skew_join(links, number_measurands(plotted, "panel_no"), MEASURAND))
     return skew_join(clean, panels, SERIES).select(
         *MEASURAND, "mapping_id", "result_id", "panel_no", "target", "bias_pct"
     )
@@ -37,8 +37,9 @@ def scheme_bias_points(clean: DataFrame, scheme: str | None = None) -> DataFrame
     bias_axes = series.groupBy("scheme").agg(
         F.min("lowest").alias("y_min"), F.max("highest").alias("y_max")
     )
-    panels = numbered(series, ["scheme"], ["eqa_analyte"], "panel_no")
-    return skew_join(points, skew_join(panels, bias_axes, ["scheme"]), SERIES).select(
+    in_order = numbered(series, ["scheme"], ["eqa_analyte"], "panel_no")
+    panels = materialize(skew_join(in_order, bias_axes, ["scheme"]))
+    return skew_join(points, panels, SERIES).select(
         "result_id",
         *SERIES,
         F.col("panel_no").cast("int"),

@@ -124,7 +124,7 @@ def observed_ratio_bias(clean: DataFrame, mappings: DataFrame) -> DataFrame:
     """The bias of each ratio in specimens with both operands, beside its derived bias."""
     roles = F.posexplode(F.array("ratio_numerator", "ratio_denominator")).alias("role", "operand")
     links = series_links(mappings).withColumnRenamed("measurand", "operand")
-    operand_series = (
+    operand_series = materialize(
         skew_join(measurands(mappings).select(*MEASURAND, roles), links, ["assay", "operand"])
         .select(*MEASURAND, "role", *SERIES)
         .distinct()

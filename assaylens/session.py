@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is judged on compressed bytes, and the rows of one key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Where a lookup side proves small enough per partition, hash it instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -48,7 +48,8 @@ def _apply_batch(
         totals = performance.add_totals(revision.with_stored("totals", additions, MEASURAND))
         changed = revision.upsert("totals", totals, MEASURAND)
 
-    figures = performance.review_figures(_affected(mappings, changed), revision.read("totals"))
+    with_operands = revision.read("totals", matching=changed.select("assay"))
+    figures = performance.review_figures(_affected(mappings, changed), with_operands)
     graded = performance.with_grades(figures.join(current_limits(targets), MEASURAND, "left"))
     revision.upsert("grades", graded.select(*MEASURAND, *performance.GRADED_FIGURES), MEASURAND)
 

@@ -65,6 +65,11 @@ def test_first_rows_are_cut_before_the_shuffle(spark, data_root, final_plan, que
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_spelling_signatures_are_never_broadcast(spark, data_root, final_plan):
+    plan = final_plan(data_quality.unmapped_name_suggestions(spark, f"{data_root}/sf0.001"))
+    assert "SortMergeJoin [signature" in plan
+
+
 @pytest.mark.parametrize(
     "join", [joins.skew_join, joins.join_nulls_alike, joins.keep_matching, joins.drop_matching]
 )
