@@ -1,6 +1,5 @@
 """Families of methods with a like profile of imprecision, bias and scatter."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +16,8 @@ PROFILE = ["cv_pct", "bias_mean", "bias_sd"]
 _AXES = [f"standard_{name}" for name in PROFILE]
 # Sums of doubles vary in their last bits from run to run; rounding to this many digits hides that.
 _STABLE_DIGITS = 12
+# The layout for k-means follows from the data alone, so that it is the same on any cluster.
+_MIN_TASKS = 8
 _POINTS_PER_TASK = 250_000
 
 Point = Sequence[float]
@@ -55,7 +56,7 @@ def _k_means(points: DataFrame, n_points: int, n_clusters: int, seed: int) -> li
     weighted = (
         points.groupBy(*_AXES)
         .count()
-        .repartition(math.ceil(n_points / _POINTS_PER_TASK), *_AXES)
+        .repartition(max(_MIN_TASKS, n_points // _POINTS_PER_TASK), *_AXES)
         .sortWithinPartitions(*_AXES)
         .select(array_to_vector(F.array(*_AXES)).alias("features"), "count")
     )

@@ -112,6 +112,12 @@ def file_size(path: str) -> int | None:
     return entry.size if entry.is_file else None
 
 
+def move_file(path: str, new_path: str) -> None:
+    """Give a file a new place on the same file system."""
+    filesystem, location = locate(path)
+    filesystem.move(location, locate(new_path)[1])
+
+
 def open_file(path: str) -> NativeFile:
     """Open a file for reading at any position."""
     filesystem, location = locate(path)

@@ -162,6 +162,18 @@ def test_late_results_are_counted_and_set_aside(results, exclusions, store):
     assert tuples(monthly_bias.read_late_results(store), "result_id") == [(2,)]
 
 
+def test_a_stopped_replay_delivers_nothing_twice(spark, tmp_path):
+    rows = [{"result_raw": "101", "received_at": day(n)} for n in range(9)]
+    data_dir, output = write_tables(tmp_path, eqa_results=rows), str(tmp_path / "the output")
+    # The staging and the first batch get through.
+    with stopping(Revision, "publish", after_calls=2):
+        monitoring.stream_eqa_monthly_bias(spark, data_dir, output)
+    assert tuples(monthly_bias.read_monthly_bias(Store(spark, output)), "n_on_time") == [(3,)]
+    for _ in range(2):
+        months = monitoring.stream_eqa_monthly_bias(spark, data_dir, output)
+        assert tuples(months, "n_on_time") == [(9,)]
+
+
 def test_silence_is_reported_before_it_ends(results, store):
     def start():
         return scheme_gaps.start_scheme_gaps(results.stream, store)
