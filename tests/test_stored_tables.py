@@ -63,6 +63,15 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded(spark, store, monkeypa
     assert first.count() == 4
 
 
+def test_folding_keeps_each_appended_row_once(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD_AFTER", 2)
+    for value in range(6):
+        batch = pairs(spark, (None, 0), ("a", value), ("a", value))
+        with store.revise() as revision:
+            revision.append_unseen("t", batch, batch.columns)
+    assert tuples(store.read("t")) == [(None, 0), *(("a", value) for value in range(6))]
+
+
 def test_a_failed_revision_publishes_nothing(spark, store):
     store.replace("t", pairs(spark, ("a", 1)))
     with pytest.raises(Stop), store.revise() as revision:
