@@ -5,6 +5,9 @@ nothing after the join counts on its partitioning. A lookup side that ends in `d
 `groupBy` on the key, or a later grouping that includes the key, silently rules the split out.
 Joining on a hash of the key as well breaks both ties, and gives the sort a number to compare first.
 
+Spark judges skew by compressed bytes, and so may overlook a flood of nearly equal rows. Where that
+can happen, `salted_join` spreads a key whatever Spark decides.
+
 There are no broadcast hints: lookup tables grow with the network, so Spark decides by their size.
 """
 
@@ -12,10 +15,21 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HASH = "_key_hash"
+_HASH, _SALT = "_key_hash", "_salt"
+
+# Session setting for how many rows of one key may stay together.
+CHUNK_ROWS_SETTING = "spark.assaylens.chunkRows"
+_DEFAULT_CHUNK_ROWS = 10_000
+# No key beyond the most frequent so many can hold more than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+
+
+def chunk_rows(rows: DataFrame) -> int:
+    """How many rows of one key may stay together in the session of `rows`."""
+    return int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(_DEFAULT_CHUNK_ROWS)))
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -35,6 +49,35 @@ def skew_join(
     return left.join(right, [_HASH, *keys], how).drop(_HASH)
 
 
+def salts_by_frequency(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """For `salted_join`: into how many parts to split each key of `rows`. Runs a Spark job."""
+    key_hash = F.xxhash64(*keys)
+    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = (
+        rows.groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / chunk_rows(rows)).alias("n_parts"))
+        .where(F.col("n_parts") > 1)
+        .orderBy(F.desc("n_parts"))
+        .take(MAX_HOT_KEYS)
+    )
+    if not hottest:
+        return F.lit(1)
+    parts = F.expr(f"map({', '.join(f'{key}L, {min(n, most)}' for key, n in hottest)})")
+    return F.when(key_hash.isin([key for key, _ in hottest]), parts[key_hash]).otherwise(1)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n_salts: Column, by: str
+) -> DataFrame:
+    """`skew_join`, with the left rows of a key dealt into `n_salts` parts by their column `by`.
+
+    `n_salts` may depend on the keys alone. Each part gets a copy of the key's right rows.
+    """
+    dealt = left.withColumn(_SALT, F.pmod(F.hash(by), n_salts))
+    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return skew_join(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+
+
 def join_nulls_alike(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

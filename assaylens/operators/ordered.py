@@ -15,14 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assaylens.operators.joins import join_nulls_alike
+from assaylens.operators.joins import chunk_rows, join_nulls_alike
 from assaylens.operators.rows import computed_once
 
 CHUNK = "_chunk"
 
-# Session setting for the average number of rows per chunk.
-CHUNK_ROWS_SETTING = "spark.assaylens.chunkRows"
-_DEFAULT_CHUNK_ROWS = 10_000
 # Bounds everything collected or broadcast here. Beyond it, chunks grow instead of multiplying.
 MAX_CUTS = 65_535
 
@@ -34,10 +31,6 @@ def nulls_last(*names: str) -> list[Column]:
     return [term for name in names for term in (F.isnull(name), F.col(name))]
 
 
-def _chunk_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(_DEFAULT_CHUNK_ROWS)))
-
-
 def _position(order: Order) -> Column:
     terms = [F.col(term) if isinstance(term, str) else term for term in order]
     return F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(terms)))
@@ -59,7 +52,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> _Cuts:
     drawn = (
         rows.select(*keys, _position(order).alias("_cut"))
         .withColumn("_draw", F.xxhash64(*keys, "_cut"))
-        .where(F.col("_draw") % _chunk_rows(rows) == 0)
+        .where(F.col("_draw") % chunk_rows(rows) == 0)
         .orderBy("_draw")
         .limit(MAX_CUTS)
         .groupBy(*keys)
@@ -186,7 +179,7 @@ def with_neighbours(
     `number` numbers each group without gaps. Groups are split into blocks of equal size, and
     the few rows at a block's edge are lent to the next or previous block.
     """
-    size = max(_chunk_rows(rows), before, after)
+    size = max(chunk_rows(rows), before, after)
     own, first, last = (F.floor((F.col(number) + shift) / size) for shift in (0, -after, before))
     window = Window.partitionBy(*keys, "_block").orderBy(number)
     return (

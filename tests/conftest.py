@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from assaylens.operators.ordered import CHUNK_ROWS_SETTING
+from assaylens.operators.joins import CHUNK_ROWS_SETTING
 from assaylens.session import build_session
 from tests.support import settings
 
