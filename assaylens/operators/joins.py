@@ -6,7 +6,7 @@ nothing after the join counts on its partitioning. A lookup side that ends in `d
 Joining on a hash of the key as well breaks both ties, and gives the sort a number to compare first.
 
 Spark judges skew by compressed bytes, and so may overlook a flood of nearly equal rows. Where that
-can happen, `salted_join` spreads a key whatever Spark decides.
+can happen, `look_up` spreads a key whatever Spark decides.
 
 There are no broadcast hints: lookup tables grow with the network, so Spark decides by their size.
 """
@@ -49,8 +49,11 @@ def skew_join(
     return left.join(right, [_HASH, *keys], how).drop(_HASH)
 
 
-def salts_by_frequency(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """For `salted_join`: into how many parts to split each key of `rows`. Runs a Spark job."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """For `salted_join`: into how many parts to split a key of `rows`, or None if none is hot.
+
+    Runs a Spark job.
+    """
     key_hash = F.xxhash64(*keys)
     most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hottest = (
@@ -61,23 +64,40 @@ def salts_by_frequency(rows: DataFrame, keys: Sequence[str]) -> Column:
         .take(MAX_HOT_KEYS)
     )
     if not hottest:
-        return F.lit(1)
+        return None
     parts = F.expr(f"map({', '.join(f'{key}L, {min(n, most)}' for key, n in hottest)})")
     return F.when(key_hash.isin([key for key, _ in hottest]), parts[key_hash]).otherwise(1)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n_salts: Column, by: str
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n_parts: Column | None
 ) -> DataFrame:
-    """`skew_join`, with the left rows of a key dealt into `n_salts` parts by their column `by`.
+    """`skew_join`, with the left rows of `hot_keys` in parts that each get the key's right rows.
 
-    `n_salts` may depend on the keys alone. Each part gets a copy of the key's right rows.
+    A row's part follows from the task that reads it, so even identical rows are spread.
     """
-    dealt = left.withColumn(_SALT, F.pmod(F.hash(by), n_salts))
-    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if n_parts is None:
+        return skew_join(left, right, keys, how)
+    dealt = left.withColumn(_SALT, F.spark_partition_id() % n_parts)
+    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return skew_join(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join `rows`, a large share of which may be copies of one, to a `table` of any size.
+
+    While Spark broadcasts the table, nothing is shuffled. Beyond that, hot keys are counted, in a
+    job of their own, and salted. A stream cannot be counted and is joined as it is.
+    """
+    as_is = rows.isStreaming or _will_be_broadcast(table)
+    return salted_join(rows, table, keys, how, None if as_is else hot_keys(rows, keys))
+
+
 def join_nulls_alike(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

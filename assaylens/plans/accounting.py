@@ -10,7 +10,7 @@ from assaylens.operators.joins import flag_matching, join_nulls_alike, skew_join
 from assaylens.operators.rows import any_null, first_that_applies
 from assaylens.plans import eqa, qc
 from assaylens.plans.catalog import named, series_links
-from assaylens.schemas import SERIES, SPECIMEN
+from assaylens.schemas import SERIES
 
 # Why a row is not used, in the order in which the reasons are tried.
 LINE_REASONS = ["unnamed", "unmapped", "no_mean", "out_of_range", "low_count"]
@@ -61,7 +61,7 @@ def unused_results(
     reason = first_that_applies(dict(zip(RESULT_REASONS, conditions)))
     return (
         eqa.with_bias(eqa_results)
-        .transform(flag_matching, exclusions, SPECIMEN, "excluded")
+        .transform(eqa.flag_excluded, exclusions)
         .transform(flag_matching, series_links(mappings), SERIES, "mapped")
         .select(*eqa_results.columns, reason.alias("reason"))
         .where(F.isnotnull("reason"))

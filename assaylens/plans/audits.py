@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.dates import micros_between, utc_year, whole_days
 from assaylens.functions.numbers import parse_number
-from assaylens.operators.joins import keep_matching
 from assaylens.operators.ordered import with_previous
 from assaylens.operators.rows import first_that_applies, stack
 from assaylens.operators.spelling import nearest_spellings
@@ -58,7 +57,7 @@ def exclusion_audit(
     """What each exclusion removes that the outlier limit would have let through."""
     removed_bias = F.when(eqa.bias_below(limit), F.col("bias_pct"))
     matches = (
-        eqa.with_bias(keep_matching(eqa_results, exclusions, SPECIMEN))
+        eqa.with_bias(eqa.flag_excluded(eqa_results, exclusions).where("excluded"))
         .withColumn("bias_pct", removed_bias)
         .groupBy(*SPECIMEN)
         .agg(F.count("*").alias("n_matches"), *aggregates.bias_totals())

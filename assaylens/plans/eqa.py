@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.numbers import nan_to_null, parse_number, rounded
-from assaylens.operators.joins import drop_matching, keep_matching, skew_join
+from assaylens.operators.joins import drop_matching, keep_matching, look_up, skew_join
 from assaylens.operators.ordered import nulls_last, numbered
 from assaylens.operators.rows import computed_once, first_rows, stack, where_equal
 from assaylens.plans.catalog import carry_to_ratios, measurands, named, series_links
@@ -56,7 +56,15 @@ def eqa_bias(eqa_results: DataFrame) -> DataFrame:
 
 def exclude_specimens(results: DataFrame, exclusions: DataFrame | None) -> DataFrame:
     """Drop every version of the results that were set aside by hand."""
-    return results if exclusions is None else drop_matching(results, exclusions, SPECIMEN)
+    if exclusions is None:
+        return results
+    return look_up(results, exclusions.select(*SPECIMEN).distinct(), SPECIMEN, "left_anti")
+
+
+def flag_excluded(results: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Add `excluded`, which tells whether a result was set aside by hand."""
+    listed = exclusions.select(*SPECIMEN).distinct().withColumn("excluded", F.lit(True))
+    return look_up(results, listed, SPECIMEN, "left").fillna(False, "excluded")
 
 
 def bias_below(limit: Column | float) -> Column:
@@ -110,7 +118,7 @@ def bias_estimates(
     """Give every `catalog` row the rounded bias figures of the `series_totals` that feed it."""
     bias_sd, target_unc_mean = aggregates.bias_sd(), aggregates.target_unc_mean()
     measured = (
-        skew_join(totals, series_links(mappings), SERIES)
+        totals.join(series_links(mappings), SERIES)
         .groupBy(*MEASURAND, *by)
         .agg(
             F.min("target_min").alias("target_min"),

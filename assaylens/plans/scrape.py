@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import metrics
 from assaylens.functions.numbers import nan_to_null
-from assaylens.operators.joins import skew_join
+from assaylens.operators.joins import look_up
 from assaylens.operators.ordered import numbered
 from assaylens.operators.rows import first_that_applies, last_per_key
 from assaylens.plans.eqa import eqa_bias
 from assaylens.schemas import SERIES, SPECIMEN
+from assaylens.storage import materialize
 
 UNCERTAINTY_STATISTIC = "Standard Uncertainty"
 SPECIMEN_LETTERS = "ABC"
@@ -38,7 +39,8 @@ def label_specimens(scrape: DataFrame, file: str = "source_file") -> DataFrame:
 def extract_std_uncertainty(scrape: DataFrame) -> DataFrame:
     """Lettered uncertainties; `in_step` if lettering the distribution alone would agree."""
     page = ["source_file", *SERIES, "distribution"]
-    return numbered(label_specimens(scrape), page, ["row_no"], "turn_on_page").select(
+    labelled = materialize(label_specimens(scrape).drop("stat_name", "stat_value"))
+    return numbered(labelled, page, ["row_no"], "turn_on_page").select(
         "source_file",
         "row_no",
         *SPECIMEN,
@@ -66,7 +68,7 @@ def backfill_uncertainty(eqa_results: DataFrame, scrape: DataFrame) -> DataFrame
     origin = first_that_applies({name: value.isNotNull() for name, value in origins.items()})
     return (
         eqa_bias(eqa_results)
-        .transform(skew_join, latest.select(*SPECIMEN, "scraped"), SPECIMEN, "left")
+        .transform(look_up, materialize(latest.select(*SPECIMEN, "scraped")), SPECIMEN, "left")
         .select(
             "result_id",
             *SPECIMEN,

@@ -92,6 +92,25 @@ def test_a_hot_series_and_a_hot_control_are_split(spark, final_plan):
         assert final_plan(lots).count("skew=true") >= 2
 
 
+def test_a_hot_specimen_is_spread_without_help_from_adaptive_execution(spark, tiny_chunks):
+    specimen = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    results = repeated(spark, "eqa_results", {"result_raw": "101"}, specimen=specimen)
+    exclusions = table(spark, "eqa_exclusions", [{"specimen": "1"}])
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        clean = eqa.clean_results(results, exclusions)
+        by_task = clean.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("specimen") == "hot"))
+        shares = [n_hot for _, n_hot in by_task.collect()]
+        assert clean.count() == 19_999 and max(shares) <= 0.6 * sum(shares)
+        hot_excluded = table(spark, "eqa_exclusions", [{"specimen": "hot"}])
+        assert eqa.clean_results(results, hot_excluded).count() == 13_333
+
+
+@pytest.mark.parametrize("query", [bias.std_uncertainty_extract, bias.eqa_uncertainty_backfill])
+def test_the_scrape_is_not_scanned_again_for_its_pages(spark, data_root, query):
+    inputs = query(spark, f"{data_root}/sf0.001").inputFiles()
+    assert not any("analyte_scrape" in path for path in inputs)
+
+
 @pytest.fixture(scope="module")
 def results_of_nothing(request, spark, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
