@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylens.operators.joins import salted_join, salts_by_frequency
+from assaylens.operators.joins import hot_keys, salted_join
 from assaylens.operators.rows import first_rows
 from assaylens.storage import materialize
 
@@ -53,7 +53,7 @@ def exact_duplicates(
     winner = {"smallest": F.min, "largest": F.max}[keep]("id")
     rows = _hashed(docs, id_col, text_col, shorten).drop("row")
     digests = materialize(rows.drop("content"))
-    join = functools.partial(salted_join, n_salts=salts_by_frequency(digests, ["hash"]), by="id")
+    join = functools.partial(salted_join, n_parts=hot_keys(digests, ["hash"]))
     shared = materialize(digests.groupBy("hash").count().where("count > 1").select("hash"))
     # The shared hashes grow with the corpus, so they are never broadcast.
     shared = shared.hint("shuffle_hash")

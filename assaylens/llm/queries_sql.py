@@ -49,21 +49,6 @@ FROM reach LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id, n
 """
 
-UNIGRAM_SCORES = f"""
-WITH
-tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
-           unnest(list_append({_WORDS}, ' end')) AS token
-    FROM {_LOWER_CASE}
-),
-counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
-totals AS (SELECT sum(c)::BIGINT AS n, count(*) AS v FROM counts)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
-       sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY ALL
-"""
-
 TEXT_STATISTICS = rf"""
 WITH
 worded AS (SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words FROM documents),

@@ -121,8 +121,8 @@ class ToxicityClassifier:
                         rows = _feature_matrix(own["text"][part], unseen, insults).tolist()
                         yield own[part].drop_columns("text").append_column("row", pa.array(rows))
 
-        described = sample.mapInArrow(describe, "label int, draw long, fold long, row array<double>")
-        table = described.toArrow().sort_by("draw")
+        schema = "label int, draw long, fold long, row array<double>"
+        table = sample.mapInArrow(describe, schema).toArrow().sort_by("draw")
         if not len(table):
             return cls(insults, lexicon)
         toxic, _, folds, rows = (np.stack(column.to_numpy()) for column in table.columns)
