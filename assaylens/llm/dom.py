@@ -148,6 +148,8 @@ def parse_page(html: str) -> list[Node]:
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment, whereas the parser may refuse it.
     builder.feed(html.replace("<![", "<! ["))
-    builder.close()
+    # A tag or comment that the page leaves unfinished is no text.
+    if not builder.rawdata.startswith("<"):
+        builder.close()
     builder.end_run()
     return builder.nodes

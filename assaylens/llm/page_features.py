@@ -97,24 +97,28 @@ class Outline:
         return ancestors
 
     def _clutter(self) -> list[bool]:
-        """The elements that are marked as clutter, unless they evidently wrap the article."""
+        """The elements that are marked as clutter, unless they evidently wrap the article.
+
+        Such a wrapper holds a sign of the article, and most of the prose outside certain clutter.
+        """
         mains = self._totals([tag == "main" for tag in self._tags])
         articles = self._totals([tag == "article" for tag in self._tags])
         in_article = self._inherited([tag == "article" for tag in self._tags])
-        flags = []
+        marked, certain = [], []
         for place, (node, tag, names) in enumerate(zip(self.nodes, self._tags, self._names)):
             # By the standard, an article within an article is a comment on it.
-            nested = in_article[node.parent]
-            marked = tag in _CLUTTER_TAGS or names & _CLUTTER_NAMES or (nested and tag == "article")
-            heavy, titled = 2 * self._prose[place] > self._prose[0], self._headlines[place] > 0
+            nested, titled = in_article[node.parent], self._headlines[place] > 0
+            hinted = tag in _CLUTTER_TAGS or names & _CLUTTER_NAMES or (nested and tag == "article")
+            marked.append(bool(hinted) and not (mains[place] or (titled and nested)))
             holds_article = articles[place] - (tag == "article") == articles[0] == 1
-            wraps = mains[place] or (titled and nested) or (heavy and (titled or holds_article))
-            flags.append(bool(marked and not wraps))
-        return flags
+            whole_page = tag == "form" and self._prose[place] == self._prose[0]
+            certain.append(marked[-1] and not (titled or holds_article or whole_page))
+        prose = self._totals(self._prose_outside(self._inherited(certain)))
+        return [flag and 2 * own <= prose[0] for flag, own in zip(marked, prose)]
 
     def _marked_article(self) -> int | None:
         """The element that the page declares as its article, if it has one with enough prose."""
-        prose = self._totals(self._own_prose())
+        prose = self._totals(self._prose_outside(self.in_clutter))
         for tag in ("article", "main"):
             places = [place for place, own in enumerate(self._tags) if own == tag and prose[place]]
             best = max(places, key=lambda p: (self._headlines[p] > 0, prose[p]), default=None)
@@ -122,14 +126,15 @@ class Outline:
                 return best
         return None
 
-    def _own_prose(self) -> list[int]:
-        flagged = zip(self.nodes, self.in_clutter)
+    def _prose_outside(self, in_clutter: list[bool]) -> list[int]:
+        flagged = zip(self.nodes, in_clutter)
         return [0 if clutter else len(node.text) - node.link_chars for node, clutter in flagged]
 
     def _core(self) -> int:
         """The container with the most prose of its own, plus half of that one level down."""
         containers, scores = [0], [0.0] * len(self.nodes)
-        for place, (node, prose) in enumerate(zip(self.nodes, self._own_prose())):
+        own_prose = self._prose_outside(self.in_clutter)
+        for place, (node, prose) in enumerate(zip(self.nodes, own_prose)):
             if place:
                 containers.append(containers[node.parent] if node.tag in _TEXT_PARTS else place)
             scores[containers[place]] += prose
