@@ -12,6 +12,7 @@ from assaylens.schemas import SPECIMEN
 from assaylens.sinks.store import Store
 from assaylens.sources import deliveries
 from assaylens.sources.deliveries import Delivery
+from assaylens.sources.folders import Folder
 
 _LOADED, _QUARANTINED = "loaded", "quarantined"
 
@@ -23,8 +24,8 @@ def load_delivery(delivery: Delivery, inbox: str, store: Store) -> DataFrame:
     A missing `inbox` is an error, so that a mistyped path cannot empty the table.
     """
     storage.require_folder(storage.qualified(store.spark, inbox))
-    records = delivery.records_in_folder(store.spark, f"{inbox}/{delivery.folder_name}")
-    judged = delivery.judged(records)
+    files = Folder.listed(store.spark, f"{inbox}/{delivery.folder_name}", delivery.suffix)
+    judged = delivery.judged(delivery.records_in_folder(files))
     outcome = F.when(F.isnull("reason"), _LOADED).otherwise(_QUARANTINED)
     store.replace(delivery.folder_name, judged.withColumn("outcome", outcome), ["outcome"])
     return loaded_rows(delivery, store)

@@ -1,0 +1,58 @@
+"""A stream of the files that appear in a folder, whatever their names and sizes."""
+
+import json
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+from assaylens import storage
+
+
+class _ArrivalReader(DataSourceStreamReader):
+    """Notes each batch of new files in a numbered journal entry, from which it can be replayed."""
+
+    def __init__(self, folder: str, suffix: str, journal: str):
+        self._folder, self._suffix, self._journal = folder, suffix, journal
+        self._n_entries, self._seen = 0, set()
+
+    def _entry(self, number: int) -> str:
+        return f"{self._journal}/{number:010d}.json"
+
+    def initialOffset(self) -> dict:
+        return {"n_entries": 0}
+
+    def latestOffset(self) -> dict:
+        while storage.file_size(entry := self._entry(self._n_entries)) is not None:
+            self._seen.update(json.loads(storage.read_bytes(entry)))
+            self._n_entries += 1
+        files = storage.list_files(self._folder, self._suffix)
+        new = {file.name: file.size for file in files if file.name not in self._seen}
+        if new:
+            storage.write_bytes(entry, json.dumps(new).encode())
+        return {"n_entries": self._n_entries + bool(new)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(number) for number in range(start["n_entries"], end["n_entries"])]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[str, int]]:
+        yield from json.loads(storage.read_bytes(self._entry(partition.value))).items()
+
+
+class _FileArrivals(DataSource):
+    def schema(self) -> str:
+        return "name string, file_size bigint"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ArrivalReader(*(self.options[name] for name in ("folder", "suffix", "journal")))
+
+
+def watch_folder(spark: SparkSession, folder: str, suffix: str, journal: str) -> DataFrame:
+    """The `name` and `file_size` of every file directly in `folder` that ends in `suffix`, once.
+
+    `journal` is a folder that belongs with the checkpoint of the query. Both must be `qualified`.
+    """
+    spark.dataSource.register(_FileArrivals)
+    reader = spark.readStream.format(_FileArrivals.name())
+    return reader.load(folder=folder, suffix=suffix, journal=journal)

@@ -1,7 +1,7 @@
 """Cut large CSV files into blocks of whole records, which tasks can then parse on their own.
 
 A line break ends a record only if an even number of quotes precede it in the file. Each task
-therefore counts the quotes in one byte range and notes where a record would start in either case.
+therefore counts the quotes in one byte range and notes where records would start in either case.
 A running sum over the ranges settles which case holds. No file content is shuffled.
 """
 
@@ -12,75 +12,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylens import storage
-
-# Half of what a Spark row can hold. Only a stray quote can keep a record open for this long.
-_MAX_BLOCK_BYTES = 2**30
-
-
-def _read_range(row: dict) -> bytes:
-    with storage.open_file(row["location"]) as file:
-        return file.read_at(row["stop"] - row["start"], row["start"])
+from assaylens.sources.folders import MAX_CONTENT_BYTES, Folder, read_range
 
 
 def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the number of quotes, and the first and last start of a record in both cases."""
     for batch in batches:
-        found = {"n_quotes": [], "start_if_even": [], "start_if_odd": []}
-        for row in batch.to_pylist():
-            content = np.frombuffer(_read_range(row), np.uint8)
+        found = {"n_quotes": [], "starts_if_even": [], "starts_if_odd": []}
+        for row in batch.select(["location", "start", "stop"]).to_pylist():
+            content = np.frombuffer(read_range(**row) or b"", np.uint8)
             quotes, breaks = (np.flatnonzero(content == ord(mark)) for mark in '"\n')
+            breaks = np.append(-1, breaks) if row["start"] == 0 else breaks
             odd = np.searchsorted(quotes, breaks) % 2 == 1
             found["n_quotes"].append(len(quotes))
-            for name, ends in (("start_if_even", breaks[~odd]), ("start_if_odd", breaks[odd])):
-                found[name].append(row["start"] + int(ends[0]) + 1 if len(ends) else None)
+            for name, ends in (("starts_if_even", breaks[~odd]), ("starts_if_odd", breaks[odd])):
+                found[name].append(row["start"] + 1 + np.append(ends[:1], ends[-1:]))
         for name, values in found.items():
-            batch = batch.append_column(name, pa.array(values, pa.int64()))
+            batch = batch.append_column(name, pa.array(values))
         yield batch
 
 
-def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i, row in enumerate(batch.to_pylist()):
-            yield batch.slice(i, 1).append_column("content", pa.array([_read_range(row)]))
-
+def record_blocks(files: Folder, block_bytes: int) -> DataFrame:
+    """Byte ranges `start` to `stop` of whole records.
 
-def record_blocks(files: DataFrame, block_bytes: int, n_tasks: int) -> DataFrame:
-    """Byte ranges `start` to `stop` of whole records in the listed `files`.
-
-    A block in which a quote stays open is `unclosed`, and given no bytes.
+    A record that is too long for a row is an `oversized` block of its own. All blocks of a file in
+    which a quote stays open are `unclosed`. Both kinds are given no bytes.
     """
-    start, size = F.col("start"), F.col("file_size")
+    start, stop, size = F.col("start"), F.col("stop"), F.col("file_size")
     ranges = (
-        files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(block_bytes))))
+        files.listing()
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(block_bytes))))
         .withColumn("stop", F.least(start + block_bytes, size))
-        .repartition(n_tasks)
-    )
-    counted = ranges.mapInArrow(
-        _count_quotes,
-        f"{ranges.schema.toDDL()}, n_quotes bigint, start_if_even bigint, start_if_odd bigint",
+        .repartition(files.n_tasks)
     )
+    found = "n_quotes bigint, starts_if_even array<bigint>, starts_if_odd array<bigint>"
+    counted = ranges.mapInArrow(_count_quotes, f"{ranges.schema.toDDL()}, {found}")
 
     file = Window.partitionBy("file_path")
     in_order = file.orderBy(start)
     in_quotes = (F.sum("n_quotes").over(in_order) - F.col("n_quotes")) % 2 == 1
-    first_record = F.when(in_quotes, F.col("start_if_odd")).otherwise(F.col("start_if_even"))
-    unclosed = F.col("odd_quotes") | (F.col("stop") - start > _MAX_BLOCK_BYTES)
+    starts = F.when(in_quotes, F.col("starts_if_odd")).otherwise(F.col("starts_if_even"))
+    # Only a block's last record can reach beyond the range in which it starts.
+    first, last, cuts = F.col("starts")[0], F.col("starts")[1], F.col("cuts")
+    last_apart = F.array(first, F.when(stop - first > MAX_CONTENT_BYTES, last), stop)
+    oversized = stop - start > MAX_CONTENT_BYTES
     return (
-        counted.withColumn("odd_quotes", F.sum("n_quotes").over(file) % 2 == 1)
-        .withColumn("start", F.when(start == 0, start).otherwise(first_record))
-        .where(start.isNotNull())
-        .withColumn("stop", F.coalesce(F.lead(start).over(in_order), size))
+        counted.withColumns({"unclosed": F.sum("n_quotes").over(file) % 2 == 1, "starts": starts})
+        .where(F.size("starts") > 0)
+        .withColumn("stop", F.coalesce(F.lead(first).over(in_order), size))
+        .withColumn("cuts", F.array_compact(last_apart))
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.size(cuts) - 1)))
+        .withColumns({"start": cuts[F.col("cut") - 1], "stop": cuts[F.col("cut")]})
         .select(
             "file_path",
             "location",
             start,
-            F.when(unclosed, start).otherwise(F.col("stop")).alias("stop"),
-            unclosed.alias("unclosed"),
+            F.when(oversized | F.col("unclosed"), start).otherwise(stop).alias("stop"),
+            "unclosed",
+            oversized.alias("oversized"),
         )
     )
-
-
-def with_content(blocks: DataFrame, n_tasks: int) -> DataFrame:
-    """Read each block's bytes into the column `content`."""
-    schema = f"{blocks.schema.toDDL()}, content binary"
-    return blocks.repartition(n_tasks).mapInArrow(_read_contents, schema)

@@ -7,10 +7,11 @@ string functions. The result has these columns:
 - `file_path`
 - `row_no`: 0 for the header, then from 1; empty lines are not counted
 - `header`, `fields`: arrays of text; an empty field is null unless it was quoted
-- `problem`: why the file cannot be read; such a file has only its row 0
+- `problem`: why the record cannot be read; an unreadable file has only a row 0, with its problem
 """
 
 import codecs
+import dataclasses
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from assaylens import storage
 from assaylens.operators.rows import computed_once, first_that_applies, stack
 from assaylens.sources import csv_blocks
-from assaylens.sources.folders import Folder
+from assaylens.sources.folders import UNREADABLE, Folder, with_content
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -58,7 +59,11 @@ def _split(blocks: DataFrame, encoding: str) -> DataFrame:
     content, text, mark = F.col("content"), F.col("text"), codecs.BOM_UTF8
     marked = (F.col("start") == 0) & (F.substring(content, 1, len(mark)) == F.lit(mark))
     unmarked = F.when(marked, F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
-    problems = {"undecodable": text.isNull(), "misquoted": ~text.rlike(_WELL_FORMED)}
+    problems = {
+        UNREADABLE: content.isNull(),
+        "undecodable": text.isNull(),
+        "misquoted": ~text.rlike(_WELL_FORMED),
+    }
     return blocks.withColumn("text", _decode(unmarked, encoding)).withColumns(
         {
             "records": F.regexp_extract_all(text, F.lit(_RECORD), 0),
@@ -86,50 +91,61 @@ def parse_csv_files(files: DataFrame, encoding: str = UTF_8) -> DataFrame:
     return _one_row_each(judged, F.lit(0))
 
 
-def _parse_large_files(
-    files: DataFrame, encoding: str, block_bytes: int, n_tasks: int
-) -> DataFrame:
+def _parse_in_blocks(files: Folder, encoding: str, block_bytes: int) -> DataFrame:
     """One pass over the blocks judges each file and counts its records; a second yields them."""
-    blocks = csv_blocks.record_blocks(files, block_bytes, n_tasks)
+    blocks, oversized = csv_blocks.record_blocks(files, block_bytes), F.col("oversized")
     counted = storage.materialize(
-        _split(csv_blocks.with_content(blocks, n_tasks), encoding).select(
+        _split(with_content(blocks, files.n_tasks), encoding).select(
             *blocks.columns,
             F.when(F.col("unclosed"), "misquoted").otherwise(F.col("problem")).alias("problem"),
-            F.array_size("records").alias("n_records"),
+            F.when(oversized, 1).otherwise(F.array_size("records")).alias("n_records"),
             F.get("records", 0).alias("first_record"),
         )
     )
-    first_record = F.min_by("first_record", F.when(F.col("n_records") > 0, F.col("start")))
+    start_if_filled = F.when(F.col("n_records") > 0, F.col("start"))
+    first_record = F.min_by("first_record", start_if_filled)
+    headless = {
+        "header too long": F.min_by(oversized, start_if_filled),
+        "empty": first_record.isNull(),
+    }
     verdicts = counted.groupBy("file_path").agg(
         _fields(first_record).alias("header"),
-        F.coalesce(F.max("problem"), F.when(first_record.isNull(), "empty")).alias("problem"),
+        F.coalesce(F.max("problem"), first_that_applies(headless)).alias("problem"),
     )
 
     n_so_far = F.sum("n_records").over(Window.partitionBy("file_path").orderBy("start"))
     readable = (
-        counted.withColumn("first_row_no", n_so_far - F.col("n_records"))
-        .where(F.col("n_records") > 0)
+        counted.where(F.col("n_records") > 0)
+        .withColumn("first_row_no", n_so_far - F.col("n_records"))
         .select(*blocks.columns, "first_row_no")
         .join(verdicts.where(F.isnull("problem")), "file_path")
-        .transform(csv_blocks.with_content, n_tasks)
+        .transform(with_content, files.n_tasks)
         .transform(_split, encoding)
-        .withColumn("problem", F.lit(None).cast("string"))
+        .withColumn("problem", F.when(oversized, "record too long"))
     )
     unreadable = verdicts.where(F.isnotnull("problem")).withColumn("row_no", F.lit(0))
     return stack([_one_row_each(readable, F.col("first_row_no")), unreadable])
 
 
-def read_csv_folder(
-    spark: SparkSession, path: str, encoding: str = UTF_8, block_bytes: int = BLOCK_BYTES
+def read_csv_records(
+    files: Folder, encoding: str = UTF_8, block_bytes: int | None = None
 ) -> DataFrame:
-    """The records of every `*.csv` directly in the folder `path`, whatever its size."""
-    folder = Folder(spark, path, ".csv")
-    records = parse_csv_files(folder.read(block_bytes), encoding)
-    large = {name: size for name, size in folder.sizes.items() if size > block_bytes}
+    """The records of all `files`. Those above `block_bytes` are shared between tasks."""
+    block_bytes = block_bytes or BLOCK_BYTES
+    small = {name: size for name, size in files.sizes.items() if size <= block_bytes}
+    large = {name: size for name, size in files.sizes.items() if size > block_bytes}
+    records = parse_csv_files(dataclasses.replace(files, sizes=small).read(), encoding)
     if not large:
         return records
-    files, n_tasks = folder.listing(list(large)), 1 + sum(large.values()) // BLOCK_BYTES
-    return records.unionByName(_parse_large_files(files, encoding, block_bytes, n_tasks))
+    in_blocks = _parse_in_blocks(dataclasses.replace(files, sizes=large), encoding, block_bytes)
+    return records.unionByName(in_blocks)
+
+
+def read_csv_folder(
+    spark: SparkSession, path: str, encoding: str = UTF_8, block_bytes: int | None = None
+) -> DataFrame:
+    """The records of every `*.csv` directly in the folder `path`, whatever its name or size."""
+    return read_csv_records(Folder.listed(spark, path, ".csv"), encoding, block_bytes)
 
 
 def field_named(header_name: str) -> Column:

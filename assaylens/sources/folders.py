@@ -1,35 +1,29 @@
 """Folders of files as DataFrames of `file_path` and `content`, and back.
 
+Spark's own file index hides names that start with a dot or an underscore, skips empty files and
+fails on a colon. Deliveries may have any name, so tasks open the listed files themselves.
 `file_path` is the folder's own name and the file's, such as `eqa/march.csv`.
 """
 
-import functools
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from assaylens import storage
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_PER_TASK = 32 * 2**20
+# The problem of a file whose bytes could not be had.
+UNREADABLE = "unreadable file"
+# Half of what a Spark row can hold.
+MAX_CONTENT_BYTES = 2**30
 
-# Spark overlooks names that start with a dot or an underscore, and Hadoop rejects colons. Such
-# names are unpacked percent-encoded behind this mark, and decoded again on reading.
-_ESCAPE_MARK = "%%"
-_NEEDS_ESCAPE = re.compile(r"\A(?:[._]|%%|\Z)|[:\\\x00-\x1f]")
-
-
-def _stored_path(file_path: str) -> str:
-    return "/".join(
-        _ESCAPE_MARK + quote(name, safe="") if _NEEDS_ESCAPE.search(name) else name
-        for name in file_path.split("/")
-    )
+_BYTES_PER_TASK = 16 * 2**20
+# A name that would lead out of its folder, and the one character that no name may hold.
+_IMPOSSIBLE = re.compile(r"(?<![^/])\.\.(?![^/])|\x00")
 
 
 def files_under(files: DataFrame, folder_name: str, suffix: str) -> DataFrame:
@@ -47,67 +41,78 @@ def unpack_files(files: DataFrame, root: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                storage.write_bytes(f"{root}/{_stored_path(path)}", content.as_py())
+                storage.write_bytes(f"{root}/{_IMPOSSIBLE.sub('_', path)}", content.as_py())
             yield batch.select(["file_path"])
 
     written = files.select("file_path", "content").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
 
 
+def read_range(location: str, start: int, stop: int) -> bytes | None:
+    """Some bytes of a file, or None if it cannot be opened or they are too many for a row."""
+    if stop - start > MAX_CONTENT_BYTES:
+        return None
+    try:
+        with storage.open_file(location) as file:
+            return file.read_at(stop - start, start)
+    except OSError:
+        return None
+
+
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, n_bytes = [], 0
+        for end, row in enumerate(batch.select(["location", "start", "stop"]).to_pylist(), 1):
+            contents.append(read_range(**row))
+            n_bytes += row["stop"] - row["start"]
+            if n_bytes >= _BYTES_PER_TASK or end == len(batch):
+                rows = batch[end - len(contents) : end]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, n_bytes = [], 0
+
+
+def with_content(ranges: DataFrame, n_tasks: int) -> DataFrame:
+    """Add `content`, the result of `read_range` for each `location`, `start` and `stop`."""
+    schema = f"{ranges.schema.toDDL()}, content binary"
+    return ranges.repartition(n_tasks).mapInArrow(_read_contents, schema)
+
+
+@dataclass(frozen=True)
 class Folder:
-    """The files directly in a folder whose names end in `suffix`. A missing folder has none."""
-
-    def __init__(self, spark: SparkSession, path: str, suffix: str):
-        self.spark = spark
-        self.path = storage.qualified(spark, path).rstrip("/")
-        self.suffix = suffix
-
-    @functools.cached_property
-    def sizes(self) -> dict[str, int]:
-        """Each file's size by its name, as first listed."""
-        return {file.base_name: file.size for file in storage.list_files(self.path, self.suffix)}
-
-    def _file_path(self, stored_name: Column) -> Column:
-        escaped = F.substr(stored_name, F.lit(len(_ESCAPE_MARK) + 1))
-        decoded = F.when(stored_name.startswith(_ESCAPE_MARK), F.try_url_decode(escaped))
-        prefix = F.lit(f"{posixpath.basename(self.path)}/")
-        return F.concat(prefix, F.coalesce(decoded, stored_name)).alias("file_path")
-
-    def listing(self, names: Sequence[str]) -> DataFrame:
-        """The named files as rows of `file_path`, `location` and `file_size`."""
-        sizes = pa.array([self.sizes[name] for name in names], pa.int64())
-        listed = pa.table({"name": pa.array(names, pa.string()), "file_size": sizes})
-        location = F.concat(F.lit(f"{self.path}/"), "name").alias("location")
-        files = self.spark.createDataFrame(listed)
-        return files.select(self._file_path(F.col("name")), location, "file_size")
-
-    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The files that have any bytes, as `file_path`, `file_size` and `content`."""
-        unglobbed = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        # Subfolders are listed, so that Spark never takes them for partitions, but not read.
-        options = {"pathGlobFilter": f"*{self.suffix}", "recursiveFileLookup": True}
-        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        name = F.substring_index(location, "/", -1)
-        own_location = F.lit(f"{posixpath.normpath(storage.locate(self.path)[1])}/")
-        return (
-            reader.load(unglobbed, "binaryFile", _FILE_SCHEMA, **options)
-            .where(location.endswith(F.concat(own_location, name)))
-            .select(self._file_path(name), "_metadata.file_size", "content")
+    """Some of the files directly in the folder `path`, with their sizes by name."""
+
+    spark: SparkSession
+    path: str
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def listed(cls, spark: SparkSession, path: str, suffix: str) -> "Folder":
+        """The files in `path` that end in `suffix`, or `path` alone if it is a file.
+
+        A missing folder has no files.
+        """
+        path = storage.qualified(spark, path).rstrip("/")
+        if (size := storage.file_size(path)) is not None:
+            return cls(spark, posixpath.dirname(path), {posixpath.basename(path): size})
+        return cls(spark, path, {file.name: file.size for file in storage.list_files(path, suffix)})
+
+    @property
+    def n_tasks(self) -> int:
+        """How many tasks should share the files."""
+        n_cores = min(self.spark.sparkContext.defaultParallelism, len(self.sizes))
+        return max(n_cores, 1 + sum(self.sizes.values()) // _BYTES_PER_TASK)
+
+    def listing(self) -> DataFrame:
+        """The files as rows of `file_path`, `location` and `file_size`."""
+        columns = {"name": list(self.sizes), "file_size": list(self.sizes.values())}
+        listed = pa.table(columns, pa.schema({"name": pa.string(), "file_size": pa.int64()}))
+        return self.spark.createDataFrame(listed).select(
+            F.concat(F.lit(f"{posixpath.basename(self.path)}/"), "name").alias("file_path"),
+            F.concat(F.lit(f"{self.path}/"), "name").alias("location"),
+            "file_size",
         )
 
-    def empty_files(self) -> DataFrame:
-        """The files without a single byte, which Spark's readers skip silently."""
-        empty = self.listing([name for name, size in self.sizes.items() if size == 0])
-        return empty.select("file_path", F.lit(b"").alias("content"))
-
-    def read(self, max_bytes: int | None = None) -> DataFrame:
-        """One row of `file_path` and `content` per file, or per file of up to `max_bytes`."""
-        if not self.sizes:
-            return self.empty_files()
-        files = self.scan(self.spark.read)
-        if max_bytes is not None:
-            files = files.where(F.col("file_size") <= max_bytes)
-        # Spark gives a task only a few dozen files however small, which fragments what is written.
-        n_cores = self.spark.sparkContext.defaultParallelism
-        n_tasks = max(n_cores, sum(self.sizes.values()) // _BYTES_PER_TASK)
-        return files.drop("file_size").unionByName(self.empty_files()).coalesce(n_tasks)
+    def read(self) -> DataFrame:
+        """One row of `file_path` and `content` per file; the content is null if unreadable."""
+        whole = self.listing().withColumns({"start": F.lit(0), "stop": F.col("file_size")})
+        return with_content(whole, self.n_tasks).select("file_path", "content")

@@ -6,6 +6,7 @@ the columns is left to Spark. `row_no` is the sheet's row number, and `header` h
 """
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -15,14 +16,15 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from assaylens.sources.folders import Folder
+from assaylens.sources.folders import UNREADABLE
 
 _RECORDS = (
     "file_path string, row_no bigint, header array<string>, fields array<string>, problem string"
 )
 _MAX_COLUMNS = 16_384
+_ROWS_PER_BATCH = 10_000
 # How a workbook stores control characters, such as _x000D_ for a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-F]{2})_")
 _DAMAGE = (
@@ -100,34 +102,33 @@ def _first_sheet(content: bytes) -> dict[int, Cells]:
         return rows
 
 
-def _workbook_records(file_path: str, content: bytes) -> pa.RecordBatch:
-    try:
-        rows, problem = _first_sheet(content), None
-    except _DAMAGE as error:
-        rows, problem = {0: None}, f"unreadable workbook: {error}"
+def _workbook_records(file_path: str, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    """A sheet is read to its end before any row is given, since damage voids all of it."""
+    rows, problem = {0: None}, UNREADABLE
+    if content is not None:
+        try:
+            rows, problem = _first_sheet(content), None
+        except _DAMAGE as error:
+            problem = f"unreadable workbook: {error}"
     texts = pa.list_(pa.string())
-    return pa.record_batch(
-        {
-            "file_path": pa.array([file_path] * len(rows), pa.string()),
-            "row_no": pa.array(list(rows), pa.int64()),
-            "header": pa.array([rows.get(1)] * len(rows), texts),
-            "fields": pa.array(list(rows.values()), texts),
-            "problem": pa.array([problem] * len(rows), pa.string()),
-        }
-    )
+    for numbers in itertools.batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch(
+            {
+                "file_path": pa.array([file_path] * len(numbers), pa.string()),
+                "row_no": pa.array(numbers, pa.int64()),
+                "header": pa.array([rows.get(1)] * len(numbers), texts),
+                "fields": pa.array(map(rows.get, numbers), texts),
+                "problem": pa.array([problem] * len(numbers), pa.string()),
+            }
+        )
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            yield _workbook_records(file_path, content.as_py())
+            yield from _workbook_records(file_path, content.as_py())
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
     """The sheet rows of workbooks held in a `content` column."""
     return files.select("file_path", "content").mapInArrow(_parse_batches, _RECORDS)
-
-
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The sheet rows of every `*.xlsx` directly in `folder`."""
-    return parse_workbooks(Folder(spark, folder, ".xlsx").read())

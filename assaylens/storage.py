@@ -10,6 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from pyarrow import NativeFile, fs
@@ -97,19 +98,42 @@ def require_folder(folder: str) -> None:
         raise FileNotFoundError(f"No such folder: {folder}")
 
 
-def list_files(folder: str, suffix: str = "") -> list[fs.FileInfo]:
+class File(NamedTuple):
+    """A file's name, and what changes when it is written."""
+
+    name: str
+    size: int
+    mtime_ns: int
+
+
+def _described(entry: fs.FileInfo) -> File:
+    try:
+        name = entry.base_name
+    except UnicodeDecodeError as error:
+        # Such a file cannot be opened, but it can be reported.
+        name = error.object.decode(errors="backslashreplace")
+    return File(name, entry.size, entry.mtime_ns)
+
+
+def list_files(folder: str, suffix: str = "") -> list[File]:
     """The files directly in `folder` whose name ends in `suffix`, by name."""
     filesystem, location = locate(folder)
     entries = filesystem.get_file_info(fs.FileSelector(location, allow_not_found=True))
-    files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
-    return sorted(files, key=lambda entry: entry.base_name)
+    files = (_described(entry) for entry in entries if entry.is_file)
+    return sorted(file for file in files if file.name.endswith(suffix))
 
 
-def file_size(path: str) -> int | None:
-    """The size of a file in bytes, or None if there is no such file."""
+def find_file(path: str) -> File | None:
+    """The file at `path`, if there is one."""
     filesystem, location = locate(path)
     entry = filesystem.get_file_info(location)
-    return entry.size if entry.is_file else None
+    return _described(entry) if entry.is_file else None
+
+
+def file_size(path: str) -> int | None:
+    """The size of a file in bytes, or None if there is no such file."""
+    file = find_file(path)
+    return file and file.size
 
 
 def move_file(path: str, new_path: str) -> None:

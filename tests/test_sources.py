@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 import re
 import zipfile
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from assaylens.jobs import loads
 from assaylens.queries import loading
 from assaylens.sinks.store import Store
-from assaylens.sources import csv_records, deliveries, folders
+from assaylens.sources import csv_blocks, csv_records, deliveries, folders
 from tests.files import RESULT_HEADER, inbox_rows, plain_records, sheet_rows, workbook, write_files
 from tests.support import assert_rows, table, tuples, write_tables
 
@@ -60,6 +61,41 @@ def test_a_damaged_file_gives_its_problem_and_no_records(spark, tmp_path, block_
     assert tuples(found, "file_path", "row_no", "problem") == expected
 
 
+@pytest.mark.parametrize("block_bytes", [10**9, 3])
+def test_a_file_of_any_name_is_read_or_reported(spark, tmp_path, block_bytes):
+    names = ["_a.csv", ".b.csv", "2025-07-01T10:30.csv", "d %41 [*]{}\\.csv"]
+    not_utf_8 = os.fsdecode(b"\xe9.csv")
+    write_files(tmp_path / "in", dict.fromkeys([*names, not_utf_8, "gone.csv"], "x\n1\n"))
+    listed = folders.Folder.listed(spark, str(tmp_path / "in"), ".csv")
+    (tmp_path / "in/gone.csv").unlink()
+    found = csv_records.read_csv_records(listed, block_bytes=block_bytes)
+    expected = [(f"in/{name}", row_no, None) for name in names for row_no in (0, 1)]
+    expected += [(f"in/{name}.csv", 0, "unreadable file") for name in ("gone", "\\xe9")]
+    assert_rows(found.select("file_path", "row_no", "problem"), expected)
+
+
+def test_workbooks_of_any_name_are_read(spark, tmp_path):
+    names = ["qc/.d.xlsx", "qc/_e.xlsx", "qc/f:g.xlsx"]
+    files = dict.fromkeys(names, workbook(sheet_rows(["Assay"], ["C"])))
+    rows, _ = load(spark, tmp_path, deliveries.QC_WORKBOOKS, files)
+    assert tuples(rows, "file_path", "qc_name") == [(name, "C") for name in names]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 9, 20])
+def test_an_oversized_record_costs_only_itself(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_blocks, "MAX_CONTENT_BYTES", 50)
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+    huge = '"' + "long\n" * 20 + '"'
+    files = {"eqa/a.csv": f"Result\n1\n{huge}\n3\n\n4\n{huge}", "eqa/b.csv": f"{huge}\n1\n"}
+    rows, quarantine = load(spark, tmp_path, deliveries.EQA_FILES, files)
+    assert tuples(rows, "row_no", "result_raw") == [(1, "1"), (3, "3"), (4, "4")]
+    assert tuples(quarantine.drop("raw_fields")) == [
+        ("eqa/a.csv", 2, "record too long"),
+        ("eqa/a.csv", 5, "record too long"),
+        ("eqa/b.csv", 0, "header too long"),
+    ]
+
+
 def test_a_very_long_field_is_read_whole(spark):
     remark = 'say "x", then\n' * 50_000
     content = 'a,b\n1,"' + remark.replace('"', '""') + '"\n'
@@ -93,6 +129,7 @@ def test_result_files_align_by_header(spark, tmp_path):
 def test_a_single_file_or_any_folder_can_be_read_directly(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "Assay\nA", "also a.csv": "Assay\nB"})
     assert tuples(deliveries.MAPPING_FILES.read(spark, f"{folder}/a.csv"), "assay") == [("A",)]
+    assert list(folders.Folder.listed(spark, f"{folder}/a.csv", ".csv").sizes) == ["a.csv"]
     assert tuples(deliveries.MAPPING_FILES.read(spark, folder), "assay") == [("A",), ("B",)]
     with pytest.raises(FileNotFoundError):
         deliveries.MAPPING_FILES.read(spark, f"{folder}/missing.csv")
@@ -109,7 +146,7 @@ def test_unpacking_keeps_any_name_and_stays_in_its_folder(spark, tmp_path):
     strays = {"../escaped.csv": "x", "eqa/../../escaped.csv": "x"}
     root = tmp_path / "inbox"
     folders.unpack_files(table(spark, "inbox_files", inbox_rows(files | strays)), str(root))
-    found = folders.Folder(spark, f"{root}/eqa", ".csv").read()
+    found = folders.Folder.listed(spark, f"{root}/eqa", ".csv").read()
     assert_rows(found, [(name, b"x") for name in files])
     assert list(tmp_path.iterdir()) == [root]
 
