@@ -7,16 +7,10 @@ statistics. Range partitioning spreads a hot name over as many files as it needs
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylens.sinks.store import Revision, Snapshot
-
-N_BUCKETS = 32
-
-
-def _bucket(value: Column, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(n_buckets)).cast("int")
+from assaylens.sinks.store import N_BUCKETS, Revision, Snapshot, bucket_of
 
 
 def write_clustered(
@@ -29,7 +23,7 @@ def write_clustered(
 ) -> None:
     """Replace the table `name` by `rows`, clustered by `key` and then `order`."""
     layout = ["bucket", key, *order]
-    bucketed = rows.withColumn("bucket", _bucket(F.col(key), n_buckets))
+    bucketed = rows.withColumn("bucket", bucket_of(F.col(key), n_buckets))
     arranged = bucketed.repartitionByRange(*layout).sortWithinPartitions(*layout)
     revision.replace(name, arranged, partition_by=["bucket"])
     revision.marks[name] = {"key": key, "n_buckets": n_buckets}
@@ -39,6 +33,6 @@ def read_clustered(snapshot: Snapshot, name: str, value: str | None = None) -> D
     """The rows whose key is `value`, or all rows."""
     rows, layout = snapshot.read(name), snapshot.marks[name]
     if value is not None:
-        in_bucket = F.col("bucket") == _bucket(F.lit(value), layout["n_buckets"])
+        in_bucket = F.col("bucket") == bucket_of(F.lit(value), layout["n_buckets"])
         rows = rows.where(in_bucket & (F.col(layout["key"]) == value))
     return rows.drop("bucket")

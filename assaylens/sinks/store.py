@@ -4,25 +4,38 @@ Every write goes to a new folder. A small numbered JSON file, published last, li
 that make up each table, so a job that stops half-way leaves the previous tables readable. An
 upsert writes only the changed rows; reading hides the older rows of their keys. Nothing is ever
 deleted. A store has one writer at a time.
+
+A table that a stream consults with every batch can be clustered by a column of which a batch has
+few values. Looking up keys then opens only their buckets, and the stored rows are filtered by the
+keys where they lie, so that the history is not shuffled for the sake of a small batch.
 """
 
+import bisect
 import contextlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylens import storage
-from assaylens.operators.joins import join_nulls_alike, keep_matching, skew_join
+from assaylens.operators.joins import join_nulls_alike, skew_join
 from assaylens.operators.rows import stack
 
 # This many folders of one generation are folded into one of the next. A table therefore keeps few
 # folders however long a stream runs, and each row is rewritten only a few times.
 FOLD_AFTER = 16
 
+N_BUCKETS = 32
+_BUCKET = "cluster_bucket"
+
+
+def bucket_of(value: Column | str, n_buckets: int = N_BUCKETS) -> Column:
+    """The number of the folder that holds the rows with this value."""
+    return F.pmod(F.xxhash64(value), F.lit(n_buckets)).cast("int")
+
 
 class Snapshot:
     """The tables of a store at one moment.
@@ -33,55 +46,83 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        published = storage.list_files(f"{folder}/_revisions", ".json")
-        self._number = int(published[-1].base_name.removesuffix(".json")) if published else 0
-        state = json.loads(storage.read_bytes(self._listing(self._number))) if published else {}
+        self._number = self._latest_number()
+        state = json.loads(storage.read_bytes(self._listing(self._number))) if self._number else {}
         self._tables = state.get("tables", {})
         self.marks = state.get("marks", {})
 
     def _listing(self, number: int) -> str:
         return f"{self._folder}/_revisions/{number:010d}.json"
 
+    def _is_free(self, number: int) -> bool:
+        return storage.file_size(self._listing(number)) is None
+
+    def _latest_number(self) -> int:
+        """Revisions count up from 1 without gaps, so a few probes do in place of a listing."""
+        free = 1
+        while not self._is_free(free):
+            free *= 2
+        return bisect.bisect_left(range(1, free), True, key=self._is_free)
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of a table; with `matching`, a frame of key columns, only those keys."""
+        """The rows of a table; with `matching`, a frame of key columns, only those keys.
+
+        `matching` should be a stored table, so that Spark knows its size and can broadcast it.
+        """
         return self._read(name, self._tables[name]["parts"], matching)
 
     def _read(self, name: str, parts: Sequence[dict], matching: DataFrame | None) -> DataFrame:
-        keys, schema = self._tables[name]["keys"], StructType.fromJson(self._tables[name]["schema"])
+        table = self._tables[name]
+        keys, schema = table["keys"], StructType.fromJson(table["schema"])
         reader = self._spark.read.schema(schema)
-        paths = [f"{self._folder}/{part['folder']}" for part in parts]
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else keep_matching(rows, matching, matching.columns)
-
-        if not keys or len(paths) == 1:
-            return wanted(reader.parquet(*paths)).select(*schema.names)
-
-        aged = [reader.parquet(path).withColumn("_part", F.lit(i)) for i, path in enumerate(paths)]
-        newest = stack(aged[1:]).groupBy(*keys).agg(F.max("_part").alias("_newest"))
-        current = skew_join(wanted(stack(aged)), newest, keys, "left")
-        return current.where(F.col("_part") == F.zeroifnull("_newest")).select(*schema.names)
+        rows = stack(
+            reader.parquet(f"{self._folder}/{part['folder']}").withColumn("_part", F.lit(age))
+            for age, part in enumerate(parts)
+        )
+        if matching is not None:
+            if table.get("cluster") in matching.columns and _BUCKET in rows.columns:
+                buckets = matching.agg(F.collect_set(bucket_of(table["cluster"]))).first()[0]
+                rows = rows.where(F.col(_BUCKET).isin(buckets))
+            rows = join_nulls_alike(rows, matching.distinct(), matching.columns, "left_semi")
+        if keys and len(parts) > 1:
+            changes = rows.where(F.col("_part") > 0)
+            newest = changes.groupBy(*keys).agg(F.max("_part").alias("_newest"))
+            rows = skew_join(rows, newest, keys, "left")
+            rows = rows.where(F.col("_part") == F.zeroifnull("_newest"))
+        return rows.select(*schema.names)
 
 
 class Revision(Snapshot):
-    """A snapshot under construction. Reads see its writes, and each write returns what it wrote."""
+    """A snapshot under construction. Reads see its writes, and each write returns what it wrote.
+
+    The first write to a table settles the column, if any, by which to `cluster` it.
+    """
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], generation: int = 0
     ) -> dict:
+        if cluster := self._tables[name].get("cluster"):
+            rows = rows.withColumn(_BUCKET, bucket_of(cluster)).hint("rebalance", _BUCKET)
+            partition_by = [*partition_by, _BUCKET]
         folder = f"{name}/{self._number + 1:010d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self._folder}/{folder}")
         return {"folder": folder, "generation": generation}
 
     def _add(
-        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: Sequence[str],
+        cluster: str | None = None,
     ) -> DataFrame:
-        added = self._write(name, rows, partition_by)
-        table = self._tables.setdefault(name, {"parts": [], "schema": rows.schema.jsonValue()})
+        new = {"parts": [], "schema": rows.schema.jsonValue(), "cluster": cluster}
+        table = self._tables.setdefault(name, new)
         table["keys"], parts = list(keys), table["parts"]
+        added = self._write(name, rows, partition_by)
         parts.append(added)
         # The first folder usually holds the bulk of the table and is never folded.
         while len(parts) > FOLD_AFTER:
@@ -97,22 +138,30 @@ class Revision(Snapshot):
         self._tables.pop(name, None)
         return self._add(name, rows, (), partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, cluster: str | None = None) -> DataFrame:
         """Add `rows` to a table that has no key."""
-        return self._add(name, rows, (), ())
+        return self._add(name, rows, (), (), cluster)
 
-    def append_unseen(self, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def append_unseen(
+        self, name: str, rows: DataFrame, identity: Sequence[str], cluster: str | None = None
+    ) -> DataFrame:
         """Add the distinct `rows` whose `identity` columns, nulls alike, are not stored yet."""
-        unseen = rows.distinct()
-        if name in self:
-            unseen = join_nulls_alike(unseen, self.read(name), identity, "left_anti")
-        return self.append(name, unseen)
+        if name not in self:
+            return self.append(name, rows.distinct(), cluster)
+        with storage.materialized(rows.distinct()) as offered:
+            seen = self.read(name, offered.select(*identity))
+            return self.append(name, join_nulls_alike(offered, seen, identity, "left_anti"))
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        cluster: str | None = None,
     ) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same non-null `keys`."""
-        return self._add(name, rows, keys, partition_by)
+        return self._add(name, rows, keys, partition_by, cluster)
 
     def with_stored(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`rows` together with the stored rows of the same keys, ready to be merged."""
@@ -122,11 +171,10 @@ class Revision(Snapshot):
 
     def publish(self) -> None:
         """Make all writes and marks visible at once."""
-        listing = self._listing(self._number + 1)
-        if storage.file_size(listing) is not None:
+        if not self._is_free(self._number + 1):
             raise RuntimeError(f"Another job changed {self._folder} in the meantime")
         state = {"tables": self._tables, "marks": self.marks}
-        storage.write_bytes(listing, json.dumps(state).encode())
+        storage.write_bytes(self._listing(self._number + 1), json.dumps(state).encode())
 
 
 class Store:

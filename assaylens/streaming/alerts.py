@@ -27,7 +27,7 @@ def start_outlier_alerts(
     def alert(revision: Revision, batch: DataFrame) -> None:
         outliers = eqa.outlier_review(batch, exclusions).select(*value, "bias_pct", "verdict")
         alerts = skew_join(outliers, users, SERIES, "left").fillna(0, "n_assays")
-        revision.append_unseen("alerts", alerts, value)
+        revision.append_unseen("alerts", alerts, value, cluster="scheme")
 
     return revise_per_batch(results, store, alert, every)
 
@@ -47,7 +47,7 @@ def start_lot_alerts(
         lots = qc.large_lots(qc.map_lots(qc.tag_controls(batch), mappings), min_count)
         too_wide = valid_on(F.col("period_end")) & (F.abs("cv_pct") > F.col("cv_minimal"))
         alerts = skew_join(lots, limit_history, MEASURAND).where(too_wide)
-        revision.append_unseen("alerts", alerts.select(*value, "cv_minimal"), value)
+        revision.append_unseen("alerts", alerts.select(*value, "cv_minimal"), value, "period_end")
 
     return revise_per_batch(lines, store, alert, every)
 

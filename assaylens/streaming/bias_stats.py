@@ -5,70 +5,72 @@ its own. The other results of a series are never totalled again.
 """
 
 import functools
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylens.functions import aggregates
-from assaylens.operators.joins import flag_matching
+from assaylens.functions.numbers import is_finite
 from assaylens.plans import eqa
 from assaylens.schemas import SERIES, SPECIMEN
 from assaylens.sinks.store import Revision, Store
+from assaylens.storage import materialized
 from assaylens.streaming.runner import revise_per_batch
 
 _ARRIVAL = ["received_at", "result_id"]
-_TOTALS = [*aggregates.BIAS_TOTALS, "finite_unc_sum", "n_unc_above", "n_unc_below"]
-# Infinity could never be taken out of a sum again, so uncertainties this large are only counted.
-_UNBOUNDED = 1e24
+_TOTALS = [*aggregates.BIAS_TOTALS, "unc_units"]
 
 
-def _versions(results: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Every keyed result; one that cannot be used has no `figures` but still displaces others."""
+def _latest_versions(results: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The last version of each result. An unusable one has no `figures` but displaces others."""
     usable = eqa.bias_below(eqa.BIAS_LIMIT) & ~F.col("excluded")
     figures = F.when(usable, F.struct("bias_pct", "target_unc_pct"))
     return (
-        eqa.with_bias(results.dropna(subset=SPECIMEN))
-        .transform(flag_matching, exclusions, SPECIMEN, "excluded")
-        .select(*SPECIMEN, F.struct(*_ARRIVAL, figures.alias("figures")).alias("version"))
+        eqa.with_bias(eqa.flag_excluded(results.dropna(subset=SPECIMEN), exclusions))
+        .groupBy(*SPECIMEN)
+        .agg(F.max(F.struct(*_ARRIVAL, figures.alias("figures"))).alias("version"))
     )
 
 
 def _changes_to_totals(successions: DataFrame) -> DataFrame:
-    """Rows of `_TOTALS` that add each new `version` and take out the one `displaced`."""
+    """Rows of `_TOTALS` that add each new `version` and take out the one `displaced`.
+
+    A sum of doubles would not forget a huge value that is taken out again. Uncertainties are
+    therefore summed as decimals, in a separate total for each `unit`: one tenth for all ordinary
+    values, a multiple for absurd ones, and either infinity for itself.
+    """
     signed = [
         F.struct(F.lit(sign).alias("sign"), F.col(f"{name}.figures"))
         for name, sign in (("version", 1), ("displaced", -1))
     ]
-    tenths, uncertainty = aggregates.bias_tenths(), F.col("target_unc_pct")
-    amounts = [
-        F.lit(1),
-        tenths,
-        tenths * tenths,
-        F.when(F.abs(uncertainty) < _UNBOUNDED, F.rint(uncertainty * 10).cast("decimal(26, 0)")),
-        (uncertainty >= _UNBOUNDED).cast("int"),
-        (uncertainty <= -_UNBOUNDED).cast("int"),
-    ]
+    tenths, uncertainty = aggregates.bias_tenths(), F.rint(F.col("target_unc_pct") * 10)
+    excess_bits = F.greatest(F.floor(F.log2(F.abs(uncertainty))) - 62, F.lit(0))
+    unit = F.when(is_finite(uncertainty), F.pow(2, excess_bits)).otherwise(uncertainty)
+    n_units = F.nanvl(uncertainty / F.col("unit"), F.lit(1.0)).cast("long").cast("decimal(26, 0)")
+    amounts = [F.col("sign") * n for n in (F.lit(1), tenths, tenths * tenths, n_units)]
     return (
         successions.select(*SERIES, F.inline(F.array(*signed)))
         .where(F.isnotnull("figures"))
         .select(*SERIES, "sign", "figures.*")
-        .select(*SERIES, *((F.col("sign") * n).alias(name) for name, n in zip(_TOTALS, amounts)))
+        .withColumn("unit", unit)
+        .select(*SERIES, "unit", *(n.alias(name) for name, n in zip(_TOTALS, amounts)))
     )
 
 
 def _apply_batch(exclusions: DataFrame, revision: Revision, results: DataFrame) -> None:
     version, is_stored = F.col("version"), F.isnull("arriving")
-    arriving = _versions(results, exclusions).withColumn("arriving", F.lit(True))
-    successions = (
-        revision.with_stored("successions", arriving, SPECIMEN)
-        .groupBy(*SPECIMEN)
-        .agg(F.max(version).alias("version"), F.max(F.when(is_stored, version)).alias("displaced"))
-        .where(~version.eqNullSafe(F.col("displaced")))
-    )
-    changes = _changes_to_totals(revision.append("successions", successions))
-    totals = revision.with_stored("totals", changes, SERIES).groupBy(*SERIES)
+    displaced = F.max(F.when(is_stored, version))
+    with materialized(_latest_versions(results, exclusions)) as latest:
+        arriving = latest.withColumn("arriving", F.lit(True))
+        successions = (
+            revision.with_stored("successions", arriving, SPECIMEN)
+            .groupBy(*SPECIMEN)
+            .agg(F.max(version).alias("version"), displaced.alias("displaced"))
+            .where(~version.eqNullSafe(F.col("displaced")))
+        )
+        changes = _changes_to_totals(revision.append("successions", successions, cluster="scheme"))
+    totals = revision.with_stored("totals", changes, SERIES).groupBy(*SERIES, "unit")
     revision.upsert("totals", totals.agg(*aggregates.sums(*_TOTALS)), SERIES)
 
 
@@ -81,12 +83,12 @@ def start_bias_stats(
 
 def read_bias_stats(store: Store) -> DataFrame:
     """The current statistics of every series that has a usable result."""
-    above = F.when(F.col("n_unc_above") > 0, math.inf).otherwise(0.0)
-    below = F.when(F.col("n_unc_below") > 0, -math.inf).otherwise(0.0)
+    target_unc_sum = F.sum(F.col("unc_units").cast("double") * F.col("unit"))
     return (
         store.read("totals")
         .where(F.col("n_results") > 0)
-        .withColumn("target_unc_sum", F.zeroifnull("finite_unc_sum") + above + below)
+        .groupBy(*SERIES)
+        .agg(*aggregates.sums(*aggregates.BIAS_TOTALS), target_unc_sum.alias("target_unc_sum"))
         .select(
             *SERIES,
             "n_results",

@@ -41,7 +41,7 @@ def _apply_batch(
     batch: DataFrame,
 ) -> None:
     tagged = qc.tag_controls(qc.large_lots(batch.where("is_lot_line"), min_count))
-    lines = revision.append_unseen("seen_lines", tagged, tagged.columns)
+    lines = revision.append_unseen("seen_lines", tagged, tagged.columns, cluster="period_end")
     clean = eqa.clean_results(batch.where(~F.col("is_lot_line")), exclusions)
     evidence = performance.Evidence(qc.map_lots(lines, mappings), clean, mappings, targets)
     with materialized(performance.review_totals(evidence, min_count)) as additions:

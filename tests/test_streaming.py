@@ -10,6 +10,7 @@ from assaylens.plans.targets import limit_history
 from assaylens.queries import monitoring
 from assaylens.schemas import TABLE_SCHEMAS
 from assaylens.sinks.store import Revision, Store
+from assaylens.sources import csv_records
 from assaylens.streaming import (
     alerts,
     bias_runs,
@@ -95,12 +96,28 @@ def test_each_content_is_ingested_once(store, tmp_path):
     write_files(tmp_path, {"eqa/e.csv": second, "eqa/old/f.csv": f"{RESULT_HEADER}\nT"})
     start().awaitTermination()
 
-    summary = ingest.ingest_summary(str(tmp_path), store)
+    summary = ingest.ingest_summary(store)
     assert tuples(summary) == [(None, 1, 1, 0), ("S", 2, 3, 2)]
-    reasons = tuples(ingest.ingest_quarantine(str(tmp_path), store), "file_path", "reason")
+    reasons = tuples(ingest.ingest_quarantine(store), "file_path", "reason")
     assert reasons == [("eqa/bad.csv", "undecodable"), ("eqa/empty.csv", "empty")]
 
 
+@pytest.mark.parametrize("block_bytes", [10**9, 4])
+def test_a_running_ingest_takes_files_of_any_name(store, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+    names = [".b.csv", "_a.csv", "c:d.csv"]
+    query = ingest.start_result_ingest(str(tmp_path), store, every="200 milliseconds")
+    try:
+        for name in names:
+            write_files(tmp_path, {"draft": f"Specimen\n{name}"})
+            (tmp_path / "draft").rename(tmp_path / "eqa" / name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    loaded = tuples(ingest.ingested_results(store), "file_path", "specimen")
+    assert loaded == [(f"eqa/{name}", name) for name in names]
+
+
 def test_a_replayed_inbox_arrives_in_several_batches(spark, store, tmp_path):
     bodies = {"a": "S,X,1,5,5", "b": "S,X,2,ND,5", "c": "S,X,1,5,5", "old/d": "T,X,1,5,5"}
     files = [
@@ -134,6 +151,17 @@ def test_amendments_replace_and_withdraw_earlier_versions(results, exclusions, s
     assert_rows(bias_stats.read_bias_stats(store), [("S", "X", 2, 4, 2**0.5, 0)])
 
 
+def test_a_huge_uncertainty_stays_finite_and_leaves_no_trace(results, exclusions, store):
+    def mean_after(*rows):
+        results.deliver([{"result_raw": "100", **row} for row in rows])
+        bias_stats.start_bias_stats(results.stream, exclusions, store).awaitTermination()
+        return bias_stats.read_bias_stats(store).first().target_unc_mean
+
+    assert mean_after({"specimen": "a", "std_uncertainty": 1e27}) == pytest.approx(1e27)
+    assert mean_after({"specimen": "b", "std_uncertainty": 0.3}) == pytest.approx(5e26)
+    assert mean_after({"specimen": "a", "std_uncertainty": 0.1}) == 0.2
+
+
 def test_runs_carry_over_from_batch_to_batch(results, exclusions, store, tiny_chunks):
     def start():
         return bias_runs.start_bias_runs(results.stream, exclusions, store)
