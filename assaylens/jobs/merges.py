@@ -7,7 +7,14 @@ from assaylens.functions.dates import utc_year
 from assaylens.functions.numbers import nan_to_null
 from assaylens.jobs.loads import with_load_ids
 from assaylens.operators.joins import flag_matching, skew_join
-from assaylens.operators.rows import any_null, fingerprint, first_that_applies, last_per_key, stack
+from assaylens.operators.rows import (
+    any_null,
+    content_digest,
+    fingerprint,
+    first_that_applies,
+    last_per_key,
+    stack,
+)
 from assaylens.plans import qc
 from assaylens.plans.catalog import named
 from assaylens.schemas import MAPPING_FIELDS, MEASURAND, SPECIMEN
@@ -92,16 +99,16 @@ def merge_lot_batch(revision: Revision, batch: str, lines: DataFrame) -> None:
 
 
 def merge_lot_reports(store: Store, qc_report: DataFrame) -> None:
-    """Merge the report by year of arrival, skipping the years merged before that have not grown."""
+    """Merge the report by year of arrival, skipping a year only if its very lines were merged."""
     year = utc_year("received_at")
-    sizes = sorted(qc_report.groupBy(year).count().collect())
+    contents = sorted(qc_report.groupBy(year).agg(content_digest(qc_report)).collect())
     # An empty report still makes one batch, so that the tables exist.
-    for batch_year, n_lines in sizes or [(None, 0)]:
-        batch = f"received in {batch_year}"
-        if store.snapshot().marks.get(batch) != n_lines:
+    for batch_year, digest in contents or [(None, "empty")]:
+        batch = f"received in {batch_year}: {digest}"
+        if batch not in store.snapshot().marks:
             with store.revise() as revision:
                 merge_lot_batch(revision, batch, qc_report.where(year == batch_year))
-                revision.marks[batch] = n_lines
+                revision.marks[batch] = True
 
 
 def latest_lots(store: Store) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stores and the jobs that keep them current: atomic, replayable and resumable."""
 
 import os
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -72,6 +73,26 @@ def test_folding_keeps_each_appended_row_once(spark, store, monkeypatch):
     assert tuples(store.read("t")) == [(None, 0), *(("a", value) for value in range(6))]
 
 
+@pytest.mark.parametrize("keyed", [False, True])
+def test_a_small_batch_neither_shuffles_nor_opens_the_whole_history(spark, store, capsys, keyed):
+    history = spark.range(20_000).withColumn("scheme", F.col("id") % 500)
+    for _ in range(2):
+        with store.revise() as revision:
+            revision.upsert("t", history, ["id"] if keyed else [], cluster="scheme")
+    batch = storage.materialize(history.where("id = 7"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        found = store.snapshot().read("t", batch)
+        # Deliberately corrupted: every file outside the batch's bucket.
+        bucket = batch.select(store_module.bucket_of("scheme")).first()[0]
+        for path in store.read("t").inputFiles():
+            if f"={bucket}/" not in path:
+                storage.write_bytes(path, b"not a Parquet file")
+        assert found.collect() == [(7, 7)] * (1 if keyed else 2)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", plan)) == {"BroadcastHashJoin"}
+
+
 def test_a_failed_revision_publishes_nothing(spark, store):
     store.replace("t", pairs(spark, ("a", 1)))
     with pytest.raises(Stop), store.revise() as revision:
@@ -148,6 +169,14 @@ def test_lot_merges_resume_after_the_last_finished_batch(spark, store):
     assert len(storage.list_files(f"{store.folder}/_revisions")) == 2
 
 
+def test_a_second_delivery_of_the_same_size_is_merged_too(spark, store):
+    for n, received_at in ((20, day(0)), (99, day(1)), (99, day(1))):
+        lines = [{"lot": lot, "n": n, "received_at": received_at} for lot in ("L", None)]
+        merges.merge_lot_reports(store, table(spark, "qc_report", lines))
+    assert tuples(merges.latest_lots(store), "n", "n_versions") == [(99, 2)]
+    assert tuples(store.read("quarantine"), "n") == [(20,), (99,)]
+
+
 def test_lot_batches_merge_in_any_order_and_again(spark, store):
     early, late = ("early", LOT_LINES[:2]), ("late", LOT_LINES[2:])
     for batch, lines in (late, early, late):
