@@ -1,7 +1,7 @@
 """Tell chemical interference from the other reasons why a result is far off.
 
-A specimen is unusual if its bias is far from the robust mean of its series. The cause follows
-from its shape:
+A specimen is unusual if its bias is far from the usual one of its series. The cause follows from
+its shape:
 
 - `transcription_slip`: it would be ordinary if its decimal point were moved
 - `level_shift`: it is one of many, so the method itself has changed
@@ -10,24 +10,53 @@ from its shape:
 - `scatter`: it stands alone
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylens.functions.numbers import is_finite
 from assaylens.operators.joins import flag_matching, skew_join
 from assaylens.operators.ordered import numbered, with_neighbours
-from assaylens.operators.rows import first_that_applies, last_per_key
+from assaylens.operators.rows import first_that_applies, last_per_key, stack
 from assaylens.plans import eqa
-from assaylens.plans.bias_distribution import robust_bias
+from assaylens.plans.bias_distribution import SD_PER_MAD
 from assaylens.schemas import SERIES, SPECIMEN
 from assaylens.storage import materialize
 
-# An unusual bias is this many robust SDs, and at least this many points, from the robust mean.
+# An unusual bias is this many robust SDs, and at least this many points, from the usual one.
 MIN_SDS = 3.0
 MIN_EXCESS_PCT = 15.0
 # An interference affects at most this many specimens in a row.
 MAX_STREAK = 5
 
+# What is expected of any series counts as so many of its results: no bias, and the usual scatter.
+_PRIOR_RESULTS = 2
+
+
+def _usual_bias(specimens: DataFrame) -> DataFrame:
+    """The `usual_bias` and `robust_sd` of every series, however short.
+
+    Both are medians, which a streak of nearly half the series leaves in place. They are taken from
+    the series' histogram, in which all gross outliers share one empty bin.
+    """
+    series, bias, n = Window.partitionBy(*SERIES), F.col("bias"), F.col("count")
+    plausible = F.when(eqa.bias_below(eqa.BIAS_LIMIT), F.col("bias_pct")).alias("bias")
+    histograms = specimens.groupBy(*SERIES, plausible).count().withColumn("seen", F.lit(True))
+    prior = {"bias": F.lit(0.0), "count": F.lit(_PRIOR_RESULTS)}
+    deviation = F.when(F.col("seen"), F.abs(bias - F.col("usual_bias")))
+    own = materialize(
+        stack([histograms, histograms.select(*SERIES).distinct().withColumns(prior)])
+        .withColumn("usual_bias", F.percentile(bias, 0.5, n).over(series))
+        .groupBy(*SERIES, "usual_bias")
+        .agg(
+            F.percentile(deviation, 0.5, n).alias("mad"),
+            F.sum(F.when(deviation.isNotNull(), n).otherwise(0)).alias("n_results"),
+        )
+    )
+    pooled = own.where(F.col("n_results") > 1).agg(F.median(F.round("mad", 2))).first()[0] or 0.0
+    weight = F.greatest(F.col("n_results") - 1, F.lit(0))
+    mad = (weight * F.zeroifnull("mad") + _PRIOR_RESULTS * pooled) / (weight + _PRIOR_RESULTS)
+    return own.select(*SERIES, "usual_bias", (SD_PER_MAD * mad).alias("robust_sd"))
+
 
 def _scored_specimens(eqa_results: DataFrame, min_sds: float, min_excess: float) -> DataFrame:
     """The latest version of each specimen, numbered, with the `side` to which it is unusual."""
@@ -36,18 +65,17 @@ def _scored_specimens(eqa_results: DataFrame, min_sds: float, min_excess: float)
     )
     latest = last_per_key(versions, SPECIMEN, ["received_at", "result_id"])
     specimens = materialize(latest.where(is_finite("bias_pct")).drop("received_at"))
-    usual = materialize(robust_bias(specimens.where(eqa.bias_below(eqa.BIAS_LIMIT))))
     # Shorter names first, so that '99C' comes before '100A'.
     in_order = numbered(specimens, SERIES, [F.length("specimen"), "specimen"], "specimen_no")
 
     tolerance = F.greatest(min_sds * F.col("robust_sd"), F.lit(min_excess))
-    recovery, usual_recovery = 100 * F.col("result") / F.col("target"), 100 + F.col("robust_mean")
+    recovery, usual_recovery = 100 * F.col("result") / F.col("target"), 100 + F.col("usual_bias")
     places_slipped = F.rint(F.log10(recovery / usual_recovery))
     mended = recovery * F.pow(F.lit(10.0), -places_slipped)
     slipped = (places_slipped != 0) & (F.abs(mended - usual_recovery) <= tolerance)
-    excess = F.col("bias_pct") - F.col("robust_mean")
+    excess = F.col("bias_pct") - F.col("usual_bias")
     return (
-        skew_join(in_order, usual, SERIES)
+        skew_join(in_order, _usual_bias(specimens), SERIES)
         .withColumns(
             {
                 "excess_pct": excess,

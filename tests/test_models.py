@@ -149,6 +149,18 @@ def test_unusual_specimens_are_told_apart(spark, tiny_chunks):
     ]
 
 
+def test_interference_and_slips_are_found_in_short_series(spark):
+    series = {"streak": [60, 70, 65, 1, -2, 0, 2, -1], "four": [1, -1, 900, 0], "one": [900]}
+    rows = [row for name in series for row in results_with_bias(series[name], scheme=name)]
+    results, exclusions = table(spark, "eqa_results", rows), table(spark, "eqa_exclusions")
+    found = interference.discover_interference(results, exclusions)
+    assert tuples(found, "scheme", "specimen", "cause", "proposed") == [
+        ("four", "0002", "transcription_slip", False),
+        ("one", "0000", "transcription_slip", False),
+        *(("streak", f"000{n}", "interference", True) for n in range(3)),
+    ]
+
+
 def test_interference_finds_most_of_what_people_excluded(spark, data_dir):
     excluded = run_sql(
         data_dir,
