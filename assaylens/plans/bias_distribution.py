@@ -6,6 +6,7 @@ histogram, and every iteration below runs on that instead of passing over the re
 """
 
 import functools
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -96,16 +97,18 @@ def robust_bias(clean: DataFrame, min_results: int = 5) -> DataFrame:
 
 def _peel(max_sds: int, tenths: np.ndarray, counts: np.ndarray) -> tuple[int, int, int, int]:
     """The totals of what remains, and the passes it took. Whole numbers keep the test exact."""
-    kept, n_passes = list(zip(tenths.tolist(), counts.tolist())), 0
+    values, weights = tenths.astype(object), counts.astype(object)
+    running = np.cumsum([np.append(0, weights * values**power) for power in range(3)], axis=1)
+    # What remains is always a run of the ascending values.
+    first, end, n_passes = 0, len(tenths), 0
     while True:
-        n, total, squares = (sum(count * value**p for value, count in kept) for p in range(3))
-        reach = max_sds**2 * n * (n * squares - total**2)
-        within = [
-            (value, count) for value, count in kept if (n * value - total) ** 2 * (n - 1) <= reach
-        ]
-        if len(within) == len(kept):
+        n, total, squares = running[:, end] - running[:, first]
+        reach = math.isqrt(max_sds**2 * n * (n * squares - total**2) // max(n - 1, 1))
+        lowest, highest = -((reach - total) // n), (total + reach) // n
+        within = np.searchsorted(tenths, [lowest, highest + 1]).clip(first, end).tolist()
+        if within == [first, end]:
             return n, total, squares, n_passes
-        kept, n_passes = within, n_passes + 1
+        (first, end), n_passes = within, n_passes + 1
 
 
 def peel_outliers(clean: DataFrame, max_sds: int = 3) -> DataFrame:
@@ -129,12 +132,8 @@ def _bootstrap(
     n_resamples: int, tenths: np.ndarray, counts: np.ndarray, seed: int
 ) -> tuple[float, float]:
     generator, n = np.random.default_rng(int(seed) % 2**64), int(counts.sum())
-    # Drawing how often each value occurs costs the same for a series of any length; drawing the
-    # results themselves is quicker while few values repeat.
-    if n > 8 * len(tenths):
-        sums = generator.multinomial(n, counts / n, n_resamples) @ tenths
-    else:
-        sums = np.repeat(tenths, counts)[generator.integers(n, size=(n_resamples, n))].sum(axis=1)
+    # Drawing how often each value occurs costs the same for a series of any length.
+    sums = generator.multinomial(n, counts / n, n_resamples) @ tenths
     return tuple(np.quantile(sums, [0.025, 0.975], method="nearest") / (n * 10))
 
 

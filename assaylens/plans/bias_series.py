@@ -77,7 +77,7 @@ def bias_shifts(clean: DataFrame, min_side: int = 8) -> DataFrame:
     """The month that best divides each series into two levels of at least `min_side` results.
 
     Results are first totalled per month, so the calendar bounds every window. Splits are scored
-    in doubles; those too close to call are then compared exactly.
+    in doubles; only those too close to call go to Python, to be compared exactly.
     """
     series = Window.partitionBy(*SERIES)
     earlier = series.orderBy("shift_month").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,8 +87,7 @@ def bias_shifts(clean: DataFrame, min_side: int = 8) -> DataFrame:
     # What a split takes off the sum of squared deviations; the totals are in tenths.
     gain = F.pow(F.col("contrast").cast("double"), 2) / n_before / n_after / n / 100
     split = F.struct("shift_month", n_before, n_after, sum_before, "contrast", "gain")
-    best = F.get("splits", F.pandas_udf(_exact_best, "int")("splits"))
-    return (
+    leaders = materialize(
         dated_series(clean)
         .groupBy(*SERIES, utc_month("tested_at").alias("shift_month"))
         .agg(*aggregates.bias_totals())
@@ -106,7 +105,12 @@ def bias_shifts(clean: DataFrame, min_side: int = 8) -> DataFrame:
         .where(F.col("gain") >= F.col("top_gain") * (1 - _NEAR_TIE))
         .groupBy(*SERIES, *aggregates.BIAS_TOTALS)
         .agg(F.sort_array(F.collect_list(split)).alias("splits"))
-        .withColumn("best", best)
+    )
+    clear, exact_best = F.size("splits") == 1, F.pandas_udf(_exact_best, "int")("splits")
+    return (
+        leaders.where(clear)
+        .withColumn("best", F.get("splits", 0))
+        .union(leaders.where(~clear).withColumn("best", F.get("splits", exact_best)))
         .select(*SERIES, *aggregates.BIAS_TOTALS, "best.*")
         .select(
             *SERIES,
