@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 _SLUG_LENGTH = 100
 _DIGEST_LENGTH = 24
+# File systems allow 255 bytes, which leaves this many before a number and an extension.
+_NAME_BYTES = 225
+# What Windows or Unix forbids in a file name, and a first character that would hide the file.
+_UNSAFE_IN_NAMES = r'[\p{Cc}/\\:*?"<>|]|\A[. ]'
 
 # Characters with a meaning in XML, and their entities. The ampersand must come first.
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
@@ -16,16 +20,23 @@ def blank_if_null(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
 
-def slug(name: Column) -> Column:
+def _slug(name: Column) -> Column:
     """A readable form of `name` that any file system accepts. Different names may share one."""
     plain = F.btrim(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), F.lit("_"))
     return F.coalesce(F.nullif(F.substring(plain, 1, _SLUG_LENGTH), F.lit("")), F.lit("unnamed"))
 
 
+def readable_file_name(name: Column) -> Column:
+    """`name` with only the unsafe characters replaced, as far as it fits in a file name."""
+    safe = F.regexp_replace(name, _UNSAFE_IN_NAMES, "_").cast("binary")
+    fitting = F.make_valid_utf8(F.substring(safe, 1, _NAME_BYTES).cast("string"))
+    return F.coalesce(F.nullif(fitting, F.lit("")), F.lit("unnamed"))
+
+
 def safe_file_name(name: Column, extension: str) -> Column:
     """A file name that belongs to `name` alone, even where file names ignore case."""
     digest = F.substring(F.sha2(name, 256), 1, _DIGEST_LENGTH)
-    return F.concat(slug(name), F.lit("-"), digest, F.lit(extension))
+    return F.concat(_slug(name), F.lit("-"), digest, F.lit(extension))
 
 
 def csv_cell(text: Column) -> Column:
@@ -34,9 +45,9 @@ def csv_cell(text: Column) -> Column:
     return blank_if_null(F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text))
 
 
-def xml_text(text: Column) -> Column:
-    """Text as the content of an XML element; null becomes nothing."""
-    escaped = F.regexp_replace(blank_if_null(text), _FORBIDDEN_IN_XML, "\ufffd")
+def xml_text(text: Column, replacement: str = "\ufffd") -> Column:
+    """Text as the content of an XML element, with a `replacement` for what XML forbids."""
+    escaped = F.regexp_replace(blank_if_null(text), _FORBIDDEN_IN_XML, replacement)
     for character, entity in _XML_ENTITIES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     return escaped

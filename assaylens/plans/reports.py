@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates
 from assaylens.functions.dates import parse_day_first
-from assaylens.operators.joins import skew_join
+from assaylens.operators.joins import look_up, skew_join
 from assaylens.plans import qc
 from assaylens.plans.catalog import measurand_catalog
 from assaylens.schemas import MEASURAND
@@ -34,6 +34,15 @@ def report_fields(requests: DataFrame) -> DataFrame:
     ).drop("measurand")
 
 
+def with_templates(requests: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the `template_id` and `content` of the assay's latest template, or the general one."""
+    latest = templates.groupBy("assay_name").agg(F.max("template_id").alias("template_id"))
+    general = latest.where(F.isnull("assay_name")).select("template_id").scalar()
+    own = skew_join(requests, latest, ["assay_name"], "left")
+    chosen = own.withColumn("template_id", F.coalesce("template_id", general))
+    return look_up(chosen, templates.drop("assay_name"), ["template_id"], "left")
+
+
 def report_measurand_table(
     requests: DataFrame, lots: DataFrame, mappings: DataFrame, min_count: int = qc.MIN_COUNT
 ) -> DataFrame:

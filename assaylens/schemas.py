@@ -54,5 +54,6 @@ TABLE_SCHEMAS = {
         {", ".join(f"{limit} double" for limit in LIMITS)}, target_source string, issued_on date""",
     "report_requests": f"""
         request_id bigint, {", ".join(f"{field} string" for field in REQUEST_FIELDS)}""",
+    "report_templates": "template_id bigint, assay_name string, content binary",
     "inbox_files": "file_path string, received_at timestamp, content binary",
 }

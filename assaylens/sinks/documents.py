@@ -1,139 +1,129 @@
-"""Word documents from a template with merge fields, one per row.
+"""Word documents from templates with merge fields, one per row.
 
-The template's XML becomes a Spark expression that splices in each row's values. Python tasks
-only zip the parts and write the file.
+Spark renders each row's values and table as XML. Python tasks splice that into the row's template
+and write the file.
 """
 
 import functools
-import io
-import re
-import zipfile
 from collections.abc import Iterator, Mapping, Sequence
-from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaylens import storage
 from assaylens.functions.text import xml_text
 from assaylens.operators.rows import spread
-from assaylens.sinks.text_files import publish_manifest
+from assaylens.sinks.text_files import EXPORTED, publish_manifest, read_manifest
+from assaylens.sinks.word import (
+    CLOSE_TEXT,
+    DAMAGE,
+    OPEN_TEXT,
+    TABLE_CAPTION,
+    Template,
+    read_document,
+)
 
-# The parts of a .docx archive by name.
-Template = Mapping[str, bytes]
+_INPUTS = ["template", "values", "table"]
+_TEXTS = pa.list_(pa.string())
+_OUTCOME = pa.schema({"fields": _TEXTS, "n_bytes": pa.int64(), "error": pa.string()})
+_CONTENT = pa.schema({"paragraphs": _TEXTS, "cells": pa.list_(_TEXTS)})
+_BORDERS = "top", "left", "bottom", "right", "insideH", "insideV"
 
-_TEXT_PART = re.compile(r"word/(?:document|header\d*|footer\d*)\.xml")
-# Word saves a field either as one element or as everything between two marks.
-_FIELD = re.compile(
-    r"(?P<element><w:fldSimple\b[^>]*?(?:/>|>.*?</w:fldSimple>))"
-    r'|<w:fldChar\b[^>]*"begin"[^>]*/>.*?<w:fldChar\b[^>]*"end"[^>]*/>',
-    re.DOTALL,
-)
-_INSTRUCTION = re.compile(r'w:instr="([^"]*)"|<w:instrText\b[^>]*>([^<]*)')
-_MERGE_FIELD = re.compile(r'\s*MERGEFIELD\s+(?:"|&quot;)?(\w+)')
-_STYLE = re.compile(r"<w:rPr>.*?</w:rPr>", re.DOTALL)
-_OPEN_TEXT = '<w:t xml:space="preserve">'
-
-# The fixed parts and namespaces of the smallest valid document (ECMA-376).
-_SCHEMAS = "http://schemas.openxmlformats.org"
-_CONTENT_TYPES = (
-    f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
-    '<Default Extension="rels"'
-    ' ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-    '<Override PartName="/word/document.xml" ContentType='
-    '"application/vnd.openxmlformats-officedocument.wordprocessingml.document.main+xml"/></Types>'
-)
-_RELATIONSHIPS = (
-    f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-    f'<Relationship Id="rId1" Type="{_SCHEMAS}/officeDocument/2006/relationships/officeDocument"'
-    ' Target="word/document.xml"/></Relationships>'
-)
 
+def _enclosed(opening: str, xml: Column, closing: str) -> Column:
+    return F.concat_ws("", F.lit(opening), xml, F.lit(closing))
+
+
+def _text(value: Column) -> Column:
+    """The content of a run. A line feed becomes a line break, and a carriage return nothing."""
+    escaped = F.replace(xml_text(value, replacement=""), F.lit("\r"))
+    broken = F.replace(escaped, F.lit("\n"), F.lit(f"{CLOSE_TEXT}<w:br/>{OPEN_TEXT}"))
+    return _enclosed(OPEN_TEXT, broken, CLOSE_TEXT)
+
+
+def merge_values(values: Mapping[str, Column]) -> Column:
+    """The `values` for `write_documents`, from what each merge field is to show."""
+    return F.map_from_arrays(F.lit(list(values)), F.array(*map(_text, values.values())))
+
+
+def merge_table(headings: Sequence[str], rows: Column) -> Column:
+    """A `table` for `write_documents`, from an array of arrays of text. Null gives no rows."""
+
+    def cell(value: Column) -> Column:
+        return _enclosed("<w:tc><w:p><w:r>", _text(value), "</w:r></w:p></w:tc>")
+
+    def row(values: Column) -> Column:
+        return _enclosed("<w:tr>", F.transform(values, cell), "</w:tr>")
+
+    borders = "".join(f'<w:{side} w:val="single" w:sz="4"/>' for side in _BORDERS)
+    opening = (
+        f'<w:tbl><w:tblPr><w:tblW w:w="5000" w:type="pct"/><w:tblBorders>{borders}</w:tblBorders>'
+        f'<w:tblCaption w:val="{TABLE_CAPTION}"/></w:tblPr>'
+        f"<w:tblGrid>{'<w:gridCol/>' * len(headings)}</w:tblGrid>"
+    )
+    lines = F.concat_ws("", row(F.lit(list(headings))), F.transform(rows, row))
+    # Word needs a paragraph between a table and the next one, or the end of a cell.
+    return _enclosed(opening, lines, "</w:tbl><w:p/>")
 
-def load_template(path: str) -> Template:
-    """Read a .docx file whose merge fields are named after columns."""
-    with zipfile.ZipFile(io.BytesIO(storage.read_bytes(path))) as archive:
-        return {name: archive.read(name) for name in archive.namelist()}
-
-
-def plain_template(paragraphs: Sequence[str]) -> Template:
-    """An unstyled template in which every `{name}` is a merge field."""
-    field = rf'</w:t></w:r><w:fldSimple w:instr="MERGEFIELD \1"/><w:r>{_OPEN_TEXT}'
-    texts = [re.sub(r"\{(\w+)\}", field, escape(paragraph)) for paragraph in paragraphs]
-    body = "".join(f"<w:p><w:r>{_OPEN_TEXT}{text}</w:t></w:r></w:p>" for text in texts)
-    parts = {
-        "[Content_Types].xml": _CONTENT_TYPES,
-        "_rels/.rels": _RELATIONSHIPS,
-        "word/document.xml": (
-            f'<w:document xmlns:w="{_SCHEMAS}/wordprocessingml/2006/main">'
-            f"<w:body>{body}</w:body></w:document>"
-        ),
-    }
-    declaration = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    return {name: (declaration + xml).encode() for name, xml in parts.items()}
-
-
-def _filled(xml: str, columns: Sequence[str]) -> Column:
-    """`xml` with each merge field replaced by its column. Other fields stay as they are."""
-    pieces, done = [], 0
-    for field in _FIELD.finditer(xml):
-        instruction = "".join(map("".join, _INSTRUCTION.findall(field[0])))
-        merge = _MERGE_FIELD.match(instruction)
-        if merge is None or merge[1] not in columns:
-            continue
-        opening, closing = _OPEN_TEXT, "</w:t>"
-        if field["element"]:
-            style = "".join(_STYLE.findall(field[0])[:1])
-            opening, closing = f"<w:r>{style}{opening}", f"{closing}</w:r>"
-        line_break = f"</w:t><w:br/>{_OPEN_TEXT}"
-        value = F.regexp_replace(xml_text(F.col(merge[1])), r"\r\n|[\r\n]", line_break)
-        pieces += [F.lit(xml[done : field.start()] + opening), value, F.lit(closing)]
-        done = field.end()
-    return F.concat(*pieces, F.lit(xml[done:]))
-
-
-def _zipped(parts: Mapping[str, bytes | str]) -> bytes:
-    """An archive without time stamps, so that the same values give the same bytes."""
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, content in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
-    return buffer.getvalue()
-
-
-def _write_archives(
-    folder: str, template: Template, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, errors = [], [None] * len(batch)
-        for i, document in enumerate(batch.select(["file_name", "parts"]).to_pylist()):
-            content = _zipped({**template, **dict(document["parts"])})
-            sizes.append(len(content))
-            try:
-                storage.write_bytes(f"{folder}/{document['file_name']}", content)
-            except OSError as error:
-                errors[i] = str(error)
-        yield (
-            batch.drop_columns("parts")
-            .append_column("n_bytes", pa.array(sizes, pa.int64()))
-            .append_column("error", pa.array(errors, pa.string()))
-        )
 
+def _extended(batch: pa.RecordBatch, rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    more = pa.RecordBatch.from_pylist(rows, schema)
+    return pa.record_batch([*batch.columns, *more.columns], [*batch.column_names, *schema.names])
 
-def write_documents(rows: DataFrame, template: Template, folder: str) -> DataFrame:
-    """Fill `template` from each row and save it in `folder` under the row's `file_name`.
 
-    Returns the manifest: the rows with `n_bytes`, `error` and `status`.
+def write_documents(
+    rows: DataFrame, folder: str, table_field: str, findings: Mapping[str, Column]
+) -> DataFrame:
+    """Save a document for each row in `folder`, under the row's `file_name`.
+
+    A row has the bytes of its `template`, its `values`, and a `table` or null. The table follows
+    the first paragraph with the `table_field`. Returns the manifest: the rows' other columns, the
+    `fields` of their templates, `n_bytes`, the `error` where there is no document, the `findings`
+    that are derived from those, and the `status`.
     """
     folder = storage.qualified(rows.sparkSession, folder)
-    names = [name for name in template if _TEXT_PART.fullmatch(name)]
-    filled = [_filled(template[name].decode(), rows.columns) for name in names]
-    documents = spread(rows, "file_name").withColumn(
-        "parts", F.map_from_arrays(F.lit(names), F.array(*filled))
-    )
-    outcomes = documents.mapInArrow(
-        functools.partial(_write_archives, folder, template),
-        f"{rows.schema.toDDL()}, n_bytes bigint, error string",
-    )
-    return publish_manifest(outcomes, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parsed = functools.lru_cache(maxsize=32)(Template)
+
+        def save(file_name: str, template: bytes | None, values: list, table: str | None) -> dict:
+            if template is None:
+                return {"error": "no template"}
+            try:
+                form = parsed(template, table_field)
+            except DAMAGE as error:
+                return {"error": f"unreadable template: {error}"}
+            content = form.filled(dict(values), table)
+            try:
+                storage.write_bytes(f"{folder}/{file_name}", content)
+            except OSError as error:
+                return {"error": str(error)}
+            return {"fields": form.fields, "n_bytes": len(content)}
+
+        for batch in batches:
+            outcomes = [save(**row) for row in batch.select(["file_name", *_INPUTS]).to_pylist()]
+            yield _extended(batch.drop_columns(_INPUTS), outcomes, _OUTCOME)
+
+    schema = f"{rows.drop(*_INPUTS).schema.toDDL()}, {from_arrow_schema(_OUTCOME).toDDL()}"
+    outcomes = spread(rows, "file_name").mapInArrow(write, schema)
+    return publish_manifest(outcomes.withColumns(dict(findings)), folder)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest, with the `paragraphs` and the table's `cells` of each exported document."""
+    folder, manifest = storage.qualified(spark, folder), read_manifest(spark, folder)
+
+    def content(file_name: str, status: str) -> dict:
+        if status != EXPORTED:
+            return {}
+        return dict(zip(_CONTENT.names, read_document(storage.read_bytes(f"{folder}/{file_name}"))))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = [content(**row) for row in batch.select(["file_name", "status"]).to_pylist()]
+            yield _extended(batch, contents, _CONTENT)
+
+    schema = f"{manifest.schema.toDDL()}, {from_arrow_schema(_CONTENT).toDDL()}"
+    return spread(manifest, "file_name").mapInArrow(read, schema)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylens.operators.rows import fingerprint
 from assaylens.schemas import TABLE_SCHEMAS
 
 
@@ -18,6 +19,12 @@ class LabTables:
         """A scan of the named table."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def version(self, *names: str) -> str:
+        """A short text that changes when a file of the named tables does. No file is opened."""
+        paths = [f"{self.folder}/{name}.parquet" for name in names]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return fingerprint(files.drop("content"))
+
     @property
     def mappings(self) -> DataFrame:
         """The hand-kept links from measurands to controls and assessment analytes."""
@@ -53,6 +60,11 @@ class LabTables:
         """The report documents that are wanted."""
         return self.read("report_requests")
 
+    @property
+    def report_templates(self) -> DataFrame:
+        """All editions of the Word templates, for single assays and in general."""
+        return self.read("report_templates")
+
     @property
     def inbox_files(self) -> DataFrame:
         """Delivered files, byte for byte, that are not loaded yet."""

@@ -37,13 +37,14 @@ _DEFAULTS = {
     "analyte_scrape": {"stat_name": "Standard Uncertainty", "scheme": "S", "eqa_analyte": "X"},
     "targets": {"assay": "A", "issued_on": date(2021, 1, 1)},
     "report_requests": {},
+    "report_templates": {},
     "inbox_files": {},
 }
 
 
 def arrow_table(name, rows):
     """An input table from dicts. Ids count up, and other omitted columns get a plain default."""
-    ids = "mapping_id", "result_id", "target_id", "request_id", "row_no"
+    ids = "mapping_id", "result_id", "target_id", "request_id", "template_id", "row_no"
     loaded = {"source_file": "file", "received_at": day(0), **_DEFAULTS[name]}
     filled = [{**dict.fromkeys(ids, i), **loaded, **row} for i, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(filled, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
