@@ -1,4 +1,4 @@
-"""The files that a review hands to people: summaries, grades, plot points and report documents.
+"""The files that a review hands to people: summaries, grades and plot points.
 
 The CSV exports return their manifest, which reports every assay as exported or failed. Running
 one again replaces the files that changed and leaves finished ones alone.
@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.functions import metrics
-from assaylens.functions.text import blank_if_null, csv_cell, safe_file_name, slug
+from assaylens.functions.text import csv_cell
+from assaylens.operators.joins import drop_matching, keep_matching, skew_join
 from assaylens.operators.ordered import nulls_last
-from assaylens.plans import bias_points, eqa, lot_sheets, qc, reports
+from assaylens.operators.rows import stack
+from assaylens.plans import bias_points, eqa, performance, qc
 from assaylens.plans.catalog import report_order
 from assaylens.plans.grades import eqa_coverage
-from assaylens.plans.performance import FIGURE_OF, GRADED_FIGURES, Evidence, performance_table
-from assaylens.sinks import documents
+from assaylens.plans.lot_sheets import Sheets
+from assaylens.plans.performance import FIGURE_OF, GRADED_FIGURES, Evidence
+from assaylens.schemas import MEASURAND
 from assaylens.sinks.clustered import read_clustered, write_clustered
 from assaylens.sinks.csv_files import csv_header, read_csv_files, write_csv_files
 from assaylens.sinks.store import Store
-from assaylens.sinks.text_files import FAILED, write_text_files
+from assaylens.sinks.text_files import FAILED, finished_files
+from assaylens.sinks.wide_files import write_wide_files
 from assaylens.storage import materialize, qualified, write_bytes
 
 QC_SUMMARY_LAYOUT = """
@@ -34,20 +38,14 @@ PERFORMANCE_LAYOUT = """
 COMBINED_LAYOUT = f"{PERFORMANCE_LAYOUT}, assay string"
 COMBINED_FILE = "combined.csv"
 
-_REPORT_TEXT = [
-    "{mu_doc_no}: {mu_doc_name}",
-    "This report gives the measurement uncertainty of {assay_name}.",
-    "The procedure is set out in {assay_sop_doc_no}: {assay_sop_name}.",
-    "{measurand_sentence}",
-    "Imprecision rests on internal quality control from {qc_start_date} to {qc_end_date}.",
-]
-
 
 def export_qc_summaries(
     lots: DataFrame, mappings: DataFrame, folder: str, min_count: int = qc.MIN_COUNT
 ) -> DataFrame:
-    """One file per assay with QC data: each lot beside the overall figures of its measurand."""
-    lots = materialize(lots)
+    """One file per assay with QC data: each lot beside the overall figures of its measurand.
+
+    `lots` is read several times, and so should be a stored table.
+    """
     overall = qc.for_assays_with_qc(qc.overall_figures(lots, mappings, min_count), lots)
     rows = qc.lots_beside(overall, lots, min_count)
     order = [*report_order(), *nulls_last(*qc.LOT_LINE, "cv_pct")]
@@ -56,20 +54,38 @@ def export_qc_summaries(
 
 def export_eqa_summaries(clean: DataFrame, mappings: DataFrame, folder: str) -> DataFrame:
     """One file of bias figures per assay, also for assays without any results."""
-    rows = eqa.eqa_summary(clean, mappings)
+    rows = materialize(eqa.eqa_summary(clean, mappings))
     return write_csv_files(rows, folder, EQA_SUMMARY_LAYOUT, "assay", report_order())
 
 
 def _graded_assays(evidence: Evidence, min_count: int) -> DataFrame:
-    return qc.for_assays_with_qc(performance_table(evidence, min_count), evidence.lots)
+    """The stored performance table of the assays with lots, which the totals tell."""
+    totals = materialize(performance.review_totals(evidence, min_count))
+    graded = performance.graded_with_limits(totals, evidence.mappings, evidence.targets)
+    with_lots = keep_matching(graded, totals.where(F.isnotnull("cv_count")), ["assay"])
+    return materialize(with_lots.select(*MEASURAND, *GRADED_FIGURES, "sort_order"))
 
 
 def export_performance_by_assay(
-    evidence: Evidence, folder: str, min_count: int = qc.MIN_COUNT
+    evidence: Evidence, folder: str, min_count: int = qc.MIN_COUNT, version: str | None = None
 ) -> DataFrame:
-    """One file of graded figures per assay with QC data."""
+    """One file of graded figures per assay with QC data.
+
+    Given a `version` that changes whenever the evidence does, a run computes only the assays that
+    no earlier run has finished.
+    """
+    version = version and f"{version}_{min_count}"
+    done = version and finished_files(evidence.lots.sparkSession, folder, "assay", version)
+    if done is not None:
+        lots, mappings, targets = (
+            drop_matching(rows, done, ["assay"])
+            for rows in (evidence.lots, evidence.mappings, evidence.targets)
+        )
+        evidence = Evidence(lots, eqa.results_feeding(evidence.clean, mappings), mappings, targets)
     rows = _graded_assays(evidence, min_count)
-    return write_csv_files(rows, folder, PERFORMANCE_LAYOUT, "assay", report_order())
+    return write_csv_files(
+        rows, folder, PERFORMANCE_LAYOUT, "assay", report_order(), skipped=done, version=version
+    )
 
 
 def describe_performance_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,29 +128,24 @@ def read_performance_combined(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("assay", "measurand", "line_no", *GRADED_FIGURES)
 
 
-def export_lot_sheets(
-    lots: DataFrame, mappings: DataFrame, folder: str, min_count: int = qc.MIN_COUNT
-) -> DataFrame:
-    """One wide file per assay; returns the sheets.
-
-    An assay in which two lines claim one cell gets no file and is failed in the manifest.
-    """
-    lots = materialize(lots)
-    assays = materialize(lot_sheets.sheet_assays(lots, min_count))
-    sheets = materialize(lot_sheets.lot_sheets(lots, mappings, assays, min_count))
-    error = F.format_string("cells claimed by more than one lot line: %d", "n_conflicts")
-    numbers = F.transform("cells", lambda cell: F.regexp_replace(blank_if_null(cell), r"\.0\z", ""))
-    write_text_files(
-        sheets,
-        folder,
-        key="assay",
-        order=["seq_no"],
-        file_name=safe_file_name(F.col("assay"), ".csv"),
-        header=F.concat_ws(",", F.lit("measurand"), F.transform("headers", csv_cell)),
-        line=F.concat_ws(",", csv_cell(F.col("measurand")), numbers),
-        refused=assays.where(F.col("n_conflicts") > 0).select("assay", error.alias("error")),
+def export_lot_sheets(sheets: Sheets, folder: str) -> DataFrame:
+    """One wide file per sheet. An assay in which two lines claim one cell is failed instead."""
+    headers = sheets.lines.where(F.col("seq_no") == 1).withColumns(
+        {"seq_no": F.lit(0), "measurand": F.lit("measurand")}
     )
-    return sheets
+    lines = sheets.lines.union(headers).withColumnRenamed("seq_no", "line_no")
+    number = F.regexp_replace(F.col("value").cast("string"), r"\.0\z", "")
+    cells = [
+        lines.withColumns({"column_no": F.lit(0), "text": csv_cell(F.col("measurand"))}),
+        lines.withColumn("column_no", F.col("n_columns") + 1),
+        sheets.columns.withColumns({"line_no": F.lit(0), "text": csv_cell(F.col("heading"))}),
+        skew_join(sheets.cells, sheets.lines, MEASURAND).withColumns(
+            {"line_no": F.col("seq_no"), "text": number}
+        ),
+    ]
+    error = F.format_string("cells claimed by more than one lot line: %d", "n_conflicts")
+    refused = sheets.refused.select("assay", error.alias("error"))
+    return write_wide_files(stack(cells), folder, "assay", refused)
 
 
 def export_assay_bias_points(clean: DataFrame, mappings: DataFrame, store: Store) -> None:
@@ -156,23 +167,3 @@ def export_scheme_bias_points(clean: DataFrame, store: Store) -> None:
 def read_bias_points(store: Store, name: str | None = None) -> DataFrame:
     """The stored points of the assay or scheme `name`, or all of them."""
     return read_clustered(store.snapshot(), "points", name)
-
-
-def render_report_documents(
-    requests: DataFrame, folder: str, template: documents.Template | None = None
-) -> DataFrame:
-    """One Word document per request, from a plain built-in text unless `template` is given.
-
-    The request's id is part of the file name, so equal document names never overwrite each other.
-    Returns the manifest, in which `complete` is false if a field had to stay blank.
-    """
-    fields = reports.report_fields(requests).drop("document_file")
-    complete = ~F.array_contains(F.array(*map(blank_if_null, map(F.col, fields.columns))), "")
-    file_name = F.format_string(
-        f"%s.%d{reports.DOCUMENT_EXTENSION}", slug(F.col("mu_doc_name")), "request_id"
-    )
-    return documents.write_documents(
-        fields.withColumns({"complete": complete, "file_name": file_name}),
-        template or documents.plain_template(_REPORT_TEXT),
-        folder,
-    )

@@ -2,7 +2,7 @@
 
 import functools
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from assaylens import storage
 from assaylens.jobs import exports, loads
 from assaylens.operators.rows import fingerprint
+from assaylens.plans.eqa import BIAS_LIMIT, RESULT_COLUMNS
 from assaylens.plans.performance import Evidence, gather_evidence
 from assaylens.plans.qc import MIN_COUNT
 from assaylens.sinks.store import Store
@@ -27,7 +28,7 @@ from assaylens.sources.deliveries import (
 DELIVERIES = [MAPPING_FILES, QC_WORKBOOKS, EQA_FILES, TARGET_WORKBOOKS]
 
 # A step returns the manifest of the files that it exported, if it has one.
-Step = Callable[[], DataFrame | None]
+Step = Callable[..., DataFrame | None]
 
 
 def delivery_store(spark: SparkSession, output: str, delivery: Delivery) -> Store:
@@ -35,50 +36,60 @@ def delivery_store(spark: SparkSession, output: str, delivery: Delivery) -> Stor
     return Store(spark, f"{output}/loaded/{delivery.folder_name}")
 
 
-def _input_version(inbox: str, min_count: int, exclusions: DataFrame | None) -> bytes:
-    """A digest of everything that the outputs depend on."""
-    settings = min_count, None if exclusions is None else fingerprint(exclusions)
-    digest = hashlib.sha256(repr(settings).encode())
+def _files_version(inbox: str) -> str:
+    """A digest of the names, sizes and times of the delivered files."""
+    digest = hashlib.sha256(inbox.encode())
     for delivery in DELIVERIES:
         for file in storage.list_files(f"{inbox}/{delivery.folder_name}", delivery.suffix):
-            digest.update(repr((file.path, file.size, file.mtime_ns)).encode())
-    return digest.hexdigest().encode()
+            digest.update(repr((delivery.folder_name, *file)).encode())
+    return digest.hexdigest()
 
 
-def _run_unfinished(
-    spark: SparkSession, output: str, version: bytes, steps: Mapping[str, Step]
-) -> None:
-    """Run side by side the steps that have not yet finished on this `version` of the input."""
+def _side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
 
-    def run(name: str) -> None:
-        marker = f"{output}/_finished/{name}"
-        if storage.holds(marker, version):
-            return
+
+def _unfinished(output: str, version: str, steps: Mapping[str, Step]) -> list[Step]:
+    """The steps that are not finished on this `version` of the input. They note when they are."""
+
+    def run(step: Step, marker: str, *arguments: Evidence) -> None:
         storage.write_bytes(marker, b"")
-        manifest = steps[name]()
+        manifest = step(*arguments)
         if manifest is None or manifest.where(F.col("status") == FAILED).isEmpty():
-            storage.write_bytes(marker, version)
+            storage.write_bytes(marker, version.encode())
+
+    markers = {f"{output}/_finished/{name}": step for name, step in steps.items()}
+    return [
+        functools.partial(run, step, marker)
+        for marker, step in markers.items()
+        if not storage.holds(marker, version.encode())
+    ]
 
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), name) for name in steps]
-    for step in running:
-        step.result()
 
+def _stored_evidence(
+    spark: SparkSession, output: str, exclusions: DataFrame | None, limit: float
+) -> Evidence:
+    """The delivered files, prepared once for all exports.
+
+    They make up one period and one edition, and so have no dates.
+    """
+
+    def loaded(delivery: Delivery, ids: str | None) -> DataFrame:
+        rows = loads.loaded_rows(delivery, delivery_store(spark, output, delivery))
+        return loads.with_load_ids(rows, ids) if ids else rows
 
-def _loaded_evidence(spark: SparkSession, output: str, exclusions: DataFrame | None) -> Evidence:
-    """The delivered files as tables. They make up one period and one edition, so have no dates."""
-    mappings, lines, results, targets = (
-        loads.loaded_rows(delivery, delivery_store(spark, output, delivery))
-        for delivery in DELIVERIES
-    )
+    kinds = zip(DELIVERIES, ["mapping_id", None, "result_id", "target_id"])
+    numbering = [functools.partial(loaded, *kind) for kind in kinds]
+    mappings, lines, results, targets = _side_by_side(spark, numbering)
     undated = F.lit(None).cast("date")
-    return gather_evidence(
-        lines.withColumn("period_end", undated),
-        loads.with_load_ids(results, "result_id"),
-        exclusions,
-        storage.materialize(loads.with_load_ids(mappings, "mapping_id")),
-        loads.with_load_ids(targets, "target_id").withColumn("issued_on", undated),
-    )
+    lines = lines.withColumn("period_end", undated)
+    targets = targets.withColumn("issued_on", undated)
+    evidence = gather_evidence(lines, results, exclusions, mappings, targets, limit=limit)
+    narrow = evidence._replace(clean=evidence.clean.select(*RESULT_COLUMNS))
+    storing = [functools.partial(storage.materialize, rows) for rows in narrow]
+    return Evidence(*_side_by_side(spark, storing))
 
 
 def run_review(
@@ -87,37 +98,40 @@ def run_review(
     output: str,
     min_count: int = MIN_COUNT,
     exclusions: DataFrame | None = None,
+    limit: float = BIAS_LIMIT,
 ) -> DataFrame:
     """Review the files in `inbox` and return the rows of the combined performance file.
 
     `inbox` holds the folders `mappings`, `qc`, `eqa` and `targets`. `output` receives
     `qc_summaries`, `eqa_summaries`, `bias_points` and `performance`, and under `loaded` the typed
-    rows and quarantines. Called again on the same input, it does only what is not finished.
+    rows and quarantines. Called again, it does only what is not finished: with other cut-offs or
+    exclusions it repeats the exports, and with other files the loading too.
     """
     inbox, output = storage.qualified(spark, inbox), storage.qualified(spark, output)
 
     def load(delivery: Delivery) -> None:
         loads.load_delivery(delivery, inbox, delivery_store(spark, output, delivery))
 
-    version = _input_version(inbox, min_count, exclusions)
+    files = _files_version(inbox)
     loading = {f"load_{kind.folder_name}": functools.partial(load, kind) for kind in DELIVERIES}
-    _run_unfinished(spark, output, version, loading)
+    _side_by_side(spark, _unfinished(output, files, loading))
 
-    evidence = _loaded_evidence(spark, output, exclusions)
-    lots, clean, mappings, _ = evidence
     exporting = {
-        "qc_summaries": lambda: exports.export_qc_summaries(
-            lots, mappings, f"{output}/qc_summaries", min_count
+        "qc_summaries": lambda evidence: exports.export_qc_summaries(
+            evidence.lots, evidence.mappings, f"{output}/qc_summaries", min_count
         ),
-        "eqa_summaries": lambda: exports.export_eqa_summaries(
-            clean, mappings, f"{output}/eqa_summaries"
+        "eqa_summaries": lambda evidence: exports.export_eqa_summaries(
+            evidence.clean, evidence.mappings, f"{output}/eqa_summaries"
         ),
-        "bias_points": lambda: exports.export_assay_bias_points(
-            clean, mappings, Store(spark, f"{output}/bias_points")
+        "bias_points": lambda evidence: exports.export_assay_bias_points(
+            evidence.clean, evidence.mappings, Store(spark, f"{output}/bias_points")
         ),
-        "performance": lambda: exports.export_performance_combined(
+        "performance": lambda evidence: exports.export_performance_combined(
             evidence, f"{output}/performance", min_count
         ),
     }
-    _run_unfinished(spark, output, version, exporting)
+    settings = min_count, float(limit), None if exclusions is None else fingerprint(exclusions)
+    if steps := _unfinished(output, f"{files} {settings}", exporting):
+        evidence = _stored_evidence(spark, output, exclusions, limit)
+        _side_by_side(spark, [functools.partial(step, evidence) for step in steps])
     return exports.read_performance_combined(spark, f"{output}/performance").drop("line_no")

@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylens.operators.joins import skew_join
 from assaylens.operators.ordered import nulls_last, numbered
 from assaylens.operators.rows import last_per_key
 from assaylens.schemas import MEASURAND, SERIES
@@ -73,7 +72,7 @@ def carry_to_ratios(
         F.posexplode(F.array("measurand", *OPERANDS)).alias("role", "source"),
     ).where(F.isnotnull("source"))
     sources = measured.withColumnRenamed("measurand", "source")
-    found = skew_join(asked, sources, ["assay", "source", *by], "left")
+    found = asked.join(sources, ["assay", "source", *by], "left")
 
     def figure(name: str) -> Column:
         own, *operands = (F.max(F.when(F.col("role") == role, F.col(name))) for role in range(3))

@@ -1,12 +1,14 @@
 """Wide sheets of an assay: measurands down, instruments and lots across, overall figures last."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylens.functions.numbers import round_scaled
-from assaylens.operators.joins import keep_matching, skew_join
-from assaylens.operators.ordered import numbered
-from assaylens.operators.rows import where_equal
+from assaylens.functions.numbers import rounded
+from assaylens.operators.joins import drop_matching, keep_matching, skew_join
+from assaylens.operators.ordered import running_total
+from assaylens.operators.rows import stack, where_equal
 from assaylens.plans import qc
 from assaylens.plans.catalog import measurand_catalog
 from assaylens.schemas import MEASURAND
@@ -20,13 +22,16 @@ def _sheet_lots(lots: DataFrame, min_count: int) -> DataFrame:
     return qc.large_lots(lots, min_count).fillna("", LOT)
 
 
+def _claimed_twice(lots: DataFrame) -> DataFrame:
+    return lots.groupBy(*MEASURAND, *LOT).count().where(F.col("count") > 1)
+
+
 def lot_conflicts(lots: DataFrame, min_count: int = qc.MIN_COUNT) -> DataFrame:
     """Lots that reach a measurand more than once, so that two lines claim one cell of its sheet."""
     cell, usable = [*MEASURAND, *LOT], _sheet_lots(lots, min_count)
     # Conflicts are rare, so the distinct counts are taken only where a plain count finds one.
-    claimed_twice = usable.groupBy(*cell).count().where(F.col("count") > 1)
     return (
-        keep_matching(usable, claimed_twice, cell)
+        keep_matching(usable, _claimed_twice(usable), cell)
         .groupBy(*cell)
         .agg(
             F.count("*").alias("n_rows"),
@@ -39,81 +44,125 @@ def lot_conflicts(lots: DataFrame, min_count: int = qc.MIN_COUNT) -> DataFrame:
     )
 
 
-def sheet_assays(lots: DataFrame, min_count: int = qc.MIN_COUNT) -> DataFrame:
-    """Every assay with lots, and the number of its cells that several lines claim."""
-    return (
-        lots.fillna("", LOT)
-        .groupBy(*MEASURAND, *LOT)
-        .agg(F.count_if(F.col("n") >= min_count).alias("n_rows"))
-        .groupBy("assay")
-        .agg(F.count_if(F.col("n_rows") > 1).alias("n_conflicts"))
-    )
+class Sheets(NamedTuple):
+    """Wide sheets in long form, so that no assay has to fit in a row or a task."""
+
+    # Per assay and `column_no` from 1: the `heading`.
+    columns: DataFrame
+    # Per measurand: its `seq_no`, and the `n_columns` of its sheet.
+    lines: DataFrame
+    # Per measurand and `column_no`: the `value`, unless it is missing.
+    cells: DataFrame
+    # The assays that have no sheet, with their `n_conflicts`.
+    refused: DataFrame
 
 
-def _blank_lots(n_lots: Column) -> Column:
-    return F.array_repeat(F.lit(None).cast("double"), (n_lots * len(LOT_STATISTICS)).cast("int"))
+def _places(first: Column, values: list[Column], name: str) -> Column:
+    """A row for each of `values`, with a `column_no` that counts from `first`."""
+    return F.inline(
+        F.array(
+            *(
+                F.struct((first + step).alias("column_no"), value.alias(name))
+                for step, value in enumerate(values)
+            )
+        )
+    )
 
 
-def _lot_cells(entries: Column, n_columns: Column) -> Column:
-    """Lay out a measurand's lots, sorted by `column_no`, with blanks for those that it lacks."""
+def lay_out(
+    lots: DataFrame, mappings: DataFrame, min_count: int = qc.MIN_COUNT, for_report: bool = True
+) -> Sheets:
+    """Give every lot of an assay four columns, named `<instrument>__<lot>__<statistic>`.
+
+    A sheet `for_report` is rounded, ends in the overall figures, and exists only if the assay has
+    lots. Otherwise every assay has one, with the figures as they are.
+    """
+    lots = materialize(lots)
+    refused = materialize(
+        _claimed_twice(_sheet_lots(lots, min_count))
+        .groupBy("assay")
+        .agg(F.count("*").alias("n_conflicts"))
+    )
+    usable = drop_matching(_sheet_lots(lots, min_count), refused, ["assay"])
+    mappings = drop_matching(mappings, refused, ["assay"])
+    if for_report:
+        mappings = qc.for_assays_with_qc(mappings, lots)
+
+    width = len(LOT_STATISTICS)
+    distinct_lots = materialize(usable.select("assay", *LOT).distinct())
+    placed = materialize(running_total(distinct_lots, ["assay"], LOT, F.lit(width), "n_columns"))
+    widths = placed.groupBy("assay").agg(F.max("n_columns").alias("n_columns"))
+    catalog = measurand_catalog(materialize(mappings)).select(*MEASURAND, "seq_no")
+    lines = materialize(skew_join(catalog, widths, ["assay"], "left").fillna(0, "n_columns"))
+
+    first, following = F.col("n_columns") - width + 1, F.col("n_columns") + 1
+    headings = [F.concat_ws("__", *LOT, F.lit(statistic)) for statistic in LOT_STATISTICS]
+    values = [F.col(statistic).cast("double") for statistic in LOT_STATISTICS]
+    columns = placed.select("assay", _places(first, headings, "heading"))
+    cells = skew_join(usable, placed, ["assay", *LOT])
+    cells = cells.select(*MEASURAND, _places(first, values, "value"))
+    if for_report:
+        headings = [F.lit(f"all_{figure}") for figure in qc.SUMMARY_FIGURES]
+        values = [F.col(figure).cast("double") for figure in qc.SUMMARY_FIGURES]
+        overall = qc.qc_summary(usable, mappings, min_count).join(lines, MEASURAND)
+        overall_cells = overall.select(*MEASURAND, _places(following, values, "value"))
+        cells = stack([cells.withColumns(rounded(2, "value")), materialize(overall_cells)])
+        assays = lines.where(F.col("seq_no") == 1)
+        columns = columns.union(assays.select("assay", _places(following, headings, "heading")))
+        lines = lines.withColumn("n_columns", F.col("n_columns") + len(headings))
+    return Sheets(columns, lines, cells.where(F.isnotnull("value")), refused)
+
+
+def _blanks(n: Column) -> Column:
+    return F.array_repeat(F.lit(None).cast("double"), n.cast("int"))
+
+
+def _padded(entries: Column, n_columns: Column) -> Column:
+    """Lay out a line's values, sorted by `column_no`, with blanks for those that it lacks."""
 
     def column_at(index: Column) -> Column:
         return F.zeroifnull(F.get(entries, index)["column_no"])
 
-    def padded(entry: Column, index: Column) -> Column:
-        return F.concat(_blank_lots(entry["column_no"] - column_at(index - 1) - 1), entry["cells"])
+    def after_gap(entry: Column, index: Column) -> Column:
+        gap = _blanks(entry["column_no"] - column_at(index - 1) - 1)
+        return F.array_append(gap, entry["value"])
 
-    filled = F.flatten(F.transform(entries, padded))
-    trailing = _blank_lots(n_columns - column_at(F.array_size(entries) - 1))
+    filled = F.flatten(F.transform(entries, after_gap))
+    trailing = _blanks(n_columns - column_at(F.array_size(entries) - 1))
     return F.coalesce(F.concat(filled, trailing), trailing)
 
 
-def lot_sheets(
-    lots: DataFrame, mappings: DataFrame, assays: DataFrame, min_count: int = qc.MIN_COUNT
-) -> DataFrame:
-    """The sheets of those `sheet_assays` that have no conflict, one row per measurand.
+def as_rows(sheets: Sheets) -> DataFrame:
+    """One row per measurand, with the `headers` and `cells` of its line as arrays.
 
-    Assays have different lots, so a row carries its `headers` and `cells` as arrays. These are as
-    wide as the sheet; for assays with very many lots use `qc_lot_summary_with_totals`.
+    These are as wide as the sheet. For an assay with very many lots, keep to the long form.
     """
-    sound = assays.where(F.col("n_conflicts") == 0)
-    lots = materialize(keep_matching(_sheet_lots(lots, min_count), sound, ["assay"]))
-    mappings = keep_matching(mappings, sound, ["assay"])
-
-    columns = lots.select("assay", *LOT).distinct()
-    names = F.array(*(F.concat_ws("__", *LOT, F.lit(statistic)) for statistic in LOT_STATISTICS))
-    layouts = columns.groupBy("assay").agg(
-        F.sort_array(F.collect_list(F.struct(*LOT, names.alias("names"))))["names"].alias("names")
-    )
-    cells = F.array(*(round_scaled(F.col(statistic), 2) for statistic in LOT_STATISTICS))
-    entry = F.struct("column_no", cells.alias("cells"))
-    entries = (
-        skew_join(lots, numbered(columns, ["assay"], LOT, "column_no"), ["assay", *LOT])
-        .groupBy(*MEASURAND)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
 
-    overall = [f"all_{figure}" for figure in qc.SUMMARY_FIGURES]
-    lot_headers = F.coalesce(F.flatten("names"), F.array())
-    lot_cells = _lot_cells(F.col("entries"), F.zeroifnull(F.array_size("names")))
+    def in_order(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("column_no", name)))
+
+    headers = sheets.columns.groupBy("assay").agg(in_order("heading")["heading"].alias("headers"))
+    entries = sheets.cells.groupBy(*MEASURAND).agg(in_order("value").alias("entries"))
     return (
-        measurand_catalog(mappings)
-        .join(qc.overall_figures(lots, mappings, min_count), MEASURAND)
-        .join(entries, MEASURAND, "left")
-        .transform(skew_join, layouts, ["assay"], "left")
+        sheets.lines.join(entries, MEASURAND, "left")
+        .transform(skew_join, headers, ["assay"], "left")
         .select(
             *MEASURAND,
             "seq_no",
-            F.concat(lot_headers, F.lit(overall)).alias("headers"),
-            F.concat(lot_cells, F.array(*overall)).alias("cells"),
+            F.coalesce("headers", F.array()).alias("headers"),
+            _padded(F.col("entries"), F.col("n_columns")).alias("cells"),
         )
     )
 
 
 def lot_sheet(
-    lots: DataFrame, mappings: DataFrame, assay: str, min_count: int = qc.MIN_COUNT
+    lots: DataFrame,
+    mappings: DataFrame,
+    assay: str,
+    min_count: int = qc.MIN_COUNT,
+    for_report: bool = True,
 ) -> DataFrame:
-    """One assay's sheet in report order, with a column `<instrument>__<lot>__<statistic>` each.
+    """One assay's sheet, as in `lay_out`, with real columns and in report order.
 
     Raises ValueError if two lines claim one cell.
     """
@@ -124,8 +173,7 @@ def lot_sheet(
             f"Lot {conflict.lot!r} on {conflict.instrument!r} reaches {conflict.measurand!r} "
             f"{conflict.n_rows} times"
         )
-    assays = mappings.select("assay", F.lit(0).alias("n_conflicts")).distinct()
-    sheet = materialize(lot_sheets(lots, mappings, assays, min_count))
+    sheet = materialize(as_rows(lay_out(lots, mappings, min_count, for_report)))
     headers = [header for row in sheet.select("headers").take(1) for header in row.headers]
     cells = [F.get("cells", index).alias(header) for index, header in enumerate(headers)]
     return sheet.orderBy("seq_no").select("measurand", *cells)

@@ -39,8 +39,9 @@ def gather_evidence(
     mappings: DataFrame,
     targets: DataFrame,
     assays: DataFrame | None = None,
+    limit: float = eqa.BIAS_LIMIT,
 ) -> Evidence:
-    """Prepare the raw tables for review.
+    """Prepare the raw tables for review, dropping results that are `limit` percent or more off.
 
     With `assays`, a frame of names, rows that feed none of them are dropped before any other work.
     """
@@ -49,8 +50,8 @@ def gather_evidence(
         targets = keep_matching(targets, assays, ["assay"])
         qc_report = qc.lines_feeding(qc_report, mappings)
         eqa_results = eqa.results_feeding(eqa_results, mappings)
-    lots, clean = qc.prepare_qc(qc_report, mappings), eqa.clean_results(eqa_results, exclusions)
-    return Evidence(lots, clean, mappings, targets)
+    clean = eqa.clean_results(eqa_results, exclusions, limit)
+    return Evidence(qc.prepare_qc(qc_report, mappings), clean, mappings, targets)
 
 
 def add_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +69,7 @@ def review_totals(
     usable_cv = F.when(F.col("n") >= min_count, F.col("cv_pct"))
     of_lots = evidence.lots.groupBy(*MEASURAND, *by).agg(*aggregates.cv_totals(usable_cv))
     of_series = eqa.series_totals(evidence.clean, by)
-    of_results = skew_join(of_series, series_links(evidence.mappings), SERIES)
+    of_results = of_series.join(series_links(evidence.mappings), SERIES)
     return add_totals(stack([of_lots, of_results]), by)
 
 

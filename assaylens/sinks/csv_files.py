@@ -24,11 +24,13 @@ def write_csv_files(
     key: str,
     order: Sequence[Column | str],
     file_name: Column | None = None,
+    skipped: DataFrame | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """Write one CSV per value of `key`, with the columns of the DDL string `layout`.
 
     Missing values are empty cells. Files are named after their key unless `file_name` says
-    otherwise. Returns the manifest.
+    otherwise. `skipped` and `version` are as in `write_text_files`. Returns the manifest.
     """
     cells = [
         (csv_cell if field.dataType == StringType() else blank_if_null)(F.col(field.name))
@@ -42,20 +44,27 @@ def write_csv_files(
         file_name=safe_file_name(F.col(key), ".csv") if file_name is None else file_name,
         header=F.lit(csv_header(layout)),
         line=F.concat_ws(",", *cells),
+        skipped=skipped,
+        version=version,
     )
 
 
-def read_csv_files(spark: SparkSession, folder: str, layout: str, key: str) -> DataFrame:
-    """The rows of the files last exported to `folder`, each with its `key` and `line_no`."""
+def exported_records(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """The records below the headers of the files last exported to `folder`, with their `key`."""
     exported = read_manifest(spark, folder).where(F.col("status") == EXPORTED)
-    values = [
-        F.get("fields", position).cast(field.dataType).alias(field.name)
-        for position, field in enumerate(StructType.fromDDL(layout))
-    ]
     return (
         read_csv_folder(spark, folder)
         .where(F.col("row_no") > 0)
         .withColumn("file_name", F.substring_index("file_path", "/", -1))
         .transform(skew_join, exported.select("file_name", key), ["file_name"])
-        .select(key, F.col("row_no").alias("line_no"), *values)
     )
+
+
+def read_csv_files(spark: SparkSession, folder: str, layout: str, key: str) -> DataFrame:
+    """The rows of the files last exported to `folder`, each with its `key` and `line_no`."""
+    values = [
+        F.get("fields", position).cast(field.dataType).alias(field.name)
+        for position, field in enumerate(StructType.fromDDL(layout))
+    ]
+    records = exported_records(spark, folder, key)
+    return records.select(key, F.col("row_no").alias("line_no"), *values)

@@ -1,8 +1,8 @@
 """One named text file per key, written by the executors.
 
-Lines are sorted and spooled in parallel, however many belong to one file. Putting a file together
-is then a plain copy of byte ranges. A file appears whole or not at all, and one that already has
-the right content is left alone, so running again both resumes and replaces.
+Lines are sorted in parallel, however many belong to one file. A task writes the files that it sees
+whole. It spools its parts of the others, which are then put together by copying byte ranges. A file
+appears whole or not at all, and one that already has the right content is left alone.
 
 Every run publishes a manifest with one row per file. Its `status` is 'exported', 'failed' (see
 `error`) or 'stale', for a file of an earlier run whose key has since disappeared. `rewritten`
@@ -10,14 +10,17 @@ tells whether this run had to write the file.
 """
 
 import functools
+import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaylens import storage
 from assaylens.operators.rows import spread, stack
@@ -26,65 +29,94 @@ from assaylens.sinks.store import Store
 EXPORTED, FAILED, STALE = "exported", "failed", "stale"
 
 _BLOCK_BYTES = 8 * 2**20
-_PIECES = """
-    key string, header string, task_no bigint, spool string, start bigint, n_bytes bigint,
-    n_lines bigint"""
-_OUTCOMES = "key string, file_name string, n_lines bigint, rewritten boolean, error string"
-
-
-def _spool_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's sorted lines to one spool file and tell where each key's piece lies."""
-    spool, pieces = f"{folder}/{uuid.uuid4().hex}", {}
-    place = {"task_no": TaskContext.get().partitionId(), "spool": spool}
-    with storage.publish_file(spool) as file:
+_FILE = {"key": pa.string(), "file_name": pa.string(), "n_lines": pa.int64()}
+_OUTCOME = _FILE | {"rewritten": pa.bool_(), "error": pa.string()}
+_RECEIPT = _FILE | {"size": pa.int64(), "mtime_ns": pa.int64()}
+_PLACE = {"task_no": pa.int64(), "start": pa.int64(), "n_bytes": pa.int64(), "spool": pa.string()}
+# A piece is a whole file with its outcome, or has a place in a spool.
+_PIECE = _OUTCOME | {"header": pa.string(), "place": pa.struct(_PLACE)}
+
+
+class _Destination(NamedTuple):
+    """The folder of the files and, if the input has a version, that of the receipts for them."""
+
+    folder: str
+    receipts: str | None
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, version: str | None) -> "_Destination":
+        folder = storage.qualified(spark, folder)
+        return cls(folder, version and f"{folder}/_finished/{version}")
+
+    def write(self, file: dict, n_bytes: int, body: Callable[[], Iterable[bytes]]) -> dict:
+        """Give a file its header and a `body` of `n_bytes`, and add the outcome to it."""
+        path, header = f"{self.folder}/{file['file_name']}", file["header"].encode()
+        try:
+            if storage.file_size(path) == len(header) + n_bytes:
+                with storage.open_file(path) as old:
+                    same_header = old.read(len(header)) == header
+                    if same_header and all(old.read(len(block)) == block for block in body()):
+                        return file | {"rewritten": False, "error": None}
+            with storage.publish_file(path) as new:
+                new.write(header)
+                new.writelines(body())
+        except OSError as error:
+            return file | {"rewritten": False, "error": str(error)}
+        return file | {"rewritten": True, "error": None}
+
+    def receipt(self, file: dict) -> dict | None:
+        """A file as it is now, unless it is gone."""
+        found = storage.find_file(f"{self.folder}/{file['file_name']}")
+        return found and {name: (file | found._asdict())[name] for name in _RECEIPT}
+
+    def sign_off(self, outcomes: Iterable[dict]) -> None:
+        """Leave a receipt for every file that is in place."""
+        if self.receipts:
+            lines = [json.dumps(self.receipt(file)) for file in outcomes if file["error"] is None]
+            storage.write_bytes(f"{self.receipts}/{uuid.uuid4().hex}", "\n".join(lines).encode())
+
+
+def _write_or_spool(
+    destination: _Destination, spools: str, ending: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Only the first and the last key of a sorted batch can have further lines elsewhere."""
+    own = {"task_no": TaskContext.get().partitionId(), "spool": f"{spools}/{uuid.uuid4().hex}"}
+    with storage.publish_file(own["spool"]) as spool:
         for batch in batches:
-            ends = pc.run_end_encode(batch["key"]).run_ends.to_pylist()
-            texts = pc.binary_join(pa.ListArray.from_arrays([0, *ends], batch["line"]), "\n")
-            for first, end, text in zip([0, *ends], ends, texts):
-                key, header = batch["key"][first].as_py(), batch["header"][first].as_py()
-                empty = {"start": file.tell(), "n_bytes": 0, "n_lines": 0}
-                piece = pieces.setdefault(key, {"key": key, "header": header, **place, **empty})
-                piece["n_bytes"] += file.write(text.as_buffer()) + file.write(b"\n")
-                piece["n_lines"] += end - first
-    if pieces:
-        yield pa.RecordBatch.from_pylist(list(pieces.values()))
-
-
-def _blocks(header: bytes, pieces: Sequence[dict]) -> Iterator[bytes]:
-    yield header
-    for piece in pieces:
-        end = piece["start"] + piece["n_bytes"]
-        with storage.open_file(piece["spool"]) as spool:
-            for offset in range(piece["start"], end, _BLOCK_BYTES):
+            bounds = [0, *pc.run_end_encode(batch["key"]).run_ends.to_pylist()]
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), ending)
+            files = batch.drop_columns("line").take(bounds[:-1]).to_pylist()
+            written, spooled = [], []
+            for file, first, end, text in zip(files, bounds, bounds[1:], texts):
+                body, file["n_lines"] = text.as_buffer().to_pybytes() + ending.encode(), end - first
+                if 0 < first and end < len(batch):
+                    written.append(destination.write(file, len(body), lambda: [body]))
+                else:
+                    place = own | {"start": spool.tell(), "n_bytes": spool.write(body)}
+                    spooled.append(file | {"place": place})
+            destination.sign_off(written)
+            yield pa.RecordBatch.from_pylist(written + spooled, pa.schema(_PIECE))
+
+
+def _spooled_blocks(places: Sequence[dict]) -> Iterator[bytes]:
+    for place in places:
+        end = place["start"] + place["n_bytes"]
+        with storage.open_file(place["spool"]) as spool:
+            for offset in range(place["start"], end, _BLOCK_BYTES):
                 yield spool.read_at(min(_BLOCK_BYTES, end - offset), offset)
 
 
-def _assemble_file(path: str, header: bytes, pieces: Sequence[dict]) -> bool:
-    """Give the file its content, and tell whether that took a write."""
-    if storage.file_size(path) == len(header) + sum(piece["n_bytes"] for piece in pieces):
-        with storage.open_file(path) as existing:
-            if all(existing.read(len(block)) == block for block in _blocks(header, pieces)):
-                return False
-    with storage.publish_file(path) as file:
-        for block in _blocks(header, pieces):
-            file.write(block)
-    return True
-
-
-def _assemble_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    destination: _Destination, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rewritten, errors = [False] * len(batch), [None] * len(batch)
-        for i, file in enumerate(batch.to_pylist()):
-            path, header = f"{folder}/{file['file_name']}", f"{file['header']}\n".encode()
-            try:
-                rewritten[i] = _assemble_file(path, header, file["pieces"])
-            except OSError as error:
-                errors[i] = str(error)
-        yield (
-            batch.select(["key", "file_name", "n_lines"])
-            .append_column("rewritten", pa.array(rewritten, pa.bool_()))
-            .append_column("error", pa.array(errors, pa.string()))
-        )
+        files = batch.to_pylist()
+        spooled = [file for file in files if file["places"]]
+        for file in spooled:
+            body = functools.partial(_spooled_blocks, file["places"])
+            file |= destination.write(file, sum(place["n_bytes"] for place in file["places"]), body)
+        destination.sign_off(spooled)
+        yield pa.RecordBatch.from_pylist(files, pa.schema(_OUTCOME))
 
 
 def _manifest_store(spark: SparkSession, folder: str) -> Store:
@@ -108,6 +140,24 @@ def publish_manifest(outcomes: DataFrame, folder: str) -> DataFrame:
         return revision.replace("files", files)
 
 
+def finished_files(spark: SparkSession, folder: str, key: str, version: str) -> DataFrame | None:
+    """The files that runs on this `version` of the input wrote, and that are untouched since.
+
+    Stopped runs count too. The result is None if no run got that far.
+    """
+    destination = _Destination.of(spark, folder, version)
+    if not storage.list_files(destination.receipts):
+        return None
+
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter([destination.receipt(file) == file for file in batch.to_pylist()])
+
+    schema = from_arrow_schema(pa.schema(_RECEIPT))
+    valid = spark.read.json(destination.receipts, schema).mapInArrow(untouched, schema)
+    return storage.materialize(valid.select(*_FILE).distinct().withColumnRenamed("key", key))
+
+
 def write_text_files(
     rows: DataFrame,
     folder: str,
@@ -117,33 +167,37 @@ def write_text_files(
     file_name: Column,
     header: Column,
     line: Column,
-    refused: DataFrame | None = None,
+    ending: str = "\n",
+    skipped: DataFrame | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """Write a `header` and each row's `line`, in `order`, to one file per value of `key`.
 
-    `file_name` may depend only on the key. `refused` lists keys that get no file, each with an
-    `error`, for the manifest. Returns the manifest.
+    `rows` is read twice, first for a sample of its order. `file_name` may depend only on the key.
+    `skipped` lists further keys for the manifest: refused ones with an `error`, or the
+    `finished_files` of the same `version`. Returns the manifest.
     """
-    folder = storage.qualified(rows.sparkSession, folder)
+    destination = _Destination.of(rows.sparkSession, folder, version)
+    columns = {"key": F.col(key), "file_name": file_name, "header": F.concat(header, F.lit(ending))}
     lines = (
         rows.repartitionByRange(key, *order)
         .sortWithinPartitions(key, *order)
-        .select(F.col(key).alias("key"), header.alias("header"), line.alias("line"))
+        .select(*(column.alias(name) for name, column in columns.items()), line.alias("line"))
     )
-    # A file has at most one piece per task.
-    in_order = F.sort_array(F.collect_list(F.struct("task_no", "spool", "start", "n_bytes")))
-    with storage.temporary_folder(rows.sparkSession, "spool") as spool_folder:
-        pieces = lines.mapInArrow(functools.partial(_spool_lines, spool_folder), _PIECES)
-        files = (
-            spread(pieces.withColumnRenamed("key", key), key)
-            .groupBy(key, "header")
-            .agg(in_order.alias("pieces"), F.sum("n_lines").alias("n_lines"))
-            .withColumn("file_name", file_name)
-            .withColumnRenamed(key, "key")
+    with storage.temporary_folder(rows.sparkSession, "spool") as spools:
+        first_pass = functools.partial(_write_or_spool, destination, spools, ending)
+        second_pass = functools.partial(_assemble, destination)
+        outcomes = (
+            spread(lines.mapInArrow(first_pass, from_arrow_schema(pa.schema(_PIECE))), "key")
+            .groupBy(*columns, "rewritten", "error")
+            .agg(
+                F.sort_array(F.collect_list("place")).alias("places"),
+                F.sum("n_lines").alias("n_lines"),
+            )
+            .mapInArrow(second_pass, from_arrow_schema(pa.schema(_OUTCOME)))
+            .withColumnRenamed("key", key)
         )
-        outcomes = files.mapInArrow(functools.partial(_assemble_files, folder), _OUTCOMES)
-        outcomes = outcomes.withColumnRenamed("key", key)
-        if refused is not None:
-            unwritten = refused.withColumns({"file_name": file_name, "rewritten": F.lit(False)})
+        if skipped is not None:
+            unwritten = skipped.withColumns({"file_name": file_name, "rewritten": F.lit(False)})
             outcomes = stack([outcomes, unwritten])
-        return publish_manifest(outcomes, folder)
+        return publish_manifest(outcomes, destination.folder)

@@ -1,6 +1,7 @@
 """The published files themselves, opened without Spark."""
 
-import zipfile
+import csv
+import itertools
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from assaylens.jobs import exports, loads, review
 from assaylens.queries import publishing
 from assaylens.queries.publishing_sql import PERFORMANCE_EXPORT_COMBINED
-from assaylens.sinks import documents
 from assaylens.sinks.csv_files import read_csv_files, write_csv_files
-from assaylens.sinks.store import Store
+from assaylens.sinks.store import Revision, Store
 from assaylens.sinks.text_files import read_manifest
-from assaylens.sources import deliveries
+from assaylens.sinks.wide_files import read_wide_files, write_wide_files
+from assaylens.sources import csv_records, deliveries
 from assaylens.sources.tables import LabTables
 from tests import example
 from tests.files import RESULT_HEADER, sheet_rows, workbook, write_files
@@ -56,6 +57,25 @@ def test_a_restart_writes_only_what_is_missing_or_outdated(spark, data_dir, tmp_
     assert rewritten == [("CSF", True), ("Plasma", False), ("Urine", True)]
 
 
+def test_a_restart_computes_only_the_unfinished_assays(spark, tmp_path, monkeypatch):
+    data_dir, folder = write_tables(tmp_path, **example.TABLES), str(tmp_path / "out")
+    with stopping(Revision, "publish"):
+        publishing.performance_export_by_assay(spark, data_dir, folder)
+    csv_files(folder)["Urine"].unlink()
+
+    computed = []
+
+    def noting(rows, *others, **named):
+        computed.append({assay for (assay,) in tuples(rows, "assay")})
+        return write_csv_files(rows, *others, **named)
+
+    monkeypatch.setattr(exports, "write_csv_files", noting)
+    assert publishing.performance_export_by_assay(spark, data_dir, folder).count() == 3
+    write_tables(tmp_path, **example.TABLES | {"targets": []})
+    publishing.performance_export_by_assay(spark, data_dir, folder)
+    assert computed == [{"Urine"}, {"CSF", "Plasma", "Urine"}]
+
+
 def test_the_manifest_reports_failed_and_stale_files(spark, tmp_path):
     def export(*keys):
         rows = spark.createDataFrame([(key, len(keys)) for key in keys], "key string, n int")
@@ -107,6 +127,37 @@ def test_a_conflict_fails_only_its_own_wide_sheet(spark, tmp_path):
     assert line == "Phe,12,50,4,8,12,4,8,16"
 
 
+def test_a_very_wide_file_is_written_by_many_tasks(spark, tmp_path, tiny_chunks):
+    cells = spark.range(3 * 1001).selectExpr(
+        "'hot' AS key",
+        "id DIV 1001 AS line_no",
+        "id % 1001 AS column_no",
+        "if(id % 1001 < 1000, string(id), NULL) AS text",
+    )
+    sparse = cells.where("line_no = 0 OR column_no % 50 = 0")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_wide_files(sparse, str(tmp_path), "key")
+    expected = [
+        [str(1001 * line + n) if line == 0 or n % 50 == 0 else "" for n in range(1000)]
+        for line in range(3)
+    ]
+    assert list(csv.reader(csv_files(tmp_path)["hot"].open())) == expected
+    read_back = tuples(read_wide_files(spark, str(tmp_path), "key", "label"))
+    assert len(read_back) == 38 and ("hot", "2002", 50, "50", "2052") in read_back
+
+
+def test_reviews_under_other_cut_offs_or_of_one_assay_never_mix(spark, data_dir, tmp_path):
+    whole = publishing.assay_review_sheets(spark, data_dir, str(tmp_path))
+    strict = publishing.assay_review_sheets(spark, data_dir, str(tmp_path), 15, 10, "Plasma")
+    assert len(list(tmp_path.glob("limit-*_min-count-*"))) == 2
+    for sheets, dropped, n_cells, bias in ((whole, [5], 8, 6), (strict, [3, 5], 4, 4)):
+        rows = tuples(sheets.where("assay = 'Plasma' AND measurand = 'Phe'").drop("assay"))
+        assert [row[2] for row in rows if row[0] == "dropped"] == dropped
+        assert sum(row[0] == "lots" for row in rows) == n_cells
+        assert [row[4] for row in rows if row[3] == "bias"] == [bias]
+    assert set(tuples(strict, "assay")) == {("Plasma",)}
+
+
 def test_points_of_one_assay_are_read_from_one_folder(spark, data_dir, tmp_path, capsys):
     publishing.assay_bias_points_export(spark, data_dir, str(tmp_path))
     store = Store(spark, str(tmp_path))
@@ -136,52 +187,6 @@ def test_a_huge_series_makes_a_small_plot(spark, tmp_path):
     assert plot.findall(".//{*}path")[1].get("d") == "M100 0h0M100 100h0M100 200h0"
 
 
-def paragraphs(path, part="word/document.xml"):
-    with zipfile.ZipFile(path) as archive:
-        root = ElementTree.fromstring(archive.read(part).replace(b"<w:br/>", b"<w:t>\n</w:t>"))
-    return ["".join(t.text or "" for t in p.findall(".//{*}t")) for p in root.findall(".//{*}p")]
-
-
-def test_every_request_gets_its_own_document(spark, tmp_path):
-    # Made-up requests with clashing, unsafe and missing names.
-    requests = [
-        {"mu_doc_no": "1", "mu_doc_name": "../Same", "measurand": "<a> & $1\nb\x01"},
-        {"mu_doc_no": "2", "mu_doc_name": "../Same", "measurand": "multiple"},
-        {},
-    ]
-    data_dir = write_tables(tmp_path, report_requests=requests)
-    manifest = publishing.report_documents_render(spark, data_dir, str(tmp_path))
-    names = ["Same.1.docx", "Same.2.docx", "unnamed.3.docx"]
-    assert tuples(manifest, "file_name", "status") == [(name, "exported") for name in names]
-    first, second, _ = (paragraphs(tmp_path / name) for name in names)
-    assert (first[0], first[3]) == ("1: ../Same", "The measurand is the <a> & $1\nb\ufffd")
-    assert second[3].endswith("following table:")
-
-
-def test_a_saved_template_keeps_its_other_fields_and_parts(spark, tmp_path):
-    def field(*instruction):
-        begin, middle, end = (
-            f'<w:r><w:fldChar w:fldCharType="{mark}"/></w:r>'
-            for mark in ("begin", "separate", "end")
-        )
-        runs = "".join(f"<w:r><w:instrText>{piece}</w:instrText></w:r>" for piece in instruction)
-        return f"<w:p>{begin}{runs}{middle}<w:r><w:t>shown</w:t></w:r>{end}</w:p>"
-
-    simple = '<w:fldSimple w:instr=" MERGEFIELD name "><w:r><w:t>shown</w:t></w:r></w:fldSimple>'
-    body = field(" MERGEFIELD na", r"me \* MERGEFORMAT") + field("PAGE")
-    with zipfile.ZipFile(tmp_path / "template.docx", "w") as archive:
-        archive.writestr("word/document.xml", f'<w:document xmlns:w="w">{body}</w:document>')
-        archive.writestr("word/header1.xml", f'<w:hdr xmlns:w="w"><w:p>{simple}</w:p></w:hdr>')
-        archive.writestr("word/media/logo.png", b"\x89PNG")
-
-    rows = spark.createDataFrame([("out.docx", "Sérum")], "file_name string, name string")
-    template = documents.load_template(str(tmp_path / "template.docx"))
-    documents.write_documents(rows, template, str(tmp_path))
-    assert paragraphs(tmp_path / "out.docx") == ["Sérum", "shown"]
-    assert paragraphs(tmp_path / "out.docx", "word/header1.xml") == ["Sérum"]
-    assert zipfile.ZipFile(tmp_path / "out.docx").read("word/media/logo.png") == b"\x89PNG"
-
-
 # A made-up delivery, with one result file sent twice and two damaged files.
 DELIVERY = {
     "mappings/m.csv": "Assay,Measurand,QC name,Scheme name,EQA analyte name,"
@@ -225,6 +230,18 @@ def test_the_full_review_resumes_and_notices_new_input(spark, tmp_path):
     assert (output / "performance/combined.csv").read_text() == combined
 
 
+@pytest.mark.parametrize("block_bytes", [10**9, 40])
+def test_the_full_review_takes_any_file_name_and_limit(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+    starts = itertools.cycle(["/_", "/.", "/10:30 "])
+    files = {name.replace("/", next(starts)): content for name, content in DELIVERY.items()}
+    inbox, output = write_files(tmp_path / "inbox", files), str(tmp_path / "output")
+    assert tuples(review.run_review(spark, inbox, output), "cv_pct", "bias_pct") == [(3, 4)]
+    with monkeypatch.context() as patch:
+        patch.delattr(loads, "load_delivery")
+        assert tuples(review.run_review(spark, inbox, output, limit=6), "bias_pct") == [(3,)]
+
+
 def test_the_full_review_of_the_sample_inbox_agrees_with_sql(spark, data_root, tmp_path):
     data_dir, output = f"{data_root}/sf0.01", str(tmp_path / "output")
     graded = publishing.full_review_from_files(spark, data_dir, output)
