@@ -4,21 +4,25 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from assaylens.jobs.review import run_review
 from assaylens.operators.rows import blank_nulls
+from assaylens.plans.lot_sheets import lot_sheet
+from assaylens.plans.qc import MIN_COUNT
 from assaylens.queries import (
     bias,
     data_quality,
     grading,
     imprecision,
+    inputs,
     learning,
     loading,
     monitoring,
     publishing,
 )
 from assaylens.session import build_session
+from assaylens.sources.tables import LabTables
 
 _QUERY_MODULES = grading, imprecision, bias, data_quality, loading, publishing, monitoring, learning
 
@@ -29,6 +33,7 @@ _PARAMETERS = {
     "output": (str, "folder for the files and stored tables"),
     "exclusions": (str, "Parquet table of specimens to set aside"),
     "min_count": (int, "fewest points that a lot must have"),
+    "limit": (float, "drop results that are this many percent or more off their target"),
     "assay": (str, "only this assay"),
     "scheme": (str, "only this scheme"),
     "analyte": (str, "only this analyte"),
@@ -47,10 +52,19 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _lot_sheet(
+    spark: SparkSession, data_dir: str, assay: str, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """One assay's lots side by side, unrounded and without overall figures."""
+    tables = LabTables(spark, data_dir)
+    lots = inputs.lots(tables, assay)
+    return lot_sheet(lots, tables.mappings, assay, min_count, for_report=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assaylens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in {"review": run_review, **all_queries()}.items():
+    for name, job in {"review": run_review, "lot_sheet": _lot_sheet, **all_queries()}.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)

@@ -1,11 +1,13 @@
 """Views of the performance review that tell where to act."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylens.functions import metrics
-from assaylens.functions.numbers import is_finite
-from assaylens.operators.rows import first_rows
+from assaylens.functions.numbers import is_finite, round_scaled
+from assaylens.operators.rows import first_rows, first_that_applies
 from assaylens.plans import performance
 from assaylens.plans.catalog import named
 from assaylens.plans.performance import FIGURE_OF, Evidence
@@ -13,6 +15,9 @@ from assaylens.plans.qc import MIN_COUNT
 from assaylens.schemas import MEASURAND
 from assaylens.storage import materialize
 
+# The least sigma that each level of control needs.
+CONTROL_LEVELS = {"relaxed": 6, "standard": 5, "strict": 4, "strictest": 3, "inadequate": -math.inf}
+
 
 def _by_metric(graded: DataFrame, *keys: str) -> DataFrame:
     """Three rows of `metric`, `value` and `grade` for each graded row."""
@@ -89,6 +94,24 @@ def worst_measurands(evidence: Evidence, n: int = 3, min_count: int = MIN_COUNT)
     )
 
 
+def sigma_metrics(evidence: Evidence, min_count: int = MIN_COUNT) -> DataFrame:
+    """How many CVs fit between each measurand's bias and its allowable error.
+
+    The fewer they are, the stricter the control rules that it needs: its `control_level`.
+    """
+    cv, bias, allowed = F.col("cv_pct"), F.col("bias_pct"), F.col("te_minimal")
+    usable = is_finite(cv) & is_finite(bias) & is_finite(allowed) & (cv > 0) & (allowed > 0)
+    sigma = F.when(usable, round_scaled(F.try_divide(allowed - F.abs(bias), cv), 2))
+    levels = {level: F.col("sigma") >= least for level, least in CONTROL_LEVELS.items()}
+    totals = performance.review_totals(evidence, min_count)
+    return (
+        performance.graded_with_limits(totals, evidence.mappings, evidence.targets)
+        .where(F.isnotnull("is_ratio"))
+        .select(*MEASURAND, cv, bias, allowed, sigma.alias("sigma"))
+        .withColumn("control_level", first_that_applies(levels))
+    )
+
+
 def eqa_coverage(mappings: DataFrame) -> DataFrame:
     """Whether each assay names any assessment analyte, with or without results."""
     has_analyte = F.count("eqa_analyte") > 0

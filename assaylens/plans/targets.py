@@ -1,13 +1,19 @@
-"""Performance limits: those in force now, and those in force on any day."""
+"""Performance limits: those in force now or on any day, and whether they fit the biology."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylens.functions.numbers import nan_to_null, round_scaled
-from assaylens.operators.rows import last_per_key
+from assaylens.functions import metrics
+from assaylens.functions.numbers import is_finite, nan_to_null, round_scaled
+from assaylens.operators.rows import first_that_applies, last_per_key
 from assaylens.plans.catalog import named
 from assaylens.schemas import LIMITS, MEASURAND
 
+# The share of the biological variation that each tier allows (Fraser and Petersen, 1999).
+_TIER_FACTORS = {"optimal": 0.25, "desirable": 0.5, "minimal": 0.75}
+# Limits are usually stated to one place, which is no disagreement.
+_ROUNDING_ALLOWANCE = 0.0501
+
 
 def _as_applied(targets: DataFrame) -> DataFrame:
     """Target rows with their limits rounded to one place, as they are used for grading."""
@@ -46,3 +52,33 @@ def limit_history(targets: DataFrame) -> DataFrame:
 def valid_on(day: Column) -> Column:
     """True for the row of `limit_history` that is in force on `day`."""
     return (F.col("valid_from") <= day) & (F.isnull("valid_to") | (day < F.col("valid_to")))
+
+
+def biological_check(targets: DataFrame) -> DataFrame:
+    """Every limit of every target row beside the one that its biological variation implies.
+
+    The CV limits need the variation within persons, and the others also that between persons.
+    """
+    variations = F.col("biol_cvi"), F.col("biol_cvg")
+    within, between = (F.when(is_finite(cv) & (cv > 0), cv) for cv in variations)
+    implied = {}
+    for tier, factor in _TIER_FACTORS.items():
+        cv, bias = factor * within, factor / 2 * metrics.combined_uncertainty(within, between)
+        total_error = bias + metrics.TOTAL_ERROR_Z * cv
+        implied |= {f"cv_{tier}": cv, f"bias_{tier}": bias, f"te_{tier}": total_error}
+    columns = [c for name in LIMITS for c in (F.lit(name), nan_to_null(name), implied[name])]
+    limits = F.stack(F.lit(len(LIMITS)), *columns)
+
+    stated, derived = F.col("stated_limit"), F.col("derived_limit")
+    status = {
+        "missing": stated.isNull(),
+        "agrees": F.abs(stated - derived) <= _ROUNDING_ALLOWANCE,
+        "stricter": stated < derived,
+        "looser": F.lit(True),
+    }
+    return (
+        targets.select("*", limits.alias("limit_name", "stated_limit", "derived_limit"))
+        .where(derived.isNotNull())
+        .withColumn("status", first_that_applies(status))
+        .select("target_id", "limit_name", *MEASURAND, stated, derived, "status")
+    )

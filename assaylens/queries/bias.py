@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylens.plans import bias_distribution, bias_points, bias_series, eqa, scrape, sensitivity
+from assaylens.plans import (
+    backtest,
+    bias_distribution,
+    bias_points,
+    bias_series,
+    eqa,
+    scrape,
+    sensitivity,
+)
+from assaylens.plans.eqa import BIAS_LIMIT
 from assaylens.queries import inputs
 from assaylens.sources.tables import LabTables
 
@@ -12,27 +21,29 @@ def eqa_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return eqa.eqa_bias(LabTables(spark, data_dir).eqa_results).select(*eqa.RESULT_COLUMNS)
 
 
-def eqa_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def eqa_clean(spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT) -> DataFrame:
     """The numeric results that are neither excluded by hand nor grossly off."""
-    return inputs.clean(LabTables(spark, data_dir)).select(*eqa.RESULT_COLUMNS)
+    return inputs.clean(LabTables(spark, data_dir), limit).select(*eqa.RESULT_COLUMNS)
 
 
-def eqa_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+def eqa_prepare(spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT) -> DataFrame:
     """Clean results under their measurands, plus unmapped results and unused mappings."""
     tables = LabTables(spark, data_dir)
-    return eqa.prepare_eqa(inputs.clean(tables), tables.mappings)
+    return eqa.prepare_eqa(inputs.clean(tables, limit), tables.mappings)
 
 
-def eqa_summary(spark: SparkSession, data_dir: str, assay: str | None = None) -> DataFrame:
+def eqa_summary(
+    spark: SparkSession, data_dir: str, assay: str | None = None, limit: float = BIAS_LIMIT
+) -> DataFrame:
     """The mean bias of every measurand and its uncertainty, ratios included."""
     tables = LabTables(spark, data_dir)
-    return eqa.eqa_summary(inputs.clean(tables), tables.mappings, assay)
+    return eqa.eqa_summary(inputs.clean(tables, limit), tables.mappings, assay)
 
 
-def eqa_outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def eqa_outlier_review(spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT) -> DataFrame:
     """Results that are 75 percent or more off, and whether each is dropped or kept."""
     tables = LabTables(spark, data_dir)
-    return eqa.outlier_review(tables.eqa_results, tables.eqa_exclusions)
+    return eqa.outlier_review(tables.eqa_results, tables.eqa_exclusions, limit=limit)
 
 
 def eqa_specimen_history(
@@ -104,3 +115,11 @@ def bias_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def bias_points_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 50 weighted points per series, for plots that stay readable."""
     return bias_points.sample_bias_points(eqa_clean(spark, data_dir))
+
+
+def uncertainty_backtest(
+    spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT
+) -> DataFrame:
+    """How many of each year's results fell within the bias and uncertainty stated beforehand."""
+    tables = LabTables(spark, data_dir)
+    return backtest.uncertainty_backtest(inputs.clean(tables, limit), tables.mappings)

@@ -197,3 +197,24 @@ FROM (
     SELECT eqa_analyte, list(bias_pct ORDER BY bias_pct) AS biases
     FROM ({CLEAN_RESULTS}) WHERE eqa_analyte IS NOT NULL GROUP BY ALL
 )"""
+
+_TESTED = f"""
+SELECT assay, measurand, year({utc("tested_at")}) AS scenario, bias_pct
+FROM ({NAMED_MAPPINGS}) JOIN ({CLEAN_RESULTS}) USING (scheme, eqa_analyte)
+WHERE tested_at IS NOT NULL"""
+_KNOWN_BEFORE = f"year({utc('tested_at')}) < scenario AND year({utc('received_at')}) < scenario"
+_PRIOR = eqa_summary_by_scenario(f"SELECT DISTINCT assay, scenario FROM ({_TESTED})", _KNOWN_BEFORE)
+
+UNCERTAINTY_BACKTEST = f"""
+WITH years AS (
+    SELECT assay, measurand, scenario, count(*) AS n_results, bias_mean, bias_expanded,
+        sum((round(abs(bias_pct - bias_mean) * 100) <= round(bias_expanded * 100))::INT) AS n_inside
+    FROM ({_TESTED}) JOIN ({_PRIOR}) USING (assay, measurand, scenario)
+    SEMI JOIN (FROM ({MEASURAND_CATALOG}) WHERE NOT is_ratio) USING (assay, measurand)
+    GROUP BY ALL
+)
+SELECT assay, measurand, scenario::INT AS test_year, n_results,
+    count(*) FILTER ({_KNOWN_BEFORE}) AS n_prior, bias_mean AS prior_bias,
+    bias_expanded AS prior_expanded, n_inside::BIGINT AS n_inside, n_inside / n_results AS coverage
+FROM years JOIN mappings USING (assay, measurand) JOIN ({CLEAN_RESULTS}) USING (scheme, eqa_analyte)
+GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylens.plans import accounting, audits, dependencies, eqa, validation
+from assaylens.plans import accounting, audits, dependencies, eqa, lineage, targets, validation
 from assaylens.queries import inputs
 from assaylens.sources.tables import LabTables
 
@@ -70,3 +70,14 @@ def specimen_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_assay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assays whose estimates rest on the same data and so belong in one review."""
     return dependencies.linked_assay_groups(LabTables(spark, data_dir).mappings)
+
+
+def review_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files behind every measurand's CV and bias, and how many rows each gives."""
+    tables = LabTables(spark, data_dir)
+    return lineage.review_lineage(tables.qc_report, inputs.clean(tables), tables.mappings)
+
+
+def targets_biological_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stated limit agrees with the biological variation that it should follow from."""
+    return targets.biological_check(LabTables(spark, data_dir).targets)

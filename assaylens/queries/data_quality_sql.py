@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in `data_quality`."""
 
-from assaylens.queries.bias_sql import BIAS_MEAN, EQA_BIAS
+from assaylens.queries.bias_sql import BIAS_MEAN, CLEAN_RESULTS, EQA_BIAS
 from assaylens.queries.imprecision_sql import REPORT_LINES
 from assaylens.queries.inputs_sql import (
     MEASURAND_CATALOG,
@@ -10,7 +10,7 @@ from assaylens.queries.inputs_sql import (
     number,
     untagged,
 )
-from assaylens.schemas import METRICS, REQUEST_FIELDS, TIERS
+from assaylens.schemas import LIMITS, METRICS, REQUEST_FIELDS, TIERS
 
 MAPPINGS_VALIDATE = f"""
 SELECT mapping_id, unnest(list_distinct(if(assay IS NULL OR measurand IS NULL, ['missing_key'], [
@@ -206,3 +206,42 @@ links AS (
 SELECT r.assay, min(other) AS group_name, count(DISTINCT other) AS group_size,
     count(DISTINCT (other, measurand)) AS group_measurands
 FROM reachable AS r JOIN uses ON uses.assay = r.other GROUP BY ALL"""
+
+REVIEW_LINEAGE = f"""
+WITH own AS (
+    SELECT assay, measurand AS source, 'cv' AS metric, row_id, source_file, received_at
+    FROM (
+        SELECT *, unnest([own_name, csf_name]) AS tagged
+        FROM (SELECT *, row_number() OVER () AS row_id FROM ({REPORT_LINES}))
+    ) AS line JOIN mappings AS m ON m.qc_name = line.tagged
+    WHERE mean BETWEEN {not_nan("range_lower")} AND {not_nan("range_upper")}
+        AND n >= 10 AND {not_nan("uom / mean")} IS NOT NULL
+    UNION ALL
+    SELECT assay, measurand, 'bias', result_id, source_file, received_at
+    FROM ({CLEAN_RESULTS}) JOIN mappings USING (scheme, eqa_analyte)
+)
+SELECT assay, measurand, metric, source_file, count(DISTINCT row_id) AS n_rows,
+    max(received_at) AS last_received
+FROM (
+    SELECT *, unnest(if(is_ratio, [ratio_numerator, ratio_denominator], [measurand])) AS source
+    FROM ({MEASURAND_CATALOG})
+) JOIN own USING (assay, source)
+GROUP BY ALL"""
+
+TARGETS_BIOLOGICAL_CHECK = f"""
+SELECT target_id, limit_name, assay, measurand, stated_limit,
+    CASE split_part(limit_name, '_', 1)
+        WHEN 'cv' THEN f * cvi
+        WHEN 'bias' THEN f / 2 * sqrt(cvi ** 2 + cvg ** 2)
+        ELSE f / 2 * sqrt(cvi ** 2 + cvg ** 2) + 1.65e0 * (f * cvi) END AS derived_limit,
+    CASE WHEN stated_limit IS NULL THEN 'missing'
+        WHEN abs(stated_limit - derived_limit) <= 0.0501 THEN 'agrees'
+        WHEN stated_limit < derived_limit THEN 'stricter' ELSE 'looser' END AS status
+FROM (
+    SELECT *, unnest({LIMITS}) AS limit_name, unnest({[0.25, 0.5, 0.75] * 3})::DOUBLE AS f,
+        unnest([{", ".join(map(not_nan, LIMITS))}]) AS stated_limit,
+        if(isfinite(biol_cvi) AND biol_cvi > 0, {not_nan("biol_cvi")}, NULL) AS cvi,
+        if(isfinite(biol_cvg) AND biol_cvg > 0, {not_nan("biol_cvg")}, NULL) AS cvg
+    FROM targets
+)
+WHERE derived_limit IS NOT NULL"""

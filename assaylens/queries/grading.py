@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylens.jobs import performance_store
 from assaylens.plans import catalog, grades, performance, targets
+from assaylens.plans.eqa import BIAS_LIMIT
 from assaylens.plans.qc import MIN_COUNT
 from assaylens.queries import bias, imprecision, inputs
 from assaylens.sources.tables import LabTables
@@ -31,10 +32,14 @@ def targets_history(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def performance_table(
-    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, assay: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    min_count: int = MIN_COUNT,
+    assay: str | None = None,
+    limit: float = BIAS_LIMIT,
 ) -> DataFrame:
     """The CV, bias and total error of every measurand, each with its grade."""
-    evidence = inputs.evidence(LabTables(spark, data_dir))
+    evidence = inputs.evidence(LabTables(spark, data_dir), limit=limit)
     return performance.performance_table(evidence, min_count, assay)
 
 
@@ -74,29 +79,36 @@ def performance_refresh(
     )
 
 
-def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_changes(spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT) -> DataFrame:
     """The grades that went up or down from one graded year to the next."""
-    evidence = inputs.evidence(LabTables(spark, data_dir))
+    evidence = inputs.evidence(LabTables(spark, data_dir), limit=limit)
     return grades.grade_changes(performance.performance_by_year(evidence))
 
 
-def grade_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_scorecard(spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT) -> DataFrame:
     """A tally of the grades of each assay and of the whole network."""
-    return grades.grade_scorecard(performance_table(spark, data_dir))
+    return grades.grade_scorecard(performance_table(spark, data_dir, limit=limit))
 
 
-def worst_measurands(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_measurands(spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT) -> DataFrame:
     """The three measurands per assay that come closest to, or furthest past, their error limit."""
-    return grades.worst_measurands(inputs.evidence(LabTables(spark, data_dir)))
+    return grades.worst_measurands(inputs.evidence(LabTables(spark, data_dir), limit=limit))
 
 
-def assay_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def assay_coverage(spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT) -> DataFrame:
     """Which evidence each assay has, and for how many of its measurands."""
-    return grades.assay_coverage(inputs.evidence(LabTables(spark, data_dir)))
+    return grades.assay_coverage(inputs.evidence(LabTables(spark, data_dir), limit=limit))
 
 
-def uncertainty_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncertainty_budget(spark: SparkSession, data_dir: str, limit: float = BIAS_LIMIT) -> DataFrame:
     """The overall uncertainty of each measurand, and how much of it is imprecision."""
     return grades.uncertainty_budget(
-        imprecision.qc_summary(spark, data_dir), bias.eqa_summary(spark, data_dir)
+        imprecision.qc_summary(spark, data_dir), bias.eqa_summary(spark, data_dir, limit=limit)
     )
+
+
+def sigma_metrics(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, limit: float = BIAS_LIMIT
+) -> DataFrame:
+    """Each measurand's room for error in multiples of its CV, and how strictly to control it."""
+    return grades.sigma_metrics(inputs.evidence(LabTables(spark, data_dir), limit=limit), min_count)

@@ -8,6 +8,7 @@ from assaylens.queries.inputs_sql import (
     TARGETS_CURRENT,
     TARGETS_HISTORY,
     grade,
+    rounded,
     utc,
 )
 
@@ -99,3 +100,13 @@ SELECT assay, measurand, cv_pct, bias_combined,
         AS imprecision_share,
     abs(bias_mean) > bias_expanded AS bias_significant
 FROM ({QC_SUMMARY}) JOIN ({EQA_SUMMARY}) USING (assay, measurand)"""
+
+SIGMA_METRICS = f"""
+SELECT assay, measurand, cv_pct, bias_pct, te_minimal,
+    if(isfinite(cv_pct + bias_pct + te_minimal) AND cv_pct > 0 AND te_minimal > 0,
+        {rounded("(te_minimal - abs(bias_pct)) / cv_pct", 2)}, NULL) AS sigma,
+    CASE WHEN sigma >= 6 THEN 'relaxed' WHEN sigma >= 5 THEN 'standard'
+        WHEN sigma >= 4 THEN 'strict' WHEN sigma >= 3 THEN 'strictest'
+        WHEN sigma < 3 THEN 'inadequate' END AS control_level
+FROM ({MEASURAND_CATALOG}) JOIN ({PERFORMANCE_TABLE}) USING (assay, measurand)
+LEFT JOIN ({TARGETS_CURRENT}) USING (assay, measurand)"""

@@ -12,6 +12,8 @@ from assaylens.sources.folders import unpack_files
 from assaylens.sources.tables import LabTables
 from assaylens.storage import scratch_folder
 
+EVIDENCE_TABLES = "qc_report", "eqa_results", "eqa_exclusions", "mappings", "targets"
+
 
 def lots(tables: LabTables, assay: str | None = None) -> DataFrame:
     """The prepared lots of one assay, or of all."""
@@ -21,21 +23,16 @@ def lots(tables: LabTables, assay: str | None = None) -> DataFrame:
     return qc.prepare_qc(qc.lines_feeding(tables.qc_report, mappings), mappings)
 
 
-def clean(tables: LabTables) -> DataFrame:
+def clean(tables: LabTables, limit: float = eqa.BIAS_LIMIT) -> DataFrame:
     """The assessment results that count towards a bias."""
-    return eqa.clean_results(tables.eqa_results, tables.eqa_exclusions)
+    return eqa.clean_results(tables.eqa_results, tables.eqa_exclusions, limit)
 
 
-def evidence(tables: LabTables, assays: DataFrame | None = None) -> Evidence:
+def evidence(
+    tables: LabTables, assays: DataFrame | None = None, limit: float = eqa.BIAS_LIMIT
+) -> Evidence:
     """All that a review of `assays`, by default of every assay, rests on."""
-    return gather_evidence(
-        tables.qc_report,
-        tables.eqa_results,
-        tables.eqa_exclusions,
-        tables.mappings,
-        tables.targets,
-        assays,
-    )
+    return gather_evidence(*map(tables.read, EVIDENCE_TABLES), assays, limit)
 
 
 def delivered_files(tables: LabTables, *kinds: Delivery) -> DataFrame:

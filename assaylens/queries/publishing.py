@@ -3,28 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylens.jobs import exports, plots, review
+from assaylens.jobs import exports, plots, report_documents, review, review_sheets
 from assaylens.operators.rows import fingerprint
-from assaylens.plans import bias_points, eqa, reports
+from assaylens.plans import bias_points, eqa, lot_sheets, reports
+from assaylens.plans.eqa import BIAS_LIMIT
 from assaylens.plans.qc import MIN_COUNT
 from assaylens.queries import inputs
 from assaylens.schemas import MEASURAND
 from assaylens.sinks.csv_files import read_csv_files
-from assaylens.sinks.documents import load_template
 from assaylens.sources.folders import unpack_files
 from assaylens.sources.tables import LabTables
+from assaylens.storage import materialize, read_bytes
 
 
 def full_review_from_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_count: int = MIN_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_count: int = MIN_COUNT,
+    limit: float = BIAS_LIMIT,
 ) -> DataFrame:
     """Review the delivered files on their own, write every export and return the grades."""
     tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
     files = inputs.delivered_files(tables, *review.DELIVERIES)
-    # The same delivery lands in the same place, so that a stopped review recognises its input.
-    inbox = f"{folder}/inbox/{fingerprint(files.select('file_path', F.xxhash64('content')))}"
+    # The same names land in the same place, where only changed files are written again.
+    inbox = f"{folder}/inbox/{fingerprint(files.select('file_path'))}"
     unpack_files(files, inbox)
-    return review.run_review(spark, inbox, folder, min_count, tables.eqa_exclusions)
+    return review.run_review(spark, inbox, folder, min_count, tables.eqa_exclusions, limit=limit)
 
 
 def qc_summary_export(
@@ -32,7 +37,8 @@ def qc_summary_export(
 ) -> DataFrame:
     """Write each assay's lots and overall imprecision to a CSV of its own."""
     tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
-    exports.export_qc_summaries(inputs.lots(tables), tables.mappings, folder, min_count)
+    lots = materialize(inputs.lots(tables))
+    exports.export_qc_summaries(lots, tables.mappings, folder, min_count)
     return read_csv_files(spark, folder, exports.QC_SUMMARY_LAYOUT, "assay").drop("line_no")
 
 
@@ -41,69 +47,106 @@ def qc_lot_pivot(
 ) -> DataFrame:
     """Write each assay's lots side by side to a wide CSV of its own."""
     tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
-    return exports.export_lot_sheets(inputs.lots(tables), tables.mappings, folder, min_count)
+    sheets = lot_sheets.lay_out(inputs.lots(tables), tables.mappings, min_count)
+    exports.export_lot_sheets(sheets, folder)
+    return lot_sheets.as_rows(sheets)
+
+
+def assay_review_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_count: int = MIN_COUNT,
+    limit: float = eqa.REVIEW_LIMIT,
+    assay: str | None = None,
+) -> DataFrame:
+    """Write each assay's lots, dropped results and grades under the analyst's own cut-offs."""
+    tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
+    chosen = review_sheets.Review(limit, min_count, assay)
+    review_sheets.write_review_sheets(*map(tables.read, inputs.EVIDENCE_TABLES), folder, chosen)
+    return review_sheets.read_review_sheets(spark, folder, chosen)
 
 
-def eqa_summary_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def eqa_summary_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: float = BIAS_LIMIT
+) -> DataFrame:
     """Write each assay's bias figures to a CSV of its own."""
     tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
-    exports.export_eqa_summaries(inputs.clean(tables), tables.mappings, folder)
+    exports.export_eqa_summaries(inputs.clean(tables, limit), tables.mappings, folder)
     return read_csv_files(spark, folder, exports.EQA_SUMMARY_LAYOUT, "assay").select(
         *MEASURAND, F.col("line_no").cast("int"), "n_specimens", *eqa.SUMMARY_FIGURES
     )
 
 
 def performance_export_combined(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_count: int = MIN_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_count: int = MIN_COUNT,
+    limit: float = BIAS_LIMIT,
 ) -> DataFrame:
     """Write the grades of all assays with QC data to a single CSV."""
     tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
-    exports.export_performance_combined(inputs.evidence(tables), folder, min_count)
+    exports.export_performance_combined(inputs.evidence(tables, limit=limit), folder, min_count)
     return exports.read_performance_combined(spark, folder)
 
 
 def performance_export_by_assay(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_count: int = MIN_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_count: int = MIN_COUNT,
+    limit: float = BIAS_LIMIT,
 ) -> DataFrame:
     """Write each assay's grades to a CSV of its own, and describe the files."""
     tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
-    exports.export_performance_by_assay(inputs.evidence(tables), folder, min_count)
+    version = f"{tables.version(*inputs.EVIDENCE_TABLES)}_{float(limit)}"
+    evidence = inputs.evidence(tables, limit=limit)
+    exports.export_performance_by_assay(evidence, folder, min_count, version)
     return exports.describe_performance_files(spark, folder)
 
 
 def assay_bias_points_export(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: float = BIAS_LIMIT
 ) -> DataFrame:
     """Store the points of every assay's bias plot, with a panel per measurand."""
     tables, store = LabTables(spark, data_dir), inputs.output_store(spark, output)
-    exports.export_assay_bias_points(inputs.clean(tables), tables.mappings, store)
+    exports.export_assay_bias_points(inputs.clean(tables, limit), tables.mappings, store)
     return exports.read_bias_points(store)
 
 
 def scheme_bias_points_export(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: float = BIAS_LIMIT
 ) -> DataFrame:
     """Store the points and axes of every scheme's bias plot, with a panel per analyte."""
     store = inputs.output_store(spark, output)
-    exports.export_scheme_bias_points(inputs.clean(LabTables(spark, data_dir)), store)
+    exports.export_scheme_bias_points(inputs.clean(LabTables(spark, data_dir), limit), store)
     return exports.read_bias_points(store)
 
 
 def assay_bias_plots_render(
-    spark: SparkSession, data_dir: str, output: str | None = None, assay: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    assay: str | None = None,
+    limit: float = BIAS_LIMIT,
 ) -> DataFrame:
     """Draw each assay's bias against target to an SVG file, and list the files."""
     tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
-    points = bias_points.assay_bias_points(inputs.clean(tables), tables.mappings, assay)
+    points = bias_points.assay_bias_points(inputs.clean(tables, limit), tables.mappings, assay)
     return plots.render_bias_plots(points, "assay", "measurand", folder)
 
 
 def scheme_bias_plots_render(
-    spark: SparkSession, data_dir: str, output: str | None = None, scheme: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scheme: str | None = None,
+    limit: float = BIAS_LIMIT,
 ) -> DataFrame:
     """Draw each scheme's bias against target to an SVG file, and list the files."""
     tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
-    points = bias_points.scheme_bias_points(inputs.clean(tables), scheme)
+    points = bias_points.scheme_bias_points(inputs.clean(tables, limit), scheme)
     return plots.render_bias_plots(points, "scheme", "eqa_analyte", folder)
 
 
@@ -122,9 +165,20 @@ def report_measurand_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_documents_render(
     spark: SparkSession, data_dir: str, output: str | None = None, template: str | None = None
 ) -> DataFrame:
-    """Write a Word document for every request, optionally from a .docx `template`."""
-    return exports.render_report_documents(
-        LabTables(spark, data_dir).report_requests,
-        inputs.output_folder(spark, output),
-        load_template(template) if template else None,
+    """Write a Word document for every request, all from one .docx `template` or a plain text."""
+    tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
+    templates = report_documents.general_template(spark, read_bytes(template) if template else None)
+    return report_documents.render_reports(
+        tables.report_requests, templates, inputs.lots(tables), tables.mappings, folder
     )
+
+
+def report_documents_with_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write every requested report from its assay's own template, and tell what each one says."""
+    tables, folder = LabTables(spark, data_dir), inputs.output_folder(spark, output)
+    requests, templates = tables.report_requests, tables.report_templates
+    lots = inputs.lots(tables)
+    report_documents.render_reports(requests, templates, lots, tables.mappings, folder)
+    return report_documents.read_reports(spark, folder)

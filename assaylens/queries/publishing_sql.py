@@ -1,15 +1,16 @@
 """DuckDB SQL for the queries in `publishing`: what their files must hold."""
 
-from assaylens.queries.bias_sql import EQA_PREPARE, EQA_SUMMARY, SERIES_RESULTS
+from assaylens.queries.bias_sql import EQA_OUTLIER_REVIEW, EQA_PREPARE, EQA_SUMMARY, SERIES_RESULTS
 from assaylens.queries.grading_sql import PERFORMANCE_TABLE
 from assaylens.queries.imprecision_sql import (
+    LARGE_LOTS,
     QC_LOT_CONFLICTS,
     QC_LOT_SUMMARY_WITH_TOTALS,
     QC_PREPARE,
     QC_SUMMARY,
     qc_summary_by_scenario,
 )
-from assaylens.queries.inputs_sql import MEASURAND_CATALOG, day_first
+from assaylens.queries.inputs_sql import MEASURAND_CATALOG, NAMED_MAPPINGS, day_first
 
 _HAS_QC = f"assay IN (SELECT assay FROM ({QC_PREPARE}))"
 
@@ -90,3 +91,29 @@ SELECT scenario AS request_id, mu_doc_no, assay, measurand, seq_no,
     coalesce(first_day <= last_day, false) AS period_ok, n, cv_pct, expanded_uncertainty
 FROM ({qc_summary_by_scenario(_PERIODS, "n >= 10 AND period_end BETWEEN first_day AND last_day")})
 JOIN ({_PERIODS}) USING (scenario, assay)"""
+
+ASSAY_REVIEW_SHEETS = f"""
+WITH lots AS (
+    SELECT * REPLACE (coalesce(instrument, '') AS instrument, coalesce(lot, '') AS lot)
+    FROM ({LARGE_LOTS}) WHERE assay NOT IN (SELECT assay FROM ({QC_LOT_CONFLICTS}))
+), cells AS (
+    SELECT assay, measurand, 4 * (lot_no - 1) + unnest([1, 2, 3, 4]) AS item_no,
+        instrument || '__' || lot || '__' || unnest(['n', 'mean', 'uom', 'cv_pct']) AS item,
+        unnest([n, mean, uom, cv_pct]) AS value
+    FROM (
+        FROM lots SELECT *, dense_rank() OVER (PARTITION BY assay ORDER BY instrument, lot) lot_no
+    )
+), outliers AS MATERIALIZED (
+    {EQA_OUTLIER_REVIEW}
+), graded AS (
+    WITH eqa_results AS (FROM eqa_results ANTI JOIN outliers USING (result_id)) {PERFORMANCE_TABLE}
+)
+SELECT assay, 'lots' AS sheet, measurand, item_no, item, value, NULL AS grade
+FROM cells WHERE value IS NOT NULL
+UNION ALL
+SELECT DISTINCT assay, 'dropped', measurand, result_id, specimen, bias_pct, NULL
+FROM outliers JOIN ({NAMED_MAPPINGS}) USING (scheme, eqa_analyte)
+UNION ALL
+SELECT assay, 'grades', measurand, unnest([1, 2, 3]), unnest(['cv', 'bias', 'te']),
+    unnest([cv_pct, bias_pct, total_error]), unnest([cv_grade, bias_grade, te_grade])
+FROM graded WHERE assay IN (SELECT assay FROM ({NAMED_MAPPINGS}))"""

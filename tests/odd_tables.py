@@ -104,6 +104,10 @@ def odd_tables(seed):
             **{name: mostly(usual * (i + 1), ODD_DOUBLES, 0.05) for i, name in enumerate(LIMITS)},
         }
 
+    def variation(n):
+        values = [9.0, 15.84, *ODD_DOUBLES]
+        return {"biol_cvi": values[n % 7], "biol_cvg": values[n // 7 % 7]}
+
     def request():
         return {
             "mu_doc_no": mostly("007", ["", None]),
@@ -137,6 +141,6 @@ def odd_tables(seed):
         "eqa_results": rows(900, result),
         "eqa_exclusions": rows(20, exclusion),
         "analyte_scrape": rows(300, scraped),
-        "targets": rows(140, target),
+        "targets": [row | variation(n) for n, row in enumerate(rows(140, target))],
         "report_requests": rows(40, request),
     }

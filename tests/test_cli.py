@@ -13,6 +13,22 @@ def test_a_query_takes_its_parameters_and_saves_its_rows(spark, tmp_path):
     assert tuples(spark.read.parquet(saved), "assay", "n", "cv_pct") == [("CSF", 20, 3)]
 
 
+def test_the_outlier_limit_reaches_the_grades(spark, tmp_path):
+    data_dir, saved = write_tables(tmp_path, **example.TABLES), str(tmp_path / "saved")
+    cli.main(["performance_table", data_dir, "--assay", "Plasma", "--limit", "10", "--save", saved])
+    biases = dict(tuples(spark.read.parquet(saved), "measurand", "bias_pct"))
+    assert (biases["Phe"], biases["Met"]) == (4, None)
+
+
+def test_one_assays_lots_are_laid_out_unrounded_and_without_totals(spark, tmp_path):
+    mappings = [{"measurand": "m", "qc_name": "C"}, {"measurand": "unmeasured"}]
+    data_dir = write_tables(tmp_path, mappings=mappings, qc_report=[{"mean": 123.456}])
+    cli.main(["lot_sheet", data_dir, "A", "--save", str(tmp_path / "saved")])
+    sheet = spark.read.parquet(str(tmp_path / "saved"))
+    assert sheet.columns == ["measurand", "I__L__n", "I__L__mean", "I__L__uom", "I__L__cv_pct"]
+    assert tuples(sheet) == [("m", 20, 123.456, 5, 4.05), ("unmeasured", *[None] * 4)]
+
+
 def test_missing_values_are_shown_as_blanks(spark, tmp_path, capsys):
     cli.main(["measurand_catalog", write_tables(tmp_path, **example.TABLES)])
     shown = capsys.readouterr().out
