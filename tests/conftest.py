@@ -20,7 +20,7 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several sizes."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables")
 
 
 @pytest.fixture
