@@ -3,10 +3,12 @@
 import itertools
 import os
 import string
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,6 +17,8 @@ from assaylens.storage import read_bytes
 
 # Text to encode at a time. Each batch costs one pass over the cached words.
 ENCODE_BYTES = 8 << 20
+# The library is fastest while the results of a call stay in the processor's cache.
+_TEXTS_PER_CALL = 32
 
 _OTHER, _LETTER, _OTHER_VISIBLE, _SPACE, _BREAK = range(5)
 # These bytes start a character beyond ASCII that cannot be white space.
@@ -51,22 +55,33 @@ def never_cut(token: str) -> bool:
 class WordCache:
     """Encodes texts word by word, and asks `encode_words` only about words that are new to it.
 
-    Beyond `capacity` it forgets the later half of its words, which are mostly rare ones.
+    Beyond `max_bytes` it forgets the later half of its words, which are mostly rare ones.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.Array], capacity: int = 1_200_000):
-        self._encode_words, self._capacity = encode_words, capacity
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20):
+        self._encode_words, self._max_bytes = encode_words, max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         words, bounds = _cut_into_words(texts)
-        n_known = len(self._words) if len(self._words) <= self._capacity else self._capacity // 2
-        # A dictionary lists values as they first appear, so known words keep their numbers.
-        coded = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[n_known:].to_pylist())
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:n_known], new_ids])
-        by_word = self._ids.take(coded.indices[n_known:])
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            kept = slice(len(self._words) // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
+        coded = words.dictionary_encode()
+        # Hashing the words of the batch and probing with the known ones is the cheaper way round.
+        in_batch = pc.index_in(self._words, coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[in_batch.drop_null()] = np.flatnonzero(in_batch.is_valid())
+
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        new_words = coded.dictionary.take(unknown)
+        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+
+        by_word = self._ids.take(entries).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
 
@@ -88,11 +103,12 @@ def _text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_padding()
 
     def encode_each(texts: Sequence[str]) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for some in itertools.batched(texts, 500):
-            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in found], parts[0].type))
-        return pa.concat_arrays(parts)
+        ids, bounds = array("i"), [0]
+        for some in itertools.batched(texts, _TEXTS_PER_CALL):
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, np.array(ids, np.int32))
 
     cache = WordCache(encode_each)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]

@@ -130,7 +130,7 @@ def test_a_full_cache_forgets_words_but_stays_right():
         asked.extend(words)
         return pa.array([list(map(ord, word)) for word in words], pa.list_(pa.int32()))
 
-    cache = WordCache(code_points, capacity=4)
+    cache = WordCache(code_points, max_bytes=60)
     for text in ("a b c", "a b c d e", "a b e"):
         assert cache.encode(pa.array([text])).to_pylist() == [list(map(ord, text))]
     assert asked == ["a", " b", " c", " d", " e", " e"]
