@@ -5,14 +5,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylens.llm.arrays import bounds_of, unrolled
 from assaylens.llm.bin_plans import Slots, exact_complements, slots_of
 from assaylens.llm.texts import ids_and_texts, per_text, struct_of
 from assaylens.llm.tokenization import ENCODE_BYTES, batch_encoder
-from assaylens.operators.ordered import numbered
 from assaylens.storage import materialize
 
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long"
@@ -69,12 +68,22 @@ def pack_documents(
     return place_pieces(materialize(pieces), capacity).withColumnRenamed("id", id_col)
 
 
+def _ranked_by_length(rows: DataFrame) -> DataFrame:
+    """Add a `rank` from 0 within each `length`, for which every length is spread over all tasks."""
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = rows.withColumn("part", F.pmod(F.xxhash64("piece"), F.lit(n_parts)))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    starts = parts.groupBy("length", "part").count().withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("piece")) - 1
+    joined = parts.join(starts.hint("shuffle_hash"), ["length", "part"])
+    return joined.withColumn("rank", F.col("before") + within)
+
+
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to rows that have a `length` from 1 to `capacity`.
 
     One plan covers the whole corpus. It is made from the histogram of lengths, so what is collected
-    and broadcast is bounded by `capacity`. Pieces of one length take its slots in the order of
-    their other columns, and are numbered in chunks, as one length may be very common.
+    and broadcast is bounded by `capacity`.
     """
     counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in counts):
@@ -84,13 +93,13 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = pieces.sparkSession.createDataFrame(pa.table(columns, Slots._fields))
 
     rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
-    place = F.col("number") - 1 - F.col("first_rank")
+    place = F.col("rank") - F.col("first_rank")
     in_run = place % F.col("per_sequence")
     sequence = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     return (
-        numbered(rows, ["length"], ["piece"], "number")
+        _ranked_by_length(rows)
         .join(F.broadcast(slots), "length")
-        .where((place >= 0) & (F.col("number") <= F.col("end_rank")))
+        .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
         .select(
             "piece.*",
             sequence.alias("sequence_id"),
