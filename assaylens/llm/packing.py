@@ -18,10 +18,10 @@ PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long"
 
 
 class Pieces(NamedTuple):
-    """Documents in pieces: all ids in a row, a struct per piece, and the pieces per document."""
+    """Documents in pieces: all ids in a row, the `PIECE_FIELDS`, and the pieces per document."""
 
     ids: np.ndarray
-    fields: pa.StructArray
+    fields: dict[str, np.ndarray]
     counts: np.ndarray
 
 
@@ -39,7 +39,7 @@ def cut_into_pieces(encoded: pa.ListArray, capacity: int, end_id: int) -> Pieces
         "length": lengths,
         "ids_crc32": np.fromiter(checksums, np.int64),
     }
-    return Pieces(ids, struct_of(fields), counts)
+    return Pieces(ids, fields, counts)
 
 
 def pack_documents(
@@ -49,21 +49,26 @@ def pack_documents(
     end_id: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """Tokenize by the `tokenizers` file at the path `tokenizer`, and give every piece its place.
 
     A row has the document's id, the number of the `piece`, its `start` among the document's ids,
     its `length`, the CRC-32 of its ids as little-endian 32-bit integers, its `sequence_id` and its
-    `offset` there. An empty or null text is just `end_id`. Every row is packed, even if it is
-    repeated or has no id.
+    `offset` there. `with_ids`, it also has the `ids` themselves, for `assemble_sequences`. An empty
+    or null text is just `end_id`. Every row is packed, even if it is repeated or has no id.
     """
     encode = batch_encoder(docs.sparkSession, tokenizer)
 
     def describe(texts: pa.Array) -> pa.Array:
         pieces = cut_into_pieces(encode(texts), capacity, end_id)
-        return pa.ListArray.from_arrays(bounds_of(pieces.counts), pieces.fields)
+        if with_ids:
+            bounds = bounds_of(pieces.fields["length"])
+            pieces.fields["ids"] = pa.ListArray.from_arrays(bounds, pieces.ids.astype(np.int32))
+        return pa.ListArray.from_arrays(bounds_of(pieces.counts), struct_of(pieces.fields))
 
-    described = per_text(describe, "text", f"array<struct<{PIECE_FIELDS}>>", ENCODE_BYTES)
+    fields = PIECE_FIELDS + (", ids array<int>" if with_ids else "")
+    described = per_text(describe, "text", f"array<struct<{fields}>>", ENCODE_BYTES)
     pieces = ids_and_texts(docs, id_col, text_col).select("id", F.inline_outer(described))
     return place_pieces(materialize(pieces), capacity).withColumnRenamed("id", id_col)
 
@@ -106,3 +111,11 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             (F.col("first_offset") + in_run * F.col("length")).alias("offset"),
         )
     )
+
+
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """From pieces with their `ids`: each sequence's `input_ids`, and its pieces' `lengths`."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    return placed.groupBy("sequence_id").agg(
+        F.flatten(parts["ids"]).alias("input_ids"), parts["length"].alias("lengths")
+    )

@@ -102,8 +102,7 @@ def write_token_shards(
         for rows in small_batches(batch["text"], batch_bytes):
             pieces = cut_into_pieces(encode(batch["text"][rows]), capacity, end_id)
             doc_ids = batch["id"][rows].take(unrolled(pieces.counts)[0])
-            fields = pa.RecordBatch.from_struct_array(pieces.fields)
-            yield fields.add_column(0, "doc_id", doc_ids), pieces.ids.astype(id_type)
+            yield pa.record_batch({"doc_id": doc_ids} | pieces.fields), pieces.ids.astype(id_type)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = itertools.chain.from_iterable(map(tokenized, batches))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from assaylens.llm import queries
 from assaylens.llm.bin_plans import best_fit_decreasing, exact_complements
-from assaylens.llm.packing import pack_documents, place_pieces
+from assaylens.llm.packing import assemble_sequences, pack_documents, place_pieces
 from assaylens.llm.token_shards import read_pieces, write_token_shards
 from assaylens.llm.tokenization import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
@@ -100,13 +100,23 @@ def odd_rows():
     return [*enumerate(texts), *[(7000, "repeated row")] * 40, (None, "no id"), (3, "id in use")]
 
 
-def test_odd_rows_are_packed_whole_with_common_lengths_in_chunks(spark, tiny_chunks):
+def test_odd_rows_are_packed_whole(spark):
     ids, texts = zip(*odd_rows())
     tokenizer = tokenizer_path(queries.WORD_TOKENIZER)
     packed = pack_documents(documents(spark, texts, ids), tokenizer, capacity=64).toArrow()
     assert_packed(packed, odd_rows(), 64)
 
 
+def test_assembled_sequences_hold_every_piece_whole(spark):
+    ids, texts = zip(*odd_rows())
+    tokenizer = tokenizer_path(queries.WORD_TOKENIZER)
+    placed = pack_documents(documents(spark, texts, ids), tokenizer, capacity=64, with_ids=True)
+    sequences = [(np.array(ids), sizes) for _, ids, sizes in tuples(assemble_sequences(placed))]
+    found = [p.tolist() for ids, sizes in sequences for p in np.split(ids, np.cumsum(sizes)[:-1])]
+    expected = [ids for *_, ids in plain_pieces(odd_rows(), queries.WORD_TOKENIZER, 64, 0)]
+    assert sorted(found) == sorted(expected) and max(len(ids) for ids, _ in sequences) == 64
+
+
 def test_the_sample_documents_need_hardly_more_than_their_volume(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(f"{data_root}/sf0.01")]
     packed = queries.packed_pieces(spark, f"{data_root}/sf0.01").toArrow()
