@@ -22,7 +22,7 @@ from assaylens.llm.texts import joined_bytes, once_per_worker, per_text
 from assaylens.llm.tokenization import ENCODE_BYTES, WordCache, never_cut
 from assaylens.storage import read_bytes
 
-_WORDS_PER_TRIE = 30_000
+_CHARACTERS_PER_TRIE = 200_000
 _MAX_REMEMBERED = 400_000
 _IDS_AT_ONCE = 1 << 20
 _ID_BYTES = 4
@@ -167,8 +167,8 @@ class Codec:
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Sorting puts words with the same beginning into the same trie."""
         ordered, encodings = sorted(words), {}
-        for start in range(0, len(ordered), _WORDS_PER_TRIE):
-            split = {word: self._split(word) for word in ordered[start : start + _WORDS_PER_TRIE]}
+        for some in even_slices(np.fromiter(map(len, ordered), int), _CHARACTERS_PER_TRIE):
+            split = {word: self._split(word) for word in ordered[some]}
             found = self._trie.encode(p for ps in split.values() for p in ps if isinstance(p, str))
             encodings |= {word: b"".join(map(found.get, ps, ps)) for word, ps in split.items()}
         content, bounds = joined_bytes(pa.array(map(encodings.get, words), pa.binary()))
