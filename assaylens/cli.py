@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,14 +40,17 @@ _PARAMETERS = {
     "analyte": (str, "only this analyte"),
     "year": (int, "redo only this year"),
     "template": (str, "Word template with merge fields"),
+    "tokenizers": (str, "folder of tokenizer files"),
 }
 
+Commands = Mapping[str, Callable[..., DataFrame]]
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-to-run query, by name."""
+
+def all_queries(modules: Sequence[ModuleType] = _QUERY_MODULES) -> Commands:
+    """Every ready-to-run query of some modules, by name."""
     return {
         name: query
-        for module in _QUERY_MODULES
+        for module in modules
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -61,10 +65,10 @@ def _lot_sheet(
     return lot_sheet(lots, tables.mappings, assay, min_count, for_report=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assaylens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in {"review": run_review, "lot_sheet": _lot_sheet, **all_queries()}.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -78,9 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+def run_command(jobs: Commands, arguments: Sequence[str] | None = None) -> None:
+    """Run the one of `jobs` that the arguments name, and save its result or show the first rows."""
+    options = vars(_parser(jobs).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     spark = build_session()
     if "exclusions" in options:
@@ -90,3 +94,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
     else:
         blank_nulls(result).show(truncate=40)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the laboratory commands."""
+    run_command({"review": run_review, "lot_sheet": _lot_sheet, **all_queries()}, arguments)
