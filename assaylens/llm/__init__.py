@@ -2,6 +2,7 @@
 
 Operators that look at one text at a time are column functions, so they add no shuffle and leave
 all other columns alone. Operators that compare documents take a DataFrame with an integer id and
-a text, and read only those two columns. Everywhere, a null text counts as empty, a text is
-processed whole however long it is, and an empty table gives an empty result.
+a text, and judge by those two columns alone, so no other column can clash with their own.
+Everywhere, a null text counts as empty, a text is processed whole however long it is, equal texts
+get equal scores, and an empty table gives an empty result.
 """

@@ -1,4 +1,11 @@
-"""The corpus tables in a folder, and the models that are learnt from their labels."""
+"""The corpus tables in a folder, and the models that are learnt from their labels.
+
+- `documents`: `doc_id` and `text`
+- `labels`, for some documents: `doc_id`, and `quality` and `toxic` as 0 or 1
+- `pages`: `page_id`, `url` and `html`
+
+Further columns do no harm.
+"""
 
 from dataclasses import dataclass
 
@@ -9,11 +16,6 @@ from assaylens.llm.quality_classifier import QualityClassifier
 from assaylens.llm.toxicity import ToxicityClassifier
 from assaylens.llm.training import in_fold
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-}
 # For each label, the fold that no model learns from, and the number of folds.
 _HELD_OUT = {"quality": (0, 5), "toxic": (2, 4)}
 # From this score on, a document counts as good, or as toxic.
@@ -34,7 +36,7 @@ class Corpus:
 
     def read(self, name: str) -> DataFrame:
         """A scan of the named table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def _training_labels(self, label: str) -> DataFrame:
         labels = self.read("labels").where(~held_out(label))

@@ -14,7 +14,7 @@ _ZIPF = [1 / rank for rank in range(1, len(_VOCABULARY) + 1)]
 # Names that the operators give to working or result columns.
 CLASHING_NAMES = (
     "id row hash content sha256 place sketch component group label draw score kept piece length "
-    "number shard _salt _key_hash"
+    "held_out main_text scored shard trip verdict _salt _key_hash"
 ).split()
 
 
@@ -86,15 +86,17 @@ def sample_rows(data_dir, name="documents"):
 
 
 def write_corpus(folder, texts, quality=(), toxic=()):
-    """A corpus folder in which the first documents have labels and each is also a page."""
+    """A corpus with clashing columns, labels for the first texts, and each text as a page."""
     docs = arrow_documents(texts)
     marks = {"quality": pa.array(quality, pa.int32()), "toxic": pa.array(toxic, pa.int32())}
     tables = {
         "documents": docs,
         "labels": pa.table({"doc_id": docs["doc_id"][: len(quality)], **marks}),
-        "pages": docs.rename_columns(["page_id", "html"]),
+        "pages": pa.table({"page_id": docs[0], "url": docs[0].cast(pa.string()), "html": docs[1]}),
     }
     for name, table in tables.items():
+        for clashing in CLASHING_NAMES:
+            table = table.append_column(clashing, pa.repeat("mine", len(table)))
         pq.write_table(table, f"{folder}/{name}.parquet")
     return str(folder)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from assaylens.cli import all_queries
 from assaylens.llm import queries
 from assaylens.llm.toxicity import INSULTS
 from tests.llm.corpora import (
@@ -20,18 +21,6 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_rows, run_side_by_side, tuples
 
-QUERIES = [
-    queries.lm_scores,
-    queries.near_duplicate_groups,
-    queries.main_texts,
-    queries.bpe_round_trips,
-    queries.quality_scores,
-    queries.quality_verdicts,
-    queries.packed_pieces,
-    queries.exact_duplicate_groups,
-    queries.token_shard_index,
-    queries.toxicity_scores,
-]
 N_CLEAN, N_BAD = 120, 40
 
 
@@ -92,13 +81,12 @@ def query_results(request, spark, tmp_path_factory):
     return run_side_by_side(request, lambda run: [run(spark, d).collect() for d in (empty, odd)])
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", all_queries([queries]).values())
 def test_a_query_answers_for_every_odd_row_and_for_none(query_results, query):
     of_nothing, of_odd_rows = query_results[query].result()
     assert of_nothing == []
     assert {row[0] for row in of_odd_rows} == set(range(2 * len(ODD_TEXTS)))
-    values = [value for row in of_odd_rows for name, value in row.asDict().items() if name != "url"]
-    assert all(value is not None and value == value for value in values)
+    assert all(value is not None and value == value for row in of_odd_rows for value in row)
 
 
 @pytest.mark.parametrize(
