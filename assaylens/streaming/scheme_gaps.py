@@ -15,22 +15,21 @@ from assaylens.sinks.store import Revision, Store
 from assaylens.streaming.runner import revise_per_batch
 
 MAX_SILENT_DAYS = 120
-_WINDOW = ["named", "scheme", "window"]
+_SCHEME = ["named", "scheme"]
+_ALLOWED = "allowed microseconds"
 
 
 def _apply_batch(max_silent_days: int, revision: Revision, changed: DataFrame) -> None:
-    revision.upsert("activity", changed, _WINDOW)
-    activity = revision.read("activity")
-    now = activity.agg(F.max("last_at")).scalar()
-    next_arrival = F.lead("first_at").over(Window.partitionBy("scheme").orderBy("first_at"))
-    silence = micros_between("gap_start", F.coalesce("gap_end", now))
-    gaps = (
-        activity.where("named")
-        .select("scheme", F.col("last_at").alias("gap_start"), next_arrival.alias("gap_end"))
-        .where(silence > max_silent_days * MICROS_PER_DAY)
-        .withColumn("gap_days", whole_days(silence))
+    """For the schemes that delivered, restate their gaps and the silence that has now begun."""
+    allowed = revision.marks[_ALLOWED] = max_silent_days * MICROS_PER_DAY
+    touched = revision.upsert("activity", changed, [*_SCHEME, "window"]).select(*_SCHEME)
+    next_arrival = F.lead("first_at").over(Window.partitionBy(*_SCHEME).orderBy("first_at"))
+    silences = (
+        revision.read("activity", touched)
+        .select(*_SCHEME, F.col("last_at").alias("gap_start"), next_arrival.alias("gap_end"))
+        .where(F.isnull("gap_end") | (micros_between("gap_start", "gap_end") > allowed))
     )
-    revision.replace("gaps", gaps)
+    revision.upsert("silences", silences, _SCHEME)
 
 
 def start_scheme_gaps(
@@ -39,7 +38,7 @@ def start_scheme_gaps(
     every: str | None = None,
     max_silent_days: int = MAX_SILENT_DAYS,
 ) -> StreamingQuery:
-    """After each batch, publish all gaps, including those that no delivery has ended yet.
+    """Keep all gaps current, including those that no delivery has ended yet.
 
     Time is the latest arrival of any result, even one without a scheme.
     """
@@ -54,4 +53,9 @@ def start_scheme_gaps(
 
 def read_scheme_gaps(store: Store) -> DataFrame:
     """The gaps so far; `gap_end` is null while the scheme is still silent."""
-    return store.read("gaps")
+    snapshot = store.snapshot()
+    silences = snapshot.read("silences")
+    now = silences.agg(F.max("gap_start")).scalar()
+    length = micros_between("gap_start", F.coalesce("gap_end", now))
+    gaps = silences.where(F.col("named") & (length > snapshot.marks[_ALLOWED]))
+    return gaps.select("scheme", "gap_start", "gap_end", whole_days(length).alias("gap_days"))
