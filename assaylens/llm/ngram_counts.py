@@ -39,7 +39,7 @@ _END_HASH = 0
 
 _BLOCKS = pa.schema(
     {
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "n_rows": pa.int64(),
         "planes": pa.list_(pa.list_(pa.binary())),
         "summary": pa.list_(pa.int64()),
@@ -100,10 +100,18 @@ def _counted(
                 yield count(batch["text"][rows])
 
     blocks = texts.mapInArrow(count_batches, from_arrow_schema(_BLOCKS))
-    shards = texts.sparkSession.range(n_shards).toDF("shard").withColumn("summary", F.array())
+    shards = texts.sparkSession.range(n_shards).selectExpr("int(id) shard", "array() summary")
     return blocks.unionByName(shards, allowMissingColumns=True)
 
 
+def _per_shard(
+    blocks: DataFrame, store: Callable[[pa.Table], pa.Table], n_shards: int
+) -> DataFrame:
+    """Give every shard a task of its own."""
+    dealt = blocks.repartitionById(n_shards, "shard")
+    return dealt.groupBy("shard").applyInArrow(store, blocks.schema)
+
+
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's lower-case words and of its end, and how many each text has."""
     words, hashes = TextBatch(texts, lower_ascii=True).hashed_words()
@@ -196,7 +204,7 @@ def count_words(texts: DataFrame, folder: str, shard_bytes: int) -> Vocabulary:
         return pa.table(_summary_row(shard, figures))
 
     blocks = _counted(texts, count, n_shards, shard_bytes)
-    summaries = blocks.groupBy("shard").applyInArrow(store, blocks.schema)
+    summaries = _per_shard(blocks, store, n_shards)
     totals = summaries.selectExpr("sum(summary[0])", "sum(summary[1])", "max(summary[2])")
     n_tokens, n_distinct, most_frequent_words = totals.first()
     first_rare_id = _FIRST_WORD_ID + most_frequent_words * n_shards
@@ -257,6 +265,6 @@ def count_ngrams(
 
     blocks = _counted(texts, count, vocabulary.n_shards, shard_bytes)
     for n in range(order, 0, -1):
-        blocks = blocks.groupBy("shard").applyInArrow(storing(n), blocks.schema)
+        blocks = _per_shard(blocks, storing(n), vocabulary.n_shards)
     totals = blocks.select(F.posexplode("summary")).groupBy("pos").sum("col").collect()
     return np.reshape([total for _, total in sorted(totals)], (order, -1)).tolist()
