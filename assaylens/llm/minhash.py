@@ -80,7 +80,8 @@ class MinHash:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def _reached[T](self, part: T, whole: T) -> T:
+    def reached[T](self, part: T, whole: T) -> T:
+        """Whether `part / whole` reaches the threshold, for integers, arrays or columns."""
         numerator, denominator = self._ratio
         return part * denominator >= whole * numerator
 
@@ -101,6 +102,14 @@ class MinHash:
             sets.append(ordered[new])
         return sets
 
+    def shingles(self, text: Column | str) -> Column:
+        """A text's `shingle_sets` as an array."""
+
+        def compute(texts: pa.Array) -> pa.Array:
+            return pa.array([shingles.view(np.int64) for shingles in self.shingle_sets(texts)])
+
+        return per_text(compute, text, "array<long>")
+
     def sketch(self, text: Column | str) -> Column:
         """A struct of `n_shingles`, the 128-bit `set_hash` of the whole set, and `signature`."""
         multipliers = scrambled(np.arange(self.n_hashes)).astype(np.uint32) | 1
@@ -133,7 +142,7 @@ class MinHash:
 
     def plausible(self, pairs: np.ndarray, sizes: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """The pairs of row numbers, a column each, that neither sizes nor signatures rule out."""
-        pairs = pairs[:, self._reached(sizes[pairs].min(axis=0), sizes[pairs].max(axis=0))]
+        pairs = pairs[:, self.reached(sizes[pairs].min(axis=0), sizes[pairs].max(axis=0))]
         matches, start = np.zeros(pairs.shape[1], np.int64), 0
         for end, fewest in self.fewest_matches.items():
             left, right = matrix[pairs, start:end]
@@ -150,4 +159,4 @@ class MinHash:
     def similar(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two non-empty `shingle_sets` reach the threshold, in exact arithmetic."""
         n_common = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
-        return self._reached(n_common, len(left) + len(right) - n_common)
+        return self.reached(n_common, len(left) + len(right) - n_common)

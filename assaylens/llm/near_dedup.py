@@ -5,7 +5,10 @@ A bucket of any size is resolved without listing its pairs:
 1. Documents with the same set of shingles are linked, and only one of them goes on.
 2. Every document is checked against one hub, the most central document of its buckets. That joins
    up a large group of near copies in linear time.
-3. Buckets that still hold several groups are cut into tiles, and only documents of different
+3. A passage that many different documents share crowds buckets with them. There, the shingles that
+   no other group has are counted, which bounds a document's similarity to all others at once and
+   rules out most of them, again in linear time.
+4. Buckets that still hold several groups are cut into tiles, and only documents of different
    groups are compared. This finds every link that is still needed, so nothing is capped.
 
 Both checks work in cells of bounded size: first on signatures, and then, for the documents that
@@ -24,7 +27,7 @@ from assaylens.llm.arrays import bounds_of, even_slices, run_bounds, unrolled
 from assaylens.llm.minhash import MinHash
 from assaylens.llm.texts import ids_and_texts, readable
 from assaylens.operators.components import connected_components
-from assaylens.operators.joins import join_nulls_alike, skew_join
+from assaylens.operators.joins import drop_matching, join_nulls_alike, keep_matching, skew_join
 from assaylens.operators.rows import first_rows
 from assaylens.storage import materialize, materialized
 
@@ -90,7 +93,7 @@ def _components(
     with materialized(described) as candidates:
         to_hubs = _links_in(_hub_cells(members), candidates, minhash)
         groups = connected_components(to_hubs, "id", "other").toDF("id", "group")
-        cells = _open_cells(members, candidates, groups, tile_size)
+        cells = _open_cells(members, candidates, groups, minhash, tile_size)
         links = _links_in(cells, candidates, minhash).union(groups).union(copies.drop("set_hash"))
         return connected_components(links, "id", "other").toDF("id", "component")
 
@@ -138,35 +141,64 @@ def _hub_cells(members: DataFrame) -> DataFrame:
     return cells.withColumns({**layout, "group": F.col("id"), "side": F.col("id")})
 
 
-def _open_cells(
-    members: DataFrame, candidates: DataFrame, groups: DataFrame, tile_size: int
-) -> DataFrame:
-    """Cells in which any two documents of one bucket and of different groups meet.
+def _tile_layouts(labelled: DataFrame, tile_size: int) -> DataFrame:
+    """For buckets with several groups: how many tiles are mixed, and how many set apart.
 
-    A cell is a tile or a pair of tiles. The largest group of a large bucket gets the last tiles to
-    itself, and these do not meet each other.
+    The largest group of a large bucket gets tiles to itself, since these need not meet each other.
     """
-    places = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    labels = candidates.join(groups, "id", "left").select(
-        "id", F.coalesce("group", "id").alias("group"), places.alias("places")
-    )
-    labelled = members.join(labels, "id")
-
     total, largest = F.sum("places"), F.max("places")
-    n_mixed = F.ceil((total - largest) / tile_size)
-    n_apart = F.when(total > tile_size, F.ceil(largest / tile_size)).otherwise(0)
-    layouts = (
+    return materialize(
         labelled.groupBy("bucket", "group")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
         .agg(
             F.max_by("group", F.struct("places", "group")).alias("largest_group"),
-            n_mixed.alias("n_mixed"),
-            n_apart.alias("n_apart"),
+            F.ceil((total - largest) / tile_size).alias("n_mixed"),
+            F.when(total > tile_size, F.ceil(largest / tile_size)).otherwise(0).alias("n_apart"),
         )
         .where("n_mixed > 0")
     )
 
+
+def _within_reach(labelled: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could still be linked to another group of their bucket.
+
+    A shingle is a document's own if no other group here has it. If it has n shingles, u of them
+    its own, and another has v of its own, their similarity is at most (n - u) / (n + v).
+    """
+    docs = labelled.select("id", "group").distinct()
+    texts = candidates.withColumn("version", F.xxhash64("text")).join(docs, "id")
+    shingle = F.explode_outer(minhash.shingles("text")).alias("shingle")
+    shingles = texts.select("id", "version", "group", shingle)
+    one_group = (F.min("group") == F.max("group")).alias("own")
+    owners = shingles.groupBy("shingle").agg(one_group).hint("shuffle_hash")
+    counts = (
+        join_nulls_alike(shingles, owners, ["shingle"])
+        .groupBy("id", "version")
+        .agg(F.count("*").alias("n_all"), F.count_if("own").alias("n_own"))
+    )
+    counted = materialize(labelled.join(counts, "id"))
+    fewest = counted.groupBy("bucket").agg(F.min("n_own").alias("fewest_own"))
+    most_common, least_union = F.col("n_all") - F.col("n_own"), F.col("n_all") + F.col("fewest_own")
+    bounded = skew_join(counted, fewest, ["bucket"])
+    return bounded.where(minhash.reached(most_common, least_union)).select(labelled.columns)
+
+
+def _open_cells(
+    members: DataFrame, candidates: DataFrame, groups: DataFrame, minhash: MinHash, tile_size: int
+) -> DataFrame:
+    """Cells, each a tile or a pair of tiles, in which the different groups of a bucket meet."""
+    places = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    labels = candidates.join(groups, "id", "left").select(
+        "id", F.coalesce("group", "id").alias("group"), places.alias("places")
+    )
+    labelled = materialize(members.drop("bucket_size").join(labels, "id"))
+    layouts = _tile_layouts(labelled, tile_size)
+    if not (crowded := layouts.where("n_mixed > 1")).isEmpty():
+        thinned = _within_reach(keep_matching(labelled, crowded, ["bucket"]), candidates, minhash)
+        labelled = materialize(drop_matching(labelled, crowded, ["bucket"]).unionByName(thinned))
+        layouts = _tile_layouts(labelled, tile_size)
+
     n_mixed, n_apart, draw = F.col("n_mixed"), F.col("n_apart"), F.xxhash64("id")
     apart = (F.col("group") == F.col("largest_group")) & (n_apart > 0)
     tile = F.when(apart, n_mixed + F.pmod(draw, n_apart)).otherwise(F.pmod(draw, n_mixed))

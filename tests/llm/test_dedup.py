@@ -93,20 +93,35 @@ def test_groups_equal_those_of_all_pairs(spark, threshold, tile_size):
     assert_rows(found, all_pairs_groups(texts, threshold))
 
 
-def test_a_large_group_of_near_copies_is_never_paired_off(spark, monkeypatch):
-    draw, n_copies, sizes = random.Random(0), 1500, []
-    original, links_in = words(draw, 200), near_dedup._links_in
+@pytest.fixture
+def cell_rows(monkeypatch):
+    """How many rows enter the check against hubs, and how many the check in tiles."""
+    sizes, links_in = [], near_dedup._links_in
 
     def counting(cells, *others):
         sizes.append(cells.count())
         return links_in(cells, *others)
 
-    # Two copies are too far apart to be linked, and the original has the highest id.
-    texts = [*(edited(draw, original, 4) for _ in range(n_copies)), " ".join(original)]
     monkeypatch.setattr(near_dedup, "_links_in", counting)
+    return sizes
+
+
+def test_a_large_group_of_near_copies_is_never_paired_off(spark, cell_rows):
+    draw = random.Random(0)
+    original = words(draw, 200)
+    # Two copies are too far apart to be linked, and the original has the highest id.
+    texts = [*(edited(draw, original, 4) for _ in range(1500)), " ".join(original)]
     found = near_duplicates(documents(spark, texts), tile_size=20)
     assert set(tuples(found, "component_id")) == {(0,)}
-    assert sizes == [2 * n_copies, 0]
+    assert cell_rows == [2 * 1500, 0]
+
+
+def test_documents_that_only_share_a_passage_are_never_paired_off(spark, cell_rows):
+    passage = " ".join(words(random.Random(0), 100))
+    texts = [passage + "".join(f" {doc}.{n}" for n in range(20)) for doc in range(1500)]
+    found = near_duplicates(documents(spark, texts), tile_size=20)
+    assert set(tuples(found, "kept")) == {(True,)}
+    assert cell_rows[1] < 200
 
 
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
