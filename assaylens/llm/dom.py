@@ -35,7 +35,7 @@ TEXT = "#text"
 
 @dataclass(slots=True)
 class Node:
-    """A block element with the `names` from its attributes, or a `TEXT` leaf."""
+    """A `TEXT` leaf, or an element with the `names` from its attributes. The root has the title."""
 
     tag: str
     parent: int
@@ -63,6 +63,7 @@ class _Run:
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     n_links: int = 0
+    ends_in_break: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -74,10 +75,11 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            if tag == "hr" or (tag == "br" and self._run.ends_in_break):
                 self.end_run()
+            elif tag == "br":
+                self.handle_data(" ")
+                self._run.ends_in_break = not self._scopes[-1].silent
             return
         values = dict(attributes)
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style") or ""))
@@ -113,6 +115,9 @@ class _TreeBuilder(HTMLParser):
         if not scope.silent:
             self._run.parts.append(data)
             self._run.link_chars += scope.linked and len(data.strip())
+            self._run.ends_in_break &= data.isspace()
+        elif scope.tag == "title" and not self.nodes[0].names:
+            self.nodes[0].names = " ".join(data.split())
 
     def _close_implied(self, tag: str) -> None:
         closed = _CLOSED_BY.get(tag, ())
@@ -142,8 +147,9 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, from a root for the whole page.
 
-    Character references are decoded and white space is reduced to single spaces. Inline markup,
-    comments, scripts, styles, controls and hidden elements leave no trace.
+    Character references are decoded and white space, a line break included, is reduced to single
+    spaces. Two line breaks in a row end a block. Inline markup, comments, scripts, styles, controls
+    and hidden elements leave no trace.
     """
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment, whereas the parser may refuse it.

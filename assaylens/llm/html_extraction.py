@@ -3,6 +3,10 @@
 Every node is in one of three states: part of the frame that holds the article among other things,
 content, or clutter. Its own features and the states of its parent and children all weigh in, and a
 text is extracted if its marginal says content.
+
+A null or empty page has an empty main text, and a long, deep or broken one is read whole. A text
+whose marginal is exactly one half is left out. Equal pages get equal texts, whatever their other
+columns are called, and without labelled pages the model keeps its prior.
 """
 
 import difflib
@@ -31,17 +35,20 @@ _PRIOR = TreeCRF(
             is_text=(-8, 0, 0),
             in_clutter=(-4, -12, 0),
             in_article=(0, 3, 0),
-            beside_article=(-2, -4, 0),
+            beside_landmark=(-2, -4, 0),
             in_named_content=(0, 0.5, 0),
             above_core=(6, 0, 0),
             in_core=(0, 3, 0),
             far_from_core=(0, -2, 0),
+            in_inset=(0, -3, 0),
+            in_annex=(0, -5, 0),
             in_link_list=(-2, -8, 0),
             link_share=(0, -2, 0),
             length=(0, 0.3, 0),
             paragraph=(0, 1, 0),
+            stray=(0, -5, 0),
             headline=(0, 4, 0),
-            legal=(0, -3, 0),
+            notice=(0, -3, 0),
         ),
         float,
     ),
@@ -50,13 +57,18 @@ _PRIOR = TreeCRF(
 
 
 def marked_main_text(html: Column | str) -> Column:
-    """A label for pages that declare their article by `<article>` or `<main>`; null for others."""
+    """A label for pages whose `<article>` leaves no doubt about its parts; null for others."""
 
     def declared(page: str) -> str | None:
-        outline = Outline(parse_page(page))
-        flags = zip(outline.nodes, outline.in_article, outline.in_clutter, outline.in_link_list)
-        blocks = [node.text for node, inside, *out in flags if inside and not any(out)]
-        return BLOCK_SEPARATOR.join(filter(None, blocks)) or None
+        nodes = parse_page(page)
+        blocks = [
+            (node.text, found.in_inset or found.in_annex)
+            for node, found in zip(nodes, Outline(nodes).features())
+            if node.text and found.in_article and not (found.in_clutter or found.in_link_list)
+        ]
+        if not blocks or any(doubtful for _, doubtful in blocks):
+            return None
+        return BLOCK_SEPARATOR.join(text for text, _ in blocks)
 
     def compute(pages: pa.Array) -> pa.Array:
         return pa.array(map(declared, pages.to_pylist()), pa.string())

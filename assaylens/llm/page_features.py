@@ -1,7 +1,9 @@
 """What the markup and the distribution of text say about each node of a page."""
 
+import itertools
 import math
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +19,17 @@ _CLUTTER_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words that usually mark the article itself, and elements that are parts of a running text.
+# Words that usually mark the article itself.
 _CONTENT_NAMES = frozenset("article content entry main post story text".split())
+# Elements that are parts of a running text. Any other element is a container.
 _PARAGRAPHS = frozenset("blockquote p pre".split())
 _TEXT_PARTS = _PARAGRAPHS | HEADINGS | {TEXT, *"dd dl dt figcaption figure li ol ul".split()}
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_LEGAL = re.compile(r"©|copyright\b|all rights reserved|we use cookies", re.IGNORECASE)
+_NOTICE = re.compile(r"©|(copyright|all rights|we use cookies|advertisement|sponsored)\b", re.I)
+_SENTENCE = re.compile(r"[.!?。]|.{80}")
+# How much less a container's prose counts for each one with sentences between it and the headline.
+_DISTANCE_DECAY = 0.1
 
 
 class Features(NamedTuple):
@@ -34,19 +40,24 @@ class Features(NamedTuple):
     # From tags and attributes.
     in_clutter: float
     in_article: float
-    beside_article: float
+    beside_landmark: float
     in_named_content: float
-    # From where the prose is. The core is the container with the most of it.
+    # From where the prose is. The core spans the headline and the container of the running text.
+    # Within it, an inset interrupts that text and counts twice if it is nested, and an annex is a
+    # container of another kind.
     above_core: float
     in_core: float
     far_from_core: float
+    in_inset: float
+    in_annex: float
     in_link_list: float
-    # Of a text.
+    # Of a text. A stray one stands bare in a box that is unlike that of the running text.
     link_share: float
     length: float
     paragraph: float
+    stray: float
     headline: float
-    legal: float
+    notice: float
 
 
 class Outline:
@@ -56,33 +67,34 @@ class Outline:
         self.nodes = nodes
         self._tags = ["div" if blind and n.tag not in _TEXT_PARTS else n.tag for n in nodes]
         self._names = [
-            {word.lower() for word in _NAME_WORDS.findall("" if blind else n.names)} for n in nodes
+            {word.lower() for word in _NAME_WORDS.findall(n.names if n.depth and not blind else "")}
+            for n in nodes
+        ]
+        hinted = [
+            tag in _CLUTTER_TAGS or bool(names & _CLUTTER_NAMES)
+            for tag, names in zip(self._tags, self._names)
         ]
         self._prose = self._totals([len(n.text) - n.link_chars for n in nodes])
-        self._headlines = self._totals([tag == "h1" for tag in self._tags])
-
-        links = self._totals([n.n_links for n in nodes])
-        link_chars = self._totals([n.link_chars for n in nodes])
-        self.in_link_list = self._inherited(
-            [
-                n_links > 1 and linked > 2 * prose and not headlines and node.depth > 0
-                for node, n_links, linked, prose, headlines in zip(
-                    nodes, links, link_chars, self._prose, self._headlines
-                )
-            ]
-        )
-        self.in_clutter = self._inherited(self._clutter())
-        self.article = self._marked_article()
-        self.in_article = self._below(self.article)
+        self._in_link_list = self._inherited(self._link_lists())
+        # Where a page has no headline or landmark, the root stands in.
+        self._headline = self._find_headline(self._inherited(hinted))
+        self._titled = self._above(self._headline)
+        self._in_clutter = self._inherited(self._clutter(hinted))
+        self._article = self._marked("article")
+        self._landmark = self._article or self._marked("main") or 0
+        self._containers = self._find_containers()
+        self._body = self._find_body()
 
     def _totals(self, values: list) -> list:
         """Sum over each node's subtree."""
-        for place in range(len(values) - 1, 0, -1):
-            values[self.nodes[place].parent] += values[place]
-        return values
+        totals = list(values)
+        for place in range(len(totals) - 1, 0, -1):
+            totals[self.nodes[place].parent] += totals[place]
+        return totals
 
     def _inherited(self, flags: list[bool]) -> list[bool]:
         """Hand each flag down to all descendants."""
+        flags = list(flags)
         for place, node in enumerate(self.nodes):
             flags[place] = flags[place] or flags[node.parent]
         return flags
@@ -96,79 +108,140 @@ class Outline:
             ancestors.add(place := self.nodes[place].parent)
         return ancestors
 
-    def _clutter(self) -> list[bool]:
+    def _prose_outside(self, flags: list[bool]) -> list[int]:
+        return [0 if flag else len(n.text) - n.link_chars for n, flag in zip(self.nodes, flags)]
+
+    def _find_headline(self, in_hinted: list[bool]) -> int:
+        """The heading, from the page's title or of the first level, that best leads into prose."""
+        leaves, merits = [place for place, node in enumerate(self.nodes) if node.text], {}
+        for place, following in itertools.pairwise([*leaves, 0]):
+            node = self.nodes[place]
+            if (level := self._tags[node.parent]) in HEADINGS:
+                in_title = node.text in self.nodes[0].names
+                first_level = level == "h1" and not node.link_chars
+                leads_in = not (self._in_link_list[following] or in_hinted[following])
+                if in_title or first_level:
+                    signs = 2 * in_title + first_level + 3 * leads_in + (not in_hinted[place])
+                    merits[place] = signs, len(node.text)
+        return max(merits, key=merits.get, default=0)
+
+    def _link_lists(self) -> list[bool]:
+        links = self._totals([n.n_links for n in self.nodes])
+        linked = self._totals([n.link_chars for n in self.nodes])
+        titles = self._totals([tag == "h1" for tag in self._tags])
+        return [
+            place > 0 and links[place] > 1 and linked[place] > 2 * prose and not titles[place]
+            for place, prose in enumerate(self._prose)
+        ]
+
+    def _clutter(self, hinted: list[bool]) -> list[bool]:
         """The elements that are marked as clutter, unless they evidently wrap the article.
 
         Such a wrapper holds a sign of the article, and most of the prose outside certain clutter.
         """
         mains = self._totals([tag == "main" for tag in self._tags])
-        articles = self._totals([tag == "article" for tag in self._tags])
-        in_article = self._inherited([tag == "article" for tag in self._tags])
+        is_article = [tag == "article" for tag in self._tags]
+        articles, in_article = self._totals(is_article), self._inherited(is_article)
         marked, certain = [], []
-        for place, (node, tag, names) in enumerate(zip(self.nodes, self._tags, self._names)):
+        for place, node in enumerate(self.nodes):
             # By the standard, an article within an article is a comment on it.
-            nested, titled = in_article[node.parent], self._headlines[place] > 0
-            hinted = tag in _CLUTTER_TAGS or names & _CLUTTER_NAMES or (nested and tag == "article")
-            marked.append(bool(hinted) and not (mains[place] or (titled and nested)))
-            holds_article = articles[place] - (tag == "article") == articles[0] == 1
-            whole_page = tag == "form" and self._prose[place] == self._prose[0]
+            nested, titled = in_article[node.parent], place in self._titled
+            suspect = hinted[place] or (nested and is_article[place])
+            marked.append(suspect and not (mains[place] or (titled and nested)))
+            holds_article = articles[place] - is_article[place] == articles[0] == 1
+            whole_page = node.tag == "form" and self._prose[place] == self._prose[0]
             certain.append(marked[-1] and not (titled or holds_article or whole_page))
         prose = self._totals(self._prose_outside(self._inherited(certain)))
         return [flag and 2 * own <= prose[0] for flag, own in zip(marked, prose)]
 
-    def _marked_article(self) -> int | None:
-        """The element that the page declares as its article, if it has one with enough prose."""
-        prose = self._totals(self._prose_outside(self.in_clutter))
-        for tag in ("article", "main"):
-            places = [place for place, own in enumerate(self._tags) if own == tag and prose[place]]
-            best = max(places, key=lambda p: (self._headlines[p] > 0, prose[p]), default=None)
-            if best and (self._headlines[best] or 3 * prose[best] > prose[0]):
-                return best
-        return None
-
-    def _prose_outside(self, in_clutter: list[bool]) -> list[int]:
-        flagged = zip(self.nodes, in_clutter)
-        return [0 if clutter else len(node.text) - node.link_chars for node, clutter in flagged]
-
-    def _core(self) -> int:
-        """The container with the most prose of its own, plus half of that one level down."""
-        containers, scores = [0], [0.0] * len(self.nodes)
-        own_prose = self._prose_outside(self.in_clutter)
-        for place, (node, prose) in enumerate(zip(self.nodes, own_prose)):
-            if place:
-                containers.append(containers[node.parent] if node.tag in _TEXT_PARTS else place)
-            scores[containers[place]] += prose
-            if containers[place]:
-                scores[containers[self.nodes[containers[place]].parent]] += prose / 2
-        return max(range(len(scores)), key=lambda p: scores[p] * (2 if self._headlines[p] else 1))
-
-    def forest(self) -> Forest:
-        """The page as a tree with a row of `Features` for every node."""
-        core = self._core() if self.article is None else self.article
+    def _marked(self, tag: str) -> int | None:
+        """The element of this kind that has the headline or, failing one, a good share of prose."""
+        prose = self._totals(self._prose_outside(self._in_clutter))
+        places = [place for place, own in enumerate(self._tags) if own == tag and prose[place]]
+        if self._headline and not self._in_clutter[self._headline]:
+            return max(self._titled.intersection(places), default=None)
+        weighty = [place for place in places if 3 * prose[place] > prose[0]]
+        return max(weighty, key=prose.__getitem__, default=None)
+
+    def _find_containers(self) -> list[int]:
+        """For each node, the nearest container at or above it."""
+        containers = [0]
+        for place, node in enumerate(self.nodes[1:], 1):
+            containers.append(containers[node.parent] if node.tag in _TEXT_PARTS else place)
+        return containers
+
+    def _find_body(self) -> int:
+        """The container of the running text: one with much prose, soon after the headline."""
+        start = 0 if self._in_clutter[self._headline] else self._headline
+        in_landmark, scores, weights, passed = self._below(self._landmark), Counter(), {}, set()
+        for place, prose in enumerate(self._prose_outside(self._in_clutter)):
+            node, container = self.nodes[place], self._containers[place]
+            if prose and place > start and in_landmark[place] and not self._in_link_list[place]:
+                weight = weights.setdefault(container, _DISTANCE_DECAY ** len(passed))
+                scores[container] += weight * prose
+                if start and _SENTENCE.search(node.text):
+                    passed.add(container)
+        return max(scores, key=scores.get, default=self._containers[start])
+
+    def _body_like(self) -> list[bool]:
+        """The elements that the same tags and names lead to as to the body."""
+        kinds, numbers = [0], {}
+        for node in self.nodes[1:]:
+            path = kinds[node.parent], node.tag, node.names
+            kinds.append(numbers.setdefault(path, len(numbers) + 1))
+        return [kind == kinds[self._body] for kind in kinds]
+
+    def _core(self, body_like: list[bool]) -> int:
+        """The marked article, or else what spans the headline and all parts of the running text."""
+        body = self.nodes[self._body]
+        headed = self._headline and not self._in_clutter[self._headline]
+        in_parts = body.tag == "section" or (body.names.strip() and not headed)
+        text = body.parent if in_parts and sum(body_like) > 1 else self._body
+        return self._article or (max(self._titled & {text, *self._above(text)}) if headed else text)
+
+    def _boxes_within(self, flags: list[bool]) -> list[bool]:
+        return self._inherited([n.tag == "div" and flags[n.parent] for n in self.nodes])
+
+    def features(self) -> list[Features]:
+        """A row for every node."""
+        body_like = self._body_like()
+        core, in_body = self._core(body_like), self._inherited(body_like)
         in_core, near_core = self._below(core), self._below(self.nodes[core].parent)
-        above_core = self._above(core)
+        in_article, in_landmark = self._below(self._article), self._below(self._landmark)
+        above_core, above_landmark = self._above(core), self._above(self._landmark)
+        holds_body = self._totals(body_like)
+        in_inset = self._boxes_within(in_body)
+        in_inner_inset = self._boxes_within(in_inset)
         named = self._inherited([bool(names & _CONTENT_NAMES) for names in self._names])
-        rows = []
-        for place, node in enumerate(self.nodes):
+
+        def describe(place: int, node: Node) -> Features:
             is_text, holder = node.tag == TEXT, self._tags[node.parent]
-            apart = not (in_core[place] or place in above_core)
-            features = Features(
+            container = self._containers[place]
+            belongs = in_body[place] or holds_body[container] or container in self._titled
+            return Features(
                 always=True,
                 is_text=is_text,
-                in_clutter=self.in_clutter[place],
-                in_article=self.in_article[place],
-                beside_article=apart and self.article is not None,
+                in_clutter=self._in_clutter[place],
+                in_article=in_article[place],
+                beside_landmark=not (in_landmark[place] or place in above_landmark),
                 in_named_content=named[place],
                 above_core=place in above_core,
                 in_core=in_core[place],
-                far_from_core=apart and not near_core[place],
-                in_link_list=self.in_link_list[place],
+                far_from_core=not (near_core[place] or place in above_core),
+                in_inset=in_inset[place] + in_inner_inset[place],
+                in_annex=in_core[place] and not belongs,
+                in_link_list=self._in_link_list[place],
                 link_share=node.link_chars / (len(node.text) or 1),
                 length=min(math.log1p(len(node.text) / 40), 3),
                 paragraph=is_text and holder in _PARAGRAPHS,
-                headline=is_text and holder == "h1",
-                legal=bool(_LEGAL.match(node.text)),
+                stray=is_text and holder == "div" and not body_like[container],
+                headline=is_text and place == self._headline,
+                notice=bool(_NOTICE.match(node.text)),
             )
-            rows.append(features)
+
+        return [describe(place, node) for place, node in enumerate(self.nodes)]
+
+    def forest(self) -> Forest:
+        """The page as a tree of `features`."""
         depths, parents = np.array([(node.depth, node.parent) for node in self.nodes]).T
-        return Forest(np.array(rows, float), depths, parents)
+        return Forest(np.array(self.features(), float), depths, parents)

@@ -13,6 +13,7 @@ from assaylens.llm.dom import parse_page
 from assaylens.llm.html_extraction import ContentModel, marked_main_text
 from assaylens.llm.tree_crf import Forest, TreeCRF
 from tests.llm.corpora import prose, sample_rows
+from tests.llm.layouts import BODIES, MARKUPS, varied_page
 from tests.support import assert_rows
 
 
@@ -20,7 +21,7 @@ from tests.support import assert_rows
     "page, blocks",
     [
         ("<p>a <b>b</b>c\n\t d<br>e<p>f", ["a bc d e", "f"]),
-        ("x<div>y</div>z<hr>w", ["x", "y", "z", "w"]),
+        ("v<div>w</div>x<hr>y<br> <br>z", [*"vwxyz"]),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x41;&nbsp;&copy", ["<b> &amp; éA ©"]),
         ('<title>t</title><script>"</p><p>"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
         ('<p>a<span hidden>x</span> b<button>c</button><div style="display: none"><p>d', ["a b"]),
@@ -64,6 +65,13 @@ LAYOUTS = {
         <div>{menu}</div></div><div><div><p>{b}</p></div></div><div>&copy; {a}</div>""",
     "table in a form": """<form><table><tr><td>{menu}<td>{first}{rest}
         <tr><td>Copyright {a}</table></form>""",
+    "teasers": """<article><h2><a href=x>Teaser</a></h2><p>{b}</p></article><div>{first}{rest}</div>
+        <article><h2><a href=x>Teaser</a></h2><p>{b}</p></article>""",
+    "sections": """<div><section>{first}</section><section>{rest}</section></div><div>{a}</div>""",
+    "lead and body": """<article><div class="lead">{first}</div><div class="rest">{rest}</div>
+        </article><div>{comments}</div>""",
+    "unclosed box": "<article>{first}<div>{rest}</article><div>{a}</div>",
+    "flat": """<div>{menu}</div><div>{a}</div>{first}{rest}<div>{comments}</div><div>{b}</div>""",
     "bare": "{first}{rest}",
 }
 
@@ -103,6 +111,20 @@ def test_layouts_that_the_model_never_saw(spark, sample_model, layout):
         assert extracted(spark, model, pages) == [text for _, text in pages]
 
 
+def test_articles_are_found_under_any_markup(spark, sample_model):
+    draw = random.Random(0)
+    pages = [varied_page(draw, *kind) for kind in itertools.product(MARKUPS, BODIES * 20)]
+    assert extracted(spark, sample_model, pages) == [text for _, text in pages]
+
+
+def test_tables_quotes_and_code_belong_to_the_article(spark, sample_model):
+    inner = """<h2>Title</h2><p>Some sentence stands here.</p><table><tr><th>a<td>1</table>
+        <blockquote><p>Quote</p></blockquote><pre>x  = 1</pre><ol><li>Item</ol><p>The end.</p>"""
+    blocks = "Title|Some sentence stands here.|a|1|Quote|x = 1|Item|The end.".split("|")
+    pages = [(f"<{tag}>{inner}</{tag}><div>Imprint</div>", "") for tag in ("article", "div")]
+    assert extracted(spark, sample_model, pages) == ["\n\n".join(blocks)] * 2
+
+
 def test_labels_teach_what_the_prior_does_not_know(spark):
     draw = random.Random(0)
     made = [made_up_page(draw, layout) for layout in [*LAYOUTS.values()] * 30]
