@@ -4,6 +4,10 @@ Cutting the last token off an encoding leaves the encoding of the remaining pref
 token of each prefix says it all, and it is the one token that ends there and can stand after the
 last token of what precedes it. A depth-first walk carries these last tokens down the trie, and
 encodes a prefix once for all words that share it, in time linear in the size of the trie.
+
+A null or empty text has no ids, and a text or word of any length is encoded whole. Of equal pairs
+the leftmost merges first. Rows are independent, so repeats, other columns and empty tables need no
+care.
 """
 
 import json

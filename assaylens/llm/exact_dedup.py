@@ -3,6 +3,9 @@
 Rows are grouped by a 128-bit hash of their text, and within a hash by the bytes of the text, so a
 collision cannot merge different texts. Nothing is normalised, except that null counts as empty.
 Of equal texts, the smallest id stays, or the largest if `keep` says so. Any id wins over none.
+
+Long texts are compared to their last byte. Other columns, whatever their names, only break the tie
+between rows with the same id and text. No rows give no rows.
 """
 
 import functools

@@ -4,6 +4,9 @@ Tokens are a text's words, with A to Z in lower case, and then its end. Nothing
 counts stay in shared storage, and the workers of a machine share one memory-mapped copy of them,
 so scoring needs no shuffle and hardly any private memory. It is fastest while the model, about
 as large as its training text, fits in the page cache.
+
+A null or empty text is just its end, and a long one is counted and scored whole. Repeated rows
+count again and score alike. Only the text column is read, and no rows give no scores.
 """
 
 import json
@@ -89,7 +92,9 @@ class KneserNeyModel:
         """Count every row of `docs`, repeated ones as often as they occur, and store the model.
 
         `folder` must be shared with the executors. A model that is there already stays in force
-        until the new one is complete. There is a shard for every `shard_bytes` of text.
+        until the new one is complete. There is a shard for every `shard_bytes` of text, and a task
+        needs some 30 times that in memory. Raise it to stay below a thousand shards or so, beyond
+        which each batch is dealt out in parts too small to be efficient.
         """
         if order < 1:
             raise ValueError("The order must be at least 1")

@@ -13,6 +13,9 @@ A bucket of any size is resolved without listing its pairs:
 
 Both checks work in cells of bounded size: first on signatures, and then, for the documents that
 are left, on their whole shingle sets. A cell reports only the links that join two groups.
+
+Null counts as an empty text, and long texts are shingled whole. A pair exactly at the threshold is
+linked. Columns other than the id and the text play no part, and no rows give no rows.
 """
 
 import itertools

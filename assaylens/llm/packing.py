@@ -1,4 +1,9 @@
-"""Packing documents into as few training sequences as possible, cutting only overlong ones."""
+"""Packing documents into as few training sequences as possible, cutting only overlong ones.
+
+Pieces of equal length are interchangeable, and take their places in an order that follows from
+their content and the number of shuffle partitions. Columns other than the id and the text are
+ignored, and no rows give no pieces.
+"""
 
 import zlib
 from typing import NamedTuple

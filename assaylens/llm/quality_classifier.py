@@ -2,6 +2,9 @@
 
 A document is a bag of passages. Every passage is encoded, a learnt attention decides how much each
 one matters, and the weighted mean of the encodings is scored.
+
+A null or empty text scores 0, and a long one just has more passages. Only the text is scored, so
+equal texts tie, other columns play no part, and no rows give no scores.
 """
 
 import string

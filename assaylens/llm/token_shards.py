@@ -11,6 +11,9 @@ folder of three NumPy files:
 The Parquet table `index` lists the pieces and is committed last. Shards are named after their
 content, so a repeated task does no harm, and one that the index does not list is not part of the
 output.
+
+Pieces of equal length keep their order. Columns other than the id and the text are ignored, and no
+rows give an empty index and no shard.
 """
 
 import hashlib

@@ -3,6 +3,9 @@
 Beside a short built-in list, the lexicon is learnt from the labels. So that the trees do not trust
 it too much, they are trained on features from lexicons that never saw the document in question.
 Their margins are then calibrated on predictions that are held out in the same way.
+
+Null counts as an empty text, and the features cover all of a long one. Only the text is scored, so
+equal texts tie, other columns play no part, and no rows give no scores.
 """
 
 import string
