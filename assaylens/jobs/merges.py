@@ -101,7 +101,7 @@ def merge_lot_batch(revision: Revision, batch: str, lines: DataFrame) -> None:
 def merge_lot_reports(store: Store, qc_report: DataFrame) -> None:
     """Merge the report by year of arrival, skipping a year only if its very lines were merged."""
     year = utc_year("received_at")
-    contents = sorted(qc_report.groupBy(year).agg(content_digest(qc_report)).collect())
+    contents = sorted(qc_report.groupBy(year).agg(content_digest()).collect())
     # An empty report still makes one batch, so that the tables exist.
     for batch_year, digest in contents or [(None, "empty")]:
         batch = f"received in {batch_year}: {digest}"

@@ -76,17 +76,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def content_digest(rows: DataFrame) -> Column:
+def content_digest() -> Column:
     """Aggregate giving a short text that changes when the rows do, whatever their order."""
     # JSON tells which column a null is in, and the plain values keep every digit of an instant.
-    row = F.struct(*rows.columns)
+    row = F.struct("*")
     total = F.sum(F.xxhash64(F.to_json(row), row).cast("decimal(28, 0)"))
     return F.concat_ws("_", F.count("*"), total)
 
 
 def fingerprint(rows: DataFrame) -> str:
     """The `content_digest` of all rows. Runs a Spark job."""
-    return rows.agg(content_digest(rows)).first()[0]
+    return rows.agg(content_digest()).first()[0]
 
 
 def blank_nulls(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from assaylens.functions.dates import utc_month
 from assaylens.operators.joins import keep_matching, skew_join
 from assaylens.operators.ordered import numbered, running_total, with_neighbours
 from assaylens.plans.catalog import measurands, series_links
-from assaylens.plans.eqa import eqa_summary, in_series
+from assaylens.plans.eqa import RESULT_COLUMNS, eqa_summary, in_series
 from assaylens.schemas import MEASURAND, SERIES, SPECIMEN
 from assaylens.storage import materialize
 
@@ -133,8 +133,9 @@ def observed_ratio_bias(clean: DataFrame, mappings: DataFrame) -> DataFrame:
         .select(*MEASURAND, "role", *SERIES)
         .distinct()
     )
+    clean = materialize(keep_matching(clean, operand_series, SERIES).select(*RESULT_COLUMNS))
     latest = (
-        keep_matching(clean.where(F.isnotnull("specimen")), operand_series, SERIES)
+        clean.where(F.isnotnull("specimen"))
         .groupBy(*SPECIMEN)
         .agg(F.max("result_id").alias("newest"), F.max_by("bias_pct", "result_id").alias("bias"))
     )
