@@ -24,6 +24,7 @@ from assaylens.queries import (
 )
 from assaylens.session import build_session
 from assaylens.sources.tables import LabTables
+from assaylens.storage import scratch_cleared
 
 _QUERY_MODULES = grading, imprecision, bias, data_quality, loading, publishing, monitoring, learning
 
@@ -31,7 +32,7 @@ _QUERY_MODULES = grading, imprecision, bias, data_quality, loading, publishing,
 _PARAMETERS = {
     "data_dir": (str, "folder of Parquet tables"),
     "inbox": (str, "folder of delivered files"),
-    "output": (str, "folder for the files and stored tables"),
+    "output": (str, "folder for the files and stored tables, which are otherwise not kept"),
     "exclusions": (str, "Parquet table of specimens to set aside"),
     "min_count": (int, "fewest points that a lot must have"),
     "limit": (float, "drop results that are this many percent or more off their target"),
@@ -89,11 +90,12 @@ def run_command(jobs: Commands, arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if "exclusions" in options:
         options["exclusions"] = spark.read.parquet(options["exclusions"])
-    result = job(spark, **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        blank_nulls(result).show(truncate=40)
+    with scratch_cleared():
+        result = job(spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            blank_nulls(result).show(truncate=40)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
 
+# For each open `scratch_cleared` block, the scratch folders that have been named in it.
+_open_blocks: list[list[str]] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below `spark.checkpoint.dir`, which every executor can reach.
@@ -34,7 +37,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     # The context turns the setting into a full URI, with a folder for this application.
     if shared is not None and (current is None or urlsplit(shared).path not in current):
         context.setCheckpointDir(shared)
-    return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    return folder
+
+
+@contextlib.contextmanager
+def scratch_cleared() -> Iterator[None]:
+    """Remove the scratch folders that this process makes during the block, when the block ends.
+
+    Results must be saved within the block, since many of them read scratch tables.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for filesystem, location in map(locate, _open_blocks.pop()):
+            with contextlib.suppress(FileNotFoundError):
+                filesystem.delete_dir(location)
 
 
 def _through(folder: str, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
-from assaylens import cli
+from assaylens import cli, storage
 from tests import example
 from tests.support import tuples, write_tables
 
@@ -29,6 +31,14 @@ def test_one_assays_lots_are_laid_out_unrounded_and_without_totals(spark, tmp_pa
     assert tuples(sheet) == [("m", 20, 123.456, 5, 4.05), ("unmeasured", *[None] * 4)]
 
 
+def test_a_command_removes_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    earlier = storage.materialize(spark.range(3))
+    shared = Path(storage.locate(spark.sparkContext.getCheckpointDir())[1])
+    before = set(shared.iterdir())
+    cli.main(["assay_coverage", write_tables(tmp_path, **example.TABLES)])
+    assert set(shared.iterdir()) == before and earlier.count() == 3
+
+
 def test_missing_values_are_shown_as_blanks(spark, tmp_path, capsys):
     cli.main(["measurand_catalog", write_tables(tmp_path, **example.TABLES)])
     shown = capsys.readouterr().out
