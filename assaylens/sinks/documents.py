@@ -16,14 +16,8 @@ from assaylens import storage
 from assaylens.functions.text import xml_text
 from assaylens.operators.rows import spread
 from assaylens.sinks.text_files import EXPORTED, publish_manifest, read_manifest
-from assaylens.sinks.word import (
-    CLOSE_TEXT,
-    DAMAGE,
-    OPEN_TEXT,
-    TABLE_CAPTION,
-    Template,
-    read_document,
-)
+from assaylens.sinks.word import CLOSE_TEXT, OPEN_TEXT, TABLE_CAPTION, Template, read_document
+from assaylens.sources.workbooks import ARCHIVE_DAMAGE
 
 _INPUTS = ["template", "values", "table"]
 _TEXTS = pa.list_(pa.string())
@@ -93,7 +87,7 @@ def write_documents(
                 return {"error": "no template"}
             try:
                 form = parsed(template, table_field)
-            except DAMAGE as error:
+            except ARCHIVE_DAMAGE as error:
                 return {"error": f"unreadable template: {error}"}
             content = form.filled(dict(values), table)
             try:

@@ -3,24 +3,11 @@
 import io
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from xml.dom import minidom
 from xml.etree import ElementTree
-from xml.parsers.expat import ExpatError
 from xml.sax.saxutils import escape
 
-# What reading a damaged archive, or XML in it, can raise.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ExpatError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 OPEN_TEXT, CLOSE_TEXT = '<w:t xml:space="preserve">', "</w:t>"
 # The caption that tells an inserted table from those of the template.
 TABLE_CAPTION = "Merged table"
@@ -105,7 +92,7 @@ def _replace_field(elements: list[minidom.Element], slot: minidom.Node) -> None:
 
 
 class Template:
-    """A .docx file cut at its merge fields. Raises one of `DAMAGE` for anything else.
+    """A .docx file cut at its merge fields. Raises one of `ARCHIVE_DAMAGE` for anything else.
 
     There is room for a table after the first paragraph of the body that has the `table_field`.
     """

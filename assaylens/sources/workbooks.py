@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 from decimal import Decimal
 from xml.etree import ElementTree
+from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,10 +28,12 @@ _MAX_COLUMNS = 16_384
 _ROWS_PER_BATCH = 10_000
 # How a workbook stores control characters, such as _x000D_ for a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-F]{2})_")
-_DAMAGE = (
+# What reading a damaged archive of XML parts can raise.
+ARCHIVE_DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    ExpatError,
     EOFError,
     LookupError,
     OSError,
@@ -108,7 +111,7 @@ def _workbook_records(file_path: str, content: bytes | None) -> Iterator[pa.Reco
     if content is not None:
         try:
             rows, problem = _first_sheet(content), None
-        except _DAMAGE as error:
+        except ARCHIVE_DAMAGE as error:
             problem = f"unreadable workbook: {error}"
     texts = pa.list_(pa.string())
     for numbers in itertools.batched(rows, _ROWS_PER_BATCH):

@@ -11,7 +11,7 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
     session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
