@@ -29,6 +29,8 @@ _CLOSED_BY = {
 }
 _NAMING_ATTRIBUTES = "class", "id", "role", "itemprop", "aria-label"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits, and eight already name no character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 TEXT = "#text"
 
@@ -153,7 +155,7 @@ def parse_page(html: str) -> list[Node]:
     """
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment, whereas the parser may refuse it.
-    builder.feed(html.replace("<![", "<! ["))
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     # A tag or comment that the page leaves unfinished is no text.
     if not builder.rawdata.startswith("<"):
         builder.close()

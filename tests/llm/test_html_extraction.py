@@ -34,6 +34,13 @@ def test_blocks_are_found_as_a_browser_shows_them(page, blocks):
     assert [node.text for node in parse_page(page) if node.text] == blocks
 
 
+def test_character_numbers_of_any_length_are_decoded():
+    # This damaged page is made up for the test.
+    nines, zeros = "9" * 5000, "0" * 5000
+    page = f'<p title="&#{nines};">&#{nines};&#{zeros}65;&#{zeros};&#{zeros}128512;'
+    assert [node.text for node in parse_page(page) if node.text] == ["\ufffdA\ufffd\U0001f600"]
+
+
 def test_marginals_equal_those_of_trying_every_labelling():
     draw = np.random.default_rng(0)
     parents, depths = np.array([0, 0, 0, 1, 1, 3, 6]), np.array([0, 1, 1, 2, 2, 3, 0])
