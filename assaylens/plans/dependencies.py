@@ -16,13 +16,15 @@ from assaylens.schemas import MEASURAND
 from assaylens.storage import materialize_counting
 
 _OPERAND = ["assay", "operand"]
+# Sums of up to so many open terms are multiplied out, so no ratio gets more than the square of it.
+_FEW_TERMS = 16
 
 
 def _collect_terms(terms: DataFrame) -> tuple[DataFrame, int]:
     """Merge each ratio's terms in the same operand, and count the ratios with none left open.
 
     A ratio's squared CV is a sum of terms: `weight` times the squared CV of the ratio `operand`,
-    or just `weight` where `operand` is null. A ratio never has more than two open terms.
+    or just `weight` where `operand` is null. The former are its open terms.
     """
     merged = terms.groupBy(*MEASURAND, "operand").agg(
         F.sum("weight").alias("weight"),
@@ -54,14 +56,21 @@ def _own_terms(lots: DataFrame, mappings: DataFrame, min_count: int) -> DataFram
 
 
 def _substitute(terms: DataFrame) -> DataFrame:
-    """Write out every operand that has at most one open term, which halves each chain."""
-    definitions = terms.where(F.col("n_open") <= 1).select(
-        "assay",
-        F.col("measurand").alias("operand"),
-        F.struct("operand", "weight", "depth", "broken").alias("inner"),
+    """Write out operands by their own terms, which halves the depth of chains and of lattices.
+
+    A ratio that has many open terms already takes only definitions that add none.
+    """
+    few = F.col("n_open") <= _FEW_TERMS
+    parts = F.collect_list(F.struct("operand", "weight", "depth", "broken"))
+    definitions = (
+        terms.where(few)
+        .groupBy("assay", F.col("measurand").alias("operand"))
+        .agg(parts.alias("parts"), (F.max("n_open") <= 1).alias("adds_none"))
     )
+    inner = F.explode_outer(F.when(few | F.col("adds_none"), F.col("parts")))
+    expanded = skew_join(terms, definitions, _OPERAND, "left").withColumn("inner", inner)
     kept = F.isnull("inner")
-    return skew_join(terms, definitions, _OPERAND, "left").select(
+    return expanded.select(
         *MEASURAND,
         F.when(kept, F.col("operand")).otherwise(F.col("inner.operand")).alias("operand"),
         (F.col("weight") * F.coalesce("inner.weight", F.lit(1.0))).alias("weight"),

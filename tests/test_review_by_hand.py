@@ -1,6 +1,7 @@
 """The core of the review against figures worked out by hand, and its parameters."""
 
 import math
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,11 +110,12 @@ def test_wide_sheet_refuses_to_hide_a_restated_lot(spark):
         lot_sheets.lot_sheet(lots, mappings, "A")
 
 
-def test_ratio_chains_of_any_depth(spark):
-    def ratio(name, numerator, denominator):
-        operands = {"ratio_numerator": numerator, "ratio_denominator": denominator}
-        return {"measurand": name, "is_ratio": True, **operands}
+def ratio(name, numerator, denominator):
+    operands = {"ratio_numerator": numerator, "ratio_denominator": denominator}
+    return {"measurand": name, "is_ratio": True, **operands}
+
 
+def test_ratio_chains_of_any_depth(spark):
     definitions = [
         {"measurand": "r0", "qc_name": "C"},
         {"measurand": "unmeasured"},
@@ -137,6 +139,24 @@ def test_ratio_chains_of_any_depth(spark):
     assert_rows(dependencies.ratio_chain_cv(lots, mappings).drop("assay"), expected)
 
 
+@pytest.mark.parametrize("back", [2, 7])
+def test_ratios_of_two_nested_ratios_take_far_fewer_passes_than_levels(spark, back):
+    definitions, squares = [{"measurand": "r0", "qc_name": "C"}], [25]
+    for depth in range(1, 81):
+        other = max(depth - back, 0)
+        definitions.append(ratio(f"r{depth}", f"r{depth - 1}", f"r{other}"))
+        squares.append(squares[depth - 1] + squares[other])
+    ring = [ratio(f"c{n}", f"c{(n + 1) % 40}", f"c{(n + back) % 40}") for n in range(40)]
+    mappings = table(spark, "mappings", definitions + ring)
+    lots = qc.prepare_qc(table(spark, "qc_report", [{}]), mappings)
+    with mock.patch.object(dependencies, "_substitute", wraps=dependencies._substitute) as passes:
+        chains = dependencies.ratio_chain_cv(lots, mappings)
+    expected = [(f"r{depth}", "ok", depth, math.sqrt(squares[depth])) for depth in range(1, 81)]
+    circular = [(f"c{n}", "cycle", None, None) for n in range(40)]
+    assert_rows(chains.drop("assay"), expected + circular)
+    assert passes.call_count <= 15
+
+
 def test_a_lot_on_many_instruments_gives_each_pair_once(spark):
     mappings = table(spark, "mappings", [{"measurand": "m", "qc_name": "C"}])
     report = table(spark, "qc_report", [{"instrument": f"I{i}"} for i in range(150)])
