@@ -11,7 +11,8 @@ import numpy as np
 from assaylens.llm.arrays import bounds_of, unrolled
 from assaylens.llm.training import descend, sigmoid
 
-_BAGS_PER_STEP = 64
+# A step takes whole bags, and no further one once it has either number.
+_BAGS_PER_STEP, _INSTANCES_PER_STEP = 64, 4096
 _RATE = 0.01
 _WEIGHT_DECAY = 1e-3
 
@@ -66,6 +67,7 @@ class GatedAttention(NamedTuple):
 
         def gradients() -> list[np.ndarray]:
             bags = random.integers(len(sizes), size=_BAGS_PER_STEP)
+            bags = bags[bounds_of(sizes[bags])[:-1] < _INSTANCES_PER_STEP]
             bag, place = unrolled(sizes[bags])
             members = instances[starts[bags][bag] + place]
             slopes = network.gradients(members, sizes[bags], labels[bags])

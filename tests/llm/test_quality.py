@@ -55,6 +55,18 @@ def test_attention_finds_the_instance_that_decides():
     assert (passed.attention.reshape(-1, 10)[marks == 1].argmax(axis=1) == 4).all()
 
 
+def test_huge_bags_do_not_multiply_the_size_of_a_step(monkeypatch):
+    steps, gradients = [], GatedAttention.gradients
+
+    def recorded(network, instances, sizes, marks):
+        steps.append(sizes.tolist())
+        return gradients(network, instances, sizes, marks)
+
+    monkeypatch.setattr(GatedAttention, "gradients", recorded)
+    GatedAttention.fit(np.ones((9000, 3)), np.full(3, 3000), np.array([0, 1, 1]), n_steps=4)
+    assert steps == [[3000, 3000]] * 4
+
+
 def test_passages_cover_each_text_and_ignore_its_neighbours():
     texts = [text or "" for text in ODD_TEXTS]
     features, sizes = passage_features(pa.array(texts), 64)
