@@ -30,7 +30,7 @@ from assaylens.llm.ngram_counts import (
     count_ngrams,
     count_words,
 )
-from assaylens.llm.texts import once_per_worker, per_text, readable, struct_of
+from assaylens.llm.texts import BATCH_BYTES, once_per_worker, per_text, readable, struct_of
 from assaylens.storage import locate, qualified, read_bytes, scratch_folder, write_bytes
 
 _SCORES = "n_tokens long, n_known long, unigram_log10 double, log10 double, perplexity double"
@@ -87,14 +87,14 @@ class KneserNeyModel:
         order: int = 3,
         folder: str | None = None,
         text_col: str = "text",
-        shard_bytes: int = 6 << 20,
+        max_shard_bytes: int = 32 << 20,
     ) -> "KneserNeyModel":
         """Count every row of `docs`, repeated ones as often as they occur, and store the model.
 
         `folder` must be shared with the executors. A model that is there already stays in force
-        until the new one is complete. There is a shard for every `shard_bytes` of text, and a task
-        needs some 30 times that in memory. Raise it to stay below a thousand shards or so, beyond
-        which each batch is dealt out in parts too small to be efficient.
+        until the new one is complete. Shards grow with the corpus until each stands for
+        `max_shard_bytes` of text, and a task needs some 30 times a shard's text in memory. The
+        default is reached at 90 GB; beyond that, more memory saves time. Scores never depend on it.
         """
         if order < 1:
             raise ValueError("The order must be at least 1")
@@ -103,9 +103,9 @@ class KneserNeyModel:
         words_folder, ngrams_folder = f"{folder}/words-{version}", f"{folder}/ngrams-{version}"
         texts = docs.select(readable(text_col).alias("text"))
 
-        vocabulary = count_words(texts, words_folder, shard_bytes)
+        vocabulary = count_words(texts, words_folder, max_shard_bytes)
         words = _mapped_words(spark, words_folder, vocabulary)
-        totals = count_ngrams(texts, ngrams_folder, vocabulary, words, order, shard_bytes)
+        totals = count_ngrams(texts, ngrams_folder, vocabulary, words, order)
         model = cls(words_folder, ngrams_folder, vocabulary, totals)
         write_bytes(f"{folder}/model.json", json.dumps(asdict(model)).encode())
         return model
@@ -146,7 +146,8 @@ class KneserNeyModel:
                 }
             )
 
-        return per_text(compute, text, _SCORES)
+        # Every batch visits every shard, so batches grow with the model as its shards do.
+        return per_text(compute, text, _SCORES, max(BATCH_BYTES, self.vocabulary.shard_bytes // 3))
 
     def _probabilities(self, tokens: Tokens, ngrams: StoredNgrams) -> np.ndarray:
         """Each token's probability, refined from a uniform one by ever longer contexts."""

@@ -1,8 +1,9 @@
 """Counting the words and n-grams of a corpus into sharded hash arrays.
 
-Tasks add up their own counts, and shuffle them as one compressed block per shard. The number of
-shards follows the size of the corpus, so every shard fits in the memory of the task that merges
-and stores it. A shard's file depends only on its counts, so a repeated task rewrites it alike.
+Tasks add up their own counts, and shuffle them as one compressed block per shard. The number and
+the size of shards follow the size of the corpus, so that blocks stay large enough to compress and
+every shard fits in the memory of the task that merges and stores it. A shard's file depends only
+on its counts, so a repeated task rewrites it alike.
 
 Words are numbered first, frequent ones lowest. An n-gram belongs to the shard of its rarest word,
 where most of its shorter parts belong too. N-grams of frequent words only, which could overload
@@ -10,6 +11,7 @@ a shard, are spread by their own hash.
 """
 
 import functools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -37,6 +39,10 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 # What stands for the end of a text among the hashes of its words.
 _END_HASH = 0
 
+_LEAST_SHARD_BYTES = 6 << 20
+# A block that stands for less text than this costs more to handle than its counts do.
+_TEXT_PER_BLOCK = 12 << 10
+
 _BLOCKS = pa.schema(
     {
         "shard": pa.int32(),
@@ -89,17 +95,37 @@ def _summary_row(shard: int, figures: Sequence[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{"shard": shard, "summary": [*map(int, figures)]}], _BLOCKS)
 
 
+def text_per_shard(corpus_bytes: int, max_shard_bytes: int) -> int:
+    """How many bytes of text a shard stands for, and a task counts at a time.
+
+    That much text is dealt out to all shards, so its blocks keep their size if it grows with the
+    root of the corpus.
+    """
+    balanced = math.isqrt(corpus_bytes * _TEXT_PER_BLOCK)
+    return min(max(balanced, _LEAST_SHARD_BYTES), max_shard_bytes)
+
+
+def full_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.Array]:
+    """The column `text` in arrays of about `batch_bytes`, however small the given batches are."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        for rows in small_batches(batch["text"], batch_bytes // 16 + 1):
+            held.append(batch["text"][rows])
+            n_bytes += held[-1].nbytes
+            if n_bytes >= batch_bytes:
+                yield pa.concat_arrays(held)
+                held, n_bytes = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def _counted(
     texts: DataFrame, count: Callable[[pa.Array], pa.RecordBatch], n_shards: int, batch_bytes: int
 ) -> DataFrame:
     """The blocks of all texts, and an empty summary per shard so that every shard gets a file."""
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in small_batches(batch["text"], batch_bytes):
-                yield count(batch["text"][rows])
-
-    blocks = texts.mapInArrow(count_batches, from_arrow_schema(_BLOCKS))
+    blocks = texts.mapInArrow(
+        lambda batches: map(count, full_batches(batches, batch_bytes)), from_arrow_schema(_BLOCKS)
+    )
     shards = texts.sparkSession.range(n_shards).selectExpr("int(id) shard", "array() summary")
     return blocks.unionByName(shards, allowMissingColumns=True)
 
@@ -125,6 +151,7 @@ class Vocabulary:
     n_tokens: int
     n_distinct: int
     n_shards: int
+    shard_bytes: int
     first_rare_id: int
 
     def shards(self, ngrams: Sequence[np.ndarray], hashes: np.ndarray) -> np.ndarray:
@@ -183,9 +210,10 @@ class StoredNgrams:
         return self._tables[len(ngrams)].look_up(self._vocabulary.shards(ngrams, hashes), hashes)
 
 
-def count_words(texts: DataFrame, folder: str, shard_bytes: int) -> Vocabulary:
+def count_words(texts: DataFrame, folder: str, max_shard_bytes: int) -> Vocabulary:
     """Store the id and the count of every token of the column `text`."""
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 2)).first()[0] or 0
+    shard_bytes = text_per_shard(n_bytes, max_shard_bytes)
     n_shards = n_bytes // shard_bytes + 1
     most_for_rare_word = shard_bytes // 256
 
@@ -208,7 +236,7 @@ def count_words(texts: DataFrame, folder: str, shard_bytes: int) -> Vocabulary:
     totals = summaries.selectExpr("sum(summary[0])", "sum(summary[1])", "max(summary[2])")
     n_tokens, n_distinct, most_frequent_words = totals.first()
     first_rare_id = _FIRST_WORD_ID + most_frequent_words * n_shards
-    return Vocabulary(n_tokens, n_distinct, n_shards, first_rare_id)
+    return Vocabulary(n_tokens, n_distinct, n_shards, shard_bytes, first_rare_id)
 
 
 def _one_word_shorter(ngrams: Tally) -> Tally:
@@ -230,7 +258,6 @@ def count_ngrams(
     vocabulary: Vocabulary,
     words: Callable[[], StoredWords],
     order: int,
-    shard_bytes: int,
 ) -> list[list[int]]:
     """Store every n-gram of the column `text` up to `order`, with the counts that smoothing needs.
 
@@ -263,7 +290,7 @@ def count_ngrams(
 
         return store
 
-    blocks = _counted(texts, count, vocabulary.n_shards, shard_bytes)
+    blocks = _counted(texts, count, vocabulary.n_shards, vocabulary.shard_bytes)
     for n in range(order, 0, -1):
         blocks = _per_shard(blocks, storing(n), vocabulary.n_shards)
     totals = blocks.select(F.posexplode("summary")).groupBy("pos").sum("col").collect()

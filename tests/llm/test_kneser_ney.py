@@ -6,12 +6,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assaylens.llm import kneser_ney, queries
 from assaylens.llm.arrays import scrambled
 from assaylens.llm.hash_arrays import HashArrays, write_shard
 from assaylens.llm.kneser_ney import KneserNeyModel
+from assaylens.llm.ngram_counts import full_batches, text_per_shard
 from tests.llm.corpora import ODD_TEXTS, documents, lower_words, prose, sample_rows, words
 from tests.support import assert_rows, tuples
 
@@ -63,7 +65,7 @@ def test_scores_equal_the_textbook_model_however_it_is_sharded(spark, order, sha
     draw = random.Random(order)
     training = [prose(draw, 150) for _ in range(60)] + ODD_TEXTS + ODD_TEXTS[:5]
     texts = training[55:] + [prose(draw, 150) + " unheard of" for _ in range(10)]
-    model = KneserNeyModel.fit(documents(spark, training), order, shard_bytes=shard_bytes)
+    model = KneserNeyModel.fit(documents(spark, training), order, max_shard_bytes=shard_bytes)
     plain = PlainModel(training, order)
     assert_rows(scores(spark, model, texts), list(enumerate(map(plain.log10, texts))))
 
@@ -78,11 +80,26 @@ def test_the_chances_after_any_context_add_up_to_one():
 def test_a_word_in_a_third_of_all_places_overloads_no_shard(spark, tmp_path):
     draw = random.Random(0)
     texts = [" ".join(f"the {w} {draw.randrange(999)}" for w in words(draw, 99)) for _ in range(99)]
-    KneserNeyModel.fit(documents(spark, texts), folder=str(tmp_path), shard_bytes=15_000)
+    KneserNeyModel.fit(documents(spark, texts), folder=str(tmp_path), max_shard_bytes=15_000)
     sizes = [path.stat().st_size for path in tmp_path.glob("ngrams-*/3/*.arrow")]
     assert len(sizes) >= 9 and max(sizes) < 1.3 * np.mean(sizes)
 
 
+def test_the_number_of_shuffled_blocks_is_linear_in_the_corpus_while_memory_allows():
+    def n_blocks(corpus_bytes):
+        return (corpus_bytes / text_per_shard(corpus_bytes, 32 << 20)) ** 2
+
+    assert n_blocks(80 << 30) == pytest.approx(20 * n_blocks(4 << 30), rel=1e-3)
+    assert text_per_shard(100 << 40, 32 << 20) == 32 << 20
+
+
+def test_short_texts_are_counted_in_full_batches():
+    texts = [f"text number {n}" for n in range(1000)]
+    batches = list(full_batches(iter(pa.table({"text": texts}).to_batches(3)), 4000))
+    assert pa.concat_arrays(batches).to_pylist() == texts
+    assert len(batches) == 5
+
+
 def test_a_stored_model_is_loaded_and_fetched_from_a_remote_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(kneser_ney, "locate", lambda folder: ("another file system", folder))
     texts = ["a b c", "a b d"]
