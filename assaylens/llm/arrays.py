@@ -4,6 +4,7 @@ import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -80,6 +81,14 @@ def occurs_twice(values: np.ndarray) -> np.ndarray:
     return flags
 
 
+def factorized(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct value, and for every element which of those it equals."""
+    coded = pa.array(values).dictionary_encode()
+    examples, codes = np.zeros(len(coded.dictionary), np.int64), coded.indices.to_numpy()
+    examples[codes] = np.arange(len(codes))
+    return examples, codes
+
+
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some non-negative integers once, with the positions that hold it."""
     values = narrowed(values)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from assaylens.llm.arrays import bounds_of, narrowed, positions_by_value, row_hashes
+from assaylens.llm.arrays import bounds_of, factorized, narrowed, positions_by_value, row_hashes
 from assaylens.storage import publish_file
 
 _KEYS_PER_BUCKET = 8
@@ -38,10 +38,7 @@ def write_shard(
     buckets, keys = _split(hashes, bits, np.dtype(np.uint64 if whole_keys else np.uint32))
     sizes = np.bincount(buckets, minlength=1 << bits)
 
-    coded = pa.array(row_hashes(counts)).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    examples = np.zeros(len(coded.dictionary), np.int64)
-    examples[codes] = np.arange(len(codes))
+    examples, codes = factorized(row_hashes(counts))
     arrays = {
         "directory": narrowed(bounds_of(sizes)),
         # The padding lets a search read as many keys from any bucket as the largest one has.
@@ -86,10 +83,14 @@ class HashArrays:
 
     def look_up(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash in its shard, or a row of zeros."""
-        rows = np.zeros((len(hashes), self._n_columns), np.int64)
+        rows, answered = [np.zeros((1, self._n_columns), np.int64)], [np.zeros(0, np.int64)]
         for shard, asked in positions_by_value(shards):
             if shard not in self._mapped:
                 self._mapped[shard] = _Shard(_shard_path(self._folder, shard), self._n_columns)
             found, counts = self._mapped[shard].find(hashes[asked])
-            rows[asked[found]] = counts
-        return rows
+            rows.append(counts)
+            answered.append(asked[found])
+        # Gathering all rows at once is several times faster than scattering them shard by shard.
+        table, numbers = np.concatenate(rows, dtype=np.int64), np.zeros(len(hashes), np.int64)
+        numbers[np.concatenate(answered)] = np.arange(1, len(table))
+        return table.take(numbers, axis=0)

@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaylens.llm.arrays import (
     bounds_of,
+    factorized,
     narrowed,
     positions_by_value,
     row_hashes,
@@ -181,14 +182,15 @@ class StoredWords:
         self._table, self._n_shards = HashArrays(folder, 2), vocabulary.n_shards
 
     def tokens(self, texts: pa.Array, padding: int) -> Tokens:
-        """Look up the words and ends of `texts`."""
+        """Look up the words and ends of `texts`, each distinct one once."""
         hashes, sizes = _token_hashes(texts)
-        keys = row_hashes([hashes])
+        examples, codes = factorized(hashes)
+        keys = row_hashes([hashes[examples]])
         known_ids, counts = self._table.look_up(keys % self._n_shards, keys).T
-        places = np.arange(len(keys)) + (unrolled(sizes)[0] + 1) * padding
+        places = np.arange(len(hashes)) + (unrolled(sizes)[0] + 1) * padding
         ids = np.full(places[-1] + 1, _START_ID)
-        ids[places] = known_ids
-        return Tokens(narrowed(ids), places, counts, bounds_of(sizes))
+        ids[places] = known_ids.take(codes)
+        return Tokens(narrowed(ids), places, counts.take(codes), bounds_of(sizes))
 
 
 def _n_counts(n: int, order: int) -> int:
@@ -205,7 +207,13 @@ class StoredNgrams:
         }
 
     def counts(self, ngrams: Sequence[np.ndarray]) -> np.ndarray:
-        """The stored row of each n-gram, or zeros."""
+        """The stored row of each n-gram, or zeros. Words recur enough to be sought only once."""
+        if len(ngrams) > 1:
+            return self._look_up(ngrams)
+        examples, codes = factorized(ngrams[0])
+        return self._look_up([ngrams[0][examples]]).take(codes, axis=0)
+
+    def _look_up(self, ngrams: Sequence[np.ndarray]) -> np.ndarray:
         hashes = row_hashes(ngrams)
         return self._tables[len(ngrams)].look_up(self._vocabulary.shards(ngrams, hashes), hashes)
 
