@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from assaylens.llm.arrays import bounds_of, factorized, narrowed, positions_by_value, row_hashes
 from assaylens.storage import publish_file
@@ -41,8 +40,10 @@ def write_shard(
     examples, codes = factorized(row_hashes(counts))
     arrays = {
         "directory": narrowed(bounds_of(sizes)),
-        # The padding lets a search read as many keys from any bucket as the largest one has.
-        "keys": np.pad(keys, (0, max(sizes.max(), 1))),
+        # Halving steps that cross the largest bucket.
+        "steps": 2 ** np.arange(int(sizes.max() - 1).bit_length())[::-1],
+        # The padding gives a search something to read in an empty last bucket.
+        "keys": np.pad(keys, (0, 1)),
         "codes": narrowed(codes),
         "rows": narrowed(np.column_stack([narrowed(column[examples]) for column in counts])),
     }
@@ -60,18 +61,20 @@ class _Shard:
     def __init__(self, path: str, n_columns: int):
         with pa.memory_map(path) as file:
             columns = pa.ipc.open_file(file).get_batch(0).columns
-        self.directory, self.keys, self.codes, rows = (c.values.to_numpy() for c in columns)
-        self.rows = rows.reshape(-1, n_columns)
+        self.directory, steps, self.keys, self.codes, rows = (c.values.to_numpy() for c in columns)
+        self.steps, self.rows = steps.tolist(), rows.reshape(-1, n_columns)
         self.bits = (len(self.directory) - 2).bit_length()
-        self.windows = sliding_window_view(self.keys, len(self.keys) - len(self.codes))
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are present, and the rows of those."""
+        """Which of the hashes are present, and the rows of those, by bisecting their buckets."""
         buckets, keys = _split(hashes, self.bits, self.keys.dtype)
-        starts = self.directory[buckets].astype(np.int64)
-        places = starts + (self.windows[starts] == keys[:, None]).argmax(axis=1)
-        found = (self.keys[places] == keys) & (places < self.directory[buckets + 1])
-        return found, self.rows.take(self.codes[places[found]], axis=0)
+        places = self.directory.take(buckets).astype(np.int64)
+        ends = self.directory[1:].take(buckets).astype(np.int64)
+        for step in self.steps:
+            further = places + step
+            places += step * ((further < ends) & (self.keys.take(further, mode="clip") <= keys))
+        found = (self.keys.take(places) == keys) & (places < ends)
+        return found, self.rows.take(self.codes.take(places[found]), axis=0)
 
 
 class HashArrays:
