@@ -1,7 +1,7 @@
 """Texts inside Python tasks: bounded batches, and their words and lines as NumPy arrays."""
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylens.llm.arrays import bounds_of, even_slices, scrambled, unrolled, window_hashes
+from assaylens.llm.arrays import (
+    bounds_of,
+    even_slices,
+    run_bounds,
+    scrambled,
+    unrolled,
+    window_hashes,
+)
 
 # Space, and tab to carriage return. A word is a run of any other characters.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -55,6 +62,25 @@ def per_text(
     return F.arrow_udf(over_texts, returns)(readable(text))
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Regroup batches that are sorted by `keys` so that none ends within a group.
+
+    Each comes with the bounds of its groups, which must be of bounded size. Nulls are alike.
+    """
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        coded = (rows[key].dictionary_encode(null_encoding="encode") for key in keys)
+        bounds = run_bounds(*(key.indices.to_numpy() for key in coded))[:-1]
+        if len(bounds) > 1:
+            yield rows[: bounds[-1]], bounds
+        unfinished = [rows[bounds[-1] :]]
+    for rows in unfinished:
+        yield rows, np.array([0, len(rows)])
+
+
 def struct_of(fields: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:
     """Named arrays as one Arrow array of structs."""
     return pa.record_batch(dict(fields)).to_struct_array()
