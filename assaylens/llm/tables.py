@@ -3,6 +3,7 @@
 - `documents`: `doc_id` and `text`
 - `labels`, for some documents: `doc_id`, and `quality` and `toxic` as 0 or 1
 - `pages`: `page_id`, `url` and `html`
+- `conversations`: `conv_id`, `turn`, `role` and `text`
 
 Further columns do no harm.
 """
