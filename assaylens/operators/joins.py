@@ -6,18 +6,23 @@ nothing after the join counts on its partitioning. A lookup side that ends in `d
 Joining on a hash of the key as well breaks both ties, and gives the sort a number to compare first.
 
 Spark judges skew by compressed bytes, and so may overlook a flood of nearly equal rows. Where that
-can happen, `look_up` spreads a key whatever Spark decides.
+can happen, `look_up` spreads a key whatever Spark decides. Where few rows match at all,
+`look_up_rare` keeps the others out of the shuffle.
 
 There are no broadcast hints: lookup tables grow with the network, so Spark decides by their size.
 """
 
 import functools
 import operator
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylens.operators.bloom import might_occur_in
+from assaylens.storage import materialize
+
 _HASH, _SALT = "_key_hash", "_salt"
 
 # Session setting for how many rows of one key may stay together.
@@ -83,9 +88,12 @@ def salted_join(
     return skew_join(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _will_be_broadcast(table: DataFrame, keys: Sequence[str]) -> bool:
+    """Ask the planner whether it would broadcast `table` as the right side of a left join."""
+    spark = table.sparkSession
+    trial = spark.range(1).toDF(_HASH).join(table.withColumn(_HASH, F.xxhash64(*keys)), _HASH, "left")
+    [(plan,)] = spark.sql("EXPLAIN SELECT * FROM {trial}", trial=trial).collect()
+    return re.findall(r"\w+Join", plan)[:1] in ([], ["BroadcastHashJoin"])
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -94,10 +102,26 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     While Spark broadcasts the table, nothing is shuffled. Beyond that, hot keys are counted, in a
     job of their own, and salted. A stream cannot be counted and is joined as it is.
     """
-    as_is = rows.isStreaming or _will_be_broadcast(table)
+    as_is = rows.isStreaming or _will_be_broadcast(table, keys)
     return salted_join(rows, table, keys, how, None if as_is else hot_keys(rows, keys))
 
 
+def look_up_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`look_up` for a `table` that few rows match; `how` is inner, left, left_semi or left_anti.
+
+    Beyond a broadcast, a Bloom filter of the table picks the rows that might match. Only these are
+    stored, searched for hot keys and shuffled. If the others are wanted, they are read where they
+    lie, so `rows` must give the same rows each time.
+    """
+    if rows.isStreaming or _will_be_broadcast(table, keys):
+        return skew_join(rows, table, keys, how)
+    keeps_others = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+    possible = might_occur_in(table, keys)
+    suspects = materialize(rows.where(possible))
+    joined = salted_join(suspects, table, keys, how, hot_keys(suspects, keys))
+    return joined.unionByName(rows.where(~possible), True) if keeps_others else joined
+
+
 def join_nulls_alike(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

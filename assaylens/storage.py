@@ -9,7 +9,7 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
@@ -58,17 +58,17 @@ def scratch_cleared() -> Iterator[None]:
                 filesystem.delete_dir(location)
 
 
-def _through(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(folder)
+def _through(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     The table outlives any executor, and Spark plans later joins on its measured size.
     """
-    return _through(scratch_folder(rows.sparkSession, "step"), rows)
+    return _through(scratch_folder(rows.sparkSession, "step"), rows, partition_by)
 
 
 @contextlib.contextmanager
