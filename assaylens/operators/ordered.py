@@ -6,7 +6,7 @@ from a table with one row per chunk. Results are exact wherever the cuts fall.
 
 In every function, `order` is ascending with nulls first and must tell apart the rows of a group.
 `rows` is read more than once and must give the same rows each time. Choosing the cuts runs a
-Spark job when the function is called.
+Spark job when the function is called. Rows that are costly to compute should come from `sketched`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from assaylens.operators.joins import chunk_rows, join_nulls_alike
 from assaylens.operators.rows import computed_once
+from assaylens.storage import materialize
 
-CHUNK = "_chunk"
+CHUNK, _IN_SKETCH = "_chunk", "_in_sketch"
 
 # Bounds everything collected or broadcast here. Beyond it, chunks grow instead of multiplying.
 MAX_CUTS = 65_535
@@ -36,6 +37,20 @@ def _position(order: Order) -> Column:
     return F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(terms)))
 
 
+def _draw(keys: Sequence[str], order: Order) -> Column:
+    return F.xxhash64(*keys, _position(order))
+
+
+def sketched(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Compute and store `rows` in a single pass, which also sets apart a sketch of each group.
+
+    Given the result and the same `keys` and `order`, the functions here choose their cuts from the
+    sketch alone. The result has one more column, which tells the rows of the sketch.
+    """
+    in_sketch = (_draw(keys, order) % chunk_rows(rows) == 0).cast("int")
+    return materialize(rows.withColumn(_IN_SKETCH, in_sketch), [_IN_SKETCH])
+
+
 class _Cuts(NamedTuple):
     """The sorted cut positions of each large group, the most that any has, and their key hashes."""
 
@@ -49,9 +64,10 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> _Cuts:
 
     A group that draws only one is small enough to stay whole.
     """
+    if _IN_SKETCH in rows.columns:
+        rows = rows.where(F.col(_IN_SKETCH) == 1)
     drawn = (
-        rows.select(*keys, _position(order).alias("_cut"))
-        .withColumn("_draw", F.xxhash64(*keys, "_cut"))
+        rows.select(*keys, _position(order).alias("_cut"), _draw(keys, order).alias("_draw"))
         .where(F.col("_draw") % chunk_rows(rows) == 0)
         .orderBy("_draw")
         .limit(MAX_CUTS)

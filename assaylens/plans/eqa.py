@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.numbers import nan_to_null, parse_number, rounded
-from assaylens.operators.joins import drop_matching, keep_matching, look_up, skew_join
-from assaylens.operators.ordered import nulls_last, numbered
+from assaylens.operators.joins import join_nulls_alike, keep_matching, look_up_rare, skew_join
+from assaylens.operators.ordered import nulls_last, numbered, sketched
 from assaylens.operators.rows import computed_once, first_rows, stack, where_equal
 from assaylens.plans.catalog import carry_to_ratios, measurands, named, series_links
 from assaylens.schemas import MEASURAND, SERIES, SPECIMEN
@@ -58,13 +58,13 @@ def exclude_specimens(results: DataFrame, exclusions: DataFrame | None) -> DataF
     """Drop every version of the results that were set aside by hand."""
     if exclusions is None:
         return results
-    return look_up(results, exclusions.select(*SPECIMEN).distinct(), SPECIMEN, "left_anti")
+    return look_up_rare(results, exclusions.select(*SPECIMEN).distinct(), SPECIMEN, "left_anti")
 
 
 def flag_excluded(results: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Add `excluded`, which tells whether a result was set aside by hand."""
     listed = exclusions.select(*SPECIMEN).distinct().withColumn("excluded", F.lit(True))
-    return look_up(results, listed, SPECIMEN, "left").fillna(False, "excluded")
+    return look_up_rare(results, listed, SPECIMEN, "left").fillna(False, "excluded")
 
 
 def bias_below(limit: Column | float) -> Column:
@@ -92,12 +92,14 @@ def results_feeding(results: DataFrame, mappings: DataFrame) -> DataFrame:
 def prepare_eqa(clean: DataFrame, mappings: DataFrame) -> DataFrame:
     """Pair results with mapping rows, keeping those of either side that have no partner.
 
-    This is a full outer join, written in two halves because Spark can neither broadcast one nor
-    split its hot keys.
+    This is a full outer join, written in two halves because Spark cannot split its hot keys. Both
+    halves read one shuffle of the results, so these are scanned and parsed only once.
     """
-    links = named(mappings).select("mapping_id", *MEASURAND, *SERIES)
-    with_results = skew_join(clean, series_links(mappings), SERIES, "left")
-    without = drop_matching(links, clean, SERIES)
+    links = series_links(mappings).hint("shuffle_hash")
+    with_results = skew_join(clean.select(*RESULT_COLUMNS), links, SERIES, "left")
+    # Spark shares a shuffle only between readers of the same columns, so the trace uses them all.
+    fed = with_results.groupBy("mapping_id").agg(F.max(F.xxhash64(*RESULT_COLUMNS)).alias("trace"))
+    without = join_nulls_alike(named(mappings), fed, ["mapping_id"], "left").where(F.isnull("trace"))
     return stack([with_results, without]).select("mapping_id", *MEASURAND, *RESULT_COLUMNS)
 
 
@@ -182,9 +184,9 @@ def specimen_history(
 ) -> DataFrame:
     """The numeric results of each series in specimen order, before anything is excluded."""
     results = in_series(eqa_bias(where_equal(eqa_results, scheme=scheme, eqa_analyte=analyte)))
-    return numbered(results, SERIES, [*nulls_last("specimen"), "result_id"], "seq_no").select(
-        "result_id", *SERIES, "seq_no", "specimen", "result", "target", "bias_pct"
-    )
+    order, shown = [*nulls_last("specimen"), "result_id"], ["specimen", "result", "target", "bias_pct"]
+    parsed = sketched(results.select("result_id", *SERIES, *shown), SERIES, order)
+    return numbered(parsed, SERIES, order, "seq_no").select("result_id", *SERIES, "seq_no", *shown)
 
 
 def file_preview(eqa_results: DataFrame, n_rows: int = 5) -> DataFrame:

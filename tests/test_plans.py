@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylens.cli import all_queries
-from assaylens.operators import joins
+from assaylens.operators import bloom, joins
 from assaylens.plans import eqa, qc
 from assaylens.queries import bias, data_quality, grading, imprecision
 from assaylens.storage import materialize
-from tests.support import run_side_by_side, settings, table, write_tables
+from tests.support import assert_rows, run_side_by_side, settings, table, tuples, write_tables
 
 # No broadcasts, and partitions that count as oversized even in a test.
 AS_IF_LARGE = {
@@ -105,6 +105,86 @@ def test_a_hot_specimen_is_spread_without_help_from_adaptive_execution(spark, ti
         assert eqa.clean_results(results, hot_excluded).count() == 13_333
 
 
+def with_tally(rows):
+    """The same rows, and an accumulator that counts how many are ever read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
+def n_rows_shuffled(spark, action):
+    """How many rows all jobs of `action` write to shuffles."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("measured", "")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("measured"))
+    stages, status = {s for job in jobs for s in job.stageIds}, context._jsc.sc().statusStore()
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.fixture(scope="module")
+def one_series(spark):
+    varying = {"result_id": F.col("id"), "specimen": F.format_string("%05d", "id")}
+    return repeated(spark, "eqa_results", {"result_raw": "101"}, **varying)
+
+
+def test_exclusions_too_many_to_broadcast_leave_most_results_unshuffled(spark, one_series):
+    listed = [{"specimen": f"{n:05d}"} for n in range(0, 21_000, 100)] + [{"specimen": None}]
+    exclusions, found = table(spark, "eqa_exclusions", listed), []
+
+    def clean():
+        found.append(eqa.clean_results(one_series, exclusions).toArrow())
+
+    with settings(spark, AS_IF_LARGE):
+        assert n_rows_shuffled(spark, clean) < 20_000 / 10
+        flagged = eqa.flag_excluded(one_series, exclusions).groupBy("excluded").count()
+        assert tuples(flagged) == [(False, 19_800), (True, 200)]
+    clean()
+    assert_rows(*found)
+
+
+@pytest.mark.parametrize("max_bytes, passing_in_vain", [(2**24, (0, 0.01)), (8000, (0.3, 1))])
+def test_a_bloom_filter_of_any_size_misses_no_key(spark, max_bytes, passing_in_vain):
+    numbers = spark.range(200_000).withColumn("listed", F.col("id") % 4 == 0)
+    with settings(spark, {bloom.BLOOM_BYTES_SETTING: str(max_bytes)}):
+        passes = bloom.might_occur_in(numbers.where("listed"), ["id"])
+    n_passing = dict(numbers.where(passes).groupBy("listed").count().collect())
+    assert n_passing[True] == 50_000
+    assert passing_in_vain[0] < n_passing[False] / 150_000 < passing_in_vain[1]
+
+
+@pytest.mark.parametrize("large", [{}, AS_IF_LARGE])
+def test_both_halves_of_the_mapping_join_read_the_results_once(spark, one_series, large):
+    links = [{"measurand": name, "scheme": "S", "eqa_analyte": name} for name in "XY"]
+    results, n_read = with_tally(one_series)
+    with settings(spark, large):
+        paired = eqa.prepare_eqa(eqa.clean_results(results), table(spark, "mappings", links))
+        assert len(paired.toArrow()) == 20_001
+    assert n_read.value == 20_000
+
+
+def test_the_mapped_results_come_from_one_scan(spark, data_root, final_plan):
+    plan = final_plan(bias.eqa_prepare(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"FileScan parquet \[[^]]*result_raw", plan)) == 1
+
+
+def test_the_history_of_a_hot_series_is_numbered_from_one_reading(spark, one_series):
+    results, n_read = with_tally(one_series)
+    with settings(spark, {joins.CHUNK_ROWS_SETTING: "500", "spark.sql.adaptive.enabled": "false"}):
+        history = eqa.specimen_history(results).withColumn("task", F.spark_partition_id()).toArrow()
+    assert tuples(history, "result_id", "seq_no") == [(n, n + 1) for n in range(20_000)]
+    assert n_read.value == 20_000 and len(history["task"].unique()) > 4
+
+
 @pytest.mark.parametrize("query", [bias.std_uncertainty_extract, bias.eqa_uncertainty_backfill])
 def test_the_scrape_is_not_scanned_again_for_its_pages(spark, data_root, query):
     inputs = query(spark, f"{data_root}/sf0.001").inputFiles()
