@@ -1,9 +1,10 @@
 """Load folders of delivered files into stored tables, setting aside what cannot be used."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from assaylens import storage
 from assaylens.operators.joins import skew_join
 from assaylens.operators.ordered import running_total
 from assaylens.plans.reports import report_fields
@@ -12,7 +13,7 @@ from assaylens.schemas import SPECIMEN
 from assaylens.sinks.store import Store
 from assaylens.sources import deliveries
 from assaylens.sources.deliveries import Delivery
-from assaylens.sources.folders import Folder
+from assaylens.sources.folders import UNREADABLE, Folder, load_settled
 
 _LOADED, _QUARANTINED = "loaded", "quarantined"
 
@@ -21,16 +22,35 @@ def load_delivery(delivery: Delivery, inbox: str, store: Store) -> DataFrame:
     """Store the rows of one kind of file from the folder `inbox`, and return the usable ones.
 
     Usable and quarantined rows are two partitions of one table, so files are parsed only once.
-    A missing `inbox` is an error, so that a mistyped path cannot empty the table.
+    A missing `inbox` is an error, so that a mistyped path cannot empty the table. So is a lasting
+    failure of the storage. Files that change meanwhile are read again, and if the very same files
+    are loaded already, none is.
     """
-    storage.require_folder(storage.qualified(store.spark, inbox))
-    files = Folder.listed(store.spark, f"{inbox}/{delivery.folder_name}", delivery.suffix)
-    judged = delivery.judged(delivery.records_in_folder(files))
-    outcome = F.when(F.isnull("reason"), _LOADED).otherwise(_QUARANTINED)
-    store.replace(delivery.folder_name, judged.withColumn("outcome", outcome), ["outcome"])
+
+    def load(files: Folder) -> None:
+        if files.version == loaded_version(delivery, store):
+            return
+        missed, reason = Observation(), F.col("reason")
+        judged = (
+            delivery.judged(delivery.records_in_folder(files))
+            .withColumn("outcome", F.when(F.isnull(reason), _LOADED).otherwise(_QUARANTINED))
+            .observe(missed, F.count_if(reason == UNREADABLE).alias("n_files"))
+        )
+        with store.revise() as revision:
+            revision.replace(delivery.folder_name, judged, ["outcome"])
+            # A file that was gone may come back as it was, so such a load matches no listing.
+            version = uuid.uuid4().hex if missed.get["n_files"] else files.version
+            revision.marks[f"{delivery.folder_name} files"] = version
+
+    load_settled(lambda: delivery.listed(store.spark, inbox), load)
     return loaded_rows(delivery, store)
 
 
+def loaded_version(delivery: Delivery, store: Store) -> str | None:
+    """A text that stands for the files of the last load, if there has been one."""
+    return store.snapshot().marks.get(f"{delivery.folder_name} files")
+
+
 def _partition(delivery: Delivery, store: Store, outcome: str) -> DataFrame:
     return store.read(delivery.folder_name).where(F.col("outcome") == outcome).drop("outcome")
 

@@ -1,11 +1,8 @@
 """The whole review in one call, from a folder of delivered files to every exported table."""
 
 import functools
-import hashlib
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from assaylens.operators.rows import fingerprint
 from assaylens.plans.eqa import BIAS_LIMIT, RESULT_COLUMNS
 from assaylens.plans.performance import Evidence, gather_evidence
 from assaylens.plans.qc import MIN_COUNT
+from assaylens.session import side_by_side
 from assaylens.sinks.store import Store
 from assaylens.sinks.text_files import FAILED
 from assaylens.sources.deliveries import (
@@ -36,21 +34,6 @@ def delivery_store(spark: SparkSession, output: str, delivery: Delivery) -> Stor
     return Store(spark, f"{output}/loaded/{delivery.folder_name}")
 
 
-def _files_version(inbox: str) -> str:
-    """A digest of the names, sizes and times of the delivered files."""
-    digest = hashlib.sha256(inbox.encode())
-    for delivery in DELIVERIES:
-        for file in storage.list_files(f"{inbox}/{delivery.folder_name}", delivery.suffix):
-            digest.update(repr((delivery.folder_name, *file)).encode())
-    return digest.hexdigest()
-
-
-def _side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]
-
-
 def _unfinished(output: str, version: str, steps: Mapping[str, Step]) -> list[Step]:
     """The steps that are not finished on this `version` of the input. They note when they are."""
 
@@ -82,14 +65,14 @@ def _stored_evidence(
 
     kinds = zip(DELIVERIES, ["mapping_id", None, "result_id", "target_id"])
     numbering = [functools.partial(loaded, *kind) for kind in kinds]
-    mappings, lines, results, targets = _side_by_side(spark, numbering)
+    mappings, lines, results, targets = side_by_side(spark, numbering)
     undated = F.lit(None).cast("date")
     lines = lines.withColumn("period_end", undated)
     targets = targets.withColumn("issued_on", undated)
     evidence = gather_evidence(lines, results, exclusions, mappings, targets, limit=limit)
     narrow = evidence._replace(clean=evidence.clean.select(*RESULT_COLUMNS))
     storing = [functools.partial(storage.materialize, rows) for rows in narrow]
-    return Evidence(*_side_by_side(spark, storing))
+    return Evidence(*side_by_side(spark, storing))
 
 
 def run_review(
@@ -105,16 +88,17 @@ def run_review(
     `inbox` holds the folders `mappings`, `qc`, `eqa` and `targets`. `output` receives
     `qc_summaries`, `eqa_summaries`, `bias_points` and `performance`, and under `loaded` the typed
     rows and quarantines. Called again, it does only what is not finished: with other cut-offs or
-    exclusions it repeats the exports, and with other files the loading too.
+    exclusions it repeats the exports, and with other files the loading of their kind too. Nothing is
+    exported unless every listed file could be read or is gone.
     """
     inbox, output = storage.qualified(spark, inbox), storage.qualified(spark, output)
 
-    def load(delivery: Delivery) -> None:
-        loads.load_delivery(delivery, inbox, delivery_store(spark, output, delivery))
+    def load(delivery: Delivery) -> str:
+        store = delivery_store(spark, output, delivery)
+        loads.load_delivery(delivery, inbox, store)
+        return loads.loaded_version(delivery, store)
 
-    files = _files_version(inbox)
-    loading = {f"load_{kind.folder_name}": functools.partial(load, kind) for kind in DELIVERIES}
-    _side_by_side(spark, _unfinished(output, files, loading))
+    files = side_by_side(spark, [functools.partial(load, kind) for kind in DELIVERIES])
 
     exporting = {
         "qc_summaries": lambda evidence: exports.export_qc_summaries(
@@ -133,5 +117,5 @@ def run_review(
     settings = min_count, float(limit), None if exclusions is None else fingerprint(exclusions)
     if steps := _unfinished(output, f"{files} {settings}", exporting):
         evidence = _stored_evidence(spark, output, exclusions, limit)
-        _side_by_side(spark, [functools.partial(step, evidence) for step in steps])
+        side_by_side(spark, [functools.partial(step, evidence) for step in steps])
     return exports.read_performance_combined(spark, f"{output}/performance").drop("line_no")

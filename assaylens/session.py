@@ -1,7 +1,9 @@
-"""A Spark session with the settings that suit this library."""
+"""A Spark session with the settings that suit this library, and jobs that share one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -31,3 +33,10 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent jobs at once. A failure is raised only when all of them have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

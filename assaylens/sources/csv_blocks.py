@@ -12,31 +12,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylens.sources.folders import MAX_CONTENT_BYTES, Folder, read_range
+from assaylens.operators.rows import first_that_applies
+from assaylens.sources.folders import MAX_CONTENT_BYTES, UNREADABLE, Folder, read_ranges
+from assaylens.sources.listed_files import ListedFile
 
 
 def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the number of quotes, and the first and last start of a record in both cases."""
+    """Add the first and last start of a record in both cases, and `n_quotes` unless it is gone."""
     for batch in batches:
         found = {"n_quotes": [], "starts_if_even": [], "starts_if_odd": []}
-        for row in batch.select(["location", "start", "stop"]).to_pylist():
-            content = np.frombuffer(read_range(**row) or b"", np.uint8)
+        for start, read in zip(batch["start"].to_pylist(), read_ranges(batch)):
+            content = np.frombuffer(read or b"", np.uint8)
             quotes, breaks = (np.flatnonzero(content == ord(mark)) for mark in '"\n')
-            breaks = np.append(-1, breaks) if row["start"] == 0 else breaks
+            breaks = np.append(-1, breaks) if start == 0 else breaks
             odd = np.searchsorted(quotes, breaks) % 2 == 1
-            found["n_quotes"].append(len(quotes))
+            found["n_quotes"].append(None if read is None else len(quotes))
             for name, ends in (("starts_if_even", breaks[~odd]), ("starts_if_odd", breaks[odd])):
-                found[name].append(row["start"] + 1 + np.append(ends[:1], ends[-1:]))
+                found[name].append(start + 1 + np.append(ends[:1], ends[-1:]))
         for name, values in found.items():
-            batch = batch.append_column(name, pa.array(values))
+            kind = pa.int64() if name == "n_quotes" else pa.list_(pa.int64())
+            batch = batch.append_column(name, pa.array(values, kind))
         yield batch
 
 
 def record_blocks(files: Folder, block_bytes: int) -> DataFrame:
     """Byte ranges `start` to `stop` of whole records.
 
-    A record that is too long for a row is an `oversized` block of its own. All blocks of a file in
-    which a quote stays open are `unclosed`. Both kinds are given no bytes.
+    A record that is too long for a row is an `oversized` block of its own. All blocks of a file
+    that is gone, or in which a quote stays open, name that `flaw`. Both kinds are given no bytes.
     """
     start, stop, size = F.col("start"), F.col("stop"), F.col("file_size")
     ranges = (
@@ -56,8 +59,12 @@ def record_blocks(files: Folder, block_bytes: int) -> DataFrame:
     first, last, cuts = F.col("starts")[0], F.col("starts")[1], F.col("cuts")
     last_apart = F.array(first, F.when(stop - first > MAX_CONTENT_BYTES, last), stop)
     oversized = stop - start > MAX_CONTENT_BYTES
+    flaws = {
+        UNREADABLE: F.bool_or(F.isnull("n_quotes")).over(file),
+        "misquoted": F.sum("n_quotes").over(file) % 2 == 1,
+    }
     return (
-        counted.withColumns({"unclosed": F.sum("n_quotes").over(file) % 2 == 1, "starts": starts})
+        counted.withColumns({"flaw": first_that_applies(flaws), "starts": starts})
         .where(F.size("starts") > 0)
         .withColumn("stop", F.coalesce(F.lead(first).over(in_order), size))
         .withColumn("cuts", F.array_compact(last_apart))
@@ -65,10 +72,10 @@ def record_blocks(files: Folder, block_bytes: int) -> DataFrame:
         .withColumns({"start": cuts[F.col("cut") - 1], "stop": cuts[F.col("cut")]})
         .select(
             "file_path",
-            "location",
+            *ListedFile._fields,
             start,
-            F.when(oversized | F.col("unclosed"), start).otherwise(stop).alias("stop"),
-            "unclosed",
+            F.when(oversized | F.isnotnull("flaw"), start).otherwise(stop).alias("stop"),
+            "flaw",
             oversized.alias("oversized"),
         )
     )

@@ -11,7 +11,6 @@ string functions. The result has these columns:
 """
 
 import codecs
-import dataclasses
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,12 +91,15 @@ def parse_csv_files(files: DataFrame, encoding: str = UTF_8) -> DataFrame:
 
 
 def _parse_in_blocks(files: Folder, encoding: str, block_bytes: int) -> DataFrame:
-    """One pass over the blocks judges each file and counts its records; a second yields them."""
+    """One pass over the blocks judges each file and counts its records; a second yields them.
+
+    Both read the same version of a file. Once it is judged readable, it may no longer be gone.
+    """
     blocks, oversized = csv_blocks.record_blocks(files, block_bytes), F.col("oversized")
     counted = storage.materialize(
         _split(with_content(blocks, files.n_tasks), encoding).select(
             *blocks.columns,
-            F.when(F.col("unclosed"), "misquoted").otherwise(F.col("problem")).alias("problem"),
+            F.coalesce("flaw", "problem").alias("problem"),
             F.when(oversized, 1).otherwise(F.array_size("records")).alias("n_records"),
             F.get("records", 0).alias("first_record"),
         )
@@ -119,7 +121,7 @@ def _parse_in_blocks(files: Folder, encoding: str, block_bytes: int) -> DataFram
         .withColumn("first_row_no", n_so_far - F.col("n_records"))
         .select(*blocks.columns, "first_row_no")
         .join(verdicts.where(F.isnull("problem")), "file_path")
-        .transform(with_content, files.n_tasks)
+        .transform(with_content, files.n_tasks, may_be_gone=False)
         .transform(_split, encoding)
         .withColumn("problem", F.when(oversized, "record too long"))
     )
@@ -132,13 +134,11 @@ def read_csv_records(
 ) -> DataFrame:
     """The records of all `files`. Those above `block_bytes` are shared between tasks."""
     block_bytes = block_bytes or BLOCK_BYTES
-    small = {name: size for name, size in files.sizes.items() if size <= block_bytes}
-    large = {name: size for name, size in files.sizes.items() if size > block_bytes}
-    records = parse_csv_files(dataclasses.replace(files, sizes=small).read(), encoding)
-    if not large:
+    records = parse_csv_files(files.only(lambda file: file.size <= block_bytes).read(), encoding)
+    large = files.only(lambda file: file.size > block_bytes)
+    if not large.files:
         return records
-    in_blocks = _parse_in_blocks(dataclasses.replace(files, sizes=large), encoding, block_bytes)
-    return records.unionByName(in_blocks)
+    return records.unionByName(_parse_in_blocks(large, encoding, block_bytes))
 
 
 def read_csv_folder(

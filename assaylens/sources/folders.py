@@ -5,23 +5,29 @@ fails on a colon. Deliveries may have any name, so tasks open the listed files t
 `file_path` is the folder's own name and the file's, such as `eqa/march.csv`.
 """
 
+import hashlib
 import posixpath
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens import storage
+from assaylens.sources.listed_files import FileGone, ListedFile
 
-# The problem of a file whose bytes could not be had.
+# The problem of a file that was listed, but is not there under that name.
 UNREADABLE = "unreadable file"
 # Half of what a Spark row can hold.
 MAX_CONTENT_BYTES = 2**30
 
 _BYTES_PER_TASK = 16 * 2**20
+# How often a folder is loaded anew because files changed in the meantime.
+_MAX_RELOADS = 2
 # A name that would lead out of its folder, and the one character that no name may hold.
 _IMPOSSIBLE = re.compile(r"(?<![^/])\.\.(?![^/])|\x00")
 
@@ -48,42 +54,47 @@ def unpack_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def read_range(location: str, start: int, stop: int) -> bytes | None:
-    """Some bytes of a file, or None if it cannot be opened or they are too many for a row."""
-    if stop - start > MAX_CONTENT_BYTES:
-        return None
-    try:
-        with storage.open_file(location) as file:
-            return file.read_at(stop - start, start)
-    except OSError:
-        return None
+def listed_files(batch: pa.RecordBatch) -> list[ListedFile]:
+    """The file of each row that stems from `Folder.listing`."""
+    return [ListedFile(**row) for row in batch.select(ListedFile._fields).to_pylist()]
 
 
-def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contents, n_bytes = [], 0
-        for end, row in enumerate(batch.select(["location", "start", "stop"]).to_pylist(), 1):
-            contents.append(read_range(**row))
-            n_bytes += row["stop"] - row["start"]
-            if n_bytes >= _BYTES_PER_TASK or end == len(batch):
-                rows = batch[end - len(contents) : end]
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, n_bytes = [], 0
+def read_ranges(batch: pa.RecordBatch, may_be_gone: bool = True) -> Iterator[bytes | None]:
+    """The bytes from each row's `start` to its `stop`, or None if its file is gone and may be."""
+    ranges = zip(batch["start"].to_pylist(), batch["stop"].to_pylist())
+    for file, (start, stop) in zip(listed_files(batch), ranges):
+        try:
+            yield file.read(start, stop)
+        except FileGone:
+            if not may_be_gone:
+                raise
+            yield None
 
 
-def with_content(ranges: DataFrame, n_tasks: int) -> DataFrame:
-    """Add `content`, the result of `read_range` for each `location`, `start` and `stop`."""
-    schema = f"{ranges.schema.toDDL()}, content binary"
-    return ranges.repartition(n_tasks).mapInArrow(_read_contents, schema)
+def with_content(ranges: DataFrame, n_tasks: int, may_be_gone: bool = True) -> DataFrame:
+    """Add `content`, the result of `read_ranges`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, content in enumerate(read_ranges(batch, may_be_gone), 1):
+                contents.append(content)
+                n_bytes += len(content or b"")
+                if n_bytes >= _BYTES_PER_TASK or end == len(batch):
+                    rows = batch[end - len(contents) : end]
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    return ranges.repartition(n_tasks).mapInArrow(read, f"{ranges.schema.toDDL()}, content binary")
 
 
 @dataclass(frozen=True)
 class Folder:
-    """Some of the files directly in the folder `path`, with their sizes by name."""
+    """Some of the files directly in the folder `path`, as they were when they were listed."""
 
     spark: SparkSession
     path: str
-    sizes: Mapping[str, int]
+    files: Sequence[storage.File]
 
     @classmethod
     def listed(cls, spark: SparkSession, path: str, suffix: str) -> "Folder":
@@ -92,27 +103,53 @@ class Folder:
         A missing folder has no files.
         """
         path = storage.qualified(spark, path).rstrip("/")
-        if (size := storage.file_size(path)) is not None:
-            return cls(spark, posixpath.dirname(path), {posixpath.basename(path): size})
-        return cls(spark, path, {file.name: file.size for file in storage.list_files(path, suffix)})
+        if file := storage.find_file(path):
+            return cls(spark, posixpath.dirname(path), [file])
+        return cls(spark, path, storage.list_files(path, suffix))
+
+    def only(self, wanted: Callable[[storage.File], bool]) -> "Folder":
+        """The same folder with fewer files."""
+        return Folder(self.spark, self.path, list(filter(wanted, self.files)))
+
+    @property
+    def version(self) -> str:
+        """A digest that changes when a file is added, removed or written."""
+        return hashlib.sha256(repr((self.path, self.files)).encode()).hexdigest()
 
     @property
     def n_tasks(self) -> int:
         """How many tasks should share the files."""
-        n_cores = min(self.spark.sparkContext.defaultParallelism, len(self.sizes))
-        return max(n_cores, 1 + sum(self.sizes.values()) // _BYTES_PER_TASK)
+        n_cores = min(self.spark.sparkContext.defaultParallelism, len(self.files))
+        return max(n_cores, 1 + sum(file.size for file in self.files) // _BYTES_PER_TASK)
 
     def listing(self) -> DataFrame:
-        """The files as rows of `file_path`, `location` and `file_size`."""
-        columns = {"name": list(self.sizes), "file_size": list(self.sizes.values())}
-        listed = pa.table(columns, pa.schema({"name": pa.string(), "file_size": pa.int64()}))
+        """The files as rows of `file_path`, `location`, `file_size` and `mtime_ns`."""
+        schema = pa.schema({"name": pa.string(), "size": pa.int64(), "mtime_ns": pa.int64()})
+        listed = pa.Table.from_pylist([file._asdict() for file in self.files], schema)
         return self.spark.createDataFrame(listed).select(
             F.concat(F.lit(f"{posixpath.basename(self.path)}/"), "name").alias("file_path"),
             F.concat(F.lit(f"{self.path}/"), "name").alias("location"),
-            "file_size",
+            F.col("size").alias("file_size"),
+            "mtime_ns",
         )
 
     def read(self) -> DataFrame:
-        """One row of `file_path` and `content` per file; the content is null if unreadable."""
+        """One row of `file_path` and `content` per file; the content is null if it is gone."""
         whole = self.listing().withColumns({"start": F.lit(0), "stop": F.col("file_size")})
         return with_content(whole, self.n_tasks).select("file_path", "content")
+
+
+def load_settled[Listing, T](list_now: Callable[[], Listing], load: Callable[[Listing], T]) -> T:
+    """`load` a listing, and start again with a new one if it fails while files are changing.
+
+    `load` must leave nothing behind when it fails. Any other failure is passed on.
+    """
+    listing = list_now()
+    for _ in range(_MAX_RELOADS):
+        try:
+            return load(listing)
+        except (PySparkException, Py4JJavaError):
+            attempted, listing = listing, list_now()
+            if listing == attempted:
+                raise
+    return load(listing)

@@ -1,33 +1,34 @@
 """The first sheet of XLSX workbooks, in the same shape as CSV records.
 
-Spark cannot open zip archives, so the cells are pulled out as text in Python tasks, many
-workbooks at a time. The format itself bounds a sheet at about a million rows. Aligning and typing
-the columns is left to Spark. `row_no` is the sheet's row number, and `header` holds row 1.
+Spark cannot open zip archives, so the cells are pulled out as text in Python tasks, many workbooks
+at a time. Aligning and typing the columns is left to Spark. `row_no` is the sheet's row number, and
+`header` holds row 1.
+
+Damage voids a whole workbook, but may show only after its last row. Rows are therefore streamed
+into a scratch table as they come, and those of the workbooks found damaged are dropped afterwards.
 """
 
 import io
-import itertools
-import posixpath
-import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from decimal import Decimal
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylens.sources.folders import UNREADABLE
+from assaylens.operators.joins import look_up_rare
+from assaylens.sources import sheets
+from assaylens.sources.folders import UNREADABLE, Folder, listed_files
+from assaylens.sources.listed_files import FileGone
+from assaylens.storage import materialize, materialize_counting
 
-_RECORDS = (
-    "file_path string, row_no bigint, header array<string>, fields array<string>, problem string"
-)
-_MAX_COLUMNS = 16_384
-_ROWS_PER_BATCH = 10_000
-# How a workbook stores control characters, such as _x000D_ for a carriage return.
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-F]{2})_")
+_RECORDS = """
+    file_path string, row_no bigint, header array<string>, fields array<string>, problem string,
+    voids_rows boolean"""
 # What reading a damaged archive of XML parts can raise.
 ARCHIVE_DAMAGE = (
     zipfile.BadZipFile,
@@ -41,97 +42,66 @@ ARCHIVE_DAMAGE = (
     ValueError,
 )
 
-Cells = list[str | None]
-
-
-def _whole_text(item: ElementTree.Element) -> str:
-    """Plain or styled text, without the phonetic hints that may follow it."""
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(piece.text or "" for piece in pieces)
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
-
-
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-    if kind == "inlineStr":
-        return "".join(map(_whole_text, cell.findall("{*}is"))) or None
-    if kind == "e" or not value:
-        return None
-    if kind == "s":
-        return shared[int(value)] or None
-    if kind == "b":
-        return "TRUE" if value == "1" else "FALSE"
-    if kind == "n":
-        return format(Decimal(repr(float(value) + 0.0)), "f").removesuffix(".0")
-    return value
-
-
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> Cells:
-    """A row's cells by column, with None for those that the sheet leaves out."""
-    texts, column = {}, 0
-    for cell in row.findall("{*}c"):
-        stated = 0
-        for letter in cell.get("r", "").rstrip("0123456789"):
-            stated = stated * 26 + int(letter, 36) - 9
-        column = stated or column + 1
-        if column > _MAX_COLUMNS:
-            raise ValueError(f"no sheet has a column {column}")
-        texts[column] = _cell_text(cell, shared)
-    return [texts.get(column) for column in range(1, max(texts, default=0) + 1)]
-
-
-def _first_sheet(content: bytes) -> dict[int, Cells]:
-    """The rows of a workbook's first sheet that hold anything, by row number."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts, shared = {}, []
-        for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-            part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-            parts[link.attrib["Id"]] = part
-            if link.attrib["Type"].endswith("/sharedStrings"):
-                strings = ElementTree.fromstring(archive.read(part))
-                shared = [_whole_text(item) for item in strings.findall("{*}si")]
-
-        workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        sheet = workbook.findall("{*}sheets/{*}sheet")[0]
-        [link_id] = [value for name, value in sheet.items() if name.endswith("}id")]
-
-        rows, row_no = {}, 0
-        for _, element in ElementTree.iterparse(archive.open(parts[link_id])):
-            if element.tag.rpartition("}")[2] == "row":
-                row_no = int(element.get("r", row_no + 1))
-                if any(cells := _row_cells(element, shared)):
-                    rows[row_no] = cells
-                element.clear()
-        return rows
-
-
-def _workbook_records(file_path: str, content: bytes | None) -> Iterator[pa.RecordBatch]:
-    """A sheet is read to its end before any row is given, since damage voids all of it."""
-    rows, problem = {0: None}, UNREADABLE
-    if content is not None:
-        try:
-            rows, problem = _first_sheet(content), None
-        except ARCHIVE_DAMAGE as error:
-            problem = f"unreadable workbook: {error}"
+
+def _batch(
+    file_path: str,
+    rows: sheets.Rows,
+    header: list[str | None] | None = None,
+    problem: str | None = None,
+    voids_rows: bool = False,
+) -> pa.RecordBatch:
     texts = pa.list_(pa.string())
-    for numbers in itertools.batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(
-            {
-                "file_path": pa.array([file_path] * len(numbers), pa.string()),
-                "row_no": pa.array(numbers, pa.int64()),
-                "header": pa.array([rows.get(1)] * len(numbers), texts),
-                "fields": pa.array(map(rows.get, numbers), texts),
-                "problem": pa.array([problem] * len(numbers), pa.string()),
-            }
-        )
+    return pa.record_batch(
+        {
+            "file_path": pa.repeat(file_path, len(rows)),
+            "row_no": pa.array(list(rows), pa.int64()),
+            "header": pa.repeat(pa.scalar(header, texts), len(rows)),
+            "fields": pa.array(list(rows.values()), texts),
+            "problem": pa.repeat(pa.scalar(problem, pa.string()), len(rows)),
+            "voids_rows": pa.repeat(voids_rows, len(rows)),
+        }
+    )
+
+
+def stream_records(file_path: str, workbook: BinaryIO) -> Iterator[pa.RecordBatch]:
+    """The rows of a sheet as they are read, and then a row 0 if there is a problem."""
+    header, has_rows = None, False
+    try:
+        for rows in filter(None, sheets.first_sheet(workbook)):
+            header, has_rows = rows.get(1, header), True
+            yield _batch(file_path, rows, header)
+    except (FileGone, *ARCHIVE_DAMAGE) as error:
+        problem = UNREADABLE if isinstance(error, FileGone) else f"unreadable workbook: {error}"
+        yield _batch(file_path, {0: None}, problem=problem, voids_rows=has_rows)
+
+
+def _verdicts_applied(streamed: DataFrame) -> DataFrame:
+    stored, n_voided = materialize_counting(streamed, F.col("voids_rows"))
+    records, is_row = stored.drop("voids_rows"), F.isnull("problem")
+    if not n_voided:
+        return records
+    voided = materialize(stored.where("voids_rows").select("file_path"))
+    intact = look_up_rare(records.where(is_row), voided, ["file_path"], "left_anti")
+    return records.where(~is_row).unionByName(intact)
+
+
+def read_workbooks(files: Folder) -> DataFrame:
+    """The sheet rows of listed workbooks of any size. Runs a Spark job."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_path, file in zip(batch["file_path"].to_pylist(), listed_files(batch)):
+                yield from stream_records(file_path, file.open())
+
+    return _verdicts_applied(files.listing().repartition(files.n_tasks).mapInArrow(read, _RECORDS))
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            yield from _workbook_records(file_path, content.as_py())
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """The sheet rows of workbooks held in a `content` column. Runs a Spark job."""
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                yield from stream_records(file_path, io.BytesIO(content.as_py()))
 
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """The sheet rows of workbooks held in a `content` column."""
-    return files.select("file_path", "content").mapInArrow(_parse_batches, _RECORDS)
+    return _verdicts_applied(files.select("file_path", "content").mapInArrow(parse, _RECORDS))

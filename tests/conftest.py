@@ -12,7 +12,8 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark():
     local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
-    session = build_session("local[*]", local)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

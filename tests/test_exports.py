@@ -238,7 +238,7 @@ def test_the_full_review_takes_any_file_name_and_limit(spark, tmp_path, monkeypa
     inbox, output = write_files(tmp_path / "inbox", files), str(tmp_path / "output")
     assert tuples(review.run_review(spark, inbox, output), "cv_pct", "bias_pct") == [(3, 4)]
     with monkeypatch.context() as patch:
-        patch.delattr(loads, "load_delivery")
+        patch.delattr(deliveries.Delivery, "records_in_folder")
         assert tuples(review.run_review(spark, inbox, output, limit=6), "bias_pct") == [(3,)]
 
 
