@@ -8,11 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from assaylens.llm.arrays import bounds_of, unrolled
+from assaylens.llm.arrays import bounds_of, even_slices, unrolled
 from assaylens.llm.training import descend, sigmoid
 
-# A step takes whole bags, and no further one once it has either number.
-_BAGS_PER_STEP, _INSTANCES_PER_STEP = 64, 4096
+_BAGS_PER_STEP = 64
 _RATE = 0.01
 _WEIGHT_DECAY = 1e-3
 
@@ -47,8 +46,13 @@ class GatedAttention(NamedTuple):
         labels: np.ndarray,
         width: int = 24,
         n_steps: int = 800,
+        chunk_size: int = 4096,
     ) -> "GatedAttention":
-        """Learn from one label per bag. The same input always gives the same weights."""
+        """Learn from one label per bag. The same input always gives the same weights.
+
+        A step adds up its gradient over chunks of whole bags with about `chunk_size` instances, so
+        that this bounds the memory and changes nothing else.
+        """
         random = np.random.default_rng(0)
 
         def drawn(*shape: int) -> np.ndarray:
@@ -65,12 +69,15 @@ class GatedAttention(NamedTuple):
         )
         starts = bounds_of(sizes)
 
-        def gradients() -> list[np.ndarray]:
-            bags = random.integers(len(sizes), size=_BAGS_PER_STEP)
-            bags = bags[bounds_of(sizes[bags])[:-1] < _INSTANCES_PER_STEP]
+        def summed_gradients(bags: np.ndarray) -> list[np.ndarray]:
             bag, place = unrolled(sizes[bags])
             members = instances[starts[bags][bag] + place]
-            slopes = network.gradients(members, sizes[bags], labels[bags])
+            return [len(bags) * s for s in network.gradients(members, sizes[bags], labels[bags])]
+
+        def gradients() -> list[np.ndarray]:
+            bags = random.integers(len(sizes), size=_BAGS_PER_STEP)
+            chunks = [summed_gradients(bags[some]) for some in even_slices(sizes[bags], chunk_size)]
+            slopes = (sum(parts) / len(bags) for parts in zip(*chunks))
             return [slope + _WEIGHT_DECAY * weight for slope, weight in zip(slopes, network)]
 
         descend(network, gradients, n_steps, _RATE)

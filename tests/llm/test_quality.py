@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,11 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from assaylens.llm import queries
+from assaylens.llm import quality_classifier, queries
 from assaylens.llm.attention import GatedAttention
 from assaylens.llm.quality_classifier import QualityClassifier, passage_features
 from assaylens.llm.quality_rules import LikelihoodRatio
 from assaylens.llm.queries_sql import TEXT_STATISTICS
+from assaylens.llm.texts import TextBatch
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -55,16 +57,70 @@ def test_attention_finds_the_instance_that_decides():
     assert (passed.attention.reshape(-1, 10)[marks == 1].argmax(axis=1) == 4).all()
 
 
-def test_huge_bags_do_not_multiply_the_size_of_a_step(monkeypatch):
-    steps, gradients = [], GatedAttention.gradients
+def test_chunks_bound_a_step_but_do_not_change_the_weights(monkeypatch):
+    chunk_sizes, gradients = [], GatedAttention.gradients
 
     def recorded(network, instances, sizes, marks):
-        steps.append(sizes.tolist())
+        chunk_sizes.append(len(instances))
         return gradients(network, instances, sizes, marks)
 
+    whole = GatedAttention.fit(*needle_bags(50), n_steps=20)
     monkeypatch.setattr(GatedAttention, "gradients", recorded)
-    GatedAttention.fit(np.ones((9000, 3)), np.full(3, 3000), np.array([0, 1, 1]), n_steps=4)
-    assert steps == [[3000, 3000]] * 4
+    chunked = GatedAttention.fit(*needle_bags(50), n_steps=20, chunk_size=25)
+    assert max(chunk_sizes) == 30 and sum(chunk_sizes) == 20 * 64 * 10
+    for ours, theirs in zip(chunked, whole):
+        np.testing.assert_allclose(ours, theirs, atol=1e-9)
+
+
+def plain_passages(text, passage_words):
+    """The features of each passage of one text, counted word by word."""
+    content = text.encode() + b"\n"
+    spans = list(re.finditer(rb"\S+", content))
+    words, hashes = [span[0] for span in spans], TextBatch(pa.array([text])).hashed_words()[1]
+    triples, n_passages = Counter(zip(words, words[1:], words[2:])), -(-len(words) // passage_words)
+
+    def shares(values, n_kinds):
+        return [values.count(kind) / len(values) for kind in range(n_kinds)]
+
+    def kind(byte):
+        kinds = enumerate(quality_classifier._CHARACTER_KINDS, 1)
+        return next((number for number, members in kinds if byte in members), 0)
+
+    for passage in range(n_passages):
+        start, end = ((passage + k) * len(words) // n_passages for k in (0, 1))
+        own, raw = words[start:end], content[spans[start].start() : spans[end - 1].end() + 1]
+        yield np.sqrt(
+            [
+                *shares([kind(byte) for byte in raw], 14),
+                *shares([sum(len(w) > most for most in (1, 2, 3, 5, 8, 12, 20)) for w in own], 8),
+                *shares((hashes[start:end] % 32).tolist(), 32),
+                sum(a == b for a, b in zip(own, own[1:])) / len(own),
+                sum(own.count(word) > 1 for word in own) / len(own),
+                sum(triples[tuple(words[i : i + 3])] > 1 for i in range(start, end)) / len(own),
+                len(own) / passage_words,
+            ]
+        )
+
+
+def test_scores_equal_those_of_a_plain_reading(spark):
+    draw = random.Random(0)
+    texts = [(prose, junk)[n % 2](draw, draw.randrange(1, 300)) for n in range(40)]
+    texts += ODD_TEXTS[3:-1]
+    docs = documents(spark, texts)
+    model = QualityClassifier.fit(docs, labels(spark, [1, 0] * 15))
+    net = model.network
+
+    def plain_score(text):
+        pooled, total = 0, 0
+        for features in plain_passages(text, model.passage_words):
+            code = np.tanh((features - model.means) / model.spreads @ net.encoder + net.encoder_bias)
+            gated = np.tanh(code @ net.signal) / (1 + np.exp(-code @ net.gate))
+            weight = math.exp(gated @ net.importance)
+            pooled, total = pooled + weight * code, total + weight
+        return 1 / (1 + math.exp(-(pooled / total) @ net.output - net.output_bias[0]))
+
+    scores = [score for _, score in tuples(docs.select("doc_id", model.score("text")))]
+    assert scores == pytest.approx([plain_score(text) for text in texts], abs=1e-5)
 
 
 def test_passages_cover_each_text_and_ignore_its_neighbours():
