@@ -8,9 +8,10 @@ folder of three NumPy files:
 - `cu_seqlens.npy` has the cumulative lengths of the segments over the flattened rows, as
   variable-length attention takes them. A segment is a piece of a document, or a row's padding.
 
-The Parquet table `index` lists the pieces and is committed last. Shards are named after their
-content, so a repeated task does no harm, and one that the index does not list is not part of the
-output.
+A fourth file, `pieces.arrow`, tells where the pieces lie, and is written last. A shard is named after
+its task, its number within the task and its input. A repeated task or a resumed run therefore finds
+the shards that are finished, and does not encode their texts again. The table `index` of all pieces is
+published at the very end, and a shard that it does not list is not part of the output.
 
 Pieces of equal length keep their order. Columns other than the id and the text are ignored, and no
 rows give an empty index and no shard.
@@ -18,20 +19,21 @@ rows give an empty index and no shard.
 
 import hashlib
 import io
-import itertools
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylens.llm.arrays import bounds_of, narrowed, unrolled
 from assaylens.llm.bin_plans import Slots, best_fit_decreasing, slots_of
 from assaylens.llm.packing import PIECE_FIELDS, cut_into_pieces
-from assaylens.llm.texts import ids_and_texts, readable, small_batches
+from assaylens.llm.texts import ids_and_texts, joined_bytes, readable, small_batches
 from assaylens.llm.tokenization import ENCODE_BYTES, batch_encoder, highest_id
-from assaylens.storage import publish_file, qualified, read_bytes
+from assaylens.sinks.store import Store
+from assaylens.storage import find_file, publish_file, qualified, read_bytes
 
 _INDEX = f"doc_id long, {PIECE_FIELDS}, shard string, row long, offset long"
 
@@ -49,8 +51,25 @@ def _places(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return places
 
 
+def _shard_inputs(
+    batches: Iterator[pa.RecordBatch], shard_bytes: int, settings: bytes
+) -> Iterator[tuple[str, list[pa.RecordBatch]]]:
+    """The rows of each shard of a task, with a digest of them and of the `settings`."""
+    parts, digest = [], hashlib.sha256(settings)
+    for batch in batches:
+        for rows in small_batches(batch["text"], min(ENCODE_BYTES, shard_bytes)):
+            parts.append(new := batch[rows])
+            for content in (repr(new["id"].to_pylist()).encode(), *joined_bytes(new["text"])):
+                digest.update(content)
+            if sum(part.nbytes for part in parts) >= shard_bytes:
+                yield digest.hexdigest()[:32], parts
+                parts, digest = [], hashlib.sha256(settings)
+    if parts:
+        yield digest.hexdigest()[:32], parts
+
+
 def _write_shard(
-    folder: str, pieces: pa.RecordBatch, ids: np.ndarray, capacity: int, end_id: int
+    folder: str, shard: str, pieces: pa.RecordBatch, ids: np.ndarray, capacity: int, end_id: int
 ) -> pa.RecordBatch:
     """Pack and publish the pieces, whose `ids` follow each other, and return their index rows."""
     lengths = pieces["length"].to_numpy()
@@ -63,9 +82,6 @@ def _write_shard(
         packed[place : place + len(piece)] = piece
     positions = np.concatenate([counting[:length] for length in np.diff(edges).tolist()])
 
-    digest = hashlib.sha256(edges)
-    digest.update(packed)
-    shard = digest.hexdigest()[:32]
     arrays = {
         "input_ids": packed.reshape(-1, capacity),
         "position_ids": positions.reshape(-1, capacity),
@@ -86,42 +102,48 @@ def write_token_shards(
     tokenizer: str,
     end_id: int,
     capacity: int = 2048,
-    shard_tokens: int = 1 << 23,
+    shard_bytes: int = 20 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Write every row's ids, closed by `end_id`, to the new `folder`, and return its index.
+    """Write every row's ids, closed by `end_id`, to `folder`, and return its index.
 
     `tokenizer` is the path of a `tokenizers` file. Only a document that exceeds `capacity` is cut,
     and none loses an id. An empty or null text is just `end_id`. Repeated rows and rows without an
-    id are written like any other. A shard is closed once it has `shard_tokens` ids or more.
+    id are written like any other. A shard is closed once its texts have `shard_bytes` or more.
+    A run that was stopped goes on where it was, and a finished one is never overwritten.
     """
-    spark = docs.sparkSession
-    folder, encode = qualified(spark, folder), batch_encoder(spark, tokenizer)
+    spark, store = docs.sparkSession, Store(docs.sparkSession, folder)
+    if "index" in store.snapshot():
+        raise FileExistsError(f"{folder} already holds finished shards")
+    folder, encode = store.folder, batch_encoder(spark, tokenizer)
     id_type = np.min_scalar_type(max(highest_id(tokenizer), end_id))
-    batch_bytes = min(ENCODE_BYTES, shard_tokens)
+    settings = hashlib.sha256(read_bytes(tokenizer) + b" %d %d" % (capacity, end_id)).digest()
 
-    def tokenized(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        for rows in small_batches(batch["text"], batch_bytes):
-            pieces = cut_into_pieces(encode(batch["text"][rows]), capacity, end_id)
-            doc_ids = batch["id"][rows].take(unrolled(pieces.counts)[0])
-            yield pa.record_batch({"doc_id": doc_ids} | pieces.fields), pieces.ids.astype(id_type)
+    def tokenized(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        pieces = cut_into_pieces(encode(rows["text"]), capacity, end_id)
+        doc_ids = rows["id"].take(unrolled(pieces.counts)[0])
+        return pa.record_batch({"doc_id": doc_ids} | pieces.fields), pieces.ids.astype(id_type)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = itertools.chain.from_iterable(map(tokenized, batches))
-        for pieces, ids in parts:
-            while len(ids) < shard_tokens and (more := next(parts, None)):
-                pieces, ids = pa.concat_batches([pieces, more[0]]), np.append(ids, more[1])
-            yield _write_shard(folder, pieces, ids, capacity, end_id)
+        for number, (digest, parts) in enumerate(_shard_inputs(batches, shard_bytes, settings)):
+            shard = f"{TaskContext.get().partitionId():06d}-{number:04d}-{digest}"
+            listing = f"{folder}/shards/{shard}/pieces.arrow"
+            if not find_file(listing):
+                pieces, ids = zip(*map(tokenized, parts))
+                pieces, ids = pa.concat_batches(pieces), np.concatenate(ids)
+                placed = _write_shard(folder, shard, pieces, ids, capacity, end_id)
+                with publish_file(listing) as file, pa.ipc.new_stream(file, placed.schema) as stream:
+                    stream.write(placed)
+            yield from pa.ipc.open_stream(read_bytes(listing))
 
     texts = ids_and_texts(docs, id_col, text_col).withColumn("text", readable("text"))
-    texts.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
-    return read_index(spark, folder)
+    return store.replace("index", texts.mapInArrow(write, _INDEX))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """A row per piece: as from `pack_documents`, but with the `shard` and `row` that hold it."""
-    return spark.read.schema(_INDEX).parquet(f"{qualified(spark, folder)}/index")
+    return Store(spark, folder).read("index")
 
 
 def read_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from assaylens.llm import queries
@@ -17,8 +18,9 @@ from assaylens.llm.bin_plans import best_fit_decreasing, exact_complements
 from assaylens.llm.packing import assemble_sequences, pack_documents, place_pieces
 from assaylens.llm.token_shards import read_pieces, write_token_shards
 from assaylens.llm.tokenization import tokenizer_path
+from assaylens.sinks.store import Revision
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, stopping, tuples
 
 some_lengths = st.lists(st.integers(1, 24), max_size=60)
 
@@ -134,7 +136,7 @@ def test_shards_hold_every_id_with_its_positions_and_segments(spark, tmp_path):
     ids, texts = zip(*odd_rows())
     docs, folder, end_id = documents(spark, texts, ids), str(tmp_path / "out"), 50256
     tokenizer = tokenizer_path(queries.BYTE_TOKENIZER)
-    index = write_token_shards(docs, folder, tokenizer, end_id, capacity=64, shard_tokens=700)
+    index = write_token_shards(docs, folder, tokenizer, end_id, capacity=64, shard_bytes=2000)
     expected = list(plain_pieces(odd_rows(), queries.BYTE_TOKENIZER, 64, end_id))
     assert_rows(read_pieces(spark, folder).select("doc_id", "piece", "start", "ids"), expected)
 
@@ -157,5 +159,49 @@ def test_shards_of_the_sample_are_full_and_never_overwritten(spark, data_root, t
     index = queries.token_shard_index(spark, f"{data_root}/sf0.01", str(tmp_path)).toArrow()
     n_rows = len(set(tuples(index, "shard", "row")))
     assert sum(index["length"].to_pylist()) > 0.99 * 2048 * n_rows
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         queries.token_shard_index(spark, f"{data_root}/sf0.001", str(tmp_path))
+
+
+def write_shards(docs, folder, **options):
+    tokenizer = tokenizer_path(queries.BYTE_TOKENIZER)
+    return write_token_shards(docs, str(folder), tokenizer, 50256, **{"capacity": 8, **options})
+
+
+def test_equal_tasks_and_equal_shards_lose_no_token(spark, tmp_path):
+    same = spark.range(0, 12, numPartitions=4).select(F.lit(1), F.lit("the very same text"))
+    index = write_shards(same.toDF("doc_id", "text"), tmp_path, shard_bytes=1).toArrow()
+    assert len(set(tuples(index, "shard", "row", "offset"))) == 12
+    on_disk = [np.load(path) for path in tmp_path.glob("shards/*/input_ids.npy")]
+    assert sum((ids != 50256).sum() for ids in on_disk) + 12 == sum(index["length"].to_pylist())
+
+
+def test_a_stopped_run_writes_only_the_shards_that_are_missing_or_changed(spark, tmp_path):
+    def docs(last_text):
+        text = F.when(F.col("id") == 3, last_text).otherwise(F.format_string("text %d", "id"))
+        return spark.range(0, 4, numPartitions=4).select("id", text).toDF("doc_id", "text")
+
+    def written():
+        return {(path.parent.name, path.stat().st_ino) for path in tmp_path.rglob("input_ids.npy")}
+
+    with stopping(Revision, "publish"):
+        write_shards(docs("old"), tmp_path)
+    next(tmp_path.glob("shards/000001-*/pieces.arrow")).unlink()
+    before = written()
+    write_shards(docs("new"), tmp_path)
+    assert sorted(name[:6] for name, _ in written() - before) == ["000001", "000003"]
+    expected = list(plain_pieces(tuples(docs("new")), queries.BYTE_TOKENIZER, 8, 50256))
+    assert_rows(read_pieces(spark, str(tmp_path)).select("doc_id", "piece", "start", "ids"), expected)
+
+
+@settings(deadline=None)
+@given(some_lengths)
+def test_a_gap_is_filled_exactly_whenever_up_to_three_pieces_in_stock_can(lengths):
+    stock = Counter(lengths)
+    for sequence in sequences_of(exact_complements(Counter(lengths), 24)):
+        longest, *others = sorted(stock.elements(), reverse=True)
+        sums = [set(map(sum, itertools.combinations(others, n))) for n in range(4)]
+        fewest = next((n for n in range(4) if 24 - longest in sums[n]), None)
+        stock -= Counter(sequence)
+        assert max(sequence) == longest and sum(sequence) + min(stock, default=24) > 24
+        assert fewest is None or (sum(sequence), len(sequence)) == (24, 1 + fewest)
