@@ -94,7 +94,8 @@ class KneserNeyModel:
         `folder` must be shared with the executors. A model that is there already stays in force
         until the new one is complete. Shards grow with the corpus until each stands for
         `max_shard_bytes` of text, and a task needs some 30 times a shard's text in memory. The
-        default is reached at 90 GB; beyond that, more memory saves time. Scores never depend on it.
+        default is reached at 90 GB; beyond that, more memory saves time. It affects scores only
+        through which n-grams share a hash, as about one in a billion absent ones does with another.
         """
         if order < 1:
             raise ValueError("The order must be at least 1")
