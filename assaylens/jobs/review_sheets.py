@@ -1,7 +1,7 @@
 """An analyst's review of each assay under cut-offs of their own choice, as three CSV sheets.
 
 `lots` is the wide table of unrounded lot statistics, `dropped` lists the results that the outlier
-limit removes, and `grades` holds the figures and grades that follow.
+limit removes, if any, and `grades` holds the figures and grades that follow.
 """
 
 import hashlib
@@ -64,8 +64,8 @@ def write_review_sheets(
 
     outliers = eqa.outlier_review(eqa_results, exclusions, review.limit, review.limit)
     dropped = skew_join(outliers, series_links(mappings).drop("mapping_id").distinct(), SERIES)
-    order = ["measurand", "result_id"]
-    write_csv_files(materialize(dropped), f"{folder}/dropped", _DROPPED_LAYOUT, "assay", order)
+    sheet = f"{folder}/dropped", _DROPPED_LAYOUT, "assay", ["measurand", "result_id"]
+    write_csv_files(materialize(dropped), *sheet, always=mappings)
 
     graded = materialize(performance_table(evidence, review.min_count))
     write_csv_files(graded, f"{folder}/grades", exports.PERFORMANCE_LAYOUT, "assay", report_order())

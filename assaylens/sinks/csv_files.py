@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from assaylens.functions.text import blank_if_null, csv_cell, safe_file_name
-from assaylens.operators.joins import skew_join
+from assaylens.operators.joins import drop_matching, skew_join
+from assaylens.operators.rows import stack
 from assaylens.sinks.text_files import EXPORTED, read_manifest, write_text_files
 from assaylens.sources.csv_records import read_csv_folder
 
@@ -26,16 +27,23 @@ def write_csv_files(
     file_name: Column | None = None,
     skipped: DataFrame | None = None,
     version: str | None = None,
+    always: DataFrame | None = None,
 ) -> DataFrame:
     """Write one CSV per value of `key`, with the columns of the DDL string `layout`.
 
     Missing values are empty cells. Files are named after their key unless `file_name` says
-    otherwise. `skipped` and `version` are as in `write_text_files`. Returns the manifest.
+    otherwise. The keys in `always` get a file even if it has only a header. `skipped` and `version`
+    are as in `write_text_files`. Returns the manifest.
     """
     cells = [
         (csv_cell if field.dataType == StringType() else blank_if_null)(F.col(field.name))
         for field in StructType.fromDDL(layout)
     ]
+    line = F.concat_ws(",", *cells)
+    if always is not None:
+        empty = drop_matching(always.select(key).distinct(), rows, [key])
+        rows = stack([rows, empty.withColumn("_empty", F.lit(True))])
+        line = F.when(F.isnull("_empty"), line)
     return write_text_files(
         rows,
         folder,
@@ -43,7 +51,7 @@ def write_csv_files(
         order=order,
         file_name=safe_file_name(F.col(key), ".csv") if file_name is None else file_name,
         header=F.lit(csv_header(layout)),
-        line=F.concat_ws(",", *cells),
+        line=line,
         skipped=skipped,
         version=version,
     )

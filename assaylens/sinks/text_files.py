@@ -88,7 +88,8 @@ def _write_or_spool(
             files = batch.drop_columns("line").take(bounds[:-1]).to_pylist()
             written, spooled = [], []
             for file, first, end, text in zip(files, bounds, bounds[1:], texts):
-                body, file["n_lines"] = text.as_buffer().to_pybytes() + ending.encode(), end - first
+                body = text.as_buffer().to_pybytes() + ending.encode() if text.is_valid else b""
+                file["n_lines"] = end - first if text.is_valid else 0
                 if 0 < first and end < len(batch):
                     written.append(destination.write(file, len(body), lambda: [body]))
                 else:
@@ -174,6 +175,7 @@ def write_text_files(
     """Write a `header` and each row's `line`, in `order`, to one file per value of `key`.
 
     `rows` is read twice, first for a sample of its order. `file_name` may depend only on the key.
+    A key whose only row has a null `line` gets just the header.
     `skipped` lists further keys for the manifest: refused ones with an `error`, or the
     `finished_files` of the same `version`. Returns the manifest.
     """

@@ -156,6 +156,9 @@ def test_reviews_under_other_cut_offs_or_of_one_assay_never_mix(spark, data_dir,
         assert sum(row[0] == "lots" for row in rows) == n_cells
         assert [row[4] for row in rows if row[3] == "bias"] == [bias]
     assert set(tuples(strict, "assay")) == {("Plasma",)}
+    dropped = csv_files(tmp_path / "limit-75.0_min-count-10/dropped")
+    assert set(dropped) == {"CSF", "Plasma", "Spot", "Urine"}
+    assert dropped["CSF"].read_text().splitlines() == dropped["Plasma"].read_text().splitlines()[:1]
 
 
 def test_points_of_one_assay_are_read_from_one_folder(spark, data_dir, tmp_path, capsys):
