@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ _PARAMETERS = {
     "scheme": (str, "only this scheme"),
     "analyte": (str, "only this analyte"),
     "year": (int, "redo only this year"),
+    "period_end": (date.fromisoformat, "last day that the delivered lots cover, as YYYY-MM-DD"),
     "template": (str, "Word template with merge fields"),
     "tokenizers": (str, "folder of tokenizer files"),
 }

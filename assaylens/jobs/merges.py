@@ -28,11 +28,16 @@ _LOT_FIGURES = ["n", "mean", "uom"]
 _LOT_PRECEDENCE = ["received_at", *_LOT_FIGURES, "source_file"]
 
 _RESULT_FIELDS = ["result_raw", "target_raw", "std_uncertainty", "source_file"]
-_INCOMPLETE_KEY = "incomplete key"
+INCOMPLETE_KEY = "incomplete key"
 
 
-def _merge_result_versions(revision: Revision, versions: DataFrame) -> None:
-    """Merge rows that have either a `result_id` or, if they come from a file, a `row_no`."""
+def merge_result_versions(
+    revision: Revision, versions: DataFrame, quarantine: str | None = "quarantine"
+) -> None:
+    """Merge rows that have either a `result_id` or, if they come from a file, a `row_no`.
+
+    Those with an incomplete key go to the table `quarantine`, if one is named.
+    """
     from_file = F.isnotnull("row_no").alias("from_file")
     versions = versions.withColumn("std_uncertainty", F.zeroifnull(nan_to_null("std_uncertainty")))
     ranked = versions.select(
@@ -41,8 +46,9 @@ def _merge_result_versions(revision: Revision, versions: DataFrame) -> None:
         F.struct("received_at", from_file, "result_id", "source_file", "row_no").alias("arrival"),
     )
     incomplete = any_null(*SPECIMEN)
-    set_aside = ranked.where(incomplete).withColumn("reason", F.lit(_INCOMPLETE_KEY))
-    revision.append("quarantine", set_aside)
+    if quarantine:
+        set_aside = ranked.where(incomplete).withColumn("reason", F.lit(INCOMPLETE_KEY))
+        revision.append(quarantine, set_aside)
 
     keyed = ranked.where(~incomplete).withColumn("n_versions", F.lit(1).cast("long"))
     rivals = revision.with_stored("results", keyed, SPECIMEN)
@@ -56,7 +62,7 @@ def build_latest_results(store: Store, eqa_results: DataFrame) -> None:
     if store.snapshot().marks.get("built"):
         return
     with store.revise() as revision:
-        _merge_result_versions(revision, eqa_results.withColumn("row_no", F.lit(None).cast("long")))
+        merge_result_versions(revision, eqa_results.withColumn("row_no", F.lit(None).cast("long")))
         revision.marks["built"] = True
 
 
@@ -72,7 +78,7 @@ def merge_result_files(store: Store, files: DataFrame) -> None:
         with materialized(kind.judged(kind.records_in_table(new))) as judged:
             revision.append("unreadable", deliveries.rejected(judged))
             rows = skew_join(deliveries.accepted(judged), arrivals, ["file_path"])
-            _merge_result_versions(revision, rows.withColumns(origin))
+            merge_result_versions(revision, rows.withColumns(origin))
 
 
 def latest_results(store: Store) -> DataFrame:
@@ -80,18 +86,24 @@ def latest_results(store: Store) -> DataFrame:
     return store.read("results").select(*SPECIMEN, *_RESULT_FIELDS, "n_versions")
 
 
-def merge_lot_batch(revision: Revision, batch: str, lines: DataFrame) -> None:
-    """Merge one named batch of lot report lines. Batches may come in any order, and again.
+def merge_lot_batch(
+    revision: Revision, batch: str, lines: DataFrame, quarantine: str = "quarantine"
+) -> None:
+    """Merge one named batch of lot report lines. Batches may come in any order, and again."""
+    incomplete = qc.without_nan(lines).select(*LOT_KEY, *_LOT_PRECEDENCE).where(any_null(*LOT_KEY))
+    labels = {"batch": F.lit(batch), "reason": F.lit(INCOMPLETE_KEY)}
+    revision.upsert(quarantine, incomplete.withColumns(labels), ["batch"])
+    merge_lot_lines(revision, lines)
+
+
+def merge_lot_lines(revision: Revision, lines: DataFrame) -> None:
+    """Merge the lot report lines that have a complete key.
 
     Each different statement of a lot is kept, so that a repeat is never counted as a new one.
     """
-    lines = qc.without_nan(lines).select(*LOT_KEY, *_LOT_PRECEDENCE)
-    incomplete = any_null(*LOT_KEY)
-    labels = {"batch": F.lit(batch), "reason": F.lit(_INCOMPLETE_KEY)}
-    revision.upsert("quarantine", lines.where(incomplete).withColumns(labels), ["batch"])
-
+    keyed = qc.without_nan(lines).select(*LOT_KEY, *_LOT_PRECEDENCE).dropna(subset=LOT_KEY)
     statement = [*LOT_KEY, *_LOT_FIGURES]
-    distinct = last_per_key(lines.where(~incomplete), statement, _LOT_PRECEDENCE)
+    distinct = last_per_key(keyed, statement, _LOT_PRECEDENCE)
     touched = revision.append("statements", distinct).select(*LOT_KEY)
     statements = last_per_key(revision.read("statements", touched), statement, _LOT_PRECEDENCE)
     winners = last_per_key(statements, LOT_KEY, _LOT_PRECEDENCE, F.count("*").alias("n_versions"))
@@ -150,14 +162,20 @@ def mapping_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def replace_assays(revision: Revision, delivered: DataFrame) -> None:
+    """Let named mapping rows from files take the place of all stored rows of their assays."""
+    old = revision.read("mappings")
+    last_id = old.agg(F.zeroifnull(F.max("mapping_id"))).first()[0]
+    identified = with_load_ids(delivered, "mapping_id", after=last_id)
+    revision.upsert("mappings", identified.select(*old.columns), ["assay"])
+
+
 def merge_mappings(store: Store, delivered: DataFrame) -> DataFrame:
     """Apply delivered mapping rows to the stored table `mappings`; returns `mapping_changes`."""
     old, new = store.read("mappings"), materialize(named(delivered))
     delivery = fingerprint(new)
     if store.snapshot().marks.get("last delivery") != delivery:
-        last_id = old.agg(F.zeroifnull(F.max("mapping_id"))).first()[0]
         with store.revise() as revision:
-            identified = with_load_ids(new, "mapping_id", after=last_id)
-            revision.upsert("mappings", identified.select(*old.columns), ["assay"])
+            replace_assays(revision, new)
             revision.marks["last delivery"] = delivery
     return mapping_changes(old, new)

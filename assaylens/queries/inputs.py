@@ -41,10 +41,10 @@ def delivered_files(tables: LabTables, *kinds: Delivery) -> DataFrame:
     return tables.inbox_files.where(folder_name.isin([kind.folder_name for kind in kinds]))
 
 
-def unpacked_inbox(tables: LabTables, kind: Delivery) -> str:
-    """Lay out the delivered files of one kind in a new folder, and return its path."""
+def unpacked_inbox(tables: LabTables, *kinds: Delivery) -> str:
+    """Lay out the delivered files of some kinds in a new folder, and return its path."""
     inbox = scratch_folder(tables.spark, "inbox")
-    unpack_files(delivered_files(tables, kind), inbox)
+    unpack_files(delivered_files(tables, *kinds), inbox)
     return inbox
 
 

@@ -1,13 +1,17 @@
 """Queries that load delivered files and merge them into stored tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylens.jobs import loads, merges
+from assaylens.jobs import extra_columns, inbox_update, loads, merges, review
 from assaylens.plans import validation
 from assaylens.queries import inputs
 from assaylens.sources import deliveries
 from assaylens.sources.tables import LabTables
 
+PERIOD_END = date(2025, 6, 30)
+
 
 def _load(
     spark: SparkSession, data_dir: str, output: str | None, kind: deliveries.Delivery
@@ -81,3 +85,28 @@ def mappings_merge(spark: SparkSession, data_dir: str, output: str | None = None
     if "mappings" not in store.snapshot():
         store.replace("mappings", tables.mappings)
     return merges.merge_mappings(store, deliveries.MAPPING_FILES.rows_in_table(tables.inbox_files))
+
+
+def eqa_extra_columns_carry(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the delivered result files with all their columns, beside each row's bias."""
+    tables, store = LabTables(spark, data_dir), inputs.output_store(spark, output)
+    inbox = inputs.unpacked_inbox(tables, deliveries.EQA_FILES)
+    extra_columns.load_with_extra_columns(inbox, tables.eqa_exclusions, store)
+    return extra_columns.read_with_extra_cells(store)
+
+
+def inbox_apply_and_regrade(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    inbox: str | None = None,
+    period_end: date = PERIOD_END,
+) -> DataFrame:
+    """Apply the folder `inbox`, or else the delivered files, as one update, and show its effect."""
+    tables, store = LabTables(spark, data_dir), inputs.output_store(spark, output)
+    if inbox is not None:
+        return inbox_update.apply_inbox(tables, inbox, period_end, store)
+    inbox = inputs.unpacked_inbox(tables, *review.DELIVERIES)
+    return inbox_update.apply_inbox(tables, inbox, period_end, store, tables.inbox_files)
