@@ -182,6 +182,30 @@ def with_previous(
     return chunked.withColumn(name, previous).drop(CHUNK, *carry)
 
 
+def with_surrounding(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, before: str, after: str
+) -> DataFrame:
+    """Add `before` and `after`, the nearest `value` that is not null on either side of each row."""
+
+    def latest(values: Column, window: WindowSpec) -> Column:
+        return F.last(values, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    # Looking ahead is done by looking back in reverse, as frames without an end take quadratic time.
+    across, within = Window.partitionBy(*keys), Window.partitionBy(*keys, CHUNK)
+    position = _position(order)
+    filled = F.when(F.isnotnull(value), position)
+    ends = F.struct(F.min_by(value, filled).alias("first"), F.max_by(value, filled).alias("last"))
+    carry = {
+        "_earlier": latest(F.col("_summary.last"), across.orderBy(CHUNK)),
+        "_later": latest(F.col("_summary.first"), across.orderBy(F.desc(CHUNK))),
+    }
+    columns = {
+        before: F.coalesce(latest(value, within.orderBy(position)), "_earlier"),
+        after: F.coalesce(latest(value, within.orderBy(position.desc())), "_later"),
+    }
+    return _chunks_with_carry(rows, keys, order, ends, carry).withColumns(columns).drop(CHUNK, *carry)
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,8 +10,10 @@ from assaylens.plans import (
     eqa,
     scrape,
     sensitivity,
+    zeta,
 )
 from assaylens.plans.eqa import BIAS_LIMIT
+from assaylens.plans.qc import MIN_COUNT
 from assaylens.queries import inputs
 from assaylens.sources.tables import LabTables
 
@@ -123,3 +125,9 @@ def uncertainty_backtest(
     """How many of each year's results fell within the bias and uncertainty stated beforehand."""
     tables = LabTables(spark, data_dir)
     return backtest.uncertainty_backtest(inputs.clean(tables, limit), tables.mappings)
+
+
+def eqa_zeta_scores(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Whether each result's miss is within what its imprecision and its target's leave open."""
+    tables = LabTables(spark, data_dir)
+    return zeta.zeta_scores(inputs.clean(tables), inputs.lots(tables), tables.mappings, min_count)

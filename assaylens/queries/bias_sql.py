@@ -1,5 +1,6 @@
 """DuckDB SQL for the queries in `bias`."""
 
+from assaylens.queries.imprecision_sql import QC_PREPARE
 from assaylens.queries.inputs_sql import (
     MEASURAND_CATALOG,
     NAMED_MAPPINGS,
@@ -218,3 +219,28 @@ SELECT assay, measurand, scenario::INT AS test_year, n_results,
     bias_expanded AS prior_expanded, n_inside::BIGINT AS n_inside, n_inside / n_results AS coverage
 FROM years JOIN mappings USING (assay, measurand) JOIN ({CLEAN_RESULTS}) USING (scheme, eqa_analyte)
 GROUP BY ALL"""
+
+ZETA_SCORES = f"""
+WITH results AS MATERIALIZED (
+    SELECT DISTINCT assay, measurand, result_id, result, target, coalesce(stated, 0) AS u,
+        year({utc("tested_at")}) AS test_year
+    FROM ({CLEAN_RESULTS}) JOIN ({NAMED_MAPPINGS}) USING (scheme, eqa_analyte)
+    SEMI JOIN (FROM ({MEASURAND_CATALOG}) WHERE NOT is_ratio) USING (assay, measurand)
+), candidates AS MATERIALIZED (
+    SELECT assay, measurand, year(period_end) AS test_year, n, mean, cv_pct FROM ({QC_PREPARE})
+    WHERE n >= 10 AND isfinite(mean) AND isfinite(cv_pct) AND mean > 0 AND cv_pct > 0
+), nearest AS (
+    SELECT *, sqrt((result * cv_pct / 100) * (result * cv_pct / 100) + u * u) AS divisor
+    FROM results LEFT JOIN candidates USING (assay, measurand, test_year)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY assay, measurand, result_id
+        ORDER BY abs(mean - result), n DESC, mean, cv_pct DESC
+    )
+)
+SELECT assay, measurand, result_id, result, target, mean AS lot_mean, cv_pct AS lot_cv_pct,
+    if(isfinite(divisor) AND divisor > 0, (result - target) / divisor, NULL) AS zeta,
+    CASE WHEN zeta IS NULL THEN 'not_scored'
+        WHEN {rounded("abs(zeta)", 2)} <= 2 THEN 'satisfactory'
+        WHEN {rounded("abs(zeta)", 2)} < 3 THEN 'questionable'
+        ELSE 'unsatisfactory' END AS verdict
+FROM nearest"""

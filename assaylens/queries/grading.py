@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.jobs import performance_store
-from assaylens.plans import catalog, grades, performance, targets
+from assaylens.plans import catalog, grades, peers, performance, targets
 from assaylens.plans.eqa import BIAS_LIMIT
 from assaylens.plans.qc import MIN_COUNT
 from assaylens.queries import bias, imprecision, inputs
@@ -112,3 +112,8 @@ def sigma_metrics(
 ) -> DataFrame:
     """Each measurand's room for error in multiples of its CV, and how strictly to control it."""
     return grades.sigma_metrics(inputs.evidence(LabTables(spark, data_dir), limit=limit), min_count)
+
+
+def assay_peer_comparison(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Each CV, bias and total error beside those of the other assays with the same measurand."""
+    return peers.peer_comparison(inputs.evidence(LabTables(spark, data_dir)), min_count)

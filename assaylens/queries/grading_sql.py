@@ -110,3 +110,22 @@ SELECT assay, measurand, cv_pct, bias_pct, te_minimal,
         WHEN sigma < 3 THEN 'inadequate' END AS control_level
 FROM ({MEASURAND_CATALOG}) JOIN ({PERFORMANCE_TABLE}) USING (assay, measurand)
 LEFT JOIN ({TARGETS_CURRENT}) USING (assay, measurand)"""
+
+_PEER_VALUES = f"""
+SELECT assay, measurand, metric, abs(figure) AS value
+FROM (
+    SELECT assay, measurand, unnest(['cv', 'bias', 'te']) AS metric,
+        unnest([cv_pct, bias_pct, total_error]) AS figure
+    FROM ({PERFORMANCE_TABLE}) JOIN ({MEASURAND_CATALOG}) USING (assay, measurand)
+    WHERE NOT is_ratio
+)
+WHERE isfinite(figure)"""
+
+ASSAY_PEER_COMPARISON = f"""
+WITH figures AS MATERIALIZED ({_PEER_VALUES})
+SELECT own.assay, own.measurand, own.metric, own.value, count(peer.value) AS n_peers,
+    count(*) FILTER (peer.value < own.value) AS n_better, median(peer.value) AS peer_median,
+    own.value / nullif(peer_median, 0) AS peer_ratio
+FROM figures AS own LEFT JOIN figures AS peer
+    ON peer.measurand = own.measurand AND peer.metric = own.metric AND peer.assay <> own.assay
+GROUP BY own.assay, own.measurand, own.metric, own.value"""

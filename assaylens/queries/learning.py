@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylens.models import clusters, interference, miss_risk, regression, target_uncertainty
+from assaylens.models import (
+    clusters,
+    interference,
+    miss_risk,
+    regression,
+    specimen_effects,
+    target_uncertainty,
+)
 from assaylens.queries import bias, imprecision, inputs
 from assaylens.sources.tables import LabTables
 
@@ -41,3 +48,8 @@ def eqa_interference_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual specimens with their likely cause, and those to add to the exclusion list."""
     tables = LabTables(spark, data_dir)
     return interference.discover_interference(tables.eqa_results, tables.eqa_exclusions)
+
+
+def eqa_specimen_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias that all analytes of each specimen share, apart from the analytes' own."""
+    return specimen_effects.specimen_effects(inputs.clean(LabTables(spark, data_dir)))

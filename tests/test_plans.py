@@ -54,8 +54,9 @@ def test_summaries_scan_each_large_table_once_and_stay_in_the_jvm(
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window", plan)
 
 
-def test_a_filter_on_one_series_reaches_the_scan(spark, data_root, capsys):
-    bias.eqa_specimen_history(spark, f"{data_root}/sf0.001", "S", "X").explain("formatted")
+def test_a_filter_on_one_series_reaches_the_scan(spark, data_root, capsys, monkeypatch):
+    monkeypatch.setattr(eqa, "sketched", lambda rows, *_: rows.explain("formatted") or rows)
+    bias.eqa_specimen_history(spark, f"{data_root}/sf0.001", "S", "X")
     assert "EqualTo(scheme,S), EqualTo(eqa_analyte,X)" in capsys.readouterr().out
 
 
