@@ -1,7 +1,9 @@
 """Reading HTML, however broken, into a tree of block elements and the texts between them."""
 
+import itertools
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -27,53 +29,64 @@ _CLOSED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
-_NAMING_ATTRIBUTES = "class", "id", "role", "itemprop", "aria-label"
+_NAMING_ATTRIBUTES = "class", "role", "itemprop", "aria-label"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses numbers of thousands of digits, and eight already name no character.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-TEXT = "#text"
+TEXT, INLINE = "#text", "#inline"
+BLOCK_SEPARATOR = "\n\n"
 
 
 @dataclass(slots=True)
 class Node:
-    """A `TEXT` leaf, or an element with the `names` from its attributes. The root has the title."""
+    """An element with the `names` and the `ident` from its attributes, or a `TEXT` leaf.
+
+    The root is named by the title. A leaf is the whole of a `block`, unless an `INLINE` node lies
+    in that. It has its text also `spaced` as in the page, and without its links as `unlinked`.
+    """
 
     tag: str
     parent: int
     depth: int
     names: str = ""
+    ident: str = ""
     text: str = ""
+    spaced: str = ""
+    unlinked: str = ""
+    block: int = 0
     link_chars: int = 0
     n_links: int = 0
 
 
 @dataclass(slots=True)
 class _Scope:
-    """An open element: the node that takes its text, and whether that is a link or not shown."""
+    """An open element: the node and block that take its text, which may be a link or unseen."""
 
     tag: str
     node: int
+    block_tag: str
     linked: bool
     silent: bool
 
 
 @dataclass(slots=True)
 class _Run:
-    """The text since the last block boundary."""
+    """The text since the last node began or ended."""
 
     parts: list[str] = field(default_factory=list)
+    unlinked: list[str] = field(default_factory=list)
     link_chars: int = 0
     n_links: int = 0
     ends_in_break: bool = False
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, is_telling: Callable[[str], bool]):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node("#page", 0, 0)]
-        self._scopes, self._n_open = [_Scope("#page", 0, False, False)], Counter()
-        self._run = _Run()
+        self.nodes, self._is_telling = [Node("#page", 0, 0)], is_telling
+        self._scopes, self._n_open = [_Scope("#page", 0, "#page", False, False)], Counter()
+        self._run, self._block = _Run(), 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -86,21 +99,26 @@ class _TreeBuilder(HTMLParser):
         values = dict(attributes)
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style") or ""))
         silences = tag in _NO_PROSE or (hidden and tag not in ("html", "body"))
+        # A custom element, which has a hyphen, is named by its tag too.
+        names = " ".join(filter(None, [tag * ("-" in tag), *map(values.get, _NAMING_ATTRIBUTES)]))
+        ident = values.get("id") or ""
+        in_text = tag not in _BLOCKS and tag not in ("html", "body") and not self._n_open["pre"]
+        inline = in_text and bool(names or ident) and self._is_telling(f"{names} {ident}")
         if tag in _BLOCKS:
             self._close_implied(tag)
-        elif not (silences or tag == "a"):
+        elif not (silences or inline or tag == "a" or self._n_open[tag]):
             return
         elif tag == "a" == self._scopes[-1].tag:
             self._close_last()
 
         outer = self._scopes[-1]
         linked = outer.linked or (tag == "a" and "href" in values)
-        scope = _Scope(tag, outer.node, linked, outer.silent or silences)
-        if tag in _BLOCKS and not scope.silent:
-            self.end_run()
-            names = " ".join(values.get(name) or "" for name in _NAMING_ATTRIBUTES)
-            scope.node = len(self.nodes)
-            self.nodes.append(Node(tag, outer.node, self.nodes[outer.node].depth + 1, names))
+        scope = _Scope(tag, outer.node, outer.block_tag, linked, outer.silent or silences)
+        if (inline or tag in _BLOCKS) and not scope.silent:
+            self.end_run(ends_block=not inline)
+            scope.node, scope.block_tag = len(self.nodes), outer.block_tag if inline else tag
+            depth = self.nodes[outer.node].depth + 1
+            self.nodes.append(Node(INLINE if inline else tag, outer.node, depth, names, ident))
         self._run.n_links += linked and not outer.linked
         self._scopes.append(scope)
         self._n_open[tag] += 1
@@ -116,6 +134,7 @@ class _TreeBuilder(HTMLParser):
         scope = self._scopes[-1]
         if not scope.silent:
             self._run.parts.append(data)
+            self._run.unlinked.append("" if scope.linked else data)
             self._run.link_chars += scope.linked and len(data.strip())
             self._run.ends_in_break &= data.isspace()
         elif scope.tag == "title" and not self.nodes[0].names:
@@ -125,35 +144,46 @@ class _TreeBuilder(HTMLParser):
         closed = _CLOSED_BY.get(tag, ())
         while True:
             scope = self._scopes[-1]
-            innermost = scope.tag if scope.silent else self.nodes[scope.node].tag
+            innermost = scope.tag if scope.silent else scope.block_tag
             if innermost != "p" and innermost not in closed:
                 return
             self.handle_endtag(innermost)
 
     def _close_last(self) -> str:
         if self._scopes[-1].node != self._scopes[-2].node:
-            self.end_run()
+            self.end_run(ends_block=self._scopes[-1].tag in _BLOCKS)
         tag = self._scopes.pop().tag
         self._n_open[tag] -= 1
         return tag
 
-    def end_run(self) -> None:
+    def end_run(self, ends_block: bool = True) -> None:
         """Turn the pending text, unless it is blank, into a leaf of the current element."""
-        if self._run.parts:
-            run, self._run, parent = self._run, _Run(), self._scopes[-1].node
-            if text := " ".join("".join(run.parts).split()):
-                depth, link_chars = self.nodes[parent].depth + 1, min(run.link_chars, len(text))
-                self.nodes.append(Node(TEXT, parent, depth, "", text, link_chars, run.n_links))
+        run, parent, spaced = self._run, self._scopes[-1].node, "".join(self._run.parts)
+        if text := " ".join(spaced.split()):
+            leaf = Node(TEXT, parent, self.nodes[parent].depth + 1, text=text, spaced=spaced)
+            leaf.unlinked, leaf.block = "".join(run.unlinked).strip(), self._block
+            leaf.link_chars, leaf.n_links = min(run.link_chars, len(text)), run.n_links
+            self.nodes.append(leaf)
+        if text or (ends_block and spaced):
+            self._run = _Run()
+        self._block += ends_block
+
+
+def joined_text(leaves: Iterable[Node]) -> str:
+    """The blocks of some of a page's leaves, with `BLOCK_SEPARATOR` between them."""
+    blocks = itertools.groupby(leaves, lambda leaf: leaf.block)
+    spaced = ("".join(leaf.spaced for leaf in block) for _, block in blocks)
+    return BLOCK_SEPARATOR.join(" ".join(text.split()) for text in spaced)
 
 
-def parse_page(html: str) -> list[Node]:
+def parse_page(html: str, is_telling: Callable[[str], bool] = lambda names: False) -> list[Node]:
     """The nodes in page order, from a root for the whole page.
 
     Character references are decoded and white space, a line break included, is reduced to single
-    spaces. Two line breaks in a row end a block. Inline markup, comments, scripts, styles, controls
-    and hidden elements leave no trace.
+    spaces. Two line breaks in a row end a block. Comments, scripts, styles, controls and hidden
+    elements leave no trace. Nor does inline markup, unless `is_telling` says so of its names.
     """
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(is_telling)
     # Browsers read a marked section as a comment, whereas the parser may refuse it.
     builder.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     # A tag or comment that the page leaves unfinished is no text.

@@ -10,6 +10,7 @@ columns are called, and without labelled pages the model keeps its prior.
 """
 
 import difflib
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylens.llm.dom import Node, parse_page
+from assaylens.llm.dom import BLOCK_SEPARATOR, INLINE, Node, joined_text
 from assaylens.llm.page_features import Features, Outline
 from assaylens.llm.texts import per_text, readable
-from assaylens.llm.training import draw_rows, within_bytes
+from assaylens.llm.training import draw_distinct, within_bytes
 from assaylens.llm.tree_crf import Forest, TreeCRF
 
 FRAME, CONTENT, CLUTTER = range(3)
-BLOCK_SEPARATOR = "\n\n"
 
 # What is assumed before any page is seen, as log potentials of frame, content and clutter.
 _PRIOR = TreeCRF(
@@ -33,7 +33,13 @@ _PRIOR = TreeCRF(
         Features(
             always=(-1, -1, 0),
             is_text=(-8, 0, 0),
-            in_clutter=(-4, -12, 0),
+            in_clutter_tag=(-4, -12, 0),
+            in_class_outside=(-4, -12, 0),
+            in_class_within=(-4, -12, 0),
+            in_id_outside=(-4, -12, 0),
+            in_id_within=(0, 0, 0),
+            in_vague_outside=(0, 0, 0),
+            in_vague_within=(0, 0, 0),
             in_article=(0, 3, 0),
             beside_landmark=(-2, -4, 0),
             in_named_content=(0, 0.5, 0),
@@ -44,6 +50,7 @@ _PRIOR = TreeCRF(
             in_annex=(0, -5, 0),
             in_link_list=(-2, -8, 0),
             link_share=(0, -2, 0),
+            linking_sentence=(0, 0, 0),
             length=(0, 0.3, 0),
             paragraph=(0, 1, 0),
             stray=(0, -5, 0),
@@ -56,33 +63,19 @@ _PRIOR = TreeCRF(
 )
 
 
-def marked_main_text(html: Column | str) -> Column:
-    """A label for pages whose `<article>` leaves no doubt about its parts; null for others."""
-
-    def declared(page: str) -> str | None:
-        nodes = parse_page(page)
-        blocks = [
-            (node.text, found.in_inset or found.in_annex)
-            for node, found in zip(nodes, Outline(nodes).features())
-            if node.text and found.in_article and not (found.in_clutter or found.in_link_list)
-        ]
-        if not blocks or any(doubtful for _, doubtful in blocks):
-            return None
-        return BLOCK_SEPARATOR.join(text for text, _ in blocks)
-
-    def compute(pages: pa.Array) -> pa.Array:
-        return pa.array(map(declared, pages.to_pylist()), pa.string())
-
-    return per_text(compute, html, "string")
-
-
 def _true_states(nodes: list[Node], main_text: str) -> np.ndarray:
     """Content is what holds blocks of `main_text`, up to the lowest element that holds them all."""
     leaves = [place for place, node in enumerate(nodes) if node.text]
-    blocks = [nodes[place].text for place in leaves], main_text.split(BLOCK_SEPARATOR)
-    held = np.zeros(len(nodes), int)
-    for start, _, size in difflib.SequenceMatcher(None, *blocks).get_matching_blocks():
-        held[leaves[start : start + size]] = 1
+    wanted = main_text.split(BLOCK_SEPARATOR)
+    known, blocks, held = set(wanted), [], np.zeros(len(nodes), int)
+    for _, places in itertools.groupby(leaves, lambda place: nodes[place].block):
+        # A block that the label lacks as a whole may be there without its inline elements.
+        blocks.append(list(places))
+        if joined_text(nodes[place] for place in blocks[-1]) not in known:
+            blocks[-1] = [place for place in blocks[-1] if nodes[nodes[place].parent].tag != INLINE]
+    texts = [joined_text(nodes[place] for place in block) for block in blocks]
+    for start, _, size in difflib.SequenceMatcher(None, texts, wanted).get_matching_blocks():
+        held[list(itertools.chain(*blocks[start : start + size]))] = 1
     for place in range(len(nodes) - 1, 0, -1):
         held[nodes[place].parent] += held[place]
 
@@ -104,27 +97,27 @@ class ContentModel:
         pages: DataFrame,
         max_pages: int = 400,
         max_bytes: int = 8 << 20,
-        trust: float = 20.0,
+        trust: float = 8.0,
         html_col: str = "html",
         label_col: str = "main_text",
     ) -> "ContentModel":
         """Learn from pages and their main texts, in the form that `extract` gives them.
 
-        A repeatable sample of at most `max_pages` whole pages and `max_bytes` of HTML is drawn, of
-        which those with a label are used. Each is also shown with the hints of its markup hidden,
-        so that the model learns to do without them. `trust` is the precision of the prior.
+        Of the pages that have a label, a repeatable sample of at most `max_pages` whole ones and
+        `max_bytes` of HTML is used. A repeated page counts once, with its greatest label. `trust`
+        is the precision of the prior. Where there are no labels, `composed_pages` supplies some.
         """
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for page in (page for batch in batches for page in batch.to_pylist()):
-                nodes = parse_page(page["html"])
-                tree = Forest.joined([Outline(nodes, blind).forest() for blind in (False, True)])
-                states = np.tile(_true_states(nodes, page["label"]), 2)
+                outline = Outline(page["html"])
+                tree, states = outline.forest(), _true_states(outline.nodes, page["label"])
                 row = {"draw": np.int64(page["draw"]), **tree._asdict(), "states": states}
                 yield pa.record_batch({name: [value.tolist()] for name, value in row.items()})
 
         labelled = pages.select(readable(html_col).alias("html"), F.col(label_col).alias("label"))
-        sample = within_bytes(draw_rows(labelled, "html", max_pages).dropna(), "html", max_bytes)
+        drawn = draw_distinct(labelled.dropna(), "html", max_pages)
+        sample = within_bytes(drawn, "html", max_bytes)
         lists = "features array<array<double>>, depths array<long>, parents array<long>"
         described = sample.mapInArrow(describe, f"draw long, {lists}, states array<long>")
         table = described.toArrow().sort_by("draw")
@@ -141,10 +134,10 @@ class ContentModel:
         """
 
         def compute(pages: pa.Array) -> pa.Array:
-            parsed = [parse_page(page) for page in pages.to_pylist()]
-            forest = Forest.joined([Outline(nodes).forest() for nodes in parsed])
+            outlines = [Outline(page) for page in pages.to_pylist()]
+            forest = Forest.joined([outline.forest() for outline in outlines])
             wanted = iter((self.crf.marginals(forest)[0][:, CONTENT] > 0.5).tolist())
-            blocks = [[node.text for node in page if next(wanted) and node.text] for page in parsed]
-            return pa.array(map(BLOCK_SEPARATOR.join, blocks), pa.string())
+            leaves = [[n for n in page.nodes if next(wanted) and n.text] for page in outlines]
+            return pa.array(map(joined_text, leaves), pa.string())
 
         return per_text(compute, html, "string")

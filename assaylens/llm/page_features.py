@@ -8,24 +8,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-from assaylens.llm.dom import HEADINGS, TEXT, Node
+from assaylens.llm.dom import HEADINGS, INLINE, TEXT, Node, parse_page
+from assaylens.llm.page_names import clutter_words, names_clutter, names_content
 from assaylens.llm.tree_crf import Forest
 
-# Elements, and words in class names, ids and roles, that usually mark what surrounds an article.
+# Elements that usually hold what surrounds an article.
 _CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_CLUTTER_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# Words that usually mark the article itself.
-_CONTENT_NAMES = frozenset("article content entry main post story text".split())
+_TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 # Elements that are parts of a running text. Any other element is a container.
 _PARAGRAPHS = frozenset("blockquote p pre".split())
-_TEXT_PARTS = _PARAGRAPHS | HEADINGS | {TEXT, *"dd dl dt figcaption figure li ol ul".split()}
+_LISTS_AND_FIGURES = frozenset("dd dl dt figcaption figure li ol ul".split())
+_TEXT_PARTS = _PARAGRAPHS | HEADINGS | _LISTS_AND_FIGURES | {TEXT, INLINE}
 
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# What stands between the links of a sentence: words or a full stop, but no label or separator.
+_CONNECTING = re.compile(r"(?=[^:|·»›]*\Z).*(?:[^\W\d]|[.!?。])", re.DOTALL)
 _NOTICE = re.compile(r"©|(copyright|all rights|we use cookies|advertisement|sponsored)\b", re.I)
 _SENTENCE = re.compile(r"[.!?。]|.{80}")
 # How much less a container's prose counts for each one with sentences between it and the headline.
@@ -37,8 +33,15 @@ class Features(NamedTuple):
 
     always: float
     is_text: float
-    # From tags and attributes.
-    in_clutter: float
+    # From tags and attributes. A class or id that names clutter counts apart within the core and
+    # outside it, and so does a vague name, which has a word for clutter among others.
+    in_clutter_tag: float
+    in_class_outside: float
+    in_class_within: float
+    in_id_outside: float
+    in_id_within: float
+    in_vague_outside: float
+    in_vague_within: float
     in_article: float
     beside_landmark: float
     in_named_content: float
@@ -53,6 +56,7 @@ class Features(NamedTuple):
     in_link_list: float
     # Of a text. A stray one stands bare in a box that is unlike that of the running text.
     link_share: float
+    linking_sentence: float
     length: float
     paragraph: float
     stray: float
@@ -61,25 +65,20 @@ class Features(NamedTuple):
 
 
 class Outline:
-    """The structure of a parsed page. If `blind`, tags and attributes are not taken as hints."""
-
-    def __init__(self, nodes: list[Node], blind: bool = False):
-        self.nodes = nodes
-        self._tags = ["div" if blind and n.tag not in _TEXT_PARTS else n.tag for n in nodes]
-        self._names = [
-            {word.lower() for word in _NAME_WORDS.findall(n.names if n.depth and not blind else "")}
-            for n in nodes
-        ]
-        hinted = [
-            tag in _CLUTTER_TAGS or bool(names & _CLUTTER_NAMES)
-            for tag, names in zip(self._tags, self._names)
-        ]
+    """The `nodes` of a page, and its structure."""
+
+    def __init__(self, html: str):
+        self.nodes = nodes = parse_page(html, lambda names: bool(clutter_words(names)))
+        self._tags = [node.tag for node in nodes]
         self._prose = self._totals([len(n.text) - n.link_chars for n in nodes])
+        self._hints = self._find_hints()
+        hinted = [hint in ("tag", "class", "id") for hint in self._hints]
         self._in_link_list = self._inherited(self._link_lists())
         # Where a page has no headline or landmark, the root stands in.
         self._headline = self._find_headline(self._inherited(hinted))
         self._titled = self._above(self._headline)
-        self._in_clutter = self._inherited(self._clutter(hinted))
+        self._is_clutter = self._clutter(hinted)
+        self._in_clutter = self._inherited(self._is_clutter)
         self._article = self._marked("article")
         self._landmark = self._article or self._marked("main") or 0
         self._containers = self._find_containers()
@@ -111,6 +110,31 @@ class Outline:
     def _prose_outside(self, flags: list[bool]) -> list[int]:
         return [0 if flag else len(n.text) - n.link_chars for n, flag in zip(self.nodes, flags)]
 
+    def _find_hints(self) -> list[str | None]:
+        """By what each element looks like clutter, if it does: tag, class, id or a vague name."""
+        in_heading = self._inherited([tag in HEADINGS for tag in self._tags])
+        other_text = self._totals([len(n.text) * (not h) for n, h in zip(self.nodes, in_heading)])
+
+        def hint(place: int, node: Node) -> str | None:
+            words = clutter_words(f"{node.names} {node.ident}") | _CLUTTER_TAGS & {node.tag}
+            if not (words and place):
+                return None
+            # Tables and sections have headers too, and the id of a heading is made of its words.
+            captions = node.tag in _TABLE_PARTS or not other_text[place]
+            signs = {
+                "vague": captions and words <= {"header", "footer"},
+                "tag": node.tag in _CLUTTER_TAGS,
+                "class": names_clutter(node.names),
+                "id": names_clutter(node.ident) and not in_heading[place],
+            }
+            return next((name for name, shown in signs.items() if shown), "vague")
+
+        return [hint(place, node) for place, node in enumerate(self.nodes)]
+
+    def _is_linking_sentence(self, node: Node) -> bool:
+        in_paragraph = self._tags[node.parent] in _PARAGRAPHS
+        return in_paragraph and node.n_links > 0 and bool(_CONNECTING.match(node.unlinked))
+
     def _find_headline(self, in_hinted: list[bool]) -> int:
         """The heading, from the page's title or of the first level, that best leads into prose."""
         leaves, merits = [place for place, node in enumerate(self.nodes) if node.text], {}
@@ -126,7 +150,7 @@ class Outline:
         return max(merits, key=merits.get, default=0)
 
     def _link_lists(self) -> list[bool]:
-        links = self._totals([n.n_links for n in self.nodes])
+        links = self._totals([n.n_links * (not self._is_linking_sentence(n)) for n in self.nodes])
         linked = self._totals([n.link_chars for n in self.nodes])
         titles = self._totals([tag == "h1" for tag in self._tags])
         return [
@@ -187,7 +211,7 @@ class Outline:
         """The elements that the same tags and names lead to as to the body."""
         kinds, numbers = [0], {}
         for node in self.nodes[1:]:
-            path = kinds[node.parent], node.tag, node.names
+            path = kinds[node.parent], node.tag, node.names, node.tag == "section" or node.ident
             kinds.append(numbers.setdefault(path, len(numbers) + 1))
         return [kind == kinds[self._body] for kind in kinds]
 
@@ -195,13 +219,23 @@ class Outline:
         """The marked article, or else what spans the headline and all parts of the running text."""
         body = self.nodes[self._body]
         headed = self._headline and not self._in_clutter[self._headline]
-        in_parts = body.tag == "section" or (body.names.strip() and not headed)
+        in_parts = body.tag == "section" or (body.names and not headed)
         text = body.parent if in_parts and sum(body_like) > 1 else self._body
         return self._article or (max(self._titled & {text, *self._above(text)}) if headed else text)
 
     def _boxes_within(self, flags: list[bool]) -> list[bool]:
         return self._inherited([n.tag == "div" and flags[n.parent] for n in self.nodes])
 
+    def _hints_around(self, core: int, in_core: list[bool]) -> list[frozenset[tuple[str, bool]]]:
+        """The hints at and above each node, and whether they lie in the core. Wrappers give none."""
+        wrappers, found = {core, *self._above(core), *self._titled}, [frozenset()]
+        for place, node in enumerate(self.nodes[1:], 1):
+            hint, inherited = self._hints[place], found[node.parent]
+            if self._is_clutter[place] or (hint == "vague" and place not in wrappers):
+                inherited |= {(hint or "tag", in_core[place])}
+            found.append(inherited)
+        return found
+
     def features(self) -> list[Features]:
         """A row for every node."""
         body_like = self._body_like()
@@ -212,7 +246,8 @@ class Outline:
         holds_body = self._totals(body_like)
         in_inset = self._boxes_within(in_body)
         in_inner_inset = self._boxes_within(in_inset)
-        named = self._inherited([bool(names & _CONTENT_NAMES) for names in self._names])
+        named = [n.depth > 0 and names_content(f"{n.names} {n.ident}") for n in self.nodes]
+        named, hints = self._inherited(named), self._hints_around(core, in_core)
 
         def describe(place: int, node: Node) -> Features:
             is_text, holder = node.tag == TEXT, self._tags[node.parent]
@@ -221,7 +256,13 @@ class Outline:
             return Features(
                 always=True,
                 is_text=is_text,
-                in_clutter=self._in_clutter[place],
+                in_clutter_tag=("tag", False) in hints[place] or ("tag", True) in hints[place],
+                in_class_outside=("class", False) in hints[place],
+                in_class_within=("class", True) in hints[place],
+                in_id_outside=("id", False) in hints[place],
+                in_id_within=("id", True) in hints[place],
+                in_vague_outside=("vague", False) in hints[place],
+                in_vague_within=("vague", True) in hints[place],
                 in_article=in_article[place],
                 beside_landmark=not (in_landmark[place] or place in above_landmark),
                 in_named_content=named[place],
@@ -232,6 +273,7 @@ class Outline:
                 in_annex=in_core[place] and not belongs,
                 in_link_list=self._in_link_list[place],
                 link_share=node.link_chars / (len(node.text) or 1),
+                linking_sentence=self._is_linking_sentence(node),
                 length=min(math.log1p(len(node.text) / 40), 3),
                 paragraph=is_text and holder in _PARAGRAPHS,
                 stray=is_text and holder == "div" and not body_like[container],

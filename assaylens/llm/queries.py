@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from assaylens.llm.arrays import bounds_of
 from assaylens.llm.bpe import BytePairEncoding
 from assaylens.llm.exact_dedup import exact_duplicates
-from assaylens.llm.html_extraction import ContentModel, marked_main_text
+from assaylens.llm.html_extraction import ContentModel
 from assaylens.llm.kneser_ney import KneserNeyModel
 from assaylens.llm.near_dedup import near_duplicates
 from assaylens.llm.packing import pack_documents
+from assaylens.llm.page_composer import composed_pages
 from assaylens.llm.quality_rules import LikelihoodRatio
 from assaylens.llm.tables import CUT_OFF, Corpus, held_out
 from assaylens.llm.texts import struct_of
@@ -49,9 +50,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of every page, by a model that learns from the pages that mark theirs."""
+    """The article of every page, by a model that learns from pages composed of their words."""
     pages = Corpus(spark, data_dir).read("pages")
-    model = ContentModel.fit(pages.withColumn("main_text", marked_main_text("html")))
+    model = ContentModel.fit(composed_pages(pages))
     extracted = pages.select("page_id", "url", model.extract("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -28,6 +28,14 @@ def draw_rows(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return drawn.where(F.col("draw") < int(share * _DRAWS)).orderBy("draw").limit(max_rows)
 
 
+def draw_distinct(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Like `draw_rows`, but each `key` counts once, with the greatest of its other values."""
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    chosen = draw_rows(materialize(hashed.select("_hash").distinct()), "_hash", max_rows)
+    by_draw = hashed.join(F.broadcast(chosen), "_hash").groupBy("draw")
+    return by_draw.agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*", "draw")
+
+
 def within_bytes(drawn: DataFrame, text_col: str, max_bytes: int) -> DataFrame:
     """Store `drawn` rows, and keep those of the lowest draws whose texts fit in `max_bytes`."""
     size = F.octet_length(text_col)

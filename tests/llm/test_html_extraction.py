@@ -7,10 +7,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from assaylens.llm import queries
 from assaylens.llm.dom import parse_page
-from assaylens.llm.html_extraction import ContentModel, marked_main_text
+from assaylens.llm.html_extraction import ContentModel
+from assaylens.llm.page_composer import composed_pages
 from assaylens.llm.tree_crf import Forest, TreeCRF
 from tests.llm.corpora import prose, sample_rows
 from tests.llm.layouts import BODIES, MARKUPS, varied_page
@@ -108,7 +110,7 @@ def extracted(spark, model, pages):
 @pytest.fixture(scope="module")
 def sample_model(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
-    return ContentModel.fit(pages.withColumn("main_text", marked_main_text("html")))
+    return ContentModel.fit(composed_pages(pages))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -132,6 +134,53 @@ def test_tables_quotes_and_code_belong_to_the_article(spark, sample_model):
     assert extracted(spark, sample_model, pages) == ["\n\n".join(blocks)] * 2
 
 
+# Markup within an article, and the blocks that are to be left of it.
+WITHIN_ARTICLES = {
+    '<section id="social-history"><h2>Then</h2><p>So it was.</p></section>': ["Then", "So it was."],
+    '<h2 id="related-work">Related work</h2>': ["Related work"],
+    '<h2><span id="Navigation">Navigation</span></h2>': ["Navigation"],
+    '<h2 class="section-header">Methods</h2>': ["Methods"],
+    "<section><header><h2>Aims</h2></header><p>To see.</p></section>": ["Aims", "To see."],
+    '<table><tr class="header"><th>Year<tr><td>1990</table>': ["Year", "1990"],
+    "<p>See <a href=a>the first long report</a> and <a href=b>the second long report</a>.</p>": [
+        "See the first long report and the second long report."
+    ],
+    '<p>Its <em class="market-share">share</em>s <em class="market-share">fell</em>.</p>': [
+        "Its shares fell."
+    ],
+    '<pre>x = 1 <span class="token comment"># one</span></pre>': ["x = 1 # one"],
+    '<ins class="ad">Buy our fine goods today.</ins>': [],
+    '<span class="advert">Buy our <span>fine</span> goods today.</span>': [],
+    '<p>It went <span class="advert">Buy now!</span> on and on.</p>': ["It went on and on."],
+    '<cookie-banner class="cookie-notice">This site stores small files.</cookie-banner>': [],
+    "<consent-box><p>This site stores small files.</p></consent-box>": [],
+    '<section id="comments"><p>I have read all of this, and I cannot agree.</p></section>': [],
+    '<p id="newsletter">Get the best of our writing in your mail every week.</p>': [],
+    "<p>Tags: <a href=a>local history</a>, <a href=b>public reports</a></p>": [],
+}
+
+
+def test_the_fitted_model_beats_its_prior_on_the_parts_of_articles(spark, sample_model):
+    first, last = (prose(random.Random(seed), 60) for seed in range(2))
+    frame = f"<article><h1>Title</h1><p>{first}</p>{{}}<p>{last}</p></article><div>Imprint</div>"
+    pages = [
+        (frame.format(markup), "\n\n".join(["Title", first, *blocks, last]))
+        for markup, blocks in WITHIN_ARTICLES.items()
+    ]
+    expected = [text for _, text in pages]
+    assert extracted(spark, sample_model, pages) == expected
+    assert extracted(spark, ContentModel(), pages) != expected
+
+
+def test_neither_unlabelled_nor_repeated_pages_crowd_out_a_label(spark):
+    draw = random.Random(0)
+    labelled = pages_frame(spark, [varied_page(draw, "named", "split") for _ in range(50)])
+    unlabelled = spark.range(40_000).select(F.format_string("<p>%d", "id"), F.lit(None))
+    copies = spark.range(5000).select(*map(F.lit, labelled.first()))
+    alone, crowded = map(ContentModel.fit, [labelled, labelled.union(unlabelled).union(copies)])
+    np.testing.assert_array_equal(crowded.crf.node_weights, alone.crf.node_weights)
+
+
 def test_labels_teach_what_the_prior_does_not_know(spark):
     draw = random.Random(0)
     made = [made_up_page(draw, layout) for layout in [*LAYOUTS.values()] * 30]
