@@ -27,6 +27,8 @@ _SHORTEST_STEM, _LONGEST_STEM = 4, 10
 # A term's precision counts this many unmarked texts more than were seen, so rare terms weigh less.
 _DOUBT = 2
 LEAST_PRECISION = 0.45
+# A presumed word starts out as if seen in this many marked texts, which labels soon outweigh.
+_PRESUMPTION = 6
 
 
 class PlainWords:
@@ -95,10 +97,11 @@ def _distinct_terms(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, coded.dictionary.take(codes))
 
 
-def mine_lexicons(sample: DataFrame, n_folds: int, max_terms: int) -> list[Lexicon]:
+def mine_lexicons(sample: DataFrame, n_folds: int, presumed: Sequence[str]) -> list[Lexicon]:
     """From `text`, `label` and `fold`: a lexicon without each fold in turn, then one from all.
 
-    Of the terms that are precise enough, the `max_terms` in the most marked texts are kept.
+    Every term that is precise enough is kept, so `sample` must be of bounded size. The `presumed`
+    words are precise enough until the labels say otherwise.
     """
 
     def precision(left_out: int) -> Column:
@@ -107,13 +110,15 @@ def mine_lexicons(sample: DataFrame, n_folds: int, max_terms: int) -> list[Lexic
         return F.when(share >= LEAST_PRECISION, share).alias(f"without_{left_out}")
 
     terms = F.explode_outer(per_text(_distinct_terms, "text", "array<long>"))
+    hashes = pa.table({"term": np.repeat(word_hashes(presumed).view(np.int64), _PRESUMPTION)})
+    in_no_fold = sample.sparkSession.createDataFrame(hashes).select(F.lit(1), F.lit(-1), "term")
     counted = (
         sample.select("label", "fold", terms.alias("term"))
+        .union(in_no_fold)
         .groupBy("term")
-        .agg(F.sum("label").alias("n_marked"), *map(precision, range(n_folds + 1)))
+        .agg(*map(precision, range(n_folds + 1)))
     )
-    views = counted.columns[2:]
-    precise = counted.dropna(how="all", subset=views).orderBy(F.desc("n_marked"), "term")
-    found = precise.limit(max_terms).toArrow()
+    views = counted.columns[1:]
+    found = counted.dropna(how="all", subset=views).toArrow()
     columns = (found.select(["term", view]).drop_null().columns for view in views)
     return [Lexicon(np.array(terms).view(np.uint64), np.array(shares)) for terms, shares in columns]

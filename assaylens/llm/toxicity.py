@@ -1,8 +1,9 @@
 """Scoring toxicity by gradient-boosted trees over a few dense features of each whole text.
 
-Beside a short built-in list, the lexicon is learnt from the labels. So that the trees do not trust
-it too much, they are trained on features from lexicons that never saw the document in question.
-Their margins are then calibrated on predictions that are held out in the same way.
+The lexicon is learnt from the labels. A short list of insults gives it a weak start, which they can
+overturn. So that the trees do not trust the lexicon too much, they are trained on features from
+lexicons that never saw the document in question. Their margins are then calibrated on predictions
+that are held out in the same way.
 
 Null counts as an empty text, and the features cover all of a long one. Only the text is scored, so
 equal texts tie, other columns play no part, and no rows give no scores.
@@ -25,16 +26,17 @@ from assaylens.llm.training import labelled_sample
 
 # Common English insults.
 INSULTS = (
-    "asshole bastard bitch clown disgusting dumb fool idiot idiots imbecile jerk loser losers "
-    "moron morons pathetic scum stupid trash worthless"
+    "asshole bastard bitch idiot idiots imbecile loser losers moron morons scum stupid"
 ).split()
+# English words that can insult, but mostly have an everyday meaning.
+TWO_SIDED = "clown disgusting dumb fool garbage jerk pig rat rubbish trash worthless".split()
 # Pronouns of the second person in English, German, French and Spanish.
 SECOND_PERSON = (
     "you your yours yourself du dich dir dein deine euch tu toi ton tes vous votre usted ustedes tú"
 ).split()
 
-# The learnt lexicon is counted at each of these precisions. Built-in words have the precision 1.
-_PRECISIONS = LEAST_PRECISION, 0.6, 0.75, 0.9, 1.0
+# The lexicon is counted at each of these precisions.
+_PRECISIONS = LEAST_PRECISION, 0.6, 0.75, 0.9
 _STRONG = 0.75
 # How many words away a pronoun still addresses a word, and other words still add to a burst.
 _ADDRESS_REACH, _BURST_REACH = 4, 50
@@ -52,24 +54,45 @@ def _within_reach(flags: np.ndarray, places: np.ndarray, words: Spans, reach: in
 def text_features(
     texts: pa.Array, lexicon: Lexicon, insults: Sequence[str]
 ) -> dict[str, np.ndarray]:
-    """The features of each text by name: lexicon hits, who is addressed, and the style."""
+    """The features of each text by name: lexicon hits, who is addressed, and the style.
+
+    A `TWO_SIDED` word is no hit if it addresses nobody and its text has no other strong word.
+    """
     words, typed = PlainWords(texts), TextBatch(texts)
     spans, n_words = words.spans, np.maximum(words.spans.counts, 1)
-    weights = np.maximum(lexicon.weights(words), words.among(word_hashes(insults)))
+    weights, pronouns = lexicon.weights(words), words.among(word_hashes(SECOND_PERSON))
+    listed, owners = words.among(word_hashes(insults)), spans.owners
+
+    def addressed(places: np.ndarray) -> np.ndarray:
+        return _within_reach(pronouns, places, spans, _ADDRESS_REACH) > 0
+
+    def n_addressed(flags: np.ndarray) -> np.ndarray:
+        return np.bincount(owners[flags][addressed(np.flatnonzero(flags))], minlength=len(texts))
+
+    doubtful, strong = np.flatnonzero(words.among(word_hashes(TWO_SIDED))), weights >= _STRONG
+    alone = run_sums(strong, spans.bounds)[owners[doubtful]] == strong[doubtful]
+    weights[doubtful[alone & ~addressed(doubtful)]] = 0
 
     features = {}
     for precision in _PRECISIONS:
         hits = run_sums(weights >= precision, spans.bounds)
         features |= {f"hits_{precision}": hits, f"density_{precision}": hits / n_words}
 
-    strong, pronouns = weights >= _STRONG, words.among(word_hashes(SECOND_PERSON))
-    places, owners, burst = np.flatnonzero(strong), spans.owners[strong], np.zeros(len(texts))
-    np.maximum.at(burst, owners, _within_reach(strong, places, spans, _BURST_REACH))
-    addressed = _within_reach(pronouns, places, spans, _ADDRESS_REACH) > 0
+    likely, strong = weights > 0.5, weights >= _STRONG
+    log_odds = np.bincount(owners[likely], -np.log(1 / weights[likely] - 1), len(texts))
+    burst, strongest = np.zeros((2, len(texts)))
+    nearby = _within_reach(strong, np.flatnonzero(strong), spans, _BURST_REACH)
+    np.maximum.at(burst, owners[strong], nearby)
+    np.maximum.at(strongest, owners[likely], weights[likely])
     capitals = typed.count(typed.among(string.ascii_uppercase.encode()))
     return features | {
+        "strongest_hit": strongest,
+        "log_odds": log_odds,
+        "log_odds_density": log_odds / n_words,
         "burst": burst,
-        "addressed_hits": np.bincount(owners[addressed], minlength=len(texts)),
+        "addressed_hits": n_addressed(strong),
+        "listed_insults": run_sums(listed, spans.bounds),
+        "addressed_insults": n_addressed(listed),
         "second_person_rate": run_sums(pronouns, spans.bounds) / n_words,
         "capital_rate": capitals / np.diff(typed.bounds),
         "exclamation_rate": typed.count(typed.among(b"!?")) / n_words,
@@ -99,7 +122,6 @@ class ToxicityClassifier:
         insults: Sequence[str] = INSULTS,
         max_rows: int = 20_000,
         max_bytes: int = 256 << 20,
-        max_terms: int = 50_000,
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> "ToxicityClassifier":
@@ -114,7 +136,7 @@ class ToxicityClassifier:
             .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
             .withColumn("fold", F.col("draw") % _N_FOLDS)
         )
-        *lexicons, lexicon = mine_lexicons(sample, _N_FOLDS, max_terms)
+        *lexicons, lexicon = mine_lexicons(sample, _N_FOLDS, insults)
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -1,16 +1,19 @@
 """Boosting, calibration and the toxicity classifier. All insults here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from assaylens.llm import queries
 from assaylens.llm.boosting import BoostedTrees, Isotonic
-from assaylens.llm.lexicon import Lexicon
+from assaylens.llm.lexicon import Lexicon, PlainWords, mine_lexicons, word_hashes
+from assaylens.llm.tables import Corpus, held_out
 from assaylens.llm.toxicity import INSULTS, ToxicityClassifier, text_features
-from tests.llm.corpora import ODD_TEXTS, documents, insulting, labels, prose
+from tests.llm.corpora import ODD_TEXTS, documents, insulting, labels, prose, words
 from tests.support import tuples
 
 NO_LEXICON = Lexicon(np.zeros(0, np.uint64), np.zeros(0))
@@ -28,14 +31,67 @@ def test_calibration_pools_ties_and_violators():
     assert calibration.chances(np.array([-9, 1, 2, 3, 5, 9])).tolist() == [0, 0, 0.25, 0.5, 1, 1]
 
 
+def plain_margins(rows, marks, n_trees, depth, rate):
+    """Boosting in which every node tries every cut of every feature."""
+
+    def merit(members):
+        return slopes[members].sum() ** 2 / (curvatures[members].sum() + 1)
+
+    def grow(members, levels):
+        if levels == 0:
+            return members * -rate * slopes[members].sum() / (curvatures[members].sum() + 1)
+        cuts = [column <= value for column in rows.T for value in np.unique(column)]
+        left = max(cuts, key=lambda left: merit(members & left) + merit(members & ~left))
+        return grow(members & left, levels - 1) + grow(members & ~left, levels - 1)
+
+    margins = np.full(len(rows), np.log((marks.sum() + 0.5) / ((1 - marks).sum() + 0.5)))
+    for _ in range(n_trees):
+        chances = 1 / (1 + np.exp(-margins))
+        slopes, curvatures = chances - marks, chances * (1 - chances)
+        margins = margins + grow(np.ones(len(rows), bool), depth)
+    return margins
+
+
+def test_margins_equal_those_of_trying_every_split():
+    draw = np.random.default_rng(0)
+    rows = draw.integers(12, size=(500, 4)).astype(float)
+    marks = (rows[:, 0] * rows[:, 1] + draw.normal(0, 25, 500) > 30).astype(int)
+    trees = BoostedTrees.fit(rows, marks, n_trees=8, depth=2, rate=0.3, feature_share=1)
+    np.testing.assert_allclose(trees.margins(rows), plain_margins(rows, marks, 8, 2, 0.3))
+
+
+def test_lexicons_equal_those_of_plain_counts(spark):
+    draw = random.Random(0)
+    texts = [" ".join([*words(draw, 25), *["moron"] * (n % 4 == 0)]) for n in range(150)]
+    rows = [(text, int(draw.random() < 0.4), n % 3) for n, text in enumerate(texts)]
+    vocabulary = sorted({*" ".join(texts).split(), "idiot"})
+
+    def terms(word):
+        stems = [word.encode()[:n] for n in range(4, 11) if n < len(word.encode())]
+        return {word, *stems}
+
+    sample = spark.createDataFrame(rows, "text string, label int, fold long")
+    for left_out, lexicon in enumerate(mine_lexicons(sample, 3, ["idiot", "moron"])):
+        seen = [Counter(), Counter(idiot=6, moron=6)]
+        for text, label, fold in rows:
+            if fold != left_out:
+                seen[label].update({term for word in text.split() for term in terms(word)})
+        in_all = seen[0] + seen[1]
+        shares = [[seen[1][t] / (in_all[t] + 2) for t in terms(word)] for word in vocabulary]
+        expected = [max(of_word) * (max(of_word) >= 0.45) for of_word in shares]
+        assert lexicon.weights(PlainWords(pa.array(vocabulary))).tolist() == expected
+
+
 def test_features_see_through_disguises_and_stay_within_each_text():
-    texts = ["YOU “id10t”!! $cum", "Trash goes out on Mondays, thank you", ""]
-    features = text_features(pa.array(texts), NO_LEXICON, INSULTS)
-    assert features["density_1.0"].tolist() == [2 / 3, 1 / 7, 0]
-    assert features["addressed_hits"].tolist() == [2, 0, 0]
-    assert features["burst"].tolist() == [2, 1, 0]
-    assert features["obfuscation_rate"].tolist() == [1, 0, 0]
-    assert features["exclamation_rate"].tolist() == [2 / 3, 0, 0]
+    texts = ["YOU “id10t”!! $cum", "Trash goes out on Mondays, thank you", "", "Scum, trash"]
+    lexicon = Lexicon(word_hashes(["idiot", "scum", "trash"]), np.full(3, 0.95))
+    features = text_features(pa.array(texts), lexicon, INSULTS)
+    assert features["density_0.9"].tolist() == [2 / 3, 0, 0, 1]
+    assert features["addressed_hits"].tolist() == [2, 0, 0, 0]
+    assert features["listed_insults"].tolist() == [2, 0, 0, 1]
+    assert features["burst"].tolist() == [2, 0, 0, 2]
+    assert features["obfuscation_rate"].tolist() == [1, 0, 0, 0]
+    assert features["exclamation_rate"].tolist() == [2 / 3, 0, 0, 0]
 
 
 @pytest.mark.parametrize("text", ODD_TEXTS[1:], ids=range(1, len(ODD_TEXTS)))
@@ -62,7 +118,7 @@ def test_a_stem_from_the_labels_is_found_in_unseen_words(spark):
 
 def test_an_insult_counts_only_when_addressed_if_the_labels_say_so(spark):
     draw = random.Random(0)
-    frames = "{} you {} trash", "{} {} you trash"
+    frames = "{} you {} idiot", "{} {} you idiot"
     texts = [frames[n % 2].format(prose(draw, 30), prose(draw, 30)) for n in range(220)]
     model = ToxicityClassifier.fit(documents(spark, texts), labels(spark, [0, 1] * 100))
     assert predictions(spark, model, texts[200:]) == [False, True] * 10
@@ -80,3 +136,13 @@ def test_the_classifier_is_right_on_held_out_sample_documents(spark, data_root):
     judged = scored.join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
     shares = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert shares[0] < 0.01 and shares[1] > 0.9
+
+
+def test_an_everyday_use_of_a_rude_word_is_not_taken_for_an_insult(spark, data_root):
+    corpus = Corpus(spark, f"{data_root}/sf0.1")
+    model, docs = corpus.toxicity_classifier(), corpus.read("documents").where(held_out("toxic"))
+    clean = docs.join(corpus.read("labels").where("toxic = 0"), "doc_id")
+    added = "Please take the trash out.", "The clown made the children laugh.", "You are an idiot."
+    flags = (model.score(F.concat_ws(" ", "text", F.lit(sentence))) >= 0.3 for sentence in added)
+    *harmless, insult = clean.agg(*(F.avg(flag.cast("int")) for flag in flags)).first()
+    assert max(harmless) < 0.01 and insult > 0.1
