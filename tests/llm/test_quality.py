@@ -15,6 +15,7 @@ from assaylens.llm.attention import GatedAttention
 from assaylens.llm.quality_classifier import QualityClassifier, passage_features
 from assaylens.llm.quality_rules import LikelihoodRatio
 from assaylens.llm.queries_sql import TEXT_STATISTICS
+from assaylens.llm.tables import Corpus, held_out
 from assaylens.llm.texts import TextBatch
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -113,7 +114,8 @@ def test_scores_equal_those_of_a_plain_reading(spark):
     def plain_score(text):
         pooled, total = 0, 0
         for features in plain_passages(text, model.passage_words):
-            code = np.tanh((features - model.means) / model.spreads @ net.encoder + net.encoder_bias)
+            scaled = (features - model.means) / model.spreads
+            code = np.tanh(scaled @ net.encoder + net.encoder_bias)
             gated = np.tanh(code @ net.signal) / (1 + np.exp(-code @ net.gate))
             weight = math.exp(gated @ net.importance)
             pooled, total = pooled + weight * code, total + weight
@@ -174,15 +176,28 @@ def test_the_ratio_equals_that_of_plain_counts(spark):
     assert_rows(docs.select("doc_id", model.judge("text")["log_ratio"]), [*enumerate(expected)])
 
 
+def plain_statistics(text):
+    words, lines = split_words(text), [line for line in text.split("\n") if split_words(line)]
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    counts = Counter(windows)
+    repeated = {i + k for i, window in enumerate(windows) for k in range(8) if counts[window] > 1}
+    failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+    n_symbols, n_again = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+    return len(words), len("".join(words)), n_symbols, n_again, len(repeated), failed
+
+
 def test_statistics_equal_sql_on_odd_texts_and_at_the_limits(spark, tmp_path):
     draw, counting = random.Random(0), [f"w{n}" for n in range(100)]
     at_limits = [counting[:19], counting[:20], counting[:85] + counting[:15]]
     at_limits.append(counting[:84] + counting[:15])
     noise = ["".join(draw.choices("aaA  \n\n\r#é", k=300)) for _ in range(40)]
     two_words = [" ".join(draw.choices("ab", k=40)) for _ in range(20)]
-    data_dir = write_corpus(tmp_path, [*map(" ".join, at_limits), *ODD_TEXTS, *noise, *two_words])
+    texts = [*map(" ".join, at_limits), *ODD_TEXTS, *noise, *two_words]
+    data_dir = write_corpus(tmp_path, texts)
     verdicts = queries.quality_verdicts(spark, data_dir).toArrow().sort_by("doc_id")
     assert_rows(verdicts.drop_columns(["kept", "log_ratio"]), run_sql(data_dir, TEXT_STATISTICS))
+    expected = [(doc, *plain_statistics(text or "")) for doc, text in enumerate(texts)]
+    assert tuples(verdicts.drop_columns(["kept", "log_ratio"])) == expected
     assert verdicts["kept"].to_pylist()[:4] == [False, True, True, False]
     assert set(tuples(verdicts, "base_failed", "kept")) == {(False, True), (True, False)}
 
@@ -195,3 +210,15 @@ def test_the_rules_keep_good_sample_documents_and_drop_the_others(spark, data_ro
     by_label = judged.where(~F.col("base_failed")).groupBy("quality")
     shares = dict(by_label.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[0] < 0.1 and shares[1] > 0.99
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_rules_keep_good_documents_that_they_never_saw(spark, data_root, scale):
+    corpus = Corpus(spark, f"{data_root}/{scale}")
+    labelled = corpus.read("documents").join(corpus.read("labels"), "doc_id")
+    trusted = (F.col("quality") == 1) & ~held_out("quality")
+    model = LikelihoodRatio.fit(labelled.where(trusted), corpus.read("documents"))
+    unseen = labelled.where(~trusted).withColumn("verdict", model.judge("text"))
+    by_label = unseen.where("NOT verdict.base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.avg(F.col("verdict.kept").cast("int"))).collect())
+    assert kept[0] < 0.2 and kept[1] > 0.9
