@@ -1,12 +1,13 @@
 """Turning conversations into training examples: token ids with turn markers, and a loss mask.
 
 An example is assembled from ids and never exists as one string. Each text is escaped and encoded on
-its own, the template's reserved ids are spliced in between, and prefix sums of the segments' lengths
-give the mask. So no token straddles the edge of the mask, and no text can forge a marker.
+its own, the template's reserved ids are spliced in between, and prefix sums of the segments'
+lengths give the mask. So no token straddles the edge of the mask, and no text can forge a marker.
 
 Turns are ordered by their number, with null last; ties go by role and then by text. A null role or
-text counts as empty, a repeated row is one more turn, and a long text is never cut. The rows without
-a conversation id form one conversation. Other columns play no part, and no rows give no rows.
+text counts as empty, a repeated row is one more turn, and a long text is never cut. The rows
+without a conversation id form one conversation. Other columns play no part, and no rows give no
+rows.
 """
 
 import json
@@ -124,7 +125,8 @@ class ChatFormatter:
 
         # Markers are laid out at once, and the ids of roles and texts then take the places left.
         plan = np.zeros(sizes.shape, np.int32)
-        plan[:, [_BEGIN, _DIVIDER]] = self.reserved[template.begin], self.reserved[template.named[1]]
+        plan[:, _BEGIN] = self.reserved[template.begin]
+        plan[:, _DIVIDER] = self.reserved[template.named[1]]
         plan[:, [_OPENER, _CLOSER]] = self._marker_ids()[kinds]
         plan[:, [_ROLE, _TEXT]] = -_ROLE, -_TEXT
         ids = plan.ravel().repeat(sizes.ravel())

@@ -33,7 +33,8 @@ from assaylens.llm.arrays import (
 from assaylens.llm.grammar import Grammar, re_pair
 from assaylens.llm.texts import per_text, struct_of
 
-_FOUND = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
+_RUN = "struct<start: long, length: long, period: long>"
+_FOUND = f"n_words long, runs array<{_RUN}>, collapsed string"
 _PERIODS_AT_ONCE = 1 << 19
 
 
@@ -178,8 +179,9 @@ def periodic_runs(text: Column | str, min_length: int = 6, min_exponent: int = 4
     """A struct of a whole text's `n_words`, its `runs`, and the text with the runs `collapsed`.
 
     A run has at least `min_length` words and `min_exponent` periods. Runs may overlap or nest, and
-    are listed by `start`, a word number from 0, and then by `period`. The collapsed text lacks every
-    word that some run holds beyond its first period, and has single spaces between the others.
+    are listed by `start`, a word number from 0, and then by `period`. The collapsed text lacks
+    every word that some run holds beyond its first period, and has single spaces between the
+    others.
     """
     if min_exponent < 3:
         raise ValueError("A run must have at least three periods")

@@ -8,10 +8,10 @@ folder of three NumPy files:
 - `cu_seqlens.npy` has the cumulative lengths of the segments over the flattened rows, as
   variable-length attention takes them. A segment is a piece of a document, or a row's padding.
 
-A fourth file, `pieces.arrow`, tells where the pieces lie, and is written last. A shard is named after
-its task, its number within the task and its input. A repeated task or a resumed run therefore finds
-the shards that are finished, and does not encode their texts again. The table `index` of all pieces is
-published at the very end, and a shard that it does not list is not part of the output.
+A fourth file, `pieces.arrow`, tells where the pieces lie, and is written last. A shard is named
+after its task, its number within the task and its input. A repeated task or a resumed run therefore
+finds the shards that are finished, and does not encode their texts again. The table `index` of all
+pieces is published at the very end, and a shard that it does not list is not part of the output.
 
 Pieces of equal length keep their order. Columns other than the id and the text are ignored, and no
 rows give an empty index and no shard.
@@ -133,8 +133,8 @@ def write_token_shards(
                 pieces, ids = zip(*map(tokenized, parts))
                 pieces, ids = pa.concat_batches(pieces), np.concatenate(ids)
                 placed = _write_shard(folder, shard, pieces, ids, capacity, end_id)
-                with publish_file(listing) as file, pa.ipc.new_stream(file, placed.schema) as stream:
-                    stream.write(placed)
+                with publish_file(listing) as file, pa.ipc.new_stream(file, placed.schema) as sink:
+                    sink.write(placed)
             yield from pa.ipc.open_stream(read_bytes(listing))
 
     texts = ids_and_texts(docs, id_col, text_col).withColumn("text", readable("text"))

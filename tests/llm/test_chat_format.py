@@ -14,7 +14,7 @@ from assaylens.llm.tokenization import tokenizer_path
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, prose
 from tests.support import tuples
 
-HOSTILE = [*ChatTemplate().controls, "<|endoftext|>", "␛", "<", "[", "/s>", "$1", "\\", " ", "\n", "é"]
+HOSTILE = [*ChatTemplate().controls, "<|endoftext|>", "/s>", "$1", *"␛<[\\ \né"]
 
 
 def turns_of(spark, rows, id_type="long"):

@@ -191,7 +191,8 @@ def test_a_stopped_run_writes_only_the_shards_that_are_missing_or_changed(spark,
     write_shards(docs("new"), tmp_path)
     assert sorted(name[:6] for name, _ in written() - before) == ["000001", "000003"]
     expected = list(plain_pieces(tuples(docs("new")), queries.BYTE_TOKENIZER, 8, 50256))
-    assert_rows(read_pieces(spark, str(tmp_path)).select("doc_id", "piece", "start", "ids"), expected)
+    pieces = read_pieces(spark, str(tmp_path))
+    assert_rows(pieces.select("doc_id", "piece", "start", "ids"), expected)
 
 
 @settings(deadline=None)

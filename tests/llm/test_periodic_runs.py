@@ -54,7 +54,9 @@ def nested_loops(draw, depth):
 
 
 loops = st.tuples(st.lists(st.sampled_from("abc"), min_size=1, max_size=6), st.integers(1, 7))
-looping_texts = st.lists(loops, max_size=6).map(lambda ls: " ".join(w for u, n in ls for w in u * n))
+looping_texts = st.lists(loops, max_size=6).map(
+    lambda drawn: " ".join(word for unit, times in drawn for word in unit * times)
+)
 
 
 @settings(deadline=None, max_examples=300)

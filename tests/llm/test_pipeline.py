@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,11 +64,23 @@ def stage_results(request, spark, data_dir, odd_docs):
     return run_side_by_side(request, run)
 
 
+# How often each stage leaves an id of `odd_docs`. The first three have no words; 99 repeats.
+ALL_ROWS = {**dict.fromkeys(range(len(ODD_TEXTS)), 1), 99: 2, None: 1}
+ROWS_LEFT = {
+    corpus_pipeline.keep_good: {0: 0, 1: 0, 2: 0, len(ODD_TEXTS) - 1: 1, 99: 2},
+    corpus_pipeline.drop_toxic: ALL_ROWS,
+    corpus_pipeline.drop_copies: ALL_ROWS | {1: 0, 99: 1},
+    corpus_pipeline.drop_near_copies: ALL_ROWS | {99: 1},
+    corpus_pipeline.pack: ALL_ROWS,
+}
+
+
 @pytest.mark.parametrize("query", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_takes_odd_rows_clashing_columns_and_nothing(odd_docs, stage_results, query):
     (columns, rows), nothing = stage_results[query].result()
     assert nothing == (columns, [])
-    assert 99 in [row.doc_id for row in rows]
+    ids = Counter(row.doc_id for row in rows if query is not corpus_pipeline.pack or row.piece == 0)
+    assert {doc: ids[doc] for doc in ROWS_LEFT[query]} == ROWS_LEFT[query]
     if query is not corpus_pipeline.pack:
         given = odd_docs.collect()
         assert columns == odd_docs.columns and all(row in given for row in rows)
