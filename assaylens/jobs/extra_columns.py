@@ -22,6 +22,7 @@ from assaylens.storage import materialized
 # A wider table would be of no use to anybody, so more different headers than this are an error.
 MAX_EXTRA_COLUMNS = 10_000
 
+_NAMES = "name string, header string, occurrence int"
 _CELL = "struct<header: string, occurrence: int, value: string>"
 
 
@@ -95,7 +96,7 @@ def load_with_extra_columns(
             revision.replace("results", _reviewed(accepted(judged), exclusions, limit))
             revision.replace("quarantine", rejected(judged))
             names = [(column.name, *column) for column in extras]
-            listed = store.spark.createDataFrame(names, "name string, header string, occurrence int")
+            listed = store.spark.createDataFrame(names, _NAMES)
             revision.replace("extra_columns", listed.repartition(1))
 
     load_settled(lambda: EQA_FILES.listed(store.spark, inbox), load)
@@ -105,7 +106,7 @@ def read_with_extra_cells(store: Store) -> DataFrame:
     """The stored results, with their filled extra columns as one list, `extra_cells`."""
     snapshot = store.snapshot()
     extras = snapshot.read("extra_columns").orderBy("header", "occurrence").collect()
-    cells = [F.struct(F.lit(header), F.lit(occurrence), name) for name, header, occurrence in extras]
+    cells = [F.struct(*map(F.lit, origin), name) for name, *origin in extras]
     listed = F.array(*(cell.cast(_CELL) for cell in cells)).cast(f"array<{_CELL}>")
     filled = F.filter(listed, lambda cell: F.isnotnull(cell.value))
     results = snapshot.read("results").withColumn("extra_cells", filled)

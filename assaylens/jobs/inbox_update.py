@@ -1,7 +1,7 @@
 """Apply a whole inbox to the stored data as one update, and tell which grades it changes.
 
-The store holds the latest `mappings`, `lots`, `results` and `targets`, the `review` that follows from
-them and the `previous_review`. All change in a single revision, so a stop leaves them all old.
+The store holds the latest `mappings`, `lots`, `results` and `targets`, the `review` that follows
+from them and the `previous_review`. All change in a single revision, so a stop leaves them all old.
 """
 
 import functools
@@ -78,14 +78,17 @@ def _start(store: Store, tables: LabTables) -> None:
         revision.replace("review", _review(revision, tables.eqa_exclusions))
 
 
-def _parse(kind: Delivery, arrivals: DataFrame | None, files: Folder) -> tuple[DataFrame, DataFrame]:
+def _parse(
+    kind: Delivery, arrivals: DataFrame | None, files: Folder
+) -> tuple[DataFrame, DataFrame]:
     """The judged records of some files, and each file's `digest` and `received_at`."""
     judged = materialize(kind.judged(kind.records_in_folder(files)))
     written = F.timestamp_micros(F.expr("mtime_ns div 1000"))
     if arrivals is None:
         times = files.listing().withColumn("received_at", written)
     else:
-        times = files.listing().join(arrivals.select("file_path", "received_at"), "file_path", "left")
+        stated = arrivals.select("file_path", "received_at")
+        times = files.listing().join(stated, "file_path", "left")
         times = times.withColumn("received_at", F.coalesce("received_at", written))
     digests = judged.groupBy("file_path").agg(content_digest().alias("digest"))
     return judged, digests.join(times.select("file_path", "received_at"), "file_path")

@@ -88,8 +88,8 @@ def run_review(
     `inbox` holds the folders `mappings`, `qc`, `eqa` and `targets`. `output` receives
     `qc_summaries`, `eqa_summaries`, `bias_points` and `performance`, and under `loaded` the typed
     rows and quarantines. Called again, it does only what is not finished: with other cut-offs or
-    exclusions it repeats the exports, and with other files the loading of their kind too. Nothing is
-    exported unless every listed file could be read or is gone.
+    exclusions it repeats the exports, and with other files the loading of their kind too. Nothing
+    is exported unless every listed file could be read or is gone.
     """
     inbox, output = storage.qualified(spark, inbox), storage.qualified(spark, output)
 

@@ -1,8 +1,8 @@
 """The bias that all analytes of a specimen share, as when it was diluted or mishandled.
 
-Within a scheme, a bias is fitted by least squares as an analyte's effect plus a specimen's. Centring
-values on the mean of their analyte removes the first kind, and leaves one linear equation per
-specimen. These are solved by conjugate gradients, which need nothing but sums by analyte and by
+Within a scheme, a bias is fitted by least squares as an analyte's effect plus a specimen's.
+Centring values on the mean of their analyte removes the first kind, and leaves one linear equation
+per specimen. These are solved by conjugate gradients, which need nothing but sums by analyte and by
 specimen. Started from zero, they reach the solution with the smallest effects, even where a scheme
 falls into parts that share no analyte.
 """
@@ -21,6 +21,7 @@ from assaylens.storage import materialize, materialize_counting
 MAX_CELLS = 1_000_000
 
 _SAMPLE = ["scheme", "specimen"]
+_EFFECTS = "scheme string, specimen string, effect double"
 # The equations hold once what is left of them is this small beside the cells' summed biases.
 _TOLERANCE = 1e-11
 
@@ -67,7 +68,8 @@ def _solve_across_tasks(cells: DataFrame) -> DataFrame:
     left, size, kept, step = map(F.col, ["left", "size", "kept", "step"])
     small = _TOLERANCE**2 * F.sum((F.col("n") * F.col("bias")) ** 2)
     limits = cells.groupBy("scheme").agg(small.alias("small"))
-    state = skew_join(_excess(cells, "bias").toDF(*_SAMPLE, "left"), limits, ["scheme"]).withColumns(
+    unexplained = _excess(cells, "bias").toDF(*_SAMPLE, "left")
+    state = skew_join(unexplained, limits, ["scheme"]).withColumns(
         dict.fromkeys(["effect", "direction", "response", "last_size", "step"], F.lit(0.0))
     )
 
@@ -96,7 +98,7 @@ def _effects(cells: DataFrame, max_cells: int) -> DataFrame:
     large = cells.groupBy("scheme").count().where(F.col("count") > max_cells)
     large, n_large = materialize_counting(large, F.lit(True))
     by_scheme = drop_matching(cells, large, ["scheme"]).groupBy("scheme")
-    effects = by_scheme.applyInArrow(_solve_in_task, "scheme string, specimen string, effect double")
+    effects = by_scheme.applyInArrow(_solve_in_task, _EFFECTS)
     if n_large:
         effects = effects.union(_solve_across_tasks(keep_matching(cells, large, ["scheme"])))
     return materialize(effects)

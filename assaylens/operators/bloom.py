@@ -1,7 +1,7 @@
 """A Bloom filter of bounded size, built and probed by built-in functions alone.
 
-A key sets six bits of one 64-bit word (Putze, Sanders and Singler, 2007), so a probe is one hash and
-one array access within generated code. The filter reaches the tasks as a scalar subquery.
+A key sets six bits of one 64-bit word (Putze, Sanders and Singler, 2007), so a probe is one hash
+and one array access within generated code. The filter reaches the tasks as a scalar subquery.
 """
 
 import functools
@@ -26,8 +26,8 @@ _WORDS_PER_PAGE = 4096
 def _word_and_mask(keys: Sequence[str], n_words: int) -> tuple[Column, Column]:
     """Each bit is chosen by six bits of the key's hash, and the word by those that are left."""
     key_hash, one = F.xxhash64(*keys), F.lit(1).cast("long")
-    places = (F.shiftright(key_hash, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
-    bits = [F.call_function("shiftleft", one, place) for place in places]
+    places = (F.shiftright(key_hash, 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY))
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
     word = (F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % n_words).cast("int")
     return word, functools.reduce(lambda a, b: a.bitwiseOR(b), bits)
 

@@ -90,8 +90,8 @@ def salted_join(
 
 def _will_be_broadcast(table: DataFrame, keys: Sequence[str]) -> bool:
     """Ask the planner whether it would broadcast `table` as the right side of a left join."""
-    spark = table.sparkSession
-    trial = spark.range(1).toDF(_HASH).join(table.withColumn(_HASH, F.xxhash64(*keys)), _HASH, "left")
+    spark, hashed = table.sparkSession, table.withColumn(_HASH, F.xxhash64(*keys))
+    trial = spark.range(1).toDF(_HASH).join(hashed, _HASH, "left")
     [(plan,)] = spark.sql("EXPLAIN SELECT * FROM {trial}", trial=trial).collect()
     return re.findall(r"\w+Join", plan)[:1] in ([], ["BroadcastHashJoin"])
 

@@ -190,7 +190,7 @@ def with_surrounding(
     def latest(values: Column, window: WindowSpec) -> Column:
         return F.last(values, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    # Looking ahead is done by looking back in reverse, as frames without an end take quadratic time.
+    # A frame without an end takes quadratic time, so looking ahead is looking back in reverse.
     across, within = Window.partitionBy(*keys), Window.partitionBy(*keys, CHUNK)
     position = _position(order)
     filled = F.when(F.isnotnull(value), position)
@@ -203,7 +203,8 @@ def with_surrounding(
         before: F.coalesce(latest(value, within.orderBy(position)), "_earlier"),
         after: F.coalesce(latest(value, within.orderBy(position.desc())), "_later"),
     }
-    return _chunks_with_carry(rows, keys, order, ends, carry).withColumns(columns).drop(CHUNK, *carry)
+    chunked = _chunks_with_carry(rows, keys, order, ends, carry)
+    return chunked.withColumns(columns).drop(CHUNK, *carry)
 
 
 def with_neighbours(

@@ -99,7 +99,8 @@ def prepare_eqa(clean: DataFrame, mappings: DataFrame) -> DataFrame:
     with_results = skew_join(clean.select(*RESULT_COLUMNS), links, SERIES, "left")
     # Spark shares a shuffle only between readers of the same columns, so the trace uses them all.
     fed = with_results.groupBy("mapping_id").agg(F.max(F.xxhash64(*RESULT_COLUMNS)).alias("trace"))
-    without = join_nulls_alike(named(mappings), fed, ["mapping_id"], "left").where(F.isnull("trace"))
+    traced = join_nulls_alike(named(mappings), fed, ["mapping_id"], "left")
+    without = traced.where(F.isnull("trace"))
     return stack([with_results, without]).select("mapping_id", *MEASURAND, *RESULT_COLUMNS)
 
 
@@ -184,7 +185,8 @@ def specimen_history(
 ) -> DataFrame:
     """The numeric results of each series in specimen order, before anything is excluded."""
     results = in_series(eqa_bias(where_equal(eqa_results, scheme=scheme, eqa_analyte=analyte)))
-    order, shown = [*nulls_last("specimen"), "result_id"], ["specimen", "result", "target", "bias_pct"]
+    order = [*nulls_last("specimen"), "result_id"]
+    shown = ["specimen", "result", "target", "bias_pct"]
     parsed = sketched(results.select("result_id", *SERIES, *shown), SERIES, order)
     return numbered(parsed, SERIES, order, "seq_no").select("result_id", *SERIES, "seq_no", *shown)
 

@@ -114,6 +114,8 @@ def sigma_metrics(
     return grades.sigma_metrics(inputs.evidence(LabTables(spark, data_dir), limit=limit), min_count)
 
 
-def assay_peer_comparison(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+def assay_peer_comparison(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT
+) -> DataFrame:
     """Each CV, bias and total error beside those of the other assays with the same measurand."""
     return peers.peer_comparison(inputs.evidence(LabTables(spark, data_dir)), min_count)

@@ -61,7 +61,7 @@ class ListedFile(NamedTuple):
             if self.at(self.location) != self:
                 raise FileChanged(f"{self.location} changed while it was being loaded")
         if len(content) != stop - start:
-            raise StorageError(f"Got only {len(content)} of {stop - start} bytes of {self.location}")
+            raise StorageError(f"Got {len(content)} of {stop - start} bytes of {self.location}")
         return content
 
     def open(self) -> BinaryIO:

@@ -50,8 +50,8 @@ def test_an_inbox_is_applied_as_a_whole_and_only_once(spark, tmp_path):
 
     def apply():
         changes = loading.inbox_apply_and_regrade(spark, data_dir, store.folder)
-        figures = [old + name for old in ("", "old_") for name in ("cv_pct", "cv_grade", "bias_pct")]
-        return tuples(changes, "assay", "measurand", "change", *figures)
+        new = "cv_pct", "cv_grade", "bias_pct"
+        return tuples(changes, "assay", "measurand", "change", *new, *(f"old_{n}" for n in new))
 
     with stopping(Revision, "publish", after_calls=1):
         apply()
@@ -81,7 +81,8 @@ def test_an_inbox_is_applied_as_a_whole_and_only_once(spark, tmp_path):
 def test_every_column_of_every_readable_file_is_kept(spark, tmp_path):
     files = {
         "eqa/a.csv": f'Unit,{RESULT_HEADER},unit,,Unit,Result\nmg,S,X,1,105,100,2, g,?,"a\r\nb",9',
-        "eqa/b.csv": f'{RESULT_HEADER},Unit,`é.b`\nS,X,2,ND,50,1,""\nS,X,out,99,100,,,x\n,,,,,,,,long',
+        "eqa/b.csv": f'{RESULT_HEADER},Unit,`é.b`\nS,X,2,ND,50,1,""\n'
+        "S,X,out,99,100,,,x\n,,,,,,,,long",
         "eqa/header only.csv": "Comment",
         "eqa/damaged.csv": 'Lost\n"',
     }

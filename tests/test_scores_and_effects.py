@@ -22,8 +22,8 @@ def test_the_nearest_candidate_is_that_of_a_search_through_all(spark, tiny_chunk
     rows = [(draw.choice([*keys, "alone"]), float(draw.choice(places)), n) for n in range(900)]
 
     def plain(key, at):
-        rated = [(-abs(level - at), rank, level) for k, level, rank in candidates if key and k == key]
-        return max(rated, default=(None,) * 3)[:0:-1]
+        rated = [(-abs(level - at), rank, level) for k, level, rank in candidates if k == key]
+        return max(rated if key else [], default=(None,) * 3)[:0:-1]
 
     joined = nearest_join(
         spark.createDataFrame(rows, "key string, at double, id int"),
@@ -47,7 +47,7 @@ def test_zeta_scores_at_their_limits(spark, tmp_path):
         qc_report=[*lines, {"mean": 100, "period_end": date(2022, 12, 31)}],
         eqa_results=[{"result_raw": "100", **row} for row in results],
     )
-    scores = bias.eqa_zeta_scores(spark, data_dir).select("result_id", "lot_mean", "zeta", "verdict")
+    scores = bias.eqa_zeta_scores(spark, data_dir)
     expected = [
         (1, 90, 2.004, "satisfactory"),
         (2, 90, 2.02, "questionable"),
@@ -56,7 +56,7 @@ def test_zeta_scores_at_their_limits(spark, tmp_path):
         (5, 90, -1, "satisfactory"),
         (6, None, None, "not_scored"),
     ]
-    assert_rows(scores, expected)
+    assert_rows(scores.select("result_id", "lot_mean", "zeta", "verdict"), expected)
 
 
 def test_an_assay_is_no_peer_of_its_own(spark, tmp_path):

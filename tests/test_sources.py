@@ -129,7 +129,8 @@ def test_result_files_align_by_header(spark, tmp_path):
 def test_a_single_file_or_any_folder_can_be_read_directly(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "Assay\nA", "also a.csv": "Assay\nB"})
     assert tuples(deliveries.MAPPING_FILES.read(spark, f"{folder}/a.csv"), "assay") == [("A",)]
-    assert [f.name for f in folders.Folder.listed(spark, f"{folder}/a.csv", ".csv").files] == ["a.csv"]
+    listed = folders.Folder.listed(spark, f"{folder}/a.csv", ".csv")
+    assert [file.name for file in listed.files] == ["a.csv"]
     assert tuples(deliveries.MAPPING_FILES.read(spark, folder), "assay") == [("A",), ("B",)]
     with pytest.raises(FileNotFoundError):
         deliveries.MAPPING_FILES.read(spark, f"{folder}/missing.csv")
