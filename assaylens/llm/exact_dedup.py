@@ -15,6 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylens.operators.bloom import might_occur_in
 from assaylens.operators.joins import hot_keys, salted_join
 from assaylens.operators.rows import first_rows
 from assaylens.storage import materialize
@@ -40,6 +41,10 @@ def _hashed(
     return rows.withColumn("hash", shorten(F.col("sha256")))
 
 
+def _shared_hashes(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
+
+
 def exact_duplicates(
     docs: DataFrame,
     keep: Keep = "smallest",
@@ -50,14 +55,15 @@ def exact_duplicates(
     """For every row: its id, `keep_id`, `group_size`, whether it is `kept`, and `text_sha256`.
 
     A repeated row counts, and is returned, as often as it occurs, with the same verdict each time.
-    Only texts whose hash is shared are compared. Their groups are reduced in every task before the
-    shuffle, and a large group is salted in the joins.
+    Only texts whose hash is shared are compared, and a Bloom filter keeps the others out of the
+    shuffle. Groups are reduced in every task first, and a large group is salted in the joins.
     """
     winner = {"smallest": F.min, "largest": F.max}[keep]("id")
     rows = _hashed(docs, id_col, text_col, shorten).drop("row")
     digests = materialize(rows.drop("content"))
     join = functools.partial(salted_join, n_parts=hot_keys(digests, ["hash"]))
-    shared = materialize(digests.groupBy("hash").count().where("count > 1").select("hash"))
+    shared = _shared_hashes(digests)
+    rows = rows.where(might_occur_in(shared, ["hash"]))
     # The shared hashes grow with the corpus, so they are never broadcast.
     shared = shared.hint("shuffle_hash")
 
@@ -87,10 +93,13 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The one row of each text that `exact_duplicates` keeps, with all its columns.
 
-    As no verdict has to return to the other rows, this takes a single shuffle, to which every task
-    sends only its own best row of a group.
+    A Bloom filter of the shared hashes lets most rows without a copy stay where they are. The
+    others take a single shuffle, to which every task sends only its own best row of a group. `docs`
+    is read three times, and must give the same rows each time.
     """
     order = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]("id")
     tie_break = F.xxhash64(F.to_json(F.col("row").dropFields(text_col)))
     rows = _hashed(docs, id_col, text_col, shorten)
-    return first_rows(rows, ["hash", "content"], [order, tie_break], 1, "place").select("row.*")
+    suspect = might_occur_in(_shared_hashes(rows), ["hash"])
+    winners = first_rows(rows.where(suspect), ["hash", "content"], [order, tie_break], 1, "place")
+    return rows.where(~suspect).select("row.*").union(winners.select("row.*"))
