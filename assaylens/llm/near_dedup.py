@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from assaylens.llm.arrays import bounds_of, even_slices, run_bounds, unrolled
 from assaylens.llm.minhash import MinHash
-from assaylens.llm.texts import ids_and_texts, readable
+from assaylens.llm.texts import ids_and_texts, readable, whole_groups
+from assaylens.operators.bloom import might_occur_in
 from assaylens.operators.components import connected_components
 from assaylens.operators.joins import drop_matching, join_nulls_alike, keep_matching, skew_join
 from assaylens.operators.rows import first_rows
@@ -70,13 +71,22 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows that `near_duplicates` keeps, with all columns. An id that repeats keeps one row."""
-    verdicts = near_duplicates(docs, minhash, id_col, text_col)
-    dropped = verdicts.where(~F.col("kept")).select(id_col).toDF("id")
+    """The rows that `near_duplicates` keeps, with all columns.
+
+    An id that repeats keeps one row: that with the first text, null before all, and on a tie that
+    with the lowest hash of its columns. Only rows that may have to go are shuffled, so `docs` is
+    read several times, and must give the same rows each time.
+    """
+    by_id = near_duplicates(docs, minhash, id_col, text_col).groupBy(F.col(id_col).alias("id"))
+    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
+    touched = materialize(verdicts.where("NOT kept OR n_rows > 1"))
+
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
-    once = first_rows(rows.dropna(subset="id"), ["id"], [F.col("row")[text_col]], 1, "place")
-    kept = once.join(dropped.hint("shuffle_hash"), "id", "left_anti")
-    return kept.select("row.*").union(docs.where(F.isnull(id_col)))
+    suspect = F.isnotnull("id") & might_occur_in(touched, ["id"])
+    order = [F.col("row")[text_col], F.xxhash64(F.to_json(F.col("row").dropFields(text_col)))]
+    once = first_rows(rows.where(suspect), ["id"], order, 1, "place")
+    kept = once.join(touched.where("NOT kept").hint("shuffle_hash"), "id", "left_anti")
+    return rows.where(~suspect).select("row.*").union(kept.select("row.*"))
 
 
 def _components(
@@ -89,8 +99,9 @@ def _components(
     members = materialize(_bucket_members(originals, minhash))
 
     # The hints keep sides that grow with the corpus from being broadcast.
-    wanted = members.select("id").distinct().hint("shuffle_hash")
-    fetched = skew_join(texts, wanted, ["id"], "left_semi").distinct()
+    wanted = materialize(members.select("id").distinct())
+    sieved = texts.where(might_occur_in(wanted, ["id"]))
+    fetched = skew_join(sieved, wanted.hint("shuffle_hash"), ["id"], "left_semi").distinct()
     described = fetched.withColumns({"text": readable("text"), "sketch": minhash.sketch("text")})
     described = described.select("id", "text", "sketch.n_shingles", "sketch.signature")
     with materialized(described) as candidates:
@@ -232,22 +243,9 @@ def _links_in(cells: DataFrame, candidates: DataFrame, minhash: MinHash) -> Data
     )
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup sorted batches so that none ends within a cell, and give their cells' bounds."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        bounds = run_bounds(*(rows[name].to_numpy() for name in _CELL))[:-1]
-        if len(bounds) > 1:
-            yield rows[: bounds[-1]], bounds
-        unfinished = [rows[bounds[-1] :]]
-    for rows in unfinished:
-        yield rows, np.array([0, len(rows)])
-
-
 def _screen(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
     """The rows that are in a plausible pair. The first of a pair lists the other as a partner."""
-    for rows, cells in _whole_cells(batches):
+    for rows, cells in whole_groups(batches, _CELL):
         names = "id", "group", "side", "band", "n_shingles"
         ids, groups, sides, bands, sizes = (rows[name].to_numpy() for name in names)
         matrix = minhash.matrix(rows["signature"])
@@ -271,7 +269,7 @@ def _screen(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.
 
 
 def _verify(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
-    for rows, cells in _whole_cells(batches):
+    for rows, cells in whole_groups(batches, _CELL):
         parts = (rows[start:end] for start, end in itertools.pairwise(cells.tolist()))
         links = [link for cell in parts for link in _spanning_links(cell, minhash)]
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["id", "other"])

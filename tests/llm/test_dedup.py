@@ -165,3 +165,11 @@ def test_pruning_keeps_to_the_chosen_miss_probability(spark):
 )
 def test_the_sample_documents_are_grouped_as_in_sql(spark, data_root, query, sql):
     assert_rows(query(spark, f"{data_root}/sf0.01"), run_sql(f"{data_root}/sf0.01", sql))
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_the_tie_between_rows_with_one_id_and_text_does_not_depend_on_their_order(spark, drop):
+    rows = [(1, "some text", f"source {n}") for n in range(9)]
+    schema = "doc_id long, text string, source string"
+    first, second = (tuples(drop(spark.createDataFrame(r, schema))) for r in (rows, rows[::-1]))
+    assert first == second and len(first) == 1
