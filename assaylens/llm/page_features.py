@@ -227,7 +227,7 @@ class Outline:
         return self._inherited([n.tag == "div" and flags[n.parent] for n in self.nodes])
 
     def _hints_around(self, core: int, in_core: list[bool]) -> list[frozenset[tuple[str, bool]]]:
-        """The hints at and above each node, and whether they lie in the core. Wrappers give none."""
+        """The hints at and above each node, and if they lie in the core. Wrappers give none."""
         wrappers, found = {core, *self._above(core), *self._titled}, [frozenset()]
         for place, node in enumerate(self.nodes[1:], 1):
             hint, inherited = self._hints[place], found[node.parent]
