@@ -8,7 +8,9 @@ A bucket of any size is resolved without listing its pairs:
 3. A passage that many different documents share crowds buckets with them. There, the shingles that
    no other group has are counted, which bounds a document's similarity to all others at once and
    rules out most of them, again in linear time.
-4. Buckets that still hold several groups are cut into tiles, and only documents of different
+4. Documents from one template have no such shingles. If that is cheaper, they exchange their
+   crowded buckets for those of their rarest shingles, one of which any near duplicates share.
+5. Buckets that still hold several groups are cut into tiles, and only documents of different
    groups are compared. This finds every link that is still needed, so nothing is capped.
 
 Both checks work in cells of bounded size: first on signatures, and then, for the documents that
@@ -31,7 +33,13 @@ from assaylens.llm.minhash import MinHash
 from assaylens.llm.texts import ids_and_texts, readable, whole_groups
 from assaylens.operators.bloom import might_occur_in
 from assaylens.operators.components import connected_components
-from assaylens.operators.joins import drop_matching, join_nulls_alike, keep_matching, skew_join
+from assaylens.operators.joins import (
+    drop_matching,
+    flag_matching,
+    join_nulls_alike,
+    keep_matching,
+    skew_join,
+)
 from assaylens.operators.rows import first_rows
 from assaylens.storage import materialize, materialized
 
@@ -39,6 +47,8 @@ _CELL = ["bucket", "low_tile", "high_tile"]
 # A document takes one place in a tile, and another for every so many of its shingles.
 _SHINGLES_PER_PLACE = 2000
 _PAIRS_AT_ONCE = 20_000
+# Members of one camp need not meet. A camp is a group, or this one of those that only look on.
+_ONLOOKERS = -(2**63)
 
 
 def near_duplicates(
@@ -156,17 +166,18 @@ def _hub_cells(members: DataFrame) -> DataFrame:
 
 
 def _tile_layouts(labelled: DataFrame, tile_size: int) -> DataFrame:
-    """For buckets with several groups: how many tiles are mixed, and how many set apart.
+    """For buckets with several camps: how many tiles are mixed, and how many set apart.
 
-    The largest group of a large bucket gets tiles to itself, since these need not meet each other.
+    The largest camp of a large bucket gets tiles to itself, since these need not meet each other.
     """
     total, largest = F.sum("places"), F.max("places")
     return materialize(
-        labelled.groupBy("bucket", "group")
+        labelled.groupBy("bucket", "camp")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
         .agg(
-            F.max_by("group", F.struct("places", "group")).alias("largest_group"),
+            total.alias("all_places"),
+            F.max_by("camp", F.struct("places", "camp")).alias("largest_camp"),
             F.ceil((total - largest) / tile_size).alias("n_mixed"),
             F.when(total > tile_size, F.ceil(largest / tile_size)).otherwise(0).alias("n_apart"),
         )
@@ -174,20 +185,32 @@ def _tile_layouts(labelled: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _within_reach(labelled: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that could still be linked to another group of their bucket.
+def _cost(layouts: DataFrame) -> int:
+    """About how many places the cells of these buckets have in all."""
+    return layouts.agg(F.zeroifnull(F.sum(F.col("all_places") * F.col("n_mixed")))).first()[0]
 
-    A shingle is a document's own if no other group here has it. If it has n shingles, u of them
-    its own, and another has v of its own, their similarity is at most (n - u) / (n + v).
-    """
+
+def _shingles_of(labelled: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members' shingles, with their `n_holders` and whether they are one group's `own`."""
     docs = labelled.select("id", "group").distinct()
     texts = candidates.withColumn("version", F.xxhash64("text")).join(docs, "id")
     shingle = F.explode_outer(minhash.shingles("text")).alias("shingle")
     shingles = texts.select("id", "version", "group", shingle)
     one_group = (F.min("group") == F.max("group")).alias("own")
-    owners = shingles.groupBy("shingle").agg(one_group).hint("shuffle_hash")
+    owners = shingles.groupBy("shingle").agg(one_group, F.count("*").alias("n_holders"))
+    return join_nulls_alike(shingles, owners.hint("shuffle_hash"), ["shingle"])
+
+
+def _within_reach(
+    labelled: DataFrame, others: DataFrame, candidates: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """The `others`, and those members that could still be linked to another group of their bucket.
+
+    A shingle is a document's own if no other group here has it. If it has n shingles, u of them
+    its own, and another has v of its own, their similarity is at most (n - u) / (n + v).
+    """
     counts = (
-        join_nulls_alike(shingles, owners, ["shingle"])
+        _shingles_of(labelled, candidates, minhash)
         .groupBy("id", "version")
         .agg(F.count("*").alias("n_all"), F.count_if("own").alias("n_own"))
     )
@@ -195,29 +218,71 @@ def _within_reach(labelled: DataFrame, candidates: DataFrame, minhash: MinHash)
     fewest = counted.groupBy("bucket").agg(F.min("n_own").alias("fewest_own"))
     most_common, least_union = F.col("n_all") - F.col("n_own"), F.col("n_all") + F.col("fewest_own")
     bounded = skew_join(counted, fewest, ["bucket"])
-    return bounded.where(minhash.reached(most_common, least_union)).select(labelled.columns)
+    reachable = bounded.where(minhash.reached(most_common, least_union))
+    return others.union(reachable.select(others.columns))
+
+
+def _by_rarest_shingles(
+    labelled: DataFrame, others: DataFrame, candidates: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """The `others`, and the members in new buckets, by the prefix filter of Xiao et al. (2008).
+
+    Let the rarest shingle that two documents share come after k of one's n shingles. Their
+    similarity is then at most (n - k) / n, and (n - k) / (n + k) if that one is the smaller. A
+    document that meets only the first bound is an onlooker in the shingle's bucket. As this settles
+    all pairs of the members, they also become onlookers wherever they are among the `others`.
+    """
+    doc, n_all, n_before = Window.partitionBy("id", "version"), F.col("n_all"), F.col("n_before")
+    rank = F.rank().over(doc.orderBy("n_holders", "shingle"))
+    leads = minhash.reached(n_all - n_before, n_all + n_before)
+    members = materialize(
+        _shingles_of(labelled, candidates, minhash)
+        .withColumns({"n_all": F.count("*").over(doc), "n_before": rank.cast("long") - 1})
+        .where(~F.col("own") & minhash.reached(n_all - n_before, n_all))
+        .select(F.col("shingle").alias("bucket"), "id", leads.alias("leads"))
+    )
+    # The shingles of one phrase mostly have the same members, who need to meet only once.
+    sums = [F.sum(F.xxhash64(F.lit(n), "id", "leads").cast("decimal(28, 0)")) for n in range(2)]
+    different = (
+        members.groupBy("bucket")
+        .agg(F.struct(*sums).alias("digest"), F.bool_or("leads").alias("led"))
+        .where("led")
+        .groupBy("digest")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    labels = labelled.groupBy("id", "group").agg(F.max("places").alias("places"))
+    camp = F.when(F.col("leads"), F.col("group")).otherwise(_ONLOOKERS)
+    needed = keep_matching(members, different, ["bucket"]).join(labels, "id")
+    moved = needed.withColumns({"band": F.lit(-1), "camp": camp}).select(others.columns)
+    camp = F.when(F.col("settled"), _ONLOOKERS).otherwise(F.col("camp"))
+    others = flag_matching(others, labelled, ["id"], "settled").withColumn("camp", camp)
+    return others.drop("settled").unionByName(moved)
 
 
 def _open_cells(
     members: DataFrame, candidates: DataFrame, groups: DataFrame, minhash: MinHash, tile_size: int
 ) -> DataFrame:
     """Cells, each a tile or a pair of tiles, in which the different groups of a bucket meet."""
+    group = F.coalesce("group", "id")
     places = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
     labels = candidates.join(groups, "id", "left").select(
-        "id", F.coalesce("group", "id").alias("group"), places.alias("places")
+        "id", group.alias("group"), group.alias("camp"), places.alias("places")
     )
     labelled = materialize(members.drop("bucket_size").join(labels, "id"))
     layouts = _tile_layouts(labelled, tile_size)
-    if not (crowded := layouts.where("n_mixed > 1")).isEmpty():
-        thinned = _within_reach(keep_matching(labelled, crowded, ["bucket"]), candidates, minhash)
-        labelled = materialize(drop_matching(labelled, crowded, ["bucket"]).unionByName(thinned))
-        layouts = _tile_layouts(labelled, tile_size)
+    for relieve in (_within_reach, _by_rarest_shingles):
+        if (crowded := layouts.where("n_mixed > 1")).isEmpty():
+            break
+        parts = (part(labelled, crowded, ["bucket"]) for part in (keep_matching, drop_matching))
+        relieved = materialize(relieve(*parts, candidates, minhash))
+        if _cost(new_layouts := _tile_layouts(relieved, tile_size)) < _cost(layouts):
+            labelled, layouts = relieved, new_layouts
 
     n_mixed, n_apart, draw = F.col("n_mixed"), F.col("n_apart"), F.xxhash64("id")
-    apart = (F.col("group") == F.col("largest_group")) & (n_apart > 0)
+    apart = (F.col("camp") == F.col("largest_camp")) & (n_apart > 0)
     tile = F.when(apart, n_mixed + F.pmod(draw, n_apart)).otherwise(F.pmod(draw, n_mixed))
     n_met = F.when(apart, n_mixed).otherwise(n_mixed + n_apart)
-    side = F.when(F.col("tile") == F.col("met"), F.col("group")).otherwise(F.col("tile"))
+    side = F.when(F.col("tile") == F.col("met"), F.col("camp")).otherwise(F.col("tile"))
     return (
         skew_join(labelled, layouts, ["bucket"])
         .select("*", tile.alias("tile"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met"))

@@ -124,6 +124,16 @@ def test_documents_that_only_share_a_passage_are_never_paired_off(spark, cell_ro
     assert cell_rows[1] < 200
 
 
+def test_templated_texts_take_linear_work_while_a_phrases_holders_fit_a_tile(spark, cell_rows):
+    draw = random.Random(0)
+    template = " {} ".join(" ".join(f"fixed{gap}.{n}" for n in range(16)) for gap in range(5))
+    choices = [[f"{slot}:{n} was {n}:{slot}" for n in range(30)] for slot in range(4)]
+    texts = [template.format(*map(draw.choice, choices)) for _ in range(600)]
+    for some in (texts[:300], texts):
+        assert_rows(near_duplicates(documents(spark, some), tile_size=50), all_pairs_groups(some))
+    assert cell_rows[3] < 2.5 * cell_rows[1]
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     a, b = (" ".join(words(random.Random(seed), 50)) for seed in (1, 2))
     rows = [(1, a), (1, a), (5, f"{a} x"), (5, b), (7, f"{b} x"), (None, a), (8, ""), (9, None)]
