@@ -1,5 +1,7 @@
 """Keep stored tables of results, lots and mappings current. Every merge can be replayed safely."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,14 +114,16 @@ def merge_lot_lines(revision: Revision, lines: DataFrame) -> None:
 
 def merge_lot_reports(store: Store, qc_report: DataFrame) -> None:
     """Merge the report by year of arrival, skipping a year only if its very lines were merged."""
-    year = utc_year("received_at")
-    contents = sorted(qc_report.groupBy(year).agg(content_digest()).collect())
+    contents = sorted(qc_report.groupBy(utc_year("received_at")).agg(content_digest()).collect())
     # An empty report still makes one batch, so that the tables exist.
-    for batch_year, digest in contents or [(None, "empty")]:
+    for batch_year, digest in contents or [(1970, "empty")]:
         batch = f"received in {batch_year}: {digest}"
         if batch not in store.snapshot().marks:
+            # Unlike a test of the year, a range of instants reaches the scan.
+            start, end = (datetime(batch_year + n, 1, 1, tzinfo=UTC) for n in (0, 1))
+            lines = qc_report.where((F.col("received_at") >= start) & (F.col("received_at") < end))
             with store.revise() as revision:
-                merge_lot_batch(revision, batch, qc_report.where(year == batch_year))
+                merge_lot_batch(revision, batch, lines)
                 revision.marks[batch] = True
 
 
