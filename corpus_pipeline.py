@@ -3,8 +3,11 @@
 Every stage takes the session, the documents that the stage before kept, and the corpus folder. The
 classifiers learn from that folder's labelled documents. All stages but the last return rows of
 their input unchanged, whatever further columns they have, and an empty input gives an empty result.
+Every stage reads long texts whole, and takes a null text for an empty one.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylens.llm.exact_dedup import drop_exact_duplicates
@@ -13,16 +16,22 @@ from assaylens.llm.packing import pack_documents
 from assaylens.llm.queries import WORD_TOKENIZER
 from assaylens.llm.tables import CUT_OFF, Corpus
 from assaylens.llm.tokenization import tokenizer_path
-from assaylens.storage import materialize
+from assaylens.storage import materialize, materialized
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, among them all without words."""
+    """Drop the documents that the quality classifier rejects, among them all without words.
+
+    A score right at the cut-off stays. Only the text counts, so repeated rows stay or go together.
+    """
     return docs.where(Corpus(spark, sf_dir).quality_classifier().score("text") >= CUT_OFF)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects."""
+    """Drop the documents that the toxicity classifier rejects. An empty text has no toxic trait.
+
+    A score right at the cut-off goes. Only the text counts, so repeated rows stay or go together.
+    """
     return docs.where(Corpus(spark, sf_dir).toxicity_classifier().score("text") < CUT_OFF)
 
 
@@ -32,7 +41,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and all rows without words or id."""
+    """Keep the smallest id of each group of near copies, and all rows without words or id.
+
+    A pair right at the threshold is linked. Of the rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -51,8 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing each result in shared storage."""
-    docs = Corpus(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Take the folder's documents through all stages, storing each result in shared storage.
+
+    A stage's table is removed as soon as that of the next stage is complete.
+    """
+    docs, (*filters, (_, last_stage)) = Corpus(spark, sf_dir).read("documents"), STAGES
+    with ExitStack() as held:
+        for _, stage in filters:
+            with held.pop_all():
+                docs = held.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last_stage(spark, docs, sf_dir))
