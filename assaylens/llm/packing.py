@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from assaylens.llm.arrays import bounds_of, unrolled
 from assaylens.llm.bin_plans import Slots, exact_complements, slots_of
-from assaylens.llm.texts import ids_and_texts, per_text, struct_of
-from assaylens.llm.tokenization import ENCODE_BYTES, batch_encoder
+from assaylens.llm.texts import ids_and_texts, per_text, release_memory, struct_of
+from assaylens.llm.tokenization import CACHE_BYTES, ENCODE_BYTES, batch_encoder
 from assaylens.storage import materialize
 
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long"
@@ -63,17 +63,19 @@ def pack_documents(
     `offset` there. `with_ids`, it also has the `ids` themselves, for `assemble_sequences`. An empty
     or null text is just `end_id`. Every row is packed, even if it is repeated or has no id.
     """
-    encode = batch_encoder(docs.sparkSession, tokenizer)
+    # Packing comes last in a pipeline, when executors have the least memory to spare.
+    encode = batch_encoder(docs.sparkSession, tokenizer, CACHE_BYTES // 2)
 
     def describe(texts: pa.Array) -> pa.Array:
         pieces = cut_into_pieces(encode(texts), capacity, end_id)
+        release_memory()
         if with_ids:
             bounds = bounds_of(pieces.fields["length"])
             pieces.fields["ids"] = pa.ListArray.from_arrays(bounds, pieces.ids.astype(np.int32))
         return pa.ListArray.from_arrays(bounds_of(pieces.counts), struct_of(pieces.fields))
 
     fields = PIECE_FIELDS + (", ids array<int>" if with_ids else "")
-    described = per_text(describe, "text", f"array<struct<{fields}>>", ENCODE_BYTES)
+    described = per_text(describe, "text", f"array<struct<{fields}>>", ENCODE_BYTES // 2)
     pieces = ids_and_texts(docs, id_col, text_col).select("id", F.inline_outer(described))
     return place_pieces(materialize(pieces), capacity).withColumnRenamed("id", id_col)
 

@@ -46,6 +46,12 @@ def small_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[s
     return even_slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, batch_bytes)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would otherwise carry it into later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array],
     text: Column | str,
@@ -58,6 +64,7 @@ def per_text(
         for texts in batches:
             for rows in small_batches(texts, batch_bytes):
                 yield compute(texts[rows])
+        release_memory()
 
     return F.arrow_udf(over_texts, returns)(readable(text))
 

@@ -17,6 +17,7 @@ from assaylens.storage import read_bytes
 
 # Text to encode at a time. Each batch costs one pass over the cached words.
 ENCODE_BYTES = 8 << 20
+CACHE_BYTES = 48 << 20
 # The library is fastest while the results of a call stay in the processor's cache.
 _TEXTS_PER_CALL = 32
 
@@ -58,7 +59,7 @@ class WordCache:
     Beyond `max_bytes` it forgets the later half of its words, which are mostly rare ones.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20):
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array], max_bytes: int = CACHE_BYTES):
         self._encode_words, self._max_bytes = encode_words, max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
@@ -95,7 +96,7 @@ def highest_id(path: str) -> int:
     return max(Tokenizer.from_buffer(read_bytes(path)).get_vocab().values())
 
 
-def _text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
+def _text_encoder(definition: bytes, cache_bytes: int) -> Callable[[pa.Array], pa.ListArray]:
     # Spark already runs a task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(definition)
@@ -110,18 +111,20 @@ def _text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
                 bounds.append(len(ids))
         return pa.ListArray.from_arrays(bounds, np.array(ids, np.int32))
 
-    cache = WordCache(encode_each)
+    cache = WordCache(encode_each, cache_bytes)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if all(map(never_cut, special)) and cache.encode(pa.array([_PROBE])) == encode_each([_PROBE]):
         return cache.encode
     return lambda texts: encode_each(texts.to_pylist())
 
 
-def batch_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], pa.ListArray]:
+def batch_encoder(
+    spark: SparkSession, path: str, cache_bytes: int = CACHE_BYTES
+) -> Callable[[pa.Array], pa.ListArray]:
     """A function for tasks that encodes texts by the `tokenizers` file at `path`.
 
     No special tokens are added, and nothing is truncated or padded.
     """
     definition = read_bytes(path)
-    encoder = once_per_worker(spark, lambda: _text_encoder(definition))
+    encoder = once_per_worker(spark, lambda: _text_encoder(definition, cache_bytes))
     return lambda texts: encoder()(texts)
