@@ -192,6 +192,15 @@ class Store:
         """The rows of a table as last published."""
         return self.snapshot().read(name)
 
+    def follow(self, name: str, flag: str, schema: StructType) -> DataFrame:
+        """A stream of all rows ever written to a table whose partition column `flag` is true.
+
+        It also sees revisions that were never published. That suits the job that writes the table,
+        which repeats a stopped batch before it reads on, provided repeated rows do it no harm.
+        """
+        folders = f"{storage.glob_escaped(self.folder)}/{name}/*/{flag}=true"
+        return self.spark.readStream.schema(schema).parquet(folders, recursiveFileLookup=True)
+
     @contextlib.contextmanager
     def revise(self) -> Iterator[Revision]:
         """Change tables in a block; the changes are published only if the block succeeds."""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # For each open `scratch_cleared` block, the scratch folders that have been named in it.
 _open_blocks: list[list[str]] = []
@@ -93,6 +94,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return ("" if default.startswith("file:") else default.rstrip("/")) + posixpath.abspath(path)
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern for Spark's readers that matches just `path`."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """Split a path into its file system and the location within it."""
     uri = _URI.fullmatch(path)

@@ -1,7 +1,10 @@
 """Bias statistics per series in which only the latest version of each result counts.
 
-A batch looks up the versions that it displaces, takes them out of their series' totals and adds
-its own. The other results of a series are never totalled again.
+Spark's keyed state holds two versions per result, however often it is sent: the latest, and the one
+that the totals are known to count. Where they differ, a batch takes the one out of its series'
+totals and adds the other. What it counted flows back into the state as a second stream, and stays
+in the small table `unconfirmed` until it has arrived there. So a batch reads its own results and
+those of the batch before, and never the history.
 """
 
 import functools
@@ -12,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylens.functions import aggregates
 from assaylens.functions.numbers import is_finite
+from assaylens.operators.rows import stack
 from assaylens.plans import eqa
 from assaylens.schemas import SERIES, SPECIMEN
 from assaylens.sinks.store import Revision, Store
@@ -22,15 +26,22 @@ _ARRIVAL = ["received_at", "result_id"]
 _TOTALS = [*aggregates.BIAS_TOTALS, "unc_units"]
 
 
-def _latest_versions(results: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """The last version of each result. An unusable one has no `figures` but displaces others."""
-    usable = eqa.bias_below(eqa.BIAS_LIMIT) & ~F.col("excluded")
-    figures = F.when(usable, F.struct("bias_pct", "target_unc_pct"))
-    return (
-        eqa.with_bias(eqa.flag_excluded(results.dropna(subset=SPECIMEN), exclusions))
-        .groupBy(*SPECIMEN)
-        .agg(F.max(F.struct(*_ARRIVAL, figures.alias("figures"))).alias("version"))
-    )
+def _latest_of_each(rows: DataFrame) -> DataFrame:
+    """Per result, the last version in each of the other columns."""
+    versions = [F.max(name).alias(name) for name in rows.columns if name not in SPECIMEN]
+    return rows.groupBy(*SPECIMEN).agg(*versions)
+
+
+def _tracked_versions(results: DataFrame, store: Store) -> DataFrame:
+    """A stream of each result's last `version`, and the last one `confirmed` as counted.
+
+    An unusable version has no `figures` but displaces others.
+    """
+    figures = F.when(eqa.bias_below(eqa.BIAS_LIMIT), F.struct("bias_pct", "target_unc_pct"))
+    version = F.struct(*_ARRIVAL, figures.alias("figures")).alias("version")
+    arriving = eqa.with_bias(results.dropna(subset=SPECIMEN)).select(*SPECIMEN, version)
+    counted = store.follow("unconfirmed", "is_new", arriving.schema)
+    return _latest_of_each(stack([arriving, counted.withColumnRenamed("version", "confirmed")]))
 
 
 def _changes_to_totals(successions: DataFrame) -> DataFrame:
@@ -58,18 +69,28 @@ def _changes_to_totals(successions: DataFrame) -> DataFrame:
     )
 
 
-def _apply_batch(exclusions: DataFrame, revision: Revision, results: DataFrame) -> None:
-    version, is_stored = F.col("version"), F.isnull("arriving")
-    displaced = F.max(F.when(is_stored, version))
-    with materialized(_latest_versions(results, exclusions)) as latest:
-        arriving = latest.withColumn("arriving", F.lit(True))
-        successions = (
-            revision.with_stored("successions", arriving, SPECIMEN)
-            .groupBy(*SPECIMEN)
-            .agg(F.max(version).alias("version"), displaced.alias("displaced"))
-            .where(~version.eqNullSafe(F.col("displaced")))
-        )
-        changes = _changes_to_totals(revision.append("successions", successions, cluster="scheme"))
+def _successions(tracked: DataFrame, exclusions: DataFrame, revision: Revision) -> DataFrame:
+    """Each `version` that is not confirmed, and whether it `is_new` beside the one `displaced`."""
+    version, displaced = F.col("version"), F.greatest("confirmed", "counted")
+    figures = F.when(~F.col("excluded"), version["figures"])
+    flagged = eqa.flag_excluded(tracked, exclusions)
+    known = [flagged.withColumn("version", version.withField("figures", figures)).drop("excluded")]
+    earlier = revision.read("unconfirmed") if "unconfirmed" in revision else tracked.limit(0)
+    known.append(earlier.select(*SPECIMEN, version, version.alias("counted")))
+    return (
+        _latest_of_each(stack(known))
+        .withColumns({"version": F.greatest(version, displaced), "displaced": displaced})
+        .where(~version.eqNullSafe(F.col("confirmed")))
+        .select(*SPECIMEN, version, "displaced")
+        .withColumn("is_new", ~version.eqNullSafe(F.col("displaced")))
+    )
+
+
+def _apply_batch(exclusions: DataFrame, revision: Revision, batch: DataFrame) -> None:
+    with materialized(batch) as tracked:
+        successions = _successions(tracked, exclusions, revision)
+        unconfirmed = revision.replace("unconfirmed", successions, ["is_new"])
+    changes = _changes_to_totals(unconfirmed.where("is_new"))
     totals = revision.with_stored("totals", changes, SERIES).groupBy(*SERIES, "unit")
     revision.upsert("totals", totals.agg(*aggregates.sums(*_TOTALS)), SERIES)
 
@@ -77,8 +98,13 @@ def _apply_batch(exclusions: DataFrame, revision: Revision, results: DataFrame)
 def start_bias_stats(
     results: DataFrame, exclusions: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, upsert the totals of the series that it touched."""
-    return revise_per_batch(results, store, functools.partial(_apply_batch, exclusions), every)
+    """After each batch, upsert the totals of the series that it touched.
+
+    A run without `every` takes only the files that are there at its start. What its batches count
+    is therefore confirmed by the next run, and until then each reads that of the earlier ones.
+    """
+    apply_batch = functools.partial(_apply_batch, exclusions)
+    return revise_per_batch(_tracked_versions(results, store), store, apply_batch, every, "update")
 
 
 def read_bias_stats(store: Store) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 import os
+import random
+import statistics
 from datetime import timedelta
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from assaylens.plans.targets import limit_history
 from assaylens.queries import monitoring
 from assaylens.schemas import TABLE_SCHEMAS
-from assaylens.sinks.store import Revision, Store
+from assaylens.sinks.store import Revision, Snapshot, Store
 from assaylens.sources import csv_records
 from assaylens.streaming import (
     alerts,
@@ -37,11 +39,12 @@ from tests.support import (
 class Feed:
     """A stream of one input table, to which a test delivers rows."""
 
-    def __init__(self, spark, tmp_path, name):
+    def __init__(self, spark, tmp_path, name, **options):
         self._spark, self._name, self._folder = spark, name, tmp_path / name
         self._folder.mkdir()
         self._n_rows = 0
-        self.stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(str(self._folder))
+        reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
+        self.stream = reader.parquet(str(self._folder))
 
     def deliver(self, rows):
         rows = [{"result_id": i, **row} for i, row in enumerate(rows, self._n_rows + 1)]
@@ -162,6 +165,50 @@ def test_a_huge_uncertainty_stays_finite_and_leaves_no_trace(results, exclusions
     assert mean_after({"specimen": "a", "std_uncertainty": 0.1}) == 0.2
 
 
+def test_a_batch_over_all_schemes_reads_no_more_as_history_grows(
+    results, exclusions, store, monkeypatch
+):
+    def counting_read(snapshot, name, matching=None):
+        rows_read[-1] += read(snapshot, name).count()
+        return read(snapshot, name, matching)
+
+    read, rows_read, schemes = Snapshot.read, [], [f"S{n}" for n in range(100)]
+    monkeypatch.setattr(Snapshot, "read", counting_read)
+    for specimen in "abcd":
+        results.deliver([{"scheme": s, "specimen": specimen, "result_raw": "101"} for s in schemes])
+        rows_read.append(0)
+        query = bias_stats.start_bias_stats(results.stream, exclusions, store)
+        query.awaitTermination()
+        rows_read[-1] += sum(progress.numInputRows for progress in query.recentProgress)
+    assert rows_read[1:] == [4 * len(schemes)] * 3
+    assert set(tuples(bias_stats.read_bias_stats(store), "n_results")) == {(4,)}
+
+
+@pytest.mark.parametrize("every", [None, "100 milliseconds"])
+def test_versions_count_once_however_late_they_are_confirmed(spark, exclusions, tmp_path, every):
+    results = Feed(spark, tmp_path, "eqa_results", maxFilesPerTrigger=1)
+    store, rng, latest = Store(spark, str(tmp_path / "the job")), random.Random(1), {}
+    for n_batches in (3, 1):
+        for _ in range(n_batches):
+            sent = [(rng.choice("abcdefgh"), rng.randrange(9), rng.randrange(50)) for _ in range(9)]
+            results.deliver(
+                {"specimen": specimen, "received_at": day(at), "result_raw": str(100 + bias)}
+                for specimen, at, bias in sent
+            )
+            for specimen, at, bias in sent:
+                if at >= latest.get(specimen, (0, 0))[0]:
+                    latest[specimen] = at, bias
+        query = bias_stats.start_bias_stats(results.stream, exclusions, store, every)
+        try:
+            query.processAllAvailable() if every else query.awaitTermination()
+        finally:
+            query.stop()
+        biases = [bias for _, bias in latest.values()]
+        expected = "S", "X", len(biases), statistics.mean(biases), statistics.stdev(biases), 0
+        assert_rows(bias_stats.read_bias_stats(store), [expected])
+    assert not every or store.read("unconfirmed").isEmpty()
+
+
 def test_runs_carry_over_from_batch_to_batch(results, exclusions, store, tiny_chunks):
     def start():
         return bias_runs.start_bias_runs(results.stream, exclusions, store)
