@@ -9,9 +9,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 
 from assaylens.llm.arrays import bounds_of, factorized, narrowed, positions_by_value, row_hashes
-from assaylens.storage import publish_file
+from assaylens.storage import locate, publish_file
 
 _KEYS_PER_BUCKET = 8
 
@@ -59,7 +60,9 @@ def write_shard(
 
 class _Shard:
     def __init__(self, path: str, n_columns: int):
-        with pa.memory_map(path) as file:
+        filesystem, location = locate(path)
+        mounted = isinstance(filesystem, fs.LocalFileSystem)
+        with (pa.memory_map if mounted else filesystem.open_input_file)(location) as file:
             columns = pa.ipc.open_file(file).get_batch(0).columns
         self.directory, steps, self.keys, self.codes, rows = (c.values.to_numpy() for c in columns)
         self.steps, self.rows = steps.tolist(), rows.reshape(-1, n_columns)
@@ -78,7 +81,7 @@ class _Shard:
 
 
 class HashArrays:
-    """A stored map in a local folder. Shards are mapped on first use, and never read whole."""
+    """A stored map. A shard is mapped on first use, or read whole if its folder is not mounted."""
 
     def __init__(self, folder: str, n_columns: int):
         self._folder, self._n_columns = folder, n_columns

@@ -1,9 +1,10 @@
 """Perplexity under an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
 Tokens are a text's words, with A to Z in lower case, and then its end. Nothing is pruned. The
-counts stay in shared storage, and the workers of a machine share one memory-mapped copy of them,
-so scoring needs no shuffle and hardly any private memory. It is fastest while the model, about
-as large as its training text, fits in the page cache.
+counts stay in shared storage, and are about as large as their training text. While they fit in
+the page cache, the workers of a machine share one memory-mapped copy, so scoring needs no shuffle
+and hardly any private memory. Beyond that, lookups travel to tasks that each map a single shard,
+and only the vocabulary is needed everywhere.
 
 A null or empty text is just its end, and a long one is counted and scored whole. Repeated rows
 count again and score alike. Only the text column is read, and no rows give no scores.
@@ -30,11 +31,20 @@ from assaylens.llm.ngram_counts import (
     count_ngrams,
     count_words,
 )
-from assaylens.llm.texts import BATCH_BYTES, once_per_worker, per_text, readable, struct_of
+from assaylens.llm.ngram_routing import CountsOf, RoutedNgrams
+from assaylens.llm.texts import (
+    BATCH_BYTES,
+    ids_and_texts,
+    once_per_worker,
+    per_text,
+    readable,
+    struct_of,
+)
 from assaylens.storage import locate, qualified, read_bytes, scratch_folder, write_bytes
 
 _SCORES = "n_tokens long, n_known long, unigram_log10 double, log10 double, perplexity double"
 _DEFAULT_DISCOUNTS = 0.5, 1.0, 1.5
+_BYTES_PER_NGRAM = 7
 
 
 def discounts(spectrum: Sequence[int]) -> np.ndarray:
@@ -117,46 +127,74 @@ class KneserNeyModel:
         fields = json.loads(read_bytes(f"{qualified(spark, folder)}/model.json"))
         return cls(**fields | {"vocabulary": Vocabulary(**fields["vocabulary"])})
 
+    @property
+    def ngram_bytes(self) -> int:
+        """About how much room the stored n-grams take."""
+        return _BYTES_PER_NGRAM * sum(sum(spectrum) for _, *spectrum in self.totals)
+
     def score(self, text: Column | str) -> Column:
         """A struct of figures for each whole text. An empty text has one token, its end.
 
         `n_tokens` and `n_known` count all tokens and those seen in training. `log10` is the text's
         log probability and `perplexity` its inverse per token. `unigram_log10` is a baseline by
         token counts plus one half. All unknown words count as one further word, so a model fitted
-        on no rows gives every text the probability 1.
+        on no rows gives every text the probability 1. Every machine maps the whole model; for one
+        of any size, use `score_documents`.
         """
         spark, order = SparkSession.active(), len(self.totals)
         words = _mapped_words(spark, self.words_folder, self.vocabulary)
         local = _on_every_machine(spark, self.ngrams_folder)
         ngrams = once_per_worker(spark, lambda: StoredNgrams(local(), self.vocabulary, order))
-        smoothed_total = self.vocabulary.n_tokens + 0.5 * (self.vocabulary.n_distinct + 1)
 
         def compute(texts: pa.Array) -> pa.Array:
-            tokens = words().tokens(texts, padding=order - 1)
-            sizes = np.diff(tokens.bounds)
-            baseline = (tokens.counts + 0.5) / smoothed_total
-            chances = np.stack([baseline, self._probabilities(tokens, ngrams())])
-            unigram_log10, log10 = np.add.reduceat(np.log10(chances), tokens.bounds[:-1], axis=1)
-            return struct_of(
-                {
-                    "n_tokens": sizes,
-                    "n_known": run_sums(tokens.counts > 0, tokens.bounds),
-                    "unigram_log10": unigram_log10,
-                    "log10": log10,
-                    "perplexity": 10 ** (-log10 / sizes),
-                }
-            )
+            return self._scores(words().tokens(texts, padding=order - 1), ngrams().counts)
 
         # Every batch visits every shard, so batches grow with the model as its shards do.
         return per_text(compute, text, _SCORES, max(BATCH_BYTES, self.vocabulary.shard_bytes // 3))
 
-    def _probabilities(self, tokens: Tokens, ngrams: StoredNgrams) -> np.ndarray:
+    def score_documents(
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        max_mapped_bytes: int = 8 << 30,
+    ) -> DataFrame:
+        """The id and the figures of `score` for every row, also where ids are null or repeated.
+
+        Each machine gets all n-grams only if they take at most `max_mapped_bytes`. Otherwise the
+        lookups are shuffled to the shards and back. The figures are the same either way.
+        """
+        texts = ids_and_texts(docs, id_col, text_col).withColumn("text", readable("text"))
+        if self.ngram_bytes <= max_mapped_bytes:
+            scored = texts.select("id", self.score("text").alias("scores")).select("id", "scores.*")
+        else:
+            words = _mapped_words(docs.sparkSession, self.words_folder, self.vocabulary)
+            ngrams = RoutedNgrams(self.ngrams_folder, self.vocabulary, len(self.totals))
+            scored = ngrams.per_text(texts, words, self._scores, _SCORES)
+        return scored.withColumnRenamed("id", id_col)
+
+    def _scores(self, tokens: Tokens, counts_of: CountsOf) -> pa.StructArray:
+        smoothed_total = self.vocabulary.n_tokens + 0.5 * (self.vocabulary.n_distinct + 1)
+        sizes, baseline = np.diff(tokens.bounds), (tokens.counts + 0.5) / smoothed_total
+        chances = np.stack([baseline, self._probabilities(tokens, counts_of)])
+        unigram_log10, log10 = np.add.reduceat(np.log10(chances), tokens.bounds[:-1], axis=1)
+        return struct_of(
+            {
+                "n_tokens": sizes,
+                "n_known": run_sums(tokens.counts > 0, tokens.bounds),
+                "unigram_log10": unigram_log10,
+                "log10": log10,
+                "perplexity": 10 ** (-log10 / sizes),
+            }
+        )
+
+    def _probabilities(self, tokens: Tokens, counts_of: CountsOf) -> np.ndarray:
         """Each token's probability, refined from a uniform one by ever longer contexts."""
         chances = np.full(len(tokens.places), 1 / (self.vocabulary.n_distinct + 1))
         total, n_once, n_twice, *more = self.totals[0]
         n_more = sum(more)
         for n, (_, *spectrum) in enumerate(self.totals, 1):
-            rows, off = ngrams.counts(tokens.ngrams(n)), discounts(spectrum)
+            rows, off = counts_of(tokens.ngrams(n)), discounts(spectrum)
             count = rows[:, 0][tokens.places]
             freed = off[1] * n_once + off[2] * n_twice + off[3] * n_more
             share = count - off[np.minimum(count, 3)] + freed * chances

@@ -44,7 +44,7 @@ _LEAST_SHARD_BYTES = 6 << 20
 # A block that stands for less text than this costs more to handle than its counts do.
 _TEXT_PER_BLOCK = 12 << 10
 
-_BLOCKS = pa.schema(
+BLOCKS = pa.schema(
     {
         "shard": pa.int32(),
         "n_rows": pa.int64(),
@@ -70,7 +70,7 @@ class Tally(NamedTuple):
         return hashes[firsts], Tally([narrowed(key[firsts]) for key in self.keys], sums)
 
 
-def _blocks(tally: Tally, shards: np.ndarray) -> pa.RecordBatch:
+def to_blocks(tally: Tally, shards: np.ndarray) -> pa.RecordBatch:
     """A row per shard. Bytes of the same rank are compressed together, as they are alike."""
     zstd, rows = pa.Codec("zstd"), []
     for shard, members in positions_by_value(shards):
@@ -78,10 +78,11 @@ def _blocks(tally: Tally, shards: np.ndarray) -> pa.RecordBatch:
         by_rank = [part.view(np.uint8).reshape(len(part), -1).T for part in parts]
         planes = [[zstd.compress(row.tobytes(), asbytes=True) for row in part] for part in by_rank]
         rows.append({"shard": shard, "n_rows": len(members), "planes": planes})
-    return pa.RecordBatch.from_pylist(rows, _BLOCKS)
+    return pa.RecordBatch.from_pylist(rows, BLOCKS)
 
 
-def _unpacked(blocks: pa.Table, n_keys: int, n_counts: int) -> Tally:
+def from_blocks(blocks: pa.Table, n_keys: int, n_counts: int) -> Tally:
+    """The rows of all `blocks`, in their order."""
     zstd = pa.Codec("zstd")
     parts = [[np.zeros(0, np.uint8)] for _ in range(n_keys + n_counts)]
     for block in blocks.select(["n_rows", "planes"]).drop_null().to_pylist():
@@ -93,7 +94,7 @@ def _unpacked(blocks: pa.Table, n_keys: int, n_counts: int) -> Tally:
 
 
 def _summary_row(shard: int, figures: Sequence[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"shard": shard, "summary": [*map(int, figures)]}], _BLOCKS)
+    return pa.RecordBatch.from_pylist([{"shard": shard, "summary": [*map(int, figures)]}], BLOCKS)
 
 
 def text_per_shard(corpus_bytes: int, max_shard_bytes: int) -> int:
@@ -106,18 +107,23 @@ def text_per_shard(corpus_bytes: int, max_shard_bytes: int) -> int:
     return min(max(balanced, _LEAST_SHARD_BYTES), max_shard_bytes)
 
 
-def full_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.Array]:
-    """The column `text` in arrays of about `batch_bytes`, however small the given batches are."""
+def rebatched(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows with a `text` in batches of about `batch_bytes`, however small the given ones are."""
     held, n_bytes = [], 0
     for batch in batches:
         for rows in small_batches(batch["text"], batch_bytes // 16 + 1):
-            held.append(batch["text"][rows])
+            held.append(batch[rows])
             n_bytes += held[-1].nbytes
             if n_bytes >= batch_bytes:
-                yield pa.concat_arrays(held)
+                yield pa.concat_batches(held)
                 held, n_bytes = [], 0
     if held:
-        yield pa.concat_arrays(held)
+        yield pa.concat_batches(held)
+
+
+def full_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.Array]:
+    """The column `text` in arrays of about `batch_bytes`."""
+    return (batch["text"] for batch in rebatched(batches, batch_bytes))
 
 
 def _counted(
@@ -125,7 +131,7 @@ def _counted(
 ) -> DataFrame:
     """The blocks of all texts, and an empty summary per shard so that every shard gets a file."""
     blocks = texts.mapInArrow(
-        lambda batches: map(count, full_batches(batches, batch_bytes)), from_arrow_schema(_BLOCKS)
+        lambda batches: map(count, full_batches(batches, batch_bytes)), from_arrow_schema(BLOCKS)
     )
     shards = texts.sparkSession.range(n_shards).selectExpr("int(id) shard", "array() summary")
     return blocks.unionByName(shards, allowMissingColumns=True)
@@ -170,6 +176,16 @@ class Tokens(NamedTuple):
     counts: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def padded(
+        cls, token_ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray, padding: int
+    ) -> "Tokens":
+        """Lay out texts that have `sizes` tokens each."""
+        places = np.arange(len(token_ids)) + (unrolled(sizes)[0] + 1) * padding
+        ids = np.full(places[-1] + 1, _START_ID)
+        ids[places] = token_ids
+        return cls(narrowed(ids), places, counts, bounds_of(sizes))
+
     def ngrams(self, n: int) -> list[np.ndarray]:
         """Columns with the `n` ids that end at each place of `ids`."""
         return [np.roll(self.ids, back) for back in reversed(range(n))]
@@ -187,13 +203,11 @@ class StoredWords:
         examples, codes = factorized(hashes)
         keys = row_hashes([hashes[examples]])
         known_ids, counts = self._table.look_up(keys % self._n_shards, keys).T
-        places = np.arange(len(hashes)) + (unrolled(sizes)[0] + 1) * padding
-        ids = np.full(places[-1] + 1, _START_ID)
-        ids[places] = known_ids.take(codes)
-        return Tokens(narrowed(ids), places, counts.take(codes), bounds_of(sizes))
+        return Tokens.padded(known_ids.take(codes), counts.take(codes), sizes, padding)
 
 
-def _n_counts(n: int, order: int) -> int:
+def row_width(n: int, order: int) -> int:
+    """How many counts a model of this `order` stores for an n-gram."""
     return 1 if n == order else 5
 
 
@@ -203,7 +217,7 @@ class StoredNgrams:
     def __init__(self, folder: str, vocabulary: Vocabulary, order: int):
         self._vocabulary = vocabulary
         self._tables = {
-            n: HashArrays(f"{folder}/{n}", _n_counts(n, order)) for n in range(1, order + 1)
+            n: HashArrays(f"{folder}/{n}", row_width(n, order)) for n in range(1, order + 1)
         }
 
     def counts(self, ngrams: Sequence[np.ndarray]) -> np.ndarray:
@@ -228,11 +242,11 @@ def count_words(texts: DataFrame, folder: str, max_shard_bytes: int) -> Vocabula
     def count(batch: pa.Array) -> pa.RecordBatch:
         words, _ = _token_hashes(batch)
         hashes, tally = Tally([words], [np.ones(len(words), np.uint8)]).merged()
-        return _blocks(tally, hashes % n_shards)
+        return to_blocks(tally, hashes % n_shards)
 
     def store(blocks: pa.Table) -> pa.Table:
         shard = blocks["shard"][0].as_py()
-        hashes, (_, [counts]) = _unpacked(blocks, 1, 1).merged()
+        hashes, (_, [counts]) = from_blocks(blocks, 1, 1).merged()
         ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
         ids = _FIRST_WORD_ID + ranks * n_shards + shard
         write_shard(folder, shard, hashes, [ids, counts], whole_keys=True)
@@ -278,7 +292,7 @@ def count_ngrams(
 
     def dealt(tally: Tally) -> pa.RecordBatch:
         hashes, merged = tally.merged()
-        return _blocks(merged, vocabulary.shards(merged.keys, hashes))
+        return to_blocks(merged, vocabulary.shards(merged.keys, hashes))
 
     def count(batch: pa.Array) -> pa.RecordBatch:
         tokens = words().tokens(batch, padding=order - 1)
@@ -288,7 +302,7 @@ def count_ngrams(
     def storing(n: int) -> Callable[[pa.Table], pa.Table]:
         def store(blocks: pa.Table) -> pa.Table:
             shard = blocks["shard"][0].as_py()
-            hashes, tally = _unpacked(blocks, n, _n_counts(n, order)).merged()
+            hashes, tally = from_blocks(blocks, n, row_width(n, order)).merged()
             write_shard(f"{folder}/{n}", shard, hashes, tally.counts, whole_keys=False)
             spectrum = np.bincount(np.minimum(tally.counts[0], 5).astype(int), minlength=6)[1:]
             of_longer = blocks["summary"].drop_null()[0].as_py()

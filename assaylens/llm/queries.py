@@ -30,17 +30,17 @@ BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under a trigram model of four fifths of them."""
-    docs = Corpus(spark, data_dir).read("documents").withColumn("held_out", in_fold("doc_id", 1, 5))
-    model = KneserNeyModel.fit(docs.where(~F.col("held_out")))
-    return docs.withColumn("scored", model.score("text")).select(
+    docs, is_held_out = Corpus(spark, data_dir).read("documents"), in_fold("doc_id", 1, 5)
+    model = KneserNeyModel.fit(docs.where(~is_held_out))
+    return model.score_documents(docs).select(
         "doc_id",
-        "held_out",
-        "scored.n_tokens",
-        "scored.n_known",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
         F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
-        F.col("scored.unigram_log10").alias("base_score"),
-        F.col("scored.log10").alias("score"),
-        "scored.perplexity",
+        F.col("unigram_log10").alias("base_score"),
+        F.col("log10").alias("score"),
+        "perplexity",
     )
 
 

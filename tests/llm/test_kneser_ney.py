@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 
-from assaylens.llm import kneser_ney, queries
+from assaylens.llm import hash_arrays, kneser_ney, queries
 from assaylens.llm.arrays import scrambled
 from assaylens.llm.hash_arrays import HashArrays, write_shard
 from assaylens.llm.kneser_ney import KneserNeyModel
@@ -70,6 +71,41 @@ def test_scores_equal_the_textbook_model_however_it_is_sharded(spark, order, sha
     assert_rows(scores(spark, model, texts), list(enumerate(map(plain.log10, texts))))
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_routed_lookups_give_the_same_scores_without_a_copy_of_the_model(spark, monkeypatch, order):
+    draw = random.Random(order)
+    training = [prose(draw, 150) for _ in range(60)] + ODD_TEXTS
+    texts = training[30:] + [prose(draw, 150) + " unheard of" for _ in range(30)]
+    model = KneserNeyModel.fit(documents(spark, training), order, max_shard_bytes=30_000)
+    docs = documents(spark, texts).selectExpr("nullif(doc_id % 9, 0) doc_id", "text", "1 id", "2 n")
+    mapped = tuples(model.score_documents(docs))
+
+    copied, copy = [], kneser_ney._on_every_machine
+    monkeypatch.setattr(
+        kneser_ney, "_on_every_machine", lambda *args: copied.append(args[1]) or copy(*args)
+    )
+    routed = model.score_documents(docs, max_mapped_bytes=model.ngram_bytes - 1).toArrow()
+    assert copied == [model.words_folder]
+    assert_rows(routed, mapped)
+    expected = sorted(map(PlainModel(training, order).log10, texts))
+    assert sorted(routed["log10"].to_pylist()) == pytest.approx(expected)
+
+
+def test_routing_copes_with_no_rows_on_either_side(spark):
+    model = KneserNeyModel.fit(documents(spark, []))
+    for texts in ([], ["some words", None]):
+        routed = model.score_documents(documents(spark, texts), max_mapped_bytes=-1)
+        assert tuples(routed, "log10") == [(0,)] * len(texts)
+
+
+def test_a_shard_in_a_remote_folder_is_read_without_the_others(tmp_path, monkeypatch):
+    hashes = np.sort(scrambled(np.arange(9)))
+    write_shard(f"{tmp_path}/model", 5, hashes, [np.arange(9) + 1], whole_keys=False)
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(hash_arrays, "locate", lambda path: (remote, path))
+    assert HashArrays("model", 1).look_up(np.full(9, 5), hashes).ravel().tolist() == [*range(1, 10)]
+
+
 def test_the_chances_after_any_context_add_up_to_one():
     plain = PlainModel([prose(random.Random(0), 3000)], 3)
     tokens = [token for (token,) in plain.levels[0][0]] + ["unknown"]
