@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylens.llm.arrays import bounds_of, unrolled
 from assaylens.llm.bin_plans import Slots, exact_complements, slots_of
-from assaylens.llm.texts import ids_and_texts, per_text, release_memory, struct_of
+from assaylens.llm.texts import ids_and_texts, per_text, release_memory, small_transfers, struct_of
 from assaylens.llm.tokenization import CACHE_BYTES, ENCODE_BYTES, batch_encoder
 from assaylens.storage import materialize
 
@@ -75,9 +75,11 @@ def pack_documents(
         return pa.ListArray.from_arrays(bounds_of(pieces.counts), struct_of(pieces.fields))
 
     fields = PIECE_FIELDS + (", ids array<int>" if with_ids else "")
-    described = per_text(describe, "text", f"array<struct<{fields}>>", ENCODE_BYTES // 2)
+    described = per_text(describe, "text", f"array<struct<{fields}>>", ENCODE_BYTES)
     pieces = ids_and_texts(docs, id_col, text_col).select("id", F.inline_outer(described))
-    return place_pieces(materialize(pieces), capacity).withColumnRenamed("id", id_col)
+    with small_transfers(docs.sparkSession, ENCODE_BYTES // 2):
+        pieces = materialize(pieces)
+    return place_pieces(pieces, capacity).withColumnRenamed("id", id_col)
 
 
 def _ranked_by_length(rows: DataFrame) -> DataFrame:

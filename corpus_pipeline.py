@@ -15,6 +15,7 @@ from assaylens.llm.near_dedup import drop_near_duplicates
 from assaylens.llm.packing import pack_documents
 from assaylens.llm.queries import WORD_TOKENIZER
 from assaylens.llm.tables import CUT_OFF, Corpus
+from assaylens.llm.texts import small_transfers
 from assaylens.llm.tokenization import tokenizer_path
 from assaylens.storage import materialize, materialized
 
@@ -45,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A pair right at the threshold is linked. Of the rows that share an id, one stays.
     """
-    return drop_near_duplicates(docs)
+    with small_transfers(spark):
+        return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from assaylens.llm.texts import TextBatch, per_text, small_batches
+from assaylens.llm.texts import TextBatch, per_text, small_batches, small_transfers
 from assaylens.llm.training import labelled_sample
 from tests.llm.corpora import documents, labels, split_words
 from tests.support import tuples
@@ -58,3 +58,14 @@ def test_a_sample_keeps_its_bounds_and_ignores_the_layout(spark):
     few = sample(docs, 50, 10**6)
     assert 30 < len(few) <= 50
     assert few == sample(docs.union(docs).repartition(5), 50, 10**6)
+
+
+def test_transfers_are_small_only_within_the_block_and_cut_no_row(spark):
+    docs = spark.range(200, numPartitions=1).selectExpr("repeat('x', if(id = 7, 90000, 1000)) text")
+    n_rows = per_text(lambda texts: pa.array([len(texts)] * len(texts)), "text", "long")
+    n_bytes = per_text(lambda texts: pa.array(map(len, texts.to_pylist())), "text", "long")
+    seen = docs.select(n_rows.alias("n_rows"), n_bytes.alias("n_bytes"))
+    with small_transfers(spark, 10_000):
+        most, total = seen.agg(F.max("n_rows"), F.sum("n_bytes")).first()
+    assert most <= 10 and total == 289_000
+    assert seen.agg(F.max("n_rows")).first()[0] == 200
