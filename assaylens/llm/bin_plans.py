@@ -102,8 +102,8 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> list[Patter
 class _SumIndex:
     """The pieces in stock, and tables by sum of the ways to add up one, two or three lengths."""
 
-    def __init__(self, counts: Mapping[int, int], capacity: int):
-        self.stock = np.zeros(capacity + 1, np.int64)
+    def __init__(self, counts: Mapping[int, int], capacity: int, even_pairs: bool):
+        self._even_pairs, self.stock = even_pairs, np.zeros(capacity + 1, np.int64)
         self.stock[list(counts)] = list(counts.values())
         self._singles = np.sign(self.stock)
         self._pairs = np.convolve(self._singles, self._singles)[: capacity + 1]
@@ -151,13 +151,15 @@ class _SumIndex:
                     return [first, *pair]
         return []
 
-    @staticmethod
-    def _pair(spare: np.ndarray) -> list[int]:
-        """The pair with the longest piece, since long pieces are the hardest to place later."""
+    def _pair(self, spare: np.ndarray) -> list[int]:
+        """The most even pair that fills the gap, or else the one with the longest piece."""
         gap = len(spare) - 1
         needed = 1 + (2 * np.arange(gap + 1) == gap)
         shorter = np.flatnonzero((np.minimum(spare, spare[::-1]) >= needed)[: gap // 2 + 1])
-        return [int(shorter[0]), gap - int(shorter[0])] if len(shorter) else []
+        if not len(shorter):
+            return []
+        length = int(shorter[-1 if self._even_pairs else 0])
+        return [length, gap - length]
 
 
 def exact_complements(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -165,8 +167,16 @@ def exact_complements(counts: Mapping[int, int], capacity: int) -> list[Pattern]
 
     The gap is looked up among the sums of one, two and three pieces in stock. Where no sum matches,
     the best-fitting piece goes in, and what remains of the gap is looked up again.
+
+    Uneven pairs use up long pieces, which are hard to place later. Even pairs save short ones,
+    which are scarce where lengths are much alike. Both are tried, and the shorter plan wins.
     """
-    index, plan = _SumIndex(counts, capacity), []
+    plans = (_fill_gaps(_SumIndex(counts, capacity, even), capacity) for even in (False, True))
+    return min(plans, key=lambda plan: sum(pattern.n_sequences for pattern in plan))
+
+
+def _fill_gaps(index: _SumIndex, capacity: int) -> list[Pattern]:
+    plan = []
     while index.stock.any():
         chosen, gap = Counter(), capacity
         while (spare := index.spare(chosen, gap)).any():

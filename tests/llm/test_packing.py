@@ -64,6 +64,12 @@ def test_pairs_and_triples_close_gaps_that_best_fit_leaves(perfect):
     assert len(sequences_of(best_fit_decreasing(counts, 100))) == 3
 
 
+def test_even_pairs_save_the_short_pieces_for_sequences_of_four():
+    lengths = np.random.default_rng(0).normal(600, 150, 20_000).clip(1, 2048).astype(int)
+    sequences = sequences_of(exact_complements(Counter(lengths.tolist()), 2048))
+    assert len(sequences) <= 1.005 * lengths.sum() / 2048
+
+
 @pytest.mark.parametrize("planner", [best_fit_decreasing, exact_complements])
 def test_a_plan_for_billions_of_pieces_is_small_and_tight(planner):
     counts = {length: 10**10 // (length + 50) for length in range(1, 513)}
