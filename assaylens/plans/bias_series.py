@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.dates import utc_month
 from assaylens.operators.joins import keep_matching, skew_join
-from assaylens.operators.ordered import numbered, running_total, with_neighbours
+from assaylens.operators.ordered import numbered, running_total, sketched, with_neighbours
 from assaylens.plans.catalog import measurands, series_links
 from assaylens.plans.eqa import RESULT_COLUMNS, eqa_summary, in_series
 from assaylens.schemas import MEASURAND, SERIES, SPECIMEN
@@ -32,7 +32,9 @@ def rolling_bias(clean: DataFrame, n_results: int = 12) -> DataFrame:
         totals = F.count(tenths), F.sum(tenths), F.sum(tenths * tenths)
         return {name: total.over(latest) for name, total in zip(aggregates.BIAS_TOTALS, totals)}
 
-    in_order = numbered(dated_series(clean), SERIES, ["tested_at", "result_id"], "seq_no")
+    order = ["tested_at", "result_id"]
+    parsed = sketched(dated_series(clean).select(*SERIES, *order, "bias_pct"), SERIES, order)
+    in_order = numbered(parsed, SERIES, order, "seq_no")
     results = in_order.withColumn("tenths", aggregates.bias_tenths())
     return with_neighbours(results, SERIES, "seq_no", trailing_totals, n_results - 1).select(
         "result_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assaylens.functions import aggregates
 from assaylens.functions.dates import parse_day_first
 from assaylens.operators.joins import look_up, skew_join
+from assaylens.operators.rows import spread
 from assaylens.plans import qc
 from assaylens.plans.catalog import measurand_catalog
 from assaylens.schemas import MEASURAND
@@ -35,12 +36,17 @@ def report_fields(requests: DataFrame) -> DataFrame:
 
 
 def with_templates(requests: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add the `template_id` and `content` of the assay's latest template, or the general one."""
+    """Add the `template_id` and `content` of the assay's latest template, or the general one.
+
+    The requests are dealt over all cores first, so no template is shuffled once per request.
+    """
     latest = templates.groupBy("assay_name").agg(F.max("template_id").alias("template_id"))
     general = latest.where(F.isnull("assay_name")).select("template_id").scalar()
     own = skew_join(requests, latest, ["assay_name"], "left")
     chosen = own.withColumn("template_id", F.coalesce("template_id", general))
-    return look_up(chosen, templates.drop("assay_name"), ["template_id"], "left")
+    # By the id alone, Spark would make do with the partitions of an earlier join, and merge them.
+    dealt = spread(chosen, "request_id", "template_id")
+    return look_up(dealt, templates.drop("assay_name"), ["template_id"], "left")
 
 
 def report_measurand_table(

@@ -75,7 +75,8 @@ def write_documents(
     A row has the bytes of its `template`, its `values`, and a `table` or null. The table follows
     the first paragraph with the `table_field`. Returns the manifest: the rows' other columns, the
     `fields` of their templates, `n_bytes`, the `error` where there is no document, the `findings`
-    that are derived from those, and the `status`.
+    that are derived from those, and the `status`. Rows are written where they lie, so they should
+    be `spread` before they get their templates.
     """
     folder = storage.qualified(rows.sparkSession, folder)
 
@@ -101,7 +102,7 @@ def write_documents(
             yield _extended(batch.drop_columns(_INPUTS), outcomes, _OUTCOME)
 
     schema = f"{rows.drop(*_INPUTS).schema.toDDL()}, {from_arrow_schema(_OUTCOME).toDDL()}"
-    outcomes = spread(rows, "file_name").mapInArrow(write, schema)
+    outcomes = rows.mapInArrow(write, schema)
     return publish_manifest(outcomes.withColumns(dict(findings)), folder)
 
 

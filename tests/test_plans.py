@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from assaylens.cli import all_queries
 from assaylens.operators import bloom, joins
-from assaylens.plans import eqa, qc
-from assaylens.queries import bias, data_quality, grading, imprecision
+from assaylens.plans import bias_series, eqa, qc
+from assaylens.queries import bias, data_quality, grading, imprecision, publishing
+from assaylens.sinks import documents
 from assaylens.storage import materialize
 from tests.support import assert_rows, run_side_by_side, settings, table, tuples, write_tables
 
@@ -186,6 +187,33 @@ def test_the_history_of_a_hot_series_is_numbered_from_one_reading(spark, one_ser
     assert n_read.value == 20_000 and len(history["task"].unique()) > 4
 
 
+def test_the_rolling_bias_of_a_hot_series_comes_from_one_reading(spark, one_series):
+    dated = one_series.withColumn("tested_at", F.timestamp_seconds("result_id"))
+    results, n_read = with_tally(dated)
+    with settings(spark, {joins.CHUNK_ROWS_SETTING: "500"}):
+        rolling = bias_series.rolling_bias(eqa.clean_results(results)).toArrow()
+    expected = [(n, n + 1, min(n + 1, 12)) for n in range(20_000)]
+    assert tuples(rolling, "result_id", "seq_no", "n_window") == expected
+    assert n_read.value == 20_000
+
+
+@pytest.mark.parametrize("large", [{}, AS_IF_LARGE])
+def test_requests_are_not_shuffled_once_they_have_their_templates(
+    spark, data_root, final_plan, monkeypatch, large
+):
+    plans, publish = [], documents.publish_manifest
+
+    def explain_and_publish(outcomes, folder):
+        plans.append(final_plan(outcomes))
+        return publish(outcomes, folder)
+
+    monkeypatch.setattr(documents, "publish_manifest", explain_and_publish)
+    with settings(spark, large):
+        publishing.report_documents_with_tables(spark, f"{data_root}/sf0.001")
+    after_join, before_join = re.split(r"Join\S* \[.*template_id", plans[0], maxsplit=1)
+    assert "Exchange" not in after_join and "hashpartitioning(request_id" in before_join
+
+
 @pytest.mark.parametrize("query", [bias.std_uncertainty_extract, bias.eqa_uncertainty_backfill])
 def test_the_scrape_is_not_scanned_again_for_its_pages(spark, data_root, query):
     inputs = query(spark, f"{data_root}/sf0.001").inputFiles()
