@@ -1,10 +1,12 @@
 """Bias statistics per series in which only the latest version of each result counts.
 
-Spark's keyed state holds two versions per result, however often it is sent: the latest, and the one
-that the totals are known to count. Where they differ, a batch takes the one out of its series'
-totals and adds the other. What it counted flows back into the state as a second stream, and stays
-in the small table `unconfirmed` until it has arrived there. So a batch reads its own results and
-those of the batch before, and never the history.
+Every version is appended to the table `versions`. Most results are sent once, and are simply added
+to the totals of their series. Only the others meet their earlier versions, so that the latest is
+added and the one that it displaces is taken out.
+
+The table `spans` holds the first and last specimen of each series. A batch that lies outside them
+can amend nothing, and looks up no earlier version. Other small batches open the buckets of their
+schemes, and a large one compares the hashes of its keys with the stored ones.
 """
 
 import functools
@@ -15,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylens.functions import aggregates
 from assaylens.functions.numbers import is_finite
+from assaylens.operators.joins import shuffled, skew_join, will_be_broadcast
 from assaylens.operators.rows import stack
 from assaylens.plans import eqa
 from assaylens.schemas import SERIES, SPECIMEN
-from assaylens.sinks.store import Revision, Store
+from assaylens.sinks.store import Revision, Snapshot, Store
 from assaylens.storage import materialized
 from assaylens.streaming.runner import revise_per_batch
 
@@ -32,16 +35,13 @@ def _latest_of_each(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SPECIMEN).agg(*versions)
 
 
-def _tracked_versions(results: DataFrame, store: Store) -> DataFrame:
-    """A stream of each result's last `version`, and the last one `confirmed` as counted.
-
-    An unusable version has no `figures` but displaces others.
-    """
-    figures = F.when(eqa.bias_below(eqa.BIAS_LIMIT), F.struct("bias_pct", "target_unc_pct"))
+def _versions(results: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Each result's `version`. An unusable one has no `figures` but displaces others."""
+    usable = eqa.bias_below(eqa.BIAS_LIMIT) & ~F.col("excluded")
+    figures = F.when(usable, F.struct("bias_pct", "target_unc_pct"))
     version = F.struct(*_ARRIVAL, figures.alias("figures")).alias("version")
-    arriving = eqa.with_bias(results.dropna(subset=SPECIMEN)).select(*SPECIMEN, version)
-    counted = store.follow("unconfirmed", "is_new", arriving.schema)
-    return _latest_of_each(stack([arriving, counted.withColumnRenamed("version", "confirmed")]))
+    flagged = eqa.flag_excluded(results.dropna(subset=SPECIMEN), exclusions)
+    return eqa.with_bias(flagged).select(*SPECIMEN, version)
 
 
 def _changes_to_totals(successions: DataFrame) -> DataFrame:
@@ -69,42 +69,56 @@ def _changes_to_totals(successions: DataFrame) -> DataFrame:
     )
 
 
-def _successions(tracked: DataFrame, exclusions: DataFrame, revision: Revision) -> DataFrame:
-    """Each `version` that is not confirmed, and whether it `is_new` beside the one `displaced`."""
-    version, displaced = F.col("version"), F.greatest("confirmed", "counted")
-    figures = F.when(~F.col("excluded"), version["figures"])
-    flagged = eqa.flag_excluded(tracked, exclusions)
-    known = [flagged.withColumn("version", version.withField("figures", figures)).drop("excluded")]
-    earlier = revision.read("unconfirmed") if "unconfirmed" in revision else tracked.limit(0)
-    known.append(earlier.select(*SPECIMEN, version, version.alias("counted")))
-    return (
-        _latest_of_each(stack(known))
-        .withColumns({"version": F.greatest(version, displaced), "displaced": displaced})
-        .where(~version.eqNullSafe(F.col("confirmed")))
-        .select(*SPECIMEN, version, "displaced")
-        .withColumn("is_new", ~version.eqNullSafe(F.col("displaced")))
-    )
+def _within_spans(versions: DataFrame, before: Snapshot, large: bool) -> DataFrame:
+    """The keys of those `versions` that can have a stored one."""
+    keys = versions.select(*SPECIMEN)
+    if "spans" not in before:
+        return keys.limit(0)
+    within = F.col("specimen").between(F.col("first"), F.col("last"))
+    spans = shuffled(before.read("spans"), large)
+    return skew_join(keys, spans, SERIES).where(within).select(*SPECIMEN)
+
+
+def _widen_spans(revision: Revision, versions: DataFrame, large: bool) -> None:
+    def spans(rows: DataFrame, first: str, last: str) -> DataFrame:
+        return rows.groupBy(*SERIES).agg(F.min(first).alias("first"), F.max(last).alias("last"))
 
+    with materialized(spans(versions, "specimen", "specimen")) as reached:
+        both = revision.with_stored("spans", shuffled(reached, large), SERIES)
+        revision.upsert("spans", spans(both, "first", "last"), SERIES)
 
-def _apply_batch(exclusions: DataFrame, revision: Revision, batch: DataFrame) -> None:
-    with materialized(batch) as tracked:
-        successions = _successions(tracked, exclusions, revision)
-        unconfirmed = revision.replace("unconfirmed", successions, ["is_new"])
-    changes = _changes_to_totals(unconfirmed.where("is_new"))
-    totals = revision.with_stored("totals", changes, SERIES).groupBy(*SERIES, "unit")
-    revision.upsert("totals", totals.agg(*aggregates.sums(*_TOTALS)), SERIES)
+
+def _update_totals(revision: Revision, successions: DataFrame, large: bool) -> None:
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES, "unit").agg(*aggregates.sums(*_TOTALS))
+
+    changed = successions.where(~F.col("version").eqNullSafe(F.col("displaced")))
+    with materialized(summed(_changes_to_totals(changed))) as changes:
+        both = revision.with_stored("totals", shuffled(changes, large), SERIES)
+        revision.upsert("totals", summed(both), SERIES)
+
+
+def _apply_batch(exclusions: DataFrame, store: Store, revision: Revision, batch: DataFrame) -> None:
+    before = store.snapshot()
+    arrived = revision.append("versions", _versions(batch, exclusions), cluster="scheme")
+    large = not will_be_broadcast(arrived, SPECIMEN)
+    contested = before.might_clash("versions", arrived, SPECIMEN)
+    with materialized(_within_spans(arrived.where(contested), before, large)) as asked:
+        earlier = arrived.limit(0)
+        if not asked.isEmpty():
+            earlier = before.read("versions", shuffled(asked, large))
+        counted = earlier.where(contested).withColumn("displaced", F.col("version"))
+        settled = _latest_of_each(stack([arrived.where(contested), counted]))
+        _update_totals(revision, stack([settled, arrived.where(~contested)]), large)
+    _widen_spans(revision, arrived, large)
 
 
 def start_bias_stats(
     results: DataFrame, exclusions: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, upsert the totals of the series that it touched.
-
-    A run without `every` takes only the files that are there at its start. What its batches count
-    is therefore confirmed by the next run, and until then each reads that of the earlier ones.
-    """
-    apply_batch = functools.partial(_apply_batch, exclusions)
-    return revise_per_batch(_tracked_versions(results, store), store, apply_batch, every, "update")
+    """After each batch, upsert the totals of the series that it changed."""
+    apply_batch = functools.partial(_apply_batch, exclusions, store)
+    return revise_per_batch(results, store, apply_batch, every)
 
 
 def read_bias_stats(store: Store) -> DataFrame:

@@ -29,11 +29,13 @@ from tests.support import (
     assert_rows,
     day,
     results_with_bias,
+    settings,
     stopping,
     table,
     tuples,
     write_tables,
 )
+from tests.task_figures import NO_BROADCASTS
 
 
 class Feed:
@@ -206,7 +208,25 @@ def test_versions_count_once_however_late_they_are_confirmed(spark, exclusions,
         biases = [bias for _, bias in latest.values()]
         expected = "S", "X", len(biases), statistics.mean(biases), statistics.stdev(biases), 0
         assert_rows(bias_stats.read_bias_stats(store), [expected])
-    assert not every or store.read("unconfirmed").isEmpty()
+    assert "unconfirmed" not in store.snapshot() and store.read("versions").count() == 36
+
+
+def test_large_batches_keep_no_result_in_streaming_state(spark, results, exclusions, store):
+    late = [
+        {"specimen": "0000", "result_raw": "150", "received_at": day(8)},
+        {"specimen": "0000", "result_raw": "105", "received_at": day(9)},
+        {"specimen": "0001", "result_raw": "ND", "received_at": day(9)},
+        {"specimen": "0002", "result_raw": "150", "received_at": day(-1)},
+        {"specimen": "excluded", "result_raw": "150"},
+        {"specimen": "new", "result_raw": "107"},
+    ]
+    with settings(spark, NO_BROADCASTS):
+        for rows in (results_with_bias([1, 2, 3]), late):
+            results.deliver(rows)
+            query = bias_stats.start_bias_stats(results.stream, exclusions, store)
+            query.awaitTermination()
+            assert not query.lastProgress.stateOperators
+        assert_rows(bias_stats.read_bias_stats(store), [("S", "X", 3, 5, 2, 0)])
 
 
 def test_runs_carry_over_from_batch_to_batch(results, exclusions, store, tiny_chunks):
