@@ -53,10 +53,11 @@ def merge_result_versions(
         revision.append(quarantine, set_aside)
 
     keyed = ranked.where(~incomplete).withColumn("n_versions", F.lit(1).cast("long"))
-    rivals = revision.with_stored("results", keyed, SPECIMEN)
+    contested = revision.might_clash("results", keyed, SPECIMEN)
+    rivals = revision.with_stored("results", keyed.where(contested), SPECIMEN).where(contested)
     winners = last_per_key(rivals, SPECIMEN, ["arrival"], F.sum("n_versions").alias("n_all"))
     recounted = winners.withColumn("n_versions", F.col("n_all")).drop("n_all")
-    revision.upsert("results", recounted, SPECIMEN)
+    revision.upsert("results", stack([recounted, keyed.where(~contested)]), SPECIMEN)
 
 
 def build_latest_results(store: Store, eqa_results: DataFrame) -> None:
