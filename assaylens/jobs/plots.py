@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.text import safe_file_name, xml_text
-from assaylens.operators.joins import skew_join
+from assaylens.operators.joins import hash_join, skew_join
+from assaylens.operators.rows import ROWS_PER_TASK, in_portions
 from assaylens.sinks.text_files import write_text_files
 from assaylens.storage import materialize
 
@@ -42,6 +43,27 @@ def _span(n_panels: Column) -> Column:
     return (_GUTTER + n_panels * (_SIDE + _GUTTER)).cast("long")
 
 
+def _dots(points: DataFrame, axes: DataFrame, place: list[str], panel: str) -> DataFrame:
+    """Per panel, the path of its `dots`. The points of a crowded panel are shared between tasks."""
+
+    def dot(pixel: Column) -> Column:
+        return F.format_string("M%d %dh0", F.floor(pixel / (_SIDE + 1)), pixel % (_SIDE + 1))
+
+    x, y = _pixel(F.col("target"), "x_min", "x_max"), _pixel(F.col("bias_pct"), "y_max", "y_min")
+    share = F.pmod(F.xxhash64("target", "bias_pct"), F.ceil(F.col("n_points") / ROWS_PER_TASK))
+    snapped = hash_join(points, axes, place, "left").select(
+        *place, panel, share.alias("share"), (x * (_SIDE + 1) + y).alias("pixel")
+    )
+    pixels = F.array_distinct(F.flatten(F.collect_list("pixels")))
+    return (
+        in_portions(snapped, points.count(), *place, "share")
+        .groupBy(*place, panel, "share")
+        .agg(F.collect_set("pixel").alias("pixels"))
+        .groupBy(*place, panel)
+        .agg(F.array_join(F.sort_array(F.transform(pixels, dot)), "").alias("dots"))
+    )
+
+
 def render_bias_plots(points: DataFrame, plot: str, panel: str, folder: str) -> DataFrame:
     """One file per value of the column `plot`, with a panel per `panel`. Returns the manifest.
 
@@ -55,19 +77,12 @@ def render_bias_plots(points: DataFrame, plot: str, panel: str, folder: str) ->
         F.max("panel_no").alias("n_panels"),
     )
     targets = points.groupBy(*place).agg(
-        F.min("target").alias("x_min"), F.max("target").alias("x_max")
-    )
-    axes = skew_join(targets, plots, [plot])
-
-    x, y = _pixel(F.col("target"), "x_min", "x_max"), _pixel(F.col("bias_pct"), "y_max", "y_min")
-    dots = F.array_join(F.sort_array(F.collect_list(F.format_string("M%d %dh0", "x", "y"))), "")
-    panels = (
-        skew_join(points, axes, place, "left")
-        .select(*axes.columns, panel, x.alias("x"), y.alias("y"))
-        .distinct()
-        .groupBy(*axes.columns, panel)
-        .agg(dots.alias("dots"))
+        F.min("target").alias("x_min"),
+        F.max("target").alias("x_max"),
+        F.count("*").alias("n_points"),
     )
+    axes = materialize(skew_join(targets, plots, [plot]))
+    panels = hash_join(_dots(points, axes, place, panel), axes, place, "left")
 
     n_before, n_panels = F.col("panel_no") - 1, F.col("n_panels")
     drawing = F.format_string(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylens.operators.joins import keep_matching, skew_join
+from assaylens.operators.joins import hash_join, keep_matching, skew_join
 from assaylens.operators.ordered import numbered
 from assaylens.operators.rows import first_rows, where_equal
 from assaylens.plans.catalog import measurands, number_measurands, series_links
@@ -18,7 +18,7 @@ def assay_bias_points(clean: DataFrame, mappings: DataFrame, assay: str | None =
     links = materialize(keep_matching(series_links(mappings), clean, SERIES))
     plotted = keep_matching(measurands(mappings), links, MEASURAND)
     panels = materialize(skew_join(links, number_measurands(plotted, "panel_no"), MEASURAND))
-    return skew_join(clean, panels, SERIES).select(
+    return hash_join(clean, panels, SERIES).select(
         *MEASURAND, "mapping_id", "result_id", "panel_no", "target", "bias_pct"
     )
 
@@ -39,7 +39,7 @@ def scheme_bias_points(clean: DataFrame, scheme: str | None = None) -> DataFrame
     )
     in_order = numbered(series, ["scheme"], ["eqa_analyte"], "panel_no")
     panels = materialize(skew_join(in_order, bias_axes, ["scheme"]))
-    return skew_join(points, panels, SERIES).select(
+    return hash_join(points, panels, SERIES).select(
         "result_id",
         *SERIES,
         F.col("panel_no").cast("int"),
