@@ -1,7 +1,7 @@
 """Word documents from templates with merge fields, one per row.
 
 Spark renders each row's values and table as XML. Python tasks splice that into the row's template
-and write the file.
+and write the file. They hold only a few documents at a time, however many they are given.
 """
 
 import functools
@@ -24,6 +24,7 @@ _TEXTS = pa.list_(pa.string())
 _OUTCOME = pa.schema({"fields": _TEXTS, "n_bytes": pa.int64(), "error": pa.string()})
 _CONTENT = pa.schema({"paragraphs": _TEXTS, "cells": pa.list_(_TEXTS)})
 _BORDERS = "top", "left", "bottom", "right", "insideH", "insideV"
+_DOCUMENTS_AT_ONCE = 100
 
 
 def _enclosed(opening: str, xml: Column, closing: str) -> Column:
@@ -62,6 +63,12 @@ def merge_table(headings: Sequence[str], rows: Column) -> Column:
     return _enclosed(opening, lines, "</w:tbl><w:p/>")
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+            yield batch.slice(start, _DOCUMENTS_AT_ONCE)
+
+
 def _extended(batch: pa.RecordBatch, rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     more = pa.RecordBatch.from_pylist(rows, schema)
     return pa.record_batch([*batch.columns, *more.columns], [*batch.column_names, *schema.names])
@@ -97,7 +104,7 @@ def write_documents(
                 return {"error": str(error)}
             return {"fields": form.fields, "n_bytes": len(content)}
 
-        for batch in batches:
+        for batch in _in_slices(batches):
             outcomes = [save(**row) for row in batch.select(["file_name", *_INPUTS]).to_pylist()]
             yield _extended(batch.drop_columns(_INPUTS), outcomes, _OUTCOME)
 
@@ -116,7 +123,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         return dict(zip(_CONTENT.names, read_document(storage.read_bytes(f"{folder}/{file_name}"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             contents = [content(**row) for row in batch.select(["file_name", "status"]).to_pylist()]
             yield _extended(batch, contents, _CONTENT)
 
