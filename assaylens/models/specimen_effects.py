@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates
 from assaylens.operators.joins import drop_matching, keep_matching, skew_join
+from assaylens.operators.rows import in_portions
 from assaylens.schemas import SERIES, SPECIMEN
 from assaylens.storage import materialize, materialize_counting
 
@@ -22,21 +23,31 @@ MAX_CELLS = 1_000_000
 
 _SAMPLE = ["scheme", "specimen"]
 _EFFECTS = "scheme string, specimen string, effect double"
+_FIGURES = (
+    "scheme string, specimen string, n_results long, n_analytes long, specimen_effect double,"
+    " residual_rms double"
+)
 # The equations hold once what is left of them is this small beside the cells' summed biases.
 _TOLERANCE = 1e-11
 
 
-def _solve_in_task(cells: pa.Table) -> pa.Table:
-    """The `effect` of each specimen of one scheme."""
-    specimens = cells["specimen"].combine_chunks().dictionary_encode()
-    specimen = specimens.indices.to_numpy()
-    analyte = cells["eqa_analyte"].combine_chunks().dictionary_encode().indices.to_numpy()
+def _numbered(names: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct `names`, and the place of each row's among them."""
+    encoded = names.combine_chunks().dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
+def _solve(cells: pa.Table, specimen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The effects of one scheme by the cells' `specimen` numbers, and each cell's mean residual."""
+    _, analyte = _numbered(cells["eqa_analyte"])
     n, biases = cells["n"].to_numpy(), cells["bias"].to_numpy()
     n_by_analyte = np.bincount(analyte, n)
 
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - (np.bincount(analyte, n * values) / n_by_analyte)[analyte]
+
     def excess(values: np.ndarray) -> np.ndarray:
-        means = np.bincount(analyte, n * values) / n_by_analyte
-        return np.bincount(specimen, n * (values - means[analyte]))
+        return np.bincount(specimen, n * centred(values))
 
     direction = left = excess(biases)
     effects, small = np.zeros(len(left)), _TOLERANCE**2 * np.sum((n * biases) ** 2)
@@ -45,8 +56,37 @@ def _solve_in_task(cells: pa.Table) -> pa.Table:
         step = size / np.sum(direction * response)
         effects, left = effects + step * direction, left - step * response
         direction = left + np.sum(left**2) / size * direction
+    return effects, centred(biases - effects[specimen])
+
+
+def _solve_in_task(cells: pa.Table) -> pa.Table:
+    """The `effect` of each specimen of one scheme."""
+    names, specimen = _numbered(cells["specimen"])
+    effects, _ = _solve(cells, specimen)
     scheme = pa.repeat(cells["scheme"][0], len(effects))
-    return pa.table({"scheme": scheme, "specimen": specimens.dictionary, "effect": effects})
+    return pa.table({"scheme": scheme, "specimen": names, "effect": effects})
+
+
+def _figures_in_task(cells: pa.Table) -> pa.Table:
+    """The `_FIGURES` of one scheme, from all its cells."""
+    (names, specimen), n = _numbered(cells["specimen"]), cells["n"].to_numpy()
+    n_results, n_analytes = np.bincount(specimen, n).astype(np.int64), np.bincount(specimen)
+    fitted = n_analytes[specimen] > 1
+    effects, residuals = np.zeros(len(names)), np.zeros(len(cells))
+    if fitted.any():
+        solved, residuals[fitted] = _solve(cells.filter(fitted), specimen[fitted])
+        effects[: len(solved)] = solved
+    squares = np.bincount(specimen, cells["deviance"].to_numpy() + n * residuals**2)
+    return pa.table(
+        {
+            "scheme": pa.repeat(cells["scheme"][0], len(names)),
+            "specimen": names,
+            "n_results": n_results,
+            "n_analytes": n_analytes,
+            "specimen_effect": pa.array(effects, mask=n_analytes == 1),
+            "residual_rms": pa.array(np.sqrt(squares / n_results), mask=n_analytes == 1),
+        }
+    )
 
 
 def _centred(cells: DataFrame, value: Column) -> DataFrame:
@@ -94,9 +134,14 @@ def _solve_across_tasks(cells: DataFrame) -> DataFrame:
     return stored.select(*_SAMPLE, "effect")
 
 
+def _large_schemes(rows: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
+    """The schemes with more than `max_rows` rows, and how many there are."""
+    large = rows.groupBy("scheme").count().where(F.col("count") > max_rows)
+    return materialize_counting(large, F.lit(True))
+
+
 def _effects(cells: DataFrame, max_cells: int) -> DataFrame:
-    large = cells.groupBy("scheme").count().where(F.col("count") > max_cells)
-    large, n_large = materialize_counting(large, F.lit(True))
+    large, n_large = _large_schemes(cells, max_cells)
     by_scheme = drop_matching(cells, large, ["scheme"]).groupBy("scheme")
     effects = by_scheme.applyInArrow(_solve_in_task, _EFFECTS)
     if n_large:
@@ -104,20 +149,17 @@ def _effects(cells: DataFrame, max_cells: int) -> DataFrame:
     return materialize(effects)
 
 
-def specimen_effects(clean: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
-    """The `specimen_effect` of every specimen in percent, and the `residual_rms` of its results.
-
-    A scheme's effects add up to 0. A specimen with a single analyte cannot tell its own effect from
-    that analyte's scatter, so it takes no part and has neither figure. `max_cells` decides only
-    where a scheme is solved.
-    """
-    cells = materialize(
-        clean.dropna(subset=SPECIMEN)
-        .groupBy(*SPECIMEN)
+def _cells(results: DataFrame) -> DataFrame:
+    return (
+        results.groupBy(*SPECIMEN)
         .agg(*aggregates.bias_totals())
         .select(*SPECIMEN, "n_results", aggregates.bias_mean(), aggregates.bias_deviance())
         .toDF(*SPECIMEN, "n", "bias", "deviance")
     )
+
+
+def _figures_across_tasks(cells: DataFrame, max_cells: int) -> DataFrame:
+    """`_figures_in_task` for the stored cells of schemes of any size."""
     specimens = cells.groupBy(*_SAMPLE).agg(
         F.sum("n").alias("n_results"), F.count("*").alias("n_analytes")
     )
@@ -131,3 +173,20 @@ def specimen_effects(clean: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
         .agg(F.sqrt(squares / F.sum("n")).alias("residual_rms"))
     )
     return specimens.join(figures, _SAMPLE, "left")
+
+
+def specimen_effects(clean: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
+    """The `specimen_effect` of every specimen in percent, and the `residual_rms` of its results.
+
+    A scheme's effects add up to 0. A specimen with a single analyte cannot tell its own effect from
+    that analyte's scatter, so it takes no part and has neither figure. `max_cells` decides only
+    where a scheme is solved: one with no more results than that is shuffled just once.
+    """
+    results = materialize(clean.dropna(subset=SPECIMEN).select(*SPECIMEN, "bias_pct"))
+    large, n_large = _large_schemes(results, max_cells)
+    small = in_portions(drop_matching(results, large, ["scheme"]), results.count(), "scheme")
+    figures = _cells(small).groupBy("scheme").applyInArrow(_figures_in_task, _FIGURES)
+    if n_large:
+        cells = materialize(_cells(keep_matching(results, large, ["scheme"])))
+        figures = figures.unionByName(_figures_across_tasks(cells, max_cells))
+    return figures

@@ -12,6 +12,7 @@ from assaylens.operators.nearest import nearest_join
 from assaylens.queries import bias, grading, learning
 from assaylens.queries.bias_sql import EQA_CLEAN
 from tests.support import assert_rows, run_sql, tuples, write_tables
+from tests.task_figures import figures_of
 
 
 def test_the_nearest_candidate_is_that_of_a_search_through_all(spark, tiny_chunks):
@@ -133,3 +134,11 @@ def test_large_schemes_are_solved_across_tasks_to_the_same_effects(spark):
     results = [(*cell, draw.randrange(-500, 500) / 10) for cell in cells]
     results += [("exact", analyte, name, 0.0) for name in "12" for analyte in "abc"]
     assert_least_squares(specimen_effects(clean_frame(spark, results), max_cells=5), results)
+
+
+def test_the_results_of_small_schemes_are_shuffled_once(spark):
+    draw = random.Random(3)
+    cells = [(f"S{s}", analyte, str(n)) for s in range(5) for analyte in "abc" for n in range(100)]
+    clean = clean_frame(spark, [(*cell, draw.randrange(-500, 500) / 10) for cell in cells])
+    figures = figures_of(spark, lambda: specimen_effects(clean).collect())
+    assert figures.shuffled_rows < 1.1 * len(cells)
