@@ -106,11 +106,14 @@ def merge_lot_lines(revision: Revision, lines: DataFrame) -> None:
     """
     keyed = qc.without_nan(lines).select(*LOT_KEY, *_LOT_PRECEDENCE).dropna(subset=LOT_KEY)
     statement = [*LOT_KEY, *_LOT_FIGURES]
-    distinct = last_per_key(keyed, statement, _LOT_PRECEDENCE)
-    touched = revision.append("statements", distinct).select(*LOT_KEY)
-    statements = last_per_key(revision.read("statements", touched), statement, _LOT_PRECEDENCE)
+    contested = revision.might_clash("statements", keyed, LOT_KEY)
+    distinct = last_per_key(keyed.where(contested), statement, _LOT_PRECEDENCE)
+    added = revision.append("statements", stack([distinct, keyed.where(~contested)]))
+    rivals = revision.read("statements", added.where(contested).select(*LOT_KEY)).where(contested)
+    statements = last_per_key(rivals, statement, _LOT_PRECEDENCE)
     winners = last_per_key(statements, LOT_KEY, _LOT_PRECEDENCE, F.count("*").alias("n_versions"))
-    revision.upsert("lots", winners, LOT_KEY)
+    alone = added.where(~contested).withColumn("n_versions", F.lit(1).cast("long"))
+    revision.upsert("lots", stack([winners, alone]), LOT_KEY)
 
 
 def merge_lot_reports(store: Store, qc_report: DataFrame) -> None:
