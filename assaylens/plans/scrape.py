@@ -11,7 +11,7 @@ from assaylens.functions import metrics
 from assaylens.functions.numbers import nan_to_null
 from assaylens.operators.joins import look_up
 from assaylens.operators.ordered import numbered
-from assaylens.operators.rows import first_that_applies, last_per_key
+from assaylens.operators.rows import first_that_applies, last_per_key, stack
 from assaylens.plans.eqa import eqa_bias
 from assaylens.schemas import SERIES, SPECIMEN
 from assaylens.storage import materialize
@@ -51,7 +51,10 @@ def extract_std_uncertainty(scrape: DataFrame) -> DataFrame:
 
 
 def backfill_uncertainty(eqa_results: DataFrame, scrape: DataFrame) -> DataFrame:
-    """Each numeric result's target uncertainty: reported, else the latest scraped, else zero."""
+    """Each numeric result's target uncertainty: reported, else the latest scraped, else zero.
+
+    Only the results that report none are joined to the scrape.
+    """
     trusted = (
         extract_std_uncertainty(scrape)
         .where("in_step")
@@ -66,14 +69,13 @@ def backfill_uncertainty(eqa_results: DataFrame, scrape: DataFrame) -> DataFrame
     }
     uncertainty = F.coalesce(*origins.values())
     origin = first_that_applies({name: value.isNotNull() for name, value in origins.items()})
-    return (
-        eqa_bias(eqa_results)
-        .transform(look_up, materialize(latest.select(*SPECIMEN, "scraped")), SPECIMEN, "left")
-        .select(
-            "result_id",
-            *SPECIMEN,
-            uncertainty.alias("std_uncertainty"),
-            origin.alias("origin"),
-            metrics.target_unc_pct(uncertainty, F.col("target")).alias("target_unc_pct"),
-        )
+    reported = origins["reported"].isNotNull()
+    scraped = materialize(latest.select(*SPECIMEN, "scraped"))
+    filled = look_up(eqa_results.where(~reported), scraped, SPECIMEN, "left")
+    return eqa_bias(stack([filled, eqa_results.where(reported)])).select(
+        "result_id",
+        *SPECIMEN,
+        uncertainty.alias("std_uncertainty"),
+        origin.alias("origin"),
+        metrics.target_unc_pct(uncertainty, F.col("target")).alias("target_unc_pct"),
     )
