@@ -1,6 +1,5 @@
 """Texts inside Python tasks: bounded batches, and their words and lines as NumPy arrays."""
 
-import contextlib
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -20,6 +19,7 @@ from assaylens.llm.arrays import (
     unrolled,
     window_hashes,
 )
+from assaylens.session import small_transfers as small_transfers
 
 # Space, and tab to carriage return. A word is a run of any other characters.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -28,7 +28,6 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # never cut, of the longest text.
 BATCH_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
-_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -54,20 +53,6 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-@contextlib.contextmanager
-def small_transfers(spark: SparkSession, n_bytes: int = 4 << 20) -> Iterator[None]:
-    """Within the block, the session's jobs hand rows to Python about `n_bytes` at a time.
-
-    An executor holds each transfer several times outside its heap. No row is ever cut.
-    """
-    before = spark.conf.get(_TRANSFER_SETTING)
-    spark.conf.set(_TRANSFER_SETTING, n_bytes)
-    try:
-        yield
-    finally:
-        spark.conf.set(_TRANSFER_SETTING, before)
-
-
 def per_text(
     compute: Callable[[pa.Array], pa.Array],
     text: Column | str,

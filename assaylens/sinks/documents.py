@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from assaylens import storage
 from assaylens.functions.text import xml_text
 from assaylens.operators.rows import spread
+from assaylens.session import small_transfers
 from assaylens.sinks.text_files import EXPORTED, publish_manifest, read_manifest
 from assaylens.sinks.word import CLOSE_TEXT, OPEN_TEXT, TABLE_CAPTION, Template, read_document
 from assaylens.sources.workbooks import ARCHIVE_DAMAGE
@@ -110,7 +111,8 @@ def write_documents(
 
     schema = f"{rows.drop(*_INPUTS).schema.toDDL()}, {from_arrow_schema(_OUTCOME).toDDL()}"
     outcomes = rows.mapInArrow(write, schema)
-    return publish_manifest(outcomes.withColumns(dict(findings)), folder)
+    with small_transfers(rows.sparkSession):
+        return publish_manifest(outcomes.withColumns(dict(findings)), folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
