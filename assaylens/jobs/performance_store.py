@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylens.operators.joins import keep_matching
+from assaylens.operators.joins import keep_matching, shuffled
 from assaylens.operators.rows import stack, where_equal
 from assaylens.plans import qc
 from assaylens.plans.catalog import series_links
@@ -21,9 +21,12 @@ from assaylens.storage import materialize
 
 
 def touched_assays(lines: DataFrame, results: DataFrame, mappings: DataFrame) -> DataFrame:
-    """The assays that some lot report `lines` and assessment `results` map to."""
-    by_lots = qc.map_lots(qc.tag_controls(lines), mappings)
-    by_results = keep_matching(series_links(mappings), results, SERIES)
+    """The assays that some lot report `lines` and assessment `results` map to.
+
+    These are few beside the mappings, which are therefore not broadcast to them.
+    """
+    by_lots = qc.map_lots(qc.tag_controls(lines), shuffled(mappings))
+    by_results = keep_matching(series_links(mappings), shuffled(results), SERIES)
     return stack(rows.select("assay") for rows in (by_lots, by_results)).distinct()
 
 
@@ -49,7 +52,7 @@ def refresh_performance(
     figures = F.struct(*GRADED_FIGURES)
     return (
         store.read("performance")
-        .join(before.select(*MEASURAND, figures.alias("old")), MEASURAND, "left")
+        .join(shuffled(before.select(*MEASURAND, figures.alias("old"))), MEASURAND, "left")
         .select(
             *MEASURAND,
             *GRADED_FIGURES,

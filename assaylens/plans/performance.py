@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assaylens.functions import aggregates, metrics
 from assaylens.functions.dates import utc_year
 from assaylens.functions.numbers import rounded
-from assaylens.operators.joins import keep_matching, skew_join
+from assaylens.operators.joins import keep_matching, shuffled, skew_join
 from assaylens.operators.rows import computed_once, stack, where_equal
 from assaylens.plans import eqa, qc
 from assaylens.plans.catalog import carry_to_ratios, measurands, series_links
@@ -69,7 +69,7 @@ def review_totals(
     usable_cv = F.when(F.col("n") >= min_count, F.col("cv_pct"))
     of_lots = evidence.lots.groupBy(*MEASURAND, *by).agg(*aggregates.cv_totals(usable_cv))
     of_series = eqa.series_totals(evidence.clean, by)
-    of_results = of_series.join(series_links(evidence.mappings), SERIES)
+    of_results = of_series.join(shuffled(series_links(evidence.mappings)), SERIES)
     return add_totals(stack([of_lots, of_results]), by)
 
 
