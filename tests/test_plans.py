@@ -12,6 +12,7 @@ from assaylens.queries import bias, data_quality, grading, imprecision, publishi
 from assaylens.sinks import documents
 from assaylens.storage import materialize
 from tests.support import assert_rows, run_side_by_side, settings, table, tuples, write_tables
+from tests.task_figures import figures_of
 
 # No broadcasts, and partitions that count as oversized even in a test.
 AS_IF_LARGE = {
@@ -121,16 +122,7 @@ def with_tally(rows):
 
 def n_rows_shuffled(spark, action):
     """How many rows all jobs of `action` write to shuffles."""
-    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
-    context.setJobGroup("measured", "")
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("measured"))
-    stages, status = {s for job in jobs for s in job.stageIds}, context._jsc.sc().statusStore()
-    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return figures_of(spark, action).shuffled_rows
 
 
 @pytest.fixture(scope="module")
