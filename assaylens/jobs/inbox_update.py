@@ -5,10 +5,10 @@ from them and the `previous_review`. All change in a single revision, so a stop
 """
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.jobs import merges
@@ -28,14 +28,17 @@ from assaylens.storage import materialize, materialize_counting
 _TARGET_COLUMNS = ["target_id", *MEASURAND, *LIMITS, "issued_on"]
 _NO_NUMBER = "cast(NULL AS bigint)"
 
+# A merge may return the condition by which `read_merged` finds the rows that it displaced.
+_Merge = Callable[[Revision, DataFrame, date], Column | None]
 
-def _merge_results(revision: Revision, rows: DataFrame, period_end: date) -> None:
+
+def _merge_results(revision: Revision, rows: DataFrame, period_end: date) -> Column | None:
     versions = rows.withColumn("result_id", F.expr(_NO_NUMBER))
-    merges.merge_result_versions(revision, versions, quarantine=None)
+    return merges.merge_result_versions(revision, versions, quarantine=None)
 
 
-def _merge_lots(revision: Revision, rows: DataFrame, period_end: date) -> None:
-    merges.merge_lot_lines(revision, rows.withColumn("period_end", F.lit(period_end)))
+def _merge_lots(revision: Revision, rows: DataFrame, period_end: date) -> Column | None:
+    return merges.merge_lot_lines(revision, rows.withColumn("period_end", F.lit(period_end)))
 
 
 def _merge_mappings(revision: Revision, rows: DataFrame, period_end: date) -> None:
@@ -51,7 +54,7 @@ def _merge_targets(revision: Revision, rows: DataFrame, period_end: date) -> Non
 
 
 # Each kind of file, the columns that a row must fill, and how such rows enter the store.
-_KINDS: list[tuple[Delivery, list[str], Callable[[Revision, DataFrame, date], None]]] = [
+_KINDS: list[tuple[Delivery, list[str], _Merge]] = [
     (deliveries.MAPPING_FILES, MEASURAND, _merge_mappings),
     (deliveries.QC_WORKBOOKS, ["qc_name", "instrument", "lot"], _merge_lots),
     (deliveries.EQA_FILES, SPECIMEN, _merge_results),
@@ -59,8 +62,13 @@ _KINDS: list[tuple[Delivery, list[str], Callable[[Revision, DataFrame, date], No
 ]
 
 
-def _review(snapshot: Snapshot, exclusions: DataFrame) -> DataFrame:
-    lots, results, *catalog = map(snapshot.read, ["lots", "results", "mappings", "targets"])
+def _review(
+    snapshot: Snapshot, exclusions: DataFrame, contested: Mapping[str, Column | None]
+) -> DataFrame:
+    """`contested` holds what the merge of each folder's files returned."""
+    lots = snapshot.read_merged("lots", contested.get(deliveries.QC_WORKBOOKS.folder_name))
+    results = snapshot.read_merged("results", contested.get(deliveries.EQA_FILES.folder_name))
+    catalog = map(snapshot.read, ["mappings", "targets"])
     return performance_table(gather_evidence(lots, results, exclusions, *catalog))
 
 
@@ -75,7 +83,7 @@ def _start(store: Store, tables: LabTables) -> None:
             lambda: revision.replace("targets", tables.targets.select(*_TARGET_COLUMNS)),
         ]
         side_by_side(store.spark, jobs)
-        revision.replace("review", _review(revision, tables.eqa_exclusions))
+        revision.replace("review", _review(revision, tables.eqa_exclusions, {}))
 
 
 def _parse(
@@ -108,9 +116,9 @@ def apply_inbox(
     """
     if "review" not in store.snapshot():
         _start(store, tables)
-    revision = Revision(store.spark, store.folder)
+    revision, contested = Revision(store.spark, store.folder), {}
 
-    def apply(kind: Delivery, key: list[str], merge: Callable) -> int:
+    def apply(kind: Delivery, key: list[str], merge: _Merge) -> int:
         parse, applied = functools.partial(_parse, kind, arrivals), f"applied_{kind.folder_name}"
         judged, files = load_settled(lambda: kind.listed(store.spark, inbox), parse)
         if applied in revision:
@@ -122,12 +130,12 @@ def apply_inbox(
             revision.upsert(applied, new_files, ["file_path"])
             revision.append(f"quarantine_{kind.folder_name}", deliveries.rejected(new))
             rows = deliveries.accepted(new).withColumn("source_file", F.col("file_path"))
-            merge(revision, rows, period_end)
+            contested[kind.folder_name] = merge(revision, rows, period_end)
         return n_new
 
     if any(side_by_side(store.spark, [functools.partial(apply, *kind) for kind in _KINDS])):
         revision.replace("previous_review", revision.read("review"))
-        revision.replace("review", _review(revision, tables.eqa_exclusions))
+        revision.replace("review", _review(revision, tables.eqa_exclusions, contested))
         revision.publish()
     return review_changes(store)
 

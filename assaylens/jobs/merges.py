@@ -1,14 +1,15 @@
 """Keep stored tables of results, lots and mappings current. Every merge can be replayed safely."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.dates import utc_year
 from assaylens.functions.numbers import nan_to_null
 from assaylens.jobs.loads import with_load_ids
-from assaylens.operators.joins import flag_matching, skew_join
+from assaylens.operators.joins import flag_matching, skew_join, will_be_broadcast
 from assaylens.operators.rows import (
     any_null,
     content_digest,
@@ -33,12 +34,18 @@ _RESULT_FIELDS = ["result_raw", "target_raw", "std_uncertainty", "source_file"]
 INCOMPLETE_KEY = "incomplete key"
 
 
+def _own_group(incomplete: Column) -> Column:
+    """A further grouping key that lets the `incomplete` rows pass an aggregation one by one."""
+    return F.when(incomplete, F.monotonically_increasing_id())
+
+
 def merge_result_versions(
     revision: Revision, versions: DataFrame, quarantine: str | None = "quarantine"
-) -> None:
+) -> Column | None:
     """Merge rows that have either a `result_id` or, if they come from a file, a `row_no`.
 
-    Those with an incomplete key go to the table `quarantine`, if one is named.
+    Those with an incomplete key go to the table `quarantine`, if one is named. Returns the
+    condition for `read_merged`, or None if the rows were too few to work one out.
     """
     from_file = F.isnotnull("row_no").alias("from_file")
     versions = versions.withColumn("std_uncertainty", F.zeroifnull(nan_to_null("std_uncertainty")))
@@ -48,16 +55,23 @@ def merge_result_versions(
         F.struct("received_at", from_file, "result_id", "source_file", "row_no").alias("arrival"),
     )
     incomplete = any_null(*SPECIMEN)
-    if quarantine:
-        set_aside = ranked.where(incomplete).withColumn("reason", F.lit(INCOMPLETE_KEY))
-        revision.append(quarantine, set_aside)
-
-    keyed = ranked.where(~incomplete).withColumn("n_versions", F.lit(1).cast("long"))
+    counted = ranked.withColumn("n_versions", F.lit(1).cast("long"))
+    keyed = counted.where(~incomplete)
     contested = revision.might_clash("results", keyed, SPECIMEN)
-    rivals = revision.with_stored("results", keyed.where(contested), SPECIMEN).where(contested)
-    winners = last_per_key(rivals, SPECIMEN, ["arrival"], F.sum("n_versions").alias("n_all"))
-    recounted = winners.withColumn("n_versions", F.col("n_all")).drop("n_all")
-    revision.upsert("results", stack([recounted, keyed.where(~contested)]), SPECIMEN)
+
+    # The pass that finds the rival versions also fetches the rows for the quarantine.
+    wanted = incomplete | contested if quarantine else ~incomplete & contested
+    rivals = revision.with_stored("results", counted.where(wanted), SPECIMEN).where(wanted)
+    rivals, n_all = rivals.withColumn("group", _own_group(incomplete)), F.sum("n_versions")
+    winners = last_per_key(rivals, [*SPECIMEN, "group"], ["arrival"], n_all.alias("n_all"))
+    recounted = winners.withColumn("n_versions", F.col("n_all")).drop("n_all", "group")
+    with materialized(recounted) as picked:
+        if quarantine:
+            set_aside = picked.where(incomplete).drop("n_versions")
+            revision.append(quarantine, set_aside.withColumn("reason", F.lit(INCOMPLETE_KEY)))
+        merged = stack([picked.where(~incomplete), keyed.where(~contested)])
+        revision.upsert("results", merged, SPECIMEN)
+    return None if will_be_broadcast(keyed, SPECIMEN) else contested
 
 
 def build_latest_results(store: Store, eqa_results: DataFrame) -> None:
@@ -93,27 +107,42 @@ def merge_lot_batch(
     revision: Revision, batch: str, lines: DataFrame, quarantine: str = "quarantine"
 ) -> None:
     """Merge one named batch of lot report lines. Batches may come in any order, and again."""
-    incomplete = qc.without_nan(lines).select(*LOT_KEY, *_LOT_PRECEDENCE).where(any_null(*LOT_KEY))
-    labels = {"batch": F.lit(batch), "reason": F.lit(INCOMPLETE_KEY)}
-    revision.upsert(quarantine, incomplete.withColumns(labels), ["batch"])
-    merge_lot_lines(revision, lines)
+
+    def set_aside(incomplete: DataFrame) -> None:
+        labels = {"batch": F.lit(batch), "reason": F.lit(INCOMPLETE_KEY)}
+        revision.upsert(quarantine, incomplete.withColumns(labels), ["batch"])
+
+    merge_lot_lines(revision, lines, set_aside)
 
 
-def merge_lot_lines(revision: Revision, lines: DataFrame) -> None:
-    """Merge the lot report lines that have a complete key.
+def merge_lot_lines(
+    revision: Revision, lines: DataFrame, set_aside: Callable[[DataFrame], None] | None = None
+) -> Column | None:
+    """Merge the lot report lines that have a complete key, and hand the others to `set_aside`.
 
     Each different statement of a lot is kept, so that a repeat is never counted as a new one.
+    Returns the condition for `read_merged`, or None if the lines were too few to work one out.
     """
-    keyed = qc.without_nan(lines).select(*LOT_KEY, *_LOT_PRECEDENCE).dropna(subset=LOT_KEY)
-    statement = [*LOT_KEY, *_LOT_FIGURES]
-    contested = revision.might_clash("statements", keyed, LOT_KEY)
-    distinct = last_per_key(keyed.where(contested), statement, _LOT_PRECEDENCE)
-    added = revision.append("statements", stack([distinct, keyed.where(~contested)]))
-    rivals = revision.read("statements", added.where(contested).select(*LOT_KEY)).where(contested)
-    statements = last_per_key(rivals, statement, _LOT_PRECEDENCE)
-    winners = last_per_key(statements, LOT_KEY, _LOT_PRECEDENCE, F.count("*").alias("n_versions"))
-    alone = added.where(~contested).withColumn("n_versions", F.lit(1).cast("long"))
-    revision.upsert("lots", stack([winners, alone]), LOT_KEY)
+    lines, incomplete = qc.without_nan(lines).select(*LOT_KEY, *_LOT_PRECEDENCE), any_null(*LOT_KEY)
+    keyed, statement = lines.where(~incomplete), [*LOT_KEY, *_LOT_FIGURES]
+    contested = revision.might_clash("lots", keyed, LOT_KEY)
+
+    # The pass that finds the rival lines also fetches those to be set aside.
+    wanted = incomplete | contested if set_aside else ~incomplete & contested
+    found = lines.where(wanted).withColumn("group", _own_group(incomplete))
+    distinct = last_per_key(found, [*statement, "group"], _LOT_PRECEDENCE).drop("group")
+    with materialized(distinct) as picked:
+        if set_aside:
+            set_aside(picked.where(incomplete).select(*lines.columns))
+        disputed = picked.where(~incomplete)
+        added = revision.append("statements", stack([disputed, keyed.where(~contested)]))
+        rivals = revision.read("statements", disputed.select(*LOT_KEY)).where(contested)
+        statements = last_per_key(rivals, statement, _LOT_PRECEDENCE)
+        n_versions = F.count("*").alias("n_versions")
+        winners = last_per_key(statements, LOT_KEY, _LOT_PRECEDENCE, n_versions)
+        alone = added.where(~contested).withColumn("n_versions", F.lit(1).cast("long"))
+        revision.upsert("lots", stack([winners, alone]), LOT_KEY)
+    return None if will_be_broadcast(keyed, LOT_KEY) else contested
 
 
 def merge_lot_reports(store: Store, qc_report: DataFrame) -> None:

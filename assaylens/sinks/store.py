@@ -89,6 +89,18 @@ class Snapshot:
         """The rows of a table by a plain scan, which may include some that were displaced."""
         return self._scan(name, self._tables[name]["parts"]).drop("_part", _BUCKET)
 
+    def read_merged(self, name: str, contested: Column | None) -> DataFrame:
+        """`read` without a search for displaced rows, if they are known to be `contested`.
+
+        The condition that `might_clash` gave for the rows of the last upsert is such a one.
+        """
+        table = self._tables[name]
+        if contested is None or len(table["parts"]) == 1:
+            return self.read(name)
+        rows, rewritten = self._scan(name, table["parts"]), contested | any_null(*table["keys"])
+        settled = _newest(rows.where(rewritten), table["keys"], narrowed=True)
+        return stack([settled, rows.where(~rewritten)]).drop("_part", "_newest", _BUCKET)
+
     def might_clash(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Column:
         """A condition on `keys` that holds if they occur twice in `rows` and a table together.
 

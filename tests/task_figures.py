@@ -1,4 +1,4 @@
-"""What the tasks of an action shuffled and how many they were, as Spark counted it."""
+"""What the tasks of an action read and shuffled and how many they were, as Spark counted it."""
 
 import uuid
 from typing import NamedTuple
@@ -10,6 +10,7 @@ class Figures(NamedTuple):
     shuffled_rows: int
     shuffled_bytes: int
     most_tasks: int
+    read_rows: int
 
 
 def figures_of_group(spark, group):
@@ -25,6 +26,7 @@ def figures_of_group(spark, group):
         sum(stage.shuffleWriteRecords() for stage in ran),
         sum(stage.shuffleWriteBytes() for stage in ran),
         max(stage.numCompleteTasks() for stage in ran),
+        sum(stage.inputRecords() for stage in ran),
     )
 
 
