stream_performance_grades: read each batch and the stored totals once

Symptom: Every micro-batch read both streams twice, and looked up the stored totals and the lines seen so far twice each.
Evidence: On 0.007 GB the query read 3,225,528 rows in 77 scans and 100 stages and shuffled 49.4 MB; a filter on a batch does not reach its files, so picking out lots and then results scanned everything both times.
Fix: One grouping reduces a batch to its distinct lot lines and series totals, one lookup by assay serves both the new totals and the ratios, and lines too many to broadcast meet the history in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1450 -> 1419 s, shuffle 7.41 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.37 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5571 -> 4669 s, shuffle 51.31 -> 40.31 GB, spill 9.52 -> 9.89 GB, read 21.57 -> 14.37 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1107 -> 1040 MB; with hot keys, at 1 GB of input CPU 1416 -> 1216 s, shuffle 7.10 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.43 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions import aggregates, metrics
@@ -54,21 +54,28 @@ def gather_evidence(
     return Evidence(qc.prepare_qc(qc_report, mappings), clean, mappings, targets)
 
 
-def add_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up rows of `TOTALS` to one per measurand."""
-    return totals.groupBy(*MEASURAND, *by).agg(*aggregates.sums(*TOTALS))
+def add_totals(
+    totals: DataFrame, by: Sequence[str] = (), further: Sequence[Column] = ()
+) -> DataFrame:
+    """Add up rows of `TOTALS` to one per measurand, with any `further` aggregates."""
+    return totals.groupBy(*MEASURAND, *by).agg(*aggregates.sums(*TOTALS), *further)
 
 
 def review_totals(
-    evidence: Evidence, min_count: int = qc.MIN_COUNT, by: Sequence[str] = ()
+    evidence: Evidence,
+    min_count: int = qc.MIN_COUNT,
+    by: Sequence[str] = (),
+    of_series: DataFrame | None = None,
 ) -> DataFrame:
     """All that grading needs of the lots and results, as `TOTALS` per measurand.
 
     `cv_count` is 0 for a measurand with only short lots, and null for one with none.
+    Given the `series_totals` of the clean results as `of_series`, these are not read again.
     """
     usable_cv = F.when(F.col("n") >= min_count, F.col("cv_pct"))
     of_lots = evidence.lots.groupBy(*MEASURAND, *by).agg(*aggregates.cv_totals(usable_cv))
-    of_series = eqa.series_totals(evidence.clean, by)
+    if of_series is None:
+        of_series = eqa.series_totals(evidence.clean, by)
     of_results = of_series.join(shuffled(series_links(evidence.mappings)), SERIES)
     return add_totals(stack([of_lots, of_results]), by)
 

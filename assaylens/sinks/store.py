@@ -121,14 +121,20 @@ class Snapshot:
             for age, part in enumerate(parts)
         )
 
+    def _in_buckets_of(self, name: str, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        """Narrow the scan of a clustered table to the buckets that may hold the `matching` keys."""
+        cluster = self._tables[name].get("cluster")
+        if cluster not in matching.columns or _BUCKET not in rows.columns:
+            return rows
+        buckets = matching.agg(F.collect_set(bucket_of(cluster))).first()[0]
+        return rows.where(F.col(_BUCKET).isin(buckets))
+
     def _read(self, name: str, parts: Sequence[dict], matching: DataFrame | None) -> DataFrame:
         table = self._tables[name]
         keys, schema = table["keys"], StructType.fromJson(table["schema"])
         rows = self._scan(name, parts)
         if matching is not None:
-            if table.get("cluster") in matching.columns and _BUCKET in rows.columns:
-                buckets = matching.agg(F.collect_set(bucket_of(table["cluster"]))).first()[0]
-                rows = rows.where(F.col(_BUCKET).isin(buckets))
+            rows = self._in_buckets_of(name, rows, matching)
             rows = join_nulls_alike(rows, matching.distinct(), matching.columns, "left_semi")
         if keys and len(parts) > 1:
             if matching is not None or will_be_broadcast(self._scan(name, parts[1:]), keys):
@@ -188,13 +194,28 @@ class Revision(Snapshot):
         return self._add(name, rows, (), (), cluster)
 
     def append_unseen(
-        self, name: str, rows: DataFrame, identity: Sequence[str], cluster: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        identity: Sequence[str],
+        cluster: str | None = None,
+        ready: bool = False,
     ) -> DataFrame:
-        """Add the distinct `rows` whose `identity` columns, nulls alike, are not stored yet."""
+        """Add the distinct `rows` whose `identity` columns, nulls alike, are not stored yet.
+
+        `ready` rows are a stored table without repeats, and are used as they are.
+        """
+        distinct = rows if ready else rows.distinct()
         if name not in self:
-            return self.append(name, rows.distinct(), cluster)
-        with storage.materialized(rows.distinct()) as offered:
-            seen = self.read(name, offered.select(*identity))
+            return self.append(name, distinct, cluster)
+        with contextlib.nullcontext(rows) if ready else storage.materialized(distinct) as offered:
+            identities = offered.select(*identity)
+            if will_be_broadcast(identities, identity):
+                seen = self.read(name, identities)
+            else:
+                # Picking out the matches first would shuffle the very rows that the join does.
+                history = self._scan(name, self._tables[name]["parts"])
+                seen = shuffled(self._in_buckets_of(name, history, identities))
             return self.append(name, join_nulls_alike(offered, seen, identity, "left_anti"))
 
     def upsert(

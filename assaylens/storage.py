@@ -73,10 +73,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextlib.contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialize`, for a table that is removed again when the block ends."""
     with temporary_folder(rows.sparkSession, "step") as folder:
-        yield _through(f"{folder}/rows", rows)
+        yield _through(f"{folder}/rows", rows, partition_by)
 
 
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

@@ -14,11 +14,14 @@ from assaylens.operators.rows import stack
 from assaylens.plans import eqa, performance, qc
 from assaylens.plans.catalog import OPERANDS, measurands
 from assaylens.plans.targets import current_limits
-from assaylens.schemas import MEASURAND
+from assaylens.schemas import MEASURAND, SERIES, SPECIMEN
 from assaylens.sinks.store import Revision, Store
 from assaylens.storage import materialized
 from assaylens.streaming.runner import revise_per_batch
 
+_TAGGED_LINE = ["qc_name", *qc.LOT_LINE]
+_CLEAN_RESULT = [*SPECIMEN, "target", "bias_pct", "target_unc_pct"]
+
 
 def _affected(mappings: DataFrame, changed: DataFrame) -> DataFrame:
     """The catalog rows of the `changed` measurands and of the ratios built on them."""
@@ -32,6 +35,19 @@ def _affected(mappings: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
+def _regrade(
+    revision: Revision, additions: DataFrame, mappings: DataFrame, targets: DataFrame
+) -> None:
+    """Add to the stored totals and grade anew. Whole assays are looked up, for the operands."""
+    known = revision.with_stored("totals", additions.withColumn("changed", F.lit(True)), ["assay"])
+    is_changed = F.bool_or("changed").alias("changed")
+    with materialized(performance.add_totals(known, further=[is_changed])) as totals:
+        changed = revision.upsert("totals", totals.where("changed").drop("changed"), MEASURAND)
+        figures = performance.review_figures(_affected(mappings, changed), totals.drop("changed"))
+        graded = performance.with_grades(figures.join(current_limits(targets), MEASURAND, "left"))
+        revision.upsert("grades", graded.select(*MEASURAND, *performance.GRADED_FIGURES), MEASURAND)
+
+
 def _apply_batch(
     exclusions: DataFrame,
     mappings: DataFrame,
@@ -40,18 +56,19 @@ def _apply_batch(
     revision: Revision,
     batch: DataFrame,
 ) -> None:
-    tagged = qc.tag_controls(qc.large_lots(batch.where("is_lot_line"), min_count))
-    lines = revision.append_unseen("seen_lines", tagged, tagged.columns, cluster="period_end")
-    clean = eqa.clean_results(batch.where(~F.col("is_lot_line")), exclusions)
-    evidence = performance.Evidence(qc.map_lots(lines, mappings), clean, mappings, targets)
-    with materialized(performance.review_totals(evidence, min_count)) as additions:
-        totals = performance.add_totals(revision.with_stored("totals", additions, MEASURAND))
-        changed = revision.upsert("totals", totals, MEASURAND)
-
-    with_operands = revision.read("totals", matching=changed.select("assay"))
-    figures = performance.review_figures(_affected(mappings, changed), with_operands)
-    graded = performance.with_grades(figures.join(current_limits(targets), MEASURAND, "left"))
-    revision.upsert("grades", graded.select(*MEASURAND, *performance.GRADED_FIGURES), MEASURAND)
+    # No filter on a batch reaches its files, so every use of it reads both streams. One grouping
+    # therefore serves both: it leaves the distinct lot lines, and the totals of each series.
+    kept, is_lot_line = eqa.exclude_specimens(batch, exclusions), F.col("is_lot_line")
+    by = [*_TAGGED_LINE, "is_lot_line"]
+    grouped = eqa.series_totals(kept, by).select(*SERIES, "n_results", "bias_sum", *by)
+    with materialized(grouped, ["is_lot_line"]) as reduced:
+        tagged = reduced.where(is_lot_line).select(*_TAGGED_LINE)
+        lines = revision.append_unseen("seen_lines", tagged, _TAGGED_LINE, "period_end", ready=True)
+        lots, of_series = qc.map_lots(lines, mappings), reduced.where(~is_lot_line).drop(*by)
+        evidence = performance.Evidence(lots, kept.where(~is_lot_line), mappings, targets)
+        batch_totals = performance.review_totals(evidence, min_count, of_series=of_series)
+        with materialized(batch_totals) as additions:
+            _regrade(revision, additions, mappings, targets)
 
 
 def start_performance_grades(
@@ -65,7 +82,8 @@ def start_performance_grades(
     min_count: int = qc.MIN_COUNT,
 ) -> StreamingQuery:
     """After each batch of either stream, regrade the measurands that it feeds and their ratios."""
-    kinds = (lines, True), (results, False)
+    tagged = qc.tag_controls(qc.large_lots(lines, min_count))
+    kinds = (tagged, True), (eqa.clean_results(results).select(*_CLEAN_RESULT), False)
     both = stack(stream.withColumn("is_lot_line", F.lit(flag)) for stream, flag in kinds)
     apply_batch = functools.partial(_apply_batch, exclusions, mappings, targets, min_count)
     return revise_per_batch(both, store, apply_batch, every)
