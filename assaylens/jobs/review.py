@@ -1,15 +1,18 @@
 """The whole review in one call, from a folder of delivered files to every exported table."""
 
+import contextlib
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens import storage
 from assaylens.jobs import exports, loads
 from assaylens.operators.rows import fingerprint
-from assaylens.plans.eqa import BIAS_LIMIT, RESULT_COLUMNS
+from assaylens.plans.catalog import measurands
+from assaylens.plans.eqa import BIAS_LIMIT, RESULT_COLUMNS, series_totals
 from assaylens.plans.performance import Evidence, gather_evidence
 from assaylens.plans.qc import MIN_COUNT
 from assaylens.session import side_by_side
@@ -75,6 +78,22 @@ def _stored_evidence(
     return Evidence(*side_by_side(spark, storing))
 
 
+@contextlib.contextmanager
+def sharing_summaries(evidence: Evidence) -> Iterator[None]:
+    """Compute the catalog and the series totals once for all plans in the block that need them.
+
+    Spark recognises them within those plans. They are kept on disk, and so may have any size.
+    """
+    shared = measurands(evidence.mappings), series_totals(evidence.clean)
+    try:
+        filling = [rows.persist(StorageLevel.DISK_ONLY).count for rows in shared]
+        side_by_side(evidence.clean.sparkSession, filling)
+        yield
+    finally:
+        for rows in shared:
+            rows.unpersist()
+
+
 def run_review(
     spark: SparkSession,
     inbox: str,
@@ -117,5 +136,6 @@ def run_review(
     settings = min_count, float(limit), None if exclusions is None else fingerprint(exclusions)
     if steps := _unfinished(output, f"{files} {settings}", exporting):
         evidence = _stored_evidence(spark, output, exclusions, limit)
-        side_by_side(spark, [functools.partial(step, evidence) for step in steps])
+        with sharing_summaries(evidence):
+            side_by_side(spark, [functools.partial(step, evidence) for step in steps])
     return exports.read_performance_combined(spark, f"{output}/performance").drop("line_no")
