@@ -8,7 +8,7 @@ import functools
 from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.jobs import merges
@@ -18,7 +18,7 @@ from assaylens.operators.rows import any_null, content_digest, first_that_applie
 from assaylens.plans.performance import GRADED_FIGURES, gather_evidence, performance_table
 from assaylens.schemas import LIMITS, MEASURAND, METRICS, SPECIMEN
 from assaylens.session import side_by_side
-from assaylens.sinks.store import Revision, Snapshot, Store
+from assaylens.sinks.store import Revision, Settled, Snapshot, Store
 from assaylens.sources import deliveries
 from assaylens.sources.deliveries import Delivery
 from assaylens.sources.folders import Folder, load_settled
@@ -28,16 +28,16 @@ from assaylens.storage import materialize, materialize_counting
 _TARGET_COLUMNS = ["target_id", *MEASURAND, *LIMITS, "issued_on"]
 _NO_NUMBER = "cast(NULL AS bigint)"
 
-# A merge may return the condition by which `read_merged` finds the rows that it displaced.
-_Merge = Callable[[Revision, DataFrame, date], Column | None]
+# A merge may return the rival rows that it settled, which spares `read_merged` a search for them.
+_Merge = Callable[[Revision, DataFrame, date], Settled | None]
 
 
-def _merge_results(revision: Revision, rows: DataFrame, period_end: date) -> Column | None:
+def _merge_results(revision: Revision, rows: DataFrame, period_end: date) -> Settled | None:
     versions = rows.withColumn("result_id", F.expr(_NO_NUMBER))
     return merges.merge_result_versions(revision, versions, quarantine=None)
 
 
-def _merge_lots(revision: Revision, rows: DataFrame, period_end: date) -> Column | None:
+def _merge_lots(revision: Revision, rows: DataFrame, period_end: date) -> Settled | None:
     return merges.merge_lot_lines(revision, rows.withColumn("period_end", F.lit(period_end)))
 
 
@@ -63,11 +63,11 @@ _KINDS: list[tuple[Delivery, list[str], _Merge]] = [
 
 
 def _review(
-    snapshot: Snapshot, exclusions: DataFrame, contested: Mapping[str, Column | None]
+    snapshot: Snapshot, exclusions: DataFrame, settled: Mapping[str, Settled | None]
 ) -> DataFrame:
-    """`contested` holds what the merge of each folder's files returned."""
-    lots = snapshot.read_merged("lots", contested.get(deliveries.QC_WORKBOOKS.folder_name))
-    results = snapshot.read_merged("results", contested.get(deliveries.EQA_FILES.folder_name))
+    """`settled` holds what the merge of each folder's files returned."""
+    lots = snapshot.read_merged("lots", settled.get(deliveries.QC_WORKBOOKS.folder_name))
+    results = snapshot.read_merged("results", settled.get(deliveries.EQA_FILES.folder_name))
     catalog = map(snapshot.read, ["mappings", "targets"])
     return performance_table(gather_evidence(lots, results, exclusions, *catalog))
 
@@ -116,7 +116,7 @@ def apply_inbox(
     """
     if "review" not in store.snapshot():
         _start(store, tables)
-    revision, contested = Revision(store.spark, store.folder), {}
+    revision, settled = Revision(store.spark, store.folder), {}
 
     def apply(kind: Delivery, key: list[str], merge: _Merge) -> int:
         parse, applied = functools.partial(_parse, kind, arrivals), f"applied_{kind.folder_name}"
@@ -130,12 +130,12 @@ def apply_inbox(
             revision.upsert(applied, new_files, ["file_path"])
             revision.append(f"quarantine_{kind.folder_name}", deliveries.rejected(new))
             rows = deliveries.accepted(new).withColumn("source_file", F.col("file_path"))
-            contested[kind.folder_name] = merge(revision, rows, period_end)
+            settled[kind.folder_name] = merge(revision, rows, period_end)
         return n_new
 
     if any(side_by_side(store.spark, [functools.partial(apply, *kind) for kind in _KINDS])):
         revision.replace("previous_review", revision.read("review"))
-        revision.replace("review", _review(revision, tables.eqa_exclusions, contested))
+        revision.replace("review", _review(revision, tables.eqa_exclusions, settled))
         revision.publish()
     return review_changes(store)
 

@@ -1,6 +1,6 @@
 """Keep stored tables of results, lots and mappings current. Every merge can be replayed safely."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from assaylens.operators.rows import (
 from assaylens.plans import qc
 from assaylens.plans.catalog import named
 from assaylens.schemas import MAPPING_FIELDS, MEASURAND, SPECIMEN
-from assaylens.sinks.store import Revision, Store
+from assaylens.sinks.store import Revision, Settled, Store
 from assaylens.sources import deliveries
 from assaylens.sources.folders import files_under
 from assaylens.storage import materialize, materialized
@@ -39,13 +39,31 @@ def _own_group(incomplete: Column) -> Column:
     return F.when(incomplete, F.monotonically_increasing_id())
 
 
+def _with_rivals(
+    revision: Revision, name: str, rows: DataFrame, keys: Sequence[str], contested: Column | None
+) -> DataFrame:
+    """`rows`, marked `delivered`, with stored ones that are `contested` or else share `keys`."""
+    delivered = rows.withColumn("delivered", F.lit(True))
+    if contested is None or name not in revision:
+        return revision.with_stored(name, delivered, keys)
+    return stack([delivered, revision.read_contested(name, contested)])
+
+
+def _winners(
+    rivals: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """`last_per_key`, where a key counts as `delivered` if any of its rows is."""
+    winners = last_per_key(rivals, keys, order, F.bool_or("delivered").alias("any"), *aggregates)
+    return winners.withColumn("delivered", F.col("any")).drop("any")
+
+
 def merge_result_versions(
     revision: Revision, versions: DataFrame, quarantine: str | None = "quarantine"
-) -> Column | None:
+) -> Settled | None:
     """Merge rows that have either a `result_id` or, if they come from a file, a `row_no`.
 
-    Those with an incomplete key go to the table `quarantine`, if one is named. Returns the
-    condition for `read_merged`, or None if the rows were too few to work one out.
+    Those with an incomplete key go to the table `quarantine`, if one is named. Returns what
+    `read_merged` takes, which is None if the rows were few enough to be looked up by key.
     """
     from_file = F.isnotnull("row_no").alias("from_file")
     versions = versions.withColumn("std_uncertainty", F.zeroifnull(nan_to_null("std_uncertainty")))
@@ -58,20 +76,21 @@ def merge_result_versions(
     counted = ranked.withColumn("n_versions", F.lit(1).cast("long"))
     keyed = counted.where(~incomplete)
     contested = revision.might_clash("results", keyed, SPECIMEN)
+    few = will_be_broadcast(keyed, SPECIMEN)
 
     # The pass that finds the rival versions also fetches the rows for the quarantine.
-    wanted = incomplete | contested if quarantine else ~incomplete & contested
-    rivals = revision.with_stored("results", counted.where(wanted), SPECIMEN).where(wanted)
+    found = counted.where(incomplete | contested if quarantine else ~incomplete & contested)
+    rivals = _with_rivals(revision, "results", found, SPECIMEN, None if few else contested)
     rivals, n_all = rivals.withColumn("group", _own_group(incomplete)), F.sum("n_versions")
-    winners = last_per_key(rivals, [*SPECIMEN, "group"], ["arrival"], n_all.alias("n_all"))
-    recounted = winners.withColumn("n_versions", F.col("n_all")).drop("n_all", "group")
-    with materialized(recounted) as picked:
-        if quarantine:
-            set_aside = picked.where(incomplete).drop("n_versions")
-            revision.append(quarantine, set_aside.withColumn("reason", F.lit(INCOMPLETE_KEY)))
-        merged = stack([picked.where(~incomplete), keyed.where(~contested)])
-        revision.upsert("results", merged, SPECIMEN)
-    return None if will_be_broadcast(keyed, SPECIMEN) else contested
+    winners = _winners(rivals, [*SPECIMEN, "group"], ["arrival"], n_all.alias("n_all"))
+    picked = materialize(winners.withColumn("n_versions", F.col("n_all")).drop("n_all", "group"))
+    delivered = picked.where("delivered").drop("delivered")
+    if quarantine:
+        set_aside = delivered.where(incomplete).drop("n_versions")
+        revision.append(quarantine, set_aside.withColumn("reason", F.lit(INCOMPLETE_KEY)))
+    merged = stack([delivered.where(~incomplete), keyed.where(~contested)])
+    revision.upsert("results", merged, SPECIMEN)
+    return None if few else Settled(contested, picked.where(~incomplete).drop("delivered"))
 
 
 def build_latest_results(store: Store, eqa_results: DataFrame) -> None:
@@ -117,15 +136,16 @@ def merge_lot_batch(
 
 def merge_lot_lines(
     revision: Revision, lines: DataFrame, set_aside: Callable[[DataFrame], None] | None = None
-) -> Column | None:
+) -> Settled | None:
     """Merge the lot report lines that have a complete key, and hand the others to `set_aside`.
 
     Each different statement of a lot is kept, so that a repeat is never counted as a new one.
-    Returns the condition for `read_merged`, or None if the lines were too few to work one out.
+    Returns what `read_merged` takes, which is None for a new table or a few lines.
     """
     lines, incomplete = qc.without_nan(lines).select(*LOT_KEY, *_LOT_PRECEDENCE), any_null(*LOT_KEY)
     keyed, statement = lines.where(~incomplete), [*LOT_KEY, *_LOT_FIGURES]
     contested = revision.might_clash("lots", keyed, LOT_KEY)
+    by_key = "lots" not in revision or will_be_broadcast(keyed, LOT_KEY)
 
     # The pass that finds the rival lines also fetches those to be set aside.
     wanted = incomplete | contested if set_aside else ~incomplete & contested
@@ -135,14 +155,16 @@ def merge_lot_lines(
         if set_aside:
             set_aside(picked.where(incomplete).select(*lines.columns))
         disputed = picked.where(~incomplete)
+        narrowing = None if by_key else contested
+        rivals = _with_rivals(revision, "statements", disputed, LOT_KEY, narrowing)
+        statements = _winners(rivals, statement, _LOT_PRECEDENCE)
+        winners = _winners(statements, LOT_KEY, _LOT_PRECEDENCE, F.count("*").alias("n_versions"))
+        winners = winners if by_key else materialize(winners)
         added = revision.append("statements", stack([disputed, keyed.where(~contested)]))
-        rivals = revision.read("statements", disputed.select(*LOT_KEY)).where(contested)
-        statements = last_per_key(rivals, statement, _LOT_PRECEDENCE)
-        n_versions = F.count("*").alias("n_versions")
-        winners = last_per_key(statements, LOT_KEY, _LOT_PRECEDENCE, n_versions)
         alone = added.where(~contested).withColumn("n_versions", F.lit(1).cast("long"))
-        revision.upsert("lots", stack([winners, alone]), LOT_KEY)
-    return None if will_be_broadcast(keyed, LOT_KEY) else contested
+        restated = winners.where("delivered").drop("delivered")
+        revision.upsert("lots", stack([restated, alone]), LOT_KEY)
+    return None if by_key else Settled(contested, winners.drop("delivered"))
 
 
 def merge_lot_reports(store: Store, qc_report: DataFrame) -> None:

@@ -15,6 +15,7 @@ import contextlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,13 @@ def _newest(rows: DataFrame, keys: Sequence[str], narrowed: bool) -> DataFrame:
     return skew_join(rows, newest, keys, "left").where(F.col("_part") == F.zeroifnull("_newest"))
 
 
+class Settled(NamedTuple):
+    """A condition from `might_clash`, and all rows that meet it in the table after the merge."""
+
+    contested: Column
+    rows: DataFrame
+
+
 class Snapshot:
     """The tables of a store at one moment.
 
@@ -89,17 +97,22 @@ class Snapshot:
         """The rows of a table by a plain scan, which may include some that were displaced."""
         return self._scan(name, self._tables[name]["parts"]).drop("_part", _BUCKET)
 
-    def read_merged(self, name: str, contested: Column | None) -> DataFrame:
-        """`read` without a search for displaced rows, if they are known to be `contested`.
+    def read_contested(self, name: str, contested: Column) -> DataFrame:
+        """The rows of a table whose keys meet a condition from `might_clash`."""
+        table = self._tables[name]
+        rows = self._scan(name, table["parts"]).where(contested)
+        if table["keys"] and len(table["parts"]) > 1:
+            rows = _newest(rows, table["keys"], narrowed=True)
+        return rows.drop("_part", "_newest", _BUCKET)
+
+    def read_merged(self, name: str, settled: Settled | None) -> DataFrame:
+        """`read` by one plain scan, given what the last merge `settled`.
 
-        The condition that `might_clash` gave for the rows of the last upsert is such a one.
+        Only contested rows can have been displaced, so the others are taken as they lie.
         """
-        table = self._tables[name]
-        if contested is None or len(table["parts"]) == 1:
+        if settled is None or len(self._tables[name]["parts"]) == 1:
             return self.read(name)
-        rows, rewritten = self._scan(name, table["parts"]), contested | any_null(*table["keys"])
-        settled = _newest(rows.where(rewritten), table["keys"], narrowed=True)
-        return stack([settled, rows.where(~rewritten)]).drop("_part", "_newest", _BUCKET)
+        return stack([self.read_written(name).where(~settled.contested), settled.rows])
 
     def might_clash(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Column:
         """A condition on `keys` that holds if they occur twice in `rows` and a table together.

@@ -1,8 +1,10 @@
 """How often merges read their rows, when these are too many to be broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from assaylens.jobs import merges
+from assaylens.operators.bloom import BLOOM_BYTES_SETTING
 from assaylens.sinks.store import Store
 from assaylens.storage import materialize
 from tests.support import assert_rows, day, settings, table, tuples
@@ -68,3 +70,25 @@ def test_a_merged_table_hides_what_earlier_merges_displaced(spark, tmp_path):
         merged = revision.read_merged("lots", contested)
         assert_rows(merged.select(revision.read("lots").columns), revision.read("lots"))
     assert tuples(merged, "lot", "uom") == [("0", 0), ("1", 0), ("2", 1), ("3", 1), ("9", 2)]
+
+
+@pytest.mark.parametrize(
+    "name, source, key, merge",
+    [
+        ("results", "eqa_results", "specimen", merges.merge_result_versions),
+        ("lots", "qc_report", "lot", merges.merge_lot_lines),
+    ],
+)
+def test_a_merged_table_is_read_back_in_one_pass(spark, tmp_path, name, source, key, merge):
+    # So small a filter lets many untouched rows pass as contested.
+    crowded = NO_BROADCASTS | {BLOOM_BYTES_SETTING: "8"}
+    with settings(spark, crowded), Store(spark, str(tmp_path)).revise() as revision:
+        for n, numbers in enumerate([range(N_ROWS), range(N_ROWS - 8, N_ROWS + 2)]):
+            rows = numbered_rows(spark, source, key, numbers, received_at=day(n))
+            settled = merge(revision, rows)
+        merged = revision.read_merged(name, settled)
+        assert figures_of(spark, merged.toArrow).read_rows < 1.5 * N_ROWS
+        columns = key, "source_file", "n_versions"
+        assert tuples(merged, *columns) == tuples(revision.read(name), *columns)
+    assert merged.count() == N_ROWS + 2
+    assert revision.read_written(name).count() == N_ROWS + 10
